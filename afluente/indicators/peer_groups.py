@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +52,9 @@ def _centres(points: DataFrame, n_groups: int) -> list[list[float]]:
     few = distinct.head(n_groups + 1)
     if len(few) <= n_groups:
         return sorted(row.point for row in few)
+    vectors = distinct.withColumn("point", array_to_vector("point"))
     for seed in range(_ATTEMPTS):
-        model = KMeans(featuresCol="point", weightCol="count", k=n_groups, seed=seed, maxIter=200).fit(distinct)
+        model = KMeans(featuresCol="point", weightCol="count", k=n_groups, seed=seed, maxIter=200).fit(vectors)
         if sum(map(bool, model.summary.clusterSizes)) == n_groups:
             return sorted(centre.tolist() for centre in model.clusterCenters())
     raise RuntimeError(f"k-means left a group empty in each of {_ATTEMPTS} attempts")

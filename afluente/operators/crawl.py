@@ -1,100 +1,128 @@
-"""Find the files that sources offer, walking all HTTP and FTP trees at once, a level at a time."""
+"""Find the files below HTTP and FTP roots.
+
+Both walks take distinct ``kind`` and ``root`` pairs, where a root ends in a slash. They give
+``root``, ``url`` and ``error``: a row for each distinct file that links lead to from the root, and
+a row with an ``error`` for each folder that could not be listed. All roots advance together, work
+is spread by folder, and nothing outside a root is looked at.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afluente.functions import urls
 from afluente.functions.names import ARCHIVE, FTP_FOLDER, HTTP_LISTING, TABLE_FILE, is_supported
-from afluente.operators.links import extract_links, link_verdict, relative_path
-from afluente.sources.remote import Remote
-from afluente.stages import materialize_counting
-from afluente.tasks import task_count
-
-_FOLDER = ["source_id", "kind", "root", "url"]
-_MIN_FOLDERS_PER_TASK = 64
+from afluente.operators.links import extract_links, folder_prefixes, link_verdict, relative_path, scope
+from afluente.stages import materialize, materialize_counting
+from afluente.tasks import use_all_cores
 
+Request = Callable[[DataFrame], DataFrame]
 
-def discover_files(sources: DataFrame, remote: Remote) -> DataFrame:
-    """One row per source (``source_id``, ``kind``, ``url``) and distinct file that it offers.
 
-    Returns ``source_id``, ``url``, ``rel_path`` and ``error``. A direct source offers itself. A
-    folder that cannot be listed is a row with an ``error`` and no ``rel_path``, and the walk goes
-    on. Nothing outside a source's root is requested, and no folder twice for one source.
+def discover_files(sources: DataFrame, walk: Request) -> DataFrame:
+    """One row per source (``source_id``, ``kind``, ``url``) and file that it offers or folder that failed.
 
-    Each level is one checkpointed job, spread by folder, so a single huge tree uses the whole
-    cluster and a lost executor repeats at most its part of one level.
+    ``url`` becomes the file's, ``rel_path`` and ``error`` are added, and other columns are kept. A
+    direct source offers itself. Sources with the same root share one ``walk``.
     """
-    listers = {HTTP_LISTING: _page_lister(remote), FTP_FOLDER: _folder_lister(remote)}
-    waiting = {kind: f"is_folder AND kind = '{kind}'" for kind in listers}
-
-    is_folder = F.col("kind").isin(*listers)
-    address = F.when(is_folder, urls.with_final_slash("url")).otherwise(F.col("url"))
-    found = sources.where("kind IS NOT NULL").select(
-        "source_id",
-        "kind",
-        address.alias("root"),
-        address.alias("url"),
-        is_folder.alias("is_folder"),
-        F.expr("CAST(NULL AS STRING) AS error"),
-    )
-    everything = None
-    while found is not None:
-        level, counts = materialize_counting(found, **waiting)
-        frontier = _unvisited(level, everything, sum(counts.values()))
-        everything = level if everything is None else everything.union(level)
-        branches = [lister(frontier.where(f"kind = '{kind}'")) for kind, lister in listers.items() if counts[kind]]
-        found = reduce(DataFrame.union, branches) if branches else None
-
-    rel_path = (
-        F.when(F.col("kind").isin(ARCHIVE, TABLE_FILE), urls.url_name("url"))
-        .when(F.col("kind") == HTTP_LISTING, relative_path(target="url"))
-        .otherwise(F.expr("substr(url, length(root) + 1)"))
-    )
-    return (
-        everything.where("NOT is_folder")
+    direct = sources.where(f"kind IN {ARCHIVE, TABLE_FILE}").withColumn("rel_path", urls.url_name("url"))
+    direct = direct.selectExpr("*", "string(NULL) AS error")
+    trees = sources.where(f"kind IN {HTTP_LISTING, FTP_FOLDER}").withColumn("root", urls.with_final_slash("url"))
+    if trees.isEmpty():
+        return direct
+    found = trees.drop("url").join(walk(trees.select("kind", "root").distinct()), "root")
+    below_root = F.when(F.expr(f"kind = '{FTP_FOLDER}'"), F.expr("substr(url, length(root) + 1)"))
+    rel_path = F.when(F.isnull("error"), below_root.otherwise(relative_path(target="url")))
+    return direct.unionByName(found.withColumn("rel_path", rel_path).drop("root"))
+
+
+def walk_by_level(roots: DataFrame, get_pages: Request, get_folders: Request) -> DataFrame:
+    """Walk breadth first, requesting each folder once, and only after a link has led to it.
+
+    ``get_pages`` adds ``html`` and ``error`` to each ``url``; ``get_folders`` gives a row per entry with
+    ``name``, ``entry_type``, ``can_enter`` and ``error``. Each level is checkpointed, so a lost executor
+    repeats no more than its own requests of one level.
+    """
+    listers = {
+        HTTP_LISTING: lambda folders: _page_links(get_pages(folders)),
+        FTP_FOLDER: lambda folders: _entry_links(get_folders(folders)),
+    }
+    of_kind = {kind: f"kind = '{kind}'" for kind in listers}
+    frontier, waiting = materialize_counting(roots.selectExpr("kind", "root", "root AS url"), **of_kind)
+    visited, found = frontier, roots.selectExpr("root", "root AS url", "string(NULL) AS error").limit(0)
+    while any(waiting.values()):
+        answers = (lister(frontier.where(of_kind[kind])) for kind, lister in listers.items() if waiting[kind])
+        links = materialize(reduce(DataFrame.union, answers))
+        found = found.union(links.where("NOT is_folder OR error IS NOT NULL").selectExpr("root", "nvl(url, folder)", "error"))
+        linked = links.where("is_folder").select("kind", "root", "url").distinct()
+        frontier, waiting = materialize_counting(linked.join(visited, visited.columns, "left_anti"), **of_kind)
+        visited = visited.union(frontier)
+    return found.distinct()
+
+
+def walk_recorded(roots: DataFrame, pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """Walk recorded listings, with the result of ``walk_by_level`` in a pass or two at any depth.
+
+    ``pages`` and ``entries`` hold the answers for every ``url``. The listings within each root are parsed
+    once. A folder whose whole line of parents link down to it is certainly reached, which one join
+    settles. Only folders that are entered some other way take further passes.
+    """
+    scopes = roots.where(f"kind = '{HTTP_LISTING}'").withColumn("scope", scope("root"))
+    own_pages = pages.withColumn("scope", scope("url")).withColumn("scope", folder_prefixes("scope")).join(scopes, "scope")
+    own_entries = entries.withColumn("root", folder_prefixes("url")).join(roots.where(f"kind = '{FTP_FOLDER}'"), "root")
+    entrances = roots.selectExpr("kind", "root", "NULL", "root", "true", "NULL")
+    links = materialize(_page_links(use_all_cores(own_pages, "url", pages)).union(_entry_links(own_entries)).union(entrances))
+
+    downward = links.where("startswith(url, folder) AND substr(url, length(folder) + 1) RLIKE '^[^/]*/$'")
+    unreached = (
+        links.where("folder != root")
+        .select("root", "folder")
+        .distinct()
+        .withColumn("url", folder_prefixes("folder"))
+        .where("NOT startswith(root, url) OR url = folder")
+        .join(downward, ["root", "url"], "left_anti")
+        .selectExpr("root", "folder", "true AS unreached")
         .distinct()
-        .select("source_id", "url", F.when(F.isnull("error"), rel_path).alias("rel_path"), "error")
     )
-
-
-def _unvisited(level: DataFrame, earlier: DataFrame | None, n_folders: int) -> DataFrame:
-    """The distinct folders of ``level`` that no earlier level has, found with a single shuffle."""
-    folders = level.where("is_folder").selectExpr(*_FOLDER, "true AS is_new")
-    if earlier is not None:
-        folders = folders.union(earlier.where("is_folder").selectExpr(*_FOLDER, "false"))
-    n_tasks = task_count(level.sparkSession, math.ceil(n_folders / _MIN_FOLDERS_PER_TASK))
-    grouped = folders.repartition(n_tasks, "source_id", "url").groupBy(*_FOLDER)
-    return grouped.agg(F.expr("bool_and(is_new) AS is_new")).where("is_new").drop("is_new")
-
-
-def _page_lister(remote: Remote) -> Callable[[DataFrame], DataFrame]:
-    useful = F.isnotnull("error") | (F.isnotnull("href") & link_verdict().isin("folder", "file"))
-
-    def list_pages(pages: DataFrame) -> DataFrame:
-        links = extract_links(remote.pages(pages), keep_empty=True).where(useful)
-        return links.selectExpr(
-            "source_id", "kind", "root", "nvl(target, url) AS url", "nvl(href LIKE '%/', false) AS is_folder", "error"
+    entered = True
+    while entered:
+        facts = links.join(unreached, ["root", "folder"], "left").selectExpr(
+            "kind",
+            "root",
+            """stack(2, url, is_folder, unreached IS NULL, false, false, NULL,
+                folder, true, false, true, unreached IS NOT NULL, error)
+                AS (url, is_folder, linked, recorded, unreached, error)""",
         )
+        flags = (F.expr(f"bool_or({flag}) AS {flag}") for flag in ("linked", "recorded", "unreached"))
+        nodes = facts.where("url IS NOT NULL").groupBy("kind", "root", "url", "is_folder")
+        nodes, counts = materialize_counting(nodes.agg(*flags, F.expr("max(error) AS error")), entered="linked AND unreached")
+        unreached = nodes.where("unreached AND NOT linked").selectExpr("root", "url AS folder", "unreached")
+        entered = counts["entered"]
+    error = f"IF(is_folder AND NOT recorded AND kind = '{HTTP_LISTING}', 'not found', error)"
+    return nodes.where(f"linked AND (NOT is_folder OR {error} IS NOT NULL)").selectExpr("root", "url", f"{error} AS error")
+
 
-    return list_pages
+def _page_links(pages: DataFrame) -> DataFrame:
+    """The links that a walk uses, from each ``folder`` to a ``url``, and a row without one for each page."""
+    links = extract_links(pages, with_page_rows=True).where(F.isnull("href") | link_verdict().isin("folder", "file"))
+    address = F.when(F.endswith("href", F.lit("/")), urls.with_final_slash("target")).otherwise(F.col("target"))
+    return _links(links, address, "endswith(href, '/')")
 
 
-def _folder_lister(remote: Remote) -> Callable[[DataFrame], DataFrame]:
-    # Where the server refuses typed listings, a name that can be entered is a folder.
+def _entry_links(entries: DataFrame) -> DataFrame:
+    """The same for FTP. Where the server refuses typed listings, a name that can be entered is a folder."""
     entry_type = "nvl(entry_type, IF(can_enter, 'dir', 'file'))"
-    is_folder = f"nvl({entry_type} = 'dir' AND name NOT IN ('.', '..'), false)"
+    is_folder = f"{entry_type} = 'dir' AND name NOT IN ('.', '..')"
     is_file = F.expr(f"{entry_type} = 'file'") & is_supported(urls.last_segment("name"))
-    useful = F.expr(f"error IS NOT NULL OR {is_folder}") | is_file
+    useful = entries.where(F.expr(f"error IS NOT NULL OR {is_folder}") | is_file)
+    return _links(useful, F.expr(f"concat(url, name, IF({is_folder}, '/', ''))"), is_folder)
 
-    def list_folders(folders: DataFrame) -> DataFrame:
-        entries = remote.folders(folders).where(useful)
-        address = f"concat(url, nvl(name, ''), IF({is_folder}, '/', ''))"
-        return entries.selectExpr("source_id", "kind", "root", f"{address} AS url", f"{is_folder} AS is_folder", "error")
 
-    return list_folders
+def _links(rows: DataFrame, address: Column, is_folder: str) -> DataFrame:
+    return rows.withColumn("address", address).selectExpr(
+        "kind", "root", "url AS folder", "address AS url", f"{is_folder} AS is_folder", "error"
+    )

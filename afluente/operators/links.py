@@ -21,19 +21,18 @@ NAVIGATION_HREFS = ("", "../", "./", "/")
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:|)(//[^/?#]*|)([^?#]*)(\?[^#]*|)(.*)", re.DOTALL)
 
 
-def extract_links(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+def extract_links(pages: DataFrame, with_page_rows: bool = False) -> DataFrame:
     """One row per ``<a href>`` in each page's ``html``: adds ``link_no``, ``href`` and ``target``.
 
     ``target`` is the href resolved against the page's ``url``, which is taken as a folder. With
-    ``keep_empty``, a page without links gives one row of nulls.
+    ``with_page_rows``, each page also gives one row of nulls, so that none goes unrecorded.
     """
 
     def links(url: str, html: str | None) -> Iterator[dict]:
         base = url if url.endswith("/") else f"{url}/"
-        hrefs = _Anchors(html or "").hrefs
-        for link_no, href in enumerate(hrefs, 1):
+        for link_no, href in enumerate(_Anchors(html or "").hrefs, 1):
             yield {"link_no": link_no, "href": href, "target": resolve(base, href)}
-        if keep_empty and not hrefs:
+        if with_page_rows:
             yield {}
 
     return flat_map(pages, links, ["url", "html"], "link_no int, href string, target string", drop=["html"])
@@ -68,17 +67,21 @@ def scope_links(roots: DataFrame, links: DataFrame) -> DataFrame:
     Adds ``verdict`` and, for folders and files, ``rel_path``. A root ends in a slash, so it can
     only be one of the few folder prefixes of a page's URL, and the match is an equi-join.
     """
-    prefixes = """explode(transform(sequence(1, greatest(size(split(url, '/')) - 1, 1)),
-        n -> concat(substring_index(url, '/', n), '/'))) AS root"""
-    judged = (
-        links.selectExpr("*", prefixes)
-        .where("startswith(url, root)")
-        .join(roots, "root")
-        .withColumn("verdict", link_verdict())
-    )
+    judged = links.withColumn("root", folder_prefixes("url")).join(roots, "root").withColumn("verdict", link_verdict())
     return judged.withColumn("rel_path", F.when(F.expr("verdict IN ('folder', 'file')"), relative_path()))
 
 
+def folder_prefixes(url: str) -> Column:
+    """A row for each prefix of ``url`` that ends in a slash."""
+    n_slashes = f"length({url}) - length(replace({url}, '/'))"
+    return F.expr(f"explode(transform(array_repeat(0, {n_slashes}), (_, n) -> substring_index({url}, '/', n + 1) || '/'))")
+
+
+def scope(url: str) -> Column:
+    """Host and folder path of a URL. It lies within a root if the root's scope is a prefix of its own."""
+    return F.concat_ws("", urls.host(url), _folder_path(url))
+
+
 def resolve(base: str, href: str) -> str:
     """Resolve ``href`` against ``base`` by RFC 3986, section 5.2.
 

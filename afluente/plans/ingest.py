@@ -110,7 +110,7 @@ class Ingest:
         """The files that each source offers, and (with an ``error``) the folders that failed."""
 
         def discover() -> DataFrame:
-            found = discover_files(self.runs, self._remote).join(self.runs.drop("url", "run_name"), "source_id")
+            found = discover_files(self.runs.drop("run_name"), self._remote.walk)
             return found.withColumns({"format": file_format("rel_path"), "ignored": is_dictionary("rel_path")})
 
         return stage(self.spark, self._state("offered"), discover)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from afluente.functions.cells import LINEAGE, cell
 from afluente.functions.text import slug
 from afluente.operators.merge import OUTPUT_KEY
-from afluente.stages import save_table
+from afluente.stages import save_divided, save_table
 
 Parser = Callable[[Column], Column]
 
@@ -67,6 +67,6 @@ def apply_schema(rows: DataFrame, schema: Mapping[str, Parser], folder: str) ->
     judged = parsed.withColumn("misfits", F.array_compact(misfits)).selectExpr(
         "dataset", "arquivo_origem", "typed.*", "misfits", "IF(size(misfits) > 0, original, NULL) AS original"
     )
-    stored = save_table(judged, f"{folder}/typed", partition_by=["dataset"]).fillna({"dataset": ""})
+    stored = save_divided(judged, f"{folder}/typed", by=["dataset"])
     save_table(stored.where("original IS NOT NULL"), f"{folder}/quarantine")
     return stored.drop("original")

@@ -45,7 +45,7 @@ def publication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _links(tables: Tables) -> DataFrame:
-    return extract_links(use_all_cores(tables["listing_pages"].where("status = 200").select("url", "html")))
+    return extract_links(use_all_cores(tables["listing_pages"].where("status = 200").select("url", "html"), "url"))
 
 
 def _sources(tables: Tables, *kinds: str) -> DataFrame:
@@ -53,5 +53,5 @@ def _sources(tables: Tables, *kinds: str) -> DataFrame:
 
 
 def _crawl(tables: Tables, *kinds: str) -> DataFrame:
-    found = save_table(discover_files(_sources(tables, *kinds), tables.servers()), work_folder(tables.spark, "crawl"))
-    return found.where("error IS NULL").drop("error")
+    found = discover_files(_sources(tables, *kinds), tables.servers().walk).select("source_id", "url", "rel_path", "error")
+    return save_table(found, work_folder(tables.spark, "crawl")).where("error IS NULL").drop("error")

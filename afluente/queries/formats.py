@@ -114,7 +114,7 @@ def manifest_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_files(spark: SparkSession, data_dir: str, *formats: str) -> DataFrame:
     """The file table of the staged files, or of those in ``formats``."""
     files = with_format(Tables(spark, data_dir).staged().select("path", "content"))
-    return use_all_cores(files.where(F.col("format").isin(*formats)) if formats else files)
+    return use_all_cores(files.where(F.col("format").isin(*formats)) if formats else files, "path")
 
 
 def _scan(files: DataFrame) -> DataFrame:

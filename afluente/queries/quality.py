@@ -25,7 +25,7 @@ from afluente.queries.formats import staged_files
 from afluente.queries.tables import Tables
 from afluente.session import work_folder
 from afluente.sources.tabular import explode_rows
-from afluente.stages import concurrently, materialize, save_table
+from afluente.stages import concurrently, materialize, save_divided, save_table
 
 # The merge group of hospital and outpatient events, and the types of its columns.
 EVENT_GROUP = "CONS"
@@ -124,10 +124,10 @@ def column_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     layouts = with_groups(check_lines(mergeable_lines(tables["manifest_rows"]), tables.staged()).where("has_rows"))
     cleaned, _ = concurrently(
         spark,
-        lambda: save_table(standardize(_merged_blocks(spark, data_dir)), f"{folder}/rows", ["dataset", "merge_slug"]),
+        lambda: save_divided(standardize(_merged_blocks(spark, data_dir)), f"{folder}/rows", ["dataset", "merge_slug"]),
         lambda: save_table(name_map(layouts), f"{folder}/names"),
     )
-    return cleaned.fillna({"dataset": ""})
+    return cleaned
 
 
 def schema_validate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from afluente.sources.remote import Snapshot
+from afluente.stages import read_table
 
 SCHEMAS = {
     # What to load, and a snapshot of the servers that offer it.
@@ -42,7 +43,7 @@ class Tables:
     data_dir: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return read_table(self.spark, f"{self.data_dir}/{name}.parquet", SCHEMAS[name])
 
     def data_sources(self) -> DataFrame:
         return self["catalog_sources"].where("role = 'data'")

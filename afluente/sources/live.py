@@ -18,6 +18,7 @@ from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame
 
+from afluente.operators.crawl import walk_by_level
 from afluente.sources.remote import RECEIPT, TransferError, receive
 from afluente.storage import BUFFER_BYTES
 from afluente.tasks import flat_map
@@ -46,12 +47,13 @@ class Live:
     http_opener: Callable[[], urllib.request.OpenerDirector] = urllib.request.build_opener
     ftp_client: Callable[[], ftplib.FTP] = ftplib.FTP
 
-    def pages(self, requests: DataFrame) -> DataFrame:
-        return self._ask(requests, _Clients.page, ["url"], "html string, error string")
-
-    def folders(self, requests: DataFrame) -> DataFrame:
-        outputs = "name string, entry_type string, can_enter boolean, error string"
-        return self._ask(requests, _Clients.folder, ["url"], outputs)
+    def walk(self, roots: DataFrame) -> DataFrame:
+        entry = "name string, entry_type string, can_enter boolean, error string"
+        return walk_by_level(
+            roots,
+            lambda pages: self._ask(pages, _Clients.page, ["url"], "html string, error string"),
+            lambda folders: self._ask(folders, _Clients.folder, ["url"], entry),
+        )
 
     def modified(self, requests: DataFrame) -> DataFrame:
         return self._ask(requests, _Clients.modified, ["url"], "modified_at timestamp_ntz")

@@ -1,4 +1,4 @@
-"""The servers that a load talks to, seen as four transformations of a table of requests."""
+"""The servers that a load talks to, seen as transformations of tables of requests."""
 
 from __future__ import annotations
 
@@ -11,34 +11,27 @@ from pyspark.sql import DataFrame
 
 from afluente import storage
 from afluente.functions.urls import without_fragment
+from afluente.operators.crawl import walk_recorded
 from afluente.tasks import attach, flat_map
 
 RECEIPT = "n_bytes long, sha256 string, error string"
 
-_NOT_FOUND = "not found"
-
 
 class TransferError(Exception):
     """A server refused or broke off one request. Other requests go on."""
 
 
 class Remote(Protocol):
-    """Each method takes requests with a ``url``, keeps their columns and adds the answer.
-
-    A failed request is a row with an ``error`` message, never an exception.
-    """
+    """A failed request is a row with an ``error`` message, never an exception."""
 
-    def pages(self, requests: DataFrame) -> DataFrame:
-        """Listing pages: adds ``html`` and ``error``."""
-
-    def folders(self, requests: DataFrame) -> DataFrame:
-        """FTP folders, a row per entry: adds ``name``, ``entry_type``, ``can_enter`` and ``error``."""
+    def walk(self, roots: DataFrame) -> DataFrame:
+        """The files below each root, as ``afluente.operators.crawl`` describes them."""
 
     def modified(self, requests: DataFrame) -> DataFrame:
-        """Adds ``modified_at``, null where the server does not tell. No body is transferred."""
+        """Adds to each ``url`` its ``modified_at``, null where the server does not tell. Gets no body."""
 
     def download(self, requests: DataFrame) -> DataFrame:
-        """Stores each file at its request's ``path``: adds ``n_bytes``, ``sha256`` and ``error``."""
+        """Stores each ``url`` at its ``path``: adds ``n_bytes``, ``sha256`` and ``error``."""
 
 
 def receive(path: str, request: Callable[[], Iterable[bytes]]) -> dict:
@@ -69,14 +62,14 @@ class Snapshot:
 
     tables: Mapping[str, DataFrame]
 
-    def pages(self, requests: DataFrame) -> DataFrame:
-        return requests.join(self.tables["listing_pages"], "url", "left").selectExpr(
-            *requests.columns, "IF(status = 200, html, NULL) AS html", f"{_failure('html')} AS error"
+    def walk(self, roots: DataFrame) -> DataFrame:
+        pages = self.tables["listing_pages"].selectExpr(
+            "url", "IF(status = 200, html, NULL) AS html", f"{_failure('html')} AS error"
         )
-
-    def folders(self, requests: DataFrame) -> DataFrame:
-        columns = ["folder_url AS url", "name", "entry_type", "can_enter", "CAST(NULL AS STRING) AS error"]
-        return requests.join(self.tables["ftp_entries"].selectExpr(*columns), "url")
+        entries = self.tables["ftp_entries"].selectExpr(
+            "folder_url AS url", "name", "entry_type", "can_enter", "string(NULL) AS error"
+        )
+        return walk_recorded(roots, pages, entries)
 
     def modified(self, requests: DataFrame) -> DataFrame:
         dates = self.tables["remote_files"].selectExpr("url AS address", "modified_at")
@@ -90,7 +83,7 @@ class Snapshot:
 
 
 def _failure(body: str) -> str:
-    return f"""CASE WHEN status IS NULL THEN '{_NOT_FOUND}'
+    return f"""CASE WHEN status IS NULL THEN 'not found'
         WHEN status != 200 THEN concat('status ', status)
         WHEN {body} IS NULL THEN 'the answer has no body' END"""
 

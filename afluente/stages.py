@@ -14,23 +14,36 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from afluente import storage
+from afluente.functions.text import safe_segment
 from afluente.session import shared_folder
 
+# Up to these sizes, one task is done with a table sooner than a shuffle can be set up.
+_TINY_ROWS = 20_000
+_TINY_BYTES = 1 << 20
+
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` now and cut its lineage with a reliable checkpoint."""
-    shared_folder(table.sparkSession)
-    return table.checkpoint()
+    return materialize_counting(table)[0]
 
 
 def materialize_counting(table: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """Like ``materialize``, and count the rows that meet each SQL condition in the same pass."""
+    shared_folder(table.sparkSession)
     observation = Observation()
     counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
-    stored = materialize(table.observe(observation, *counts))
-    return stored, observation.get
+    stored = table.observe(observation, F.expr("count(*) AS all_rows"), *counts).checkpoint()
+    counted = observation.get
+    return stored.coalesce(1) if counted.pop("all_rows") <= _TINY_ROWS else stored, counted
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a Parquet table. One measured to be tiny is read as a single partition, which needs no shuffle."""
+    table = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    return table.coalesce(1) if storage.total_size(path) <= _TINY_BYTES else table
 
 
 def save_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -38,10 +51,19 @@ def save_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    stored = table.sparkSession.read.schema(table.schema).parquet(path)
+    stored = read_table(table.sparkSession, path, table.schema)
     return stored.select(table.columns) if partition_by else stored
 
 
+def save_divided(table: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """``save_table`` with a folder for each value of the text columns ``by``, whatever text they hold.
+
+    The partition columns are called ``<column>_dir``, and equal the column wherever it has an ordinary name.
+    """
+    folders = {f"{name}_dir": safe_segment(name) for name in by}
+    return save_table(table.withColumns(folders), path, list(folders)).drop(*folders)
+
+
 def is_saved(path: str) -> bool:
     """Whether a ``save_table`` to ``path`` ran to its end."""
     return storage.is_file(f"{path}/_SUCCESS")
@@ -49,7 +71,7 @@ def is_saved(path: str) -> bool:
 
 def stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table stored at ``path``; it is built and stored first unless an earlier attempt did."""
-    return spark.read.parquet(path) if is_saved(path) else save_table(build(), path)
+    return read_table(spark, path) if is_saved(path) else save_table(build(), path)
 
 
 def require_same_input(stored: DataFrame, given: DataFrame, name: str) -> None:

@@ -68,6 +68,14 @@ def list_names(folder: str) -> list[str]:
     return sorted(info.base_name for info in infos)
 
 
+def total_size(path: str) -> int:
+    """Bytes of the file at ``path``, or of all files below it."""
+    filesystem, inner = _locate(path)
+    info = filesystem.get_file_info(inner)
+    below = [info] if info.is_file else filesystem.get_file_info(arrow_fs.FileSelector(inner, recursive=True))
+    return sum(info.size for info in below if info.is_file)
+
+
 def open_file(path: str) -> BinaryIO:
     """Open a file for buffered, seekable reading."""
     filesystem, inner = _locate(path)

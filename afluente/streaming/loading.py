@@ -11,13 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from afluente import storage
 from afluente.functions import urls
 from afluente.functions.names import group_key, group_slug, is_dictionary
-from afluente.functions.text import safe_segment
 from afluente.operators.merge import is_data_column
 from afluente.operators.unpack import MAX_ZIP_DEPTH, unpack_archives
 from afluente.plans.merge import Merge
 from afluente.sinks.outputs import GroupOutputs
 from afluente.sources.tabular import explode_rows, probe_files, scan_blocks
-from afluente.stages import concurrently, save_table, stage
+from afluente.stages import concurrently, save_divided, save_table, stage
 from afluente.tasks import use_all_cores
 
 
@@ -73,7 +72,7 @@ class ArchiveLoader:
         placed = archives.withColumn("folder", F.concat(F.lit(f"{self.folder}/staging/{batch_id}/"), F.md5("url")))
 
         def unpack() -> DataFrame:
-            unpacked = unpack_archives(use_all_cores(placed), self.max_zip_depth)
+            unpacked = unpack_archives(use_all_cores(placed, "url"), self.max_zip_depth)
             # A row for the archive itself keeps one without entries on record.
             received = archives.selectExpr("url", "grupo_mescla", "name AS origin", "'received' AS status")
             return unpacked.unionByName(received, allowMissingColumns=True)
@@ -83,8 +82,7 @@ class ArchiveLoader:
 
         def store_rows() -> None:
             blocks = scan_blocks(files, is_data_column).withColumn("merge_slug", group_slug("grupo_mescla"))
-            rows = explode_rows(blocks.withColumn("merge_slug", safe_segment("merge_slug"))).drop("path", "size", "format")
-            save_table(rows, f"{self.folder}/rows/{batch}", partition_by=["merge_slug"])
+            save_divided(explode_rows(blocks).drop("path", "size", "format"), f"{self.folder}/rows/{batch}", ["merge_slug"])
 
         def store_unreadable() -> None:
             unreadable = probe_files(files).where("error IS NOT NULL").select("url", "arquivo_origem", "error")
@@ -116,4 +114,4 @@ class ArchiveLoader:
         batches = [f"{root}/{batch}" for batch in storage.list_names(f"{self.folder}/_finished") if "=" in batch]
         if not batches:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", root).parquet(*batches).drop("batch")
+        return spark.read.schema(schema).option("basePath", root).parquet(*batches).drop("batch", "merge_slug_dir")

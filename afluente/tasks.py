@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, nullcontext
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,13 +48,14 @@ def attach(rows: DataFrame, bulky: DataFrame, key: str) -> DataFrame:
     """
     matched = rows.join(bulky, key)
     joined = matched.unionByName(rows.join(bulky.select(key), key, "left_anti"), allowMissingColumns=True)
-    return use_all_cores(joined, bulky)
+    return use_all_cores(joined, key, bulky)
 
 
-def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Repartition ``rows`` only if the ``scan`` behind them has fewer partitions than there are cores."""
+def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Spread ``rows`` by ``key``, but only if the ``scan`` behind them leaves cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if (rows if scan is None else scan).rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    n_partitions = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows if 4 * n_partitions >= 3 * cores else rows.repartition(cores, key)
 
 
 def flat_map(
@@ -73,7 +74,7 @@ def flat_map(
     may be an Arrow array. ``resource`` is entered once per partition and passed to ``task`` first.
     """
     ship_package(table.sparkSession)
-    added = StructType.fromDDL(outputs)
+    added = _parse_schema(outputs)
     kept = [field for field in table.schema if field.name not in {*drop, *added.names}]
     kept_names = [field.name for field in kept]
     added_fields = to_arrow_schema(added)
@@ -92,6 +93,11 @@ def flat_map(
     return narrow.mapInArrow(run, StructType(kept + added.fields))
 
 
+@cache
+def _parse_schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
 def _bounded_groups(results: Iterable[tuple[int, dict]]) -> Iterator[list[tuple[int, dict]]]:
     group, n_bytes = [], 0
     for index, result in results:
