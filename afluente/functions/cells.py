@@ -20,17 +20,3 @@ def fields() -> Column:
     Two rows with the same data have the same fields, whatever their files' layouts.
     """
     return F.expr("sort_array(array_compact(zip_with(names, cells, (n, c) -> concat(n, '=', c))))")
-
-
-def csv_field(value: Column) -> Column:
-    """One field of comma-separated text: empty for null, and in quotes only where it must be."""
-    quote = F.lit('"')
-    quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
-    comma, inner_quote, line_feed, carriage_return = (F.contains(value, F.lit(mark)) for mark in ',"\n\r')
-    special = comma | inner_quote | line_feed | carriage_return
-    return F.when(special, quoted).otherwise(F.coalesce(value, F.lit("")))
-
-
-def csv_line(values: Column | str) -> Column:
-    """An array of text as one comma-separated record."""
-    return F.array_join(F.transform(values, csv_field), ",")

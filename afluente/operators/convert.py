@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import codecs
 import csv
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from afluente import storage
+from afluente.sources.blocks import csv_bytes
 from afluente.sources.files import TableFile, UnreadableFile, map_files, spread_files
 from afluente.sources.workbooks import read_sheet
 
@@ -30,10 +30,8 @@ def _convert(file: TableFile, csv_path: str) -> Iterator[dict]:
         yield {"error": str(error)}
         return
     with storage.create_file(csv_path) as stream:
-        text = codecs.getwriter("utf-8")(stream)
         # Quotes keep a semicolon in a name, or in a lone column, from being detected as the separator.
-        quoted = csv.writer(text, quoting=csv.QUOTE_ALL)
-        quoted.writerow(header)
-        (quoted if len(header) == 1 else csv.writer(text)).writerows(rows)
+        stream.write(csv_bytes([header], csv.QUOTE_ALL))
+        stream.write(csv_bytes(rows, csv.QUOTE_ALL if len(header) == 1 else csv.QUOTE_MINIMAL))
         size = stream.tell()
     yield {"n_rows": len(rows), "csv_size": size}

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from afluente.functions.cells import LINEAGE
 from afluente.functions.names import group_key, group_slug, is_dictionary
 from afluente.sources.files import MISSING, with_content
-from afluente.sources.tabular import ColumnFilter, no_columns, probe_files, scan_blocks
+from afluente.sources.tabular import no_columns, probe_files, scan_blocks
 
 OUTPUT_KEY = ["dataset", "merge_slug"]
 MANIFEST_KEY = ["dataset", "run_id"]
+# Splits lines, in order, into buckets for ``afluente.operators.ordered``.
+LINE_BUCKET = "line_id DIV 16384"
 
 _OUTCOME = (
     f"""CASE WHEN path IS NULL THEN 'ignored' WHEN error = '{MISSING}' THEN 'missing'
@@ -53,7 +55,7 @@ def check_lines(lines: DataFrame, contents: DataFrame | None = None) -> DataFram
     Adds ``status`` (``read``, ``ignored``, ``missing`` or ``error``) and ``message``, and for a
     readable file its ``names``, ``size`` and whether it ``has_rows``.
     """
-    probed = probe_files(_line_files(lines, contents))
+    probed = probe_files(_files_to_check(lines, contents))
     return probed.selectExpr(*lines.columns, "names", "size", "has_rows", *_OUTCOME)
 
 
@@ -64,21 +66,20 @@ def line_outcomes(lines: DataFrame, contents: DataFrame | None = None) -> DataFr
 
 def count_lines(lines: DataFrame, contents: DataFrame | None = None) -> DataFrame:
     """Read every listed file through. Adds ``status``, ``message`` and, if it was read, ``n_rows``."""
-    blocks = scan_blocks(_line_files(lines, contents), keep=no_columns)
+    blocks = scan_blocks(_files_to_check(lines, contents), keep=no_columns)
     counted = blocks.groupBy(*lines.columns, "path", "error").agg(F.expr("sum(size(rows)) AS n_rows"))
     return counted.selectExpr(*lines.columns, *_OUTCOME, "IF(error IS NULL, n_rows, NULL) AS n_rows")
 
 
-def line_blocks(lines: DataFrame, contents: DataFrame | None = None, keep: ColumnFilter = is_data_column) -> DataFrame:
-    """The rows of every readable line that is no dictionary, as blocks with their lineage.
+def line_files(lines: DataFrame, contents: DataFrame | None = None) -> DataFrame:
+    """The file table of the lines that are no dictionaries, with their output and lineage.
 
-    These are the rows that a merge writes, straight from the staged files and without a shuffle.
+    Scanned with ``is_data_column``, it gives the rows that a merge would write, without writing them.
     """
-    named = lines.where(~is_dictionary("nome_arquivo")).selectExpr(
+    wanted = lines.where(~is_dictionary("nome_arquivo")).selectExpr(
         "caminho_local AS path", "* EXCEPT (caminho_local, caminho_relativo, origem_tipo)"
     )
-    blocks = scan_blocks(with_content(named, contents), keep).where("size(rows) > 0")
-    return with_groups(blocks).drop("path", "format", "nome_arquivo", "grupo_mescla_padrao")
+    return with_groups(with_content(wanted, contents, keep_missing=False)).drop("nome_arquivo", "grupo_mescla_padrao")
 
 
 def describe_outputs(lines: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def describe_outputs(lines: DataFrame) -> DataFrame:
     )
 
 
-def _line_files(lines: DataFrame, contents: DataFrame | None) -> DataFrame:
+def _files_to_check(lines: DataFrame, contents: DataFrame | None) -> DataFrame:
     """The file table of ``lines``. A dictionary gets no path, so it is never opened."""
     wanted = ~F.coalesce(is_dictionary("nome_arquivo"), F.lit(False))
     return with_content(lines.withColumn("path", F.when(wanted, F.expr("nvl(caminho_local, '')"))), contents)

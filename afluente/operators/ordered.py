@@ -59,7 +59,7 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str, count: str)
 
 
 def _bucketed(rows: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
-    return rows.selectExpr("*", f"named_struct('key', struct({', '.join(keys)}), 'bucket', {bucket}) AS _cell")
+    return rows.selectExpr("*", f"named_struct('key', struct({', '.join(keys) or 0}), 'bucket', {bucket}) AS _cell")
 
 
 def _across_buckets() -> Window:

@@ -12,21 +12,21 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, Nume
 from afluente.functions.cells import LINEAGE, cell
 from afluente.operators.merge import OUTPUT_KEY, is_data_column
 from afluente.sinks.outputs import GroupOutputs
-from afluente.sources.tabular import explode_columns
+from afluente.sources.tabular import scan_columns, scan_rows
 
 # A leading zero marks a code, which would not survive as a number.
 _INTEGER = "-?(?:0|[1-9][0-9]*)"
 _NUMBER = f"{_INTEGER}(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def infer_column_types(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Judge all values of each ``column_name`` within ``keys``.
+def infer_column_types(columns: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Judge all values of each ``column_name`` within ``keys``, from the result of ``scan_columns``.
 
     Gives the narrowest ``data_type`` of boolean, bigint, double and string that keeps every value,
-    the number of non-null ``n_values``, ``n_rows`` and, for numbers, their ``total``. A block is
+    the number of non-null ``n_values`` and, for numbers, their ``total``. A block is
     judged as a whole, and a test ends at its first misfit, so text columns cost almost nothing.
     """
-    judged = explode_columns(blocks).selectExpr(
+    judged = columns.selectExpr(
         "*",
         rf"""CASE WHEN size(values) = 0 THEN NULL
             WHEN forall(values, v -> v RLIKE r'\A{_INTEGER}\z') THEN
@@ -35,21 +35,22 @@ def infer_column_types(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
             WHEN forall(values, v -> v RLIKE r'(?i)\A(?:true|false)\z') THEN 'boolean'
             ELSE 'string' END AS kind""",
     )
-    block_total = "IF(kind IN ('bigint', 'huge', 'double'), aggregate(values, 0D, (sum, v) -> sum + double(v)), NULL)"
-    columns = judged.groupBy(*keys, "column_name").agg(
+    block_total = """IF(kind IN ('bigint', 'huge', 'double'),
+        aggregate(arrays_zip(values, counts), 0D, (sum, v) -> sum + double(v.values) * v.counts), NULL)"""
+    merged = judged.groupBy(*keys, "column_name").agg(
+        F.expr("min(position) AS position"),
         F.expr("sort_array(collect_set(kind)) AS kinds"),
-        F.expr("sum(size(values)) AS n_values"),
-        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("sum(n_values) AS n_values"),
         F.expr(f"sum({block_total}) AS total"),
     )
-    return columns.selectExpr(
+    return merged.where("column_name IS NOT NULL").selectExpr(
         *keys,
+        "position",
         "column_name",
         """CASE WHEN kinds IN (array('boolean'), array('bigint')) THEN kinds[0]
             WHEN array_except(kinds, array('bigint', 'huge')) = array('double') THEN 'double'
             ELSE 'string' END AS data_type""",
         "n_values",
-        "n_rows",
         "IF(data_type IN ('bigint', 'double'), total, NULL) AS total",
     )
 
@@ -62,22 +63,18 @@ def unified_columns(outputs: GroupOutputs, dataset: str | None = None) -> DataFr
     outputs in order of their slugs. ``n_rows`` counts the whole unified table.
     """
     chosen = F.lit(True) if dataset is None else F.col("dataset") == dataset
-    # Every row has the group column, so its count is the output's.
-    blocks = outputs.scan(chosen, keep=lambda name: name != LINEAGE[0])
-    typed = infer_column_types(blocks, OUTPUT_KEY).join(outputs.columns(), OUTPUT_KEY)
-    united = typed.groupBy("dataset", "column_name").agg(
+    typed = infer_column_types(scan_columns(outputs.files(chosen), is_data_column), OUTPUT_KEY)
+    united = typed.join(outputs.columns(), OUTPUT_KEY).groupBy("dataset", "column_name").agg(
         F.expr("min(struct(merge_slug, array_position(names, column_name))) AS first_seen"),
         F.expr("""CASE WHEN min(data_type) = max(data_type) THEN min(data_type)
             WHEN bool_and(data_type IN ('bigint', 'double')) THEN 'double' ELSE 'string' END AS data_type"""),
-        F.expr("sum(n_rows) AS n_rows"),
         F.expr("sum(n_values) AS n_values"),
         F.expr("sum(total) AS total"),
     )
-    in_dataset = Window.partitionBy("dataset")
+    sizes = outputs.parts().groupBy("dataset").agg(F.expr("sum(n_rows) AS n_rows"))
     return (
-        united.withColumn("n_rows", F.max("n_rows").over(in_dataset))
-        .where(~F.col("column_name").isin(*LINEAGE))
-        .withColumn("position", F.row_number().over(in_dataset.orderBy("first_seen")))
+        united.join(sizes, "dataset")
+        .withColumn("position", F.row_number().over(Window.partitionBy("dataset").orderBy("first_seen")))
         .selectExpr(
             "dataset",
             "column_name",
@@ -98,8 +95,14 @@ def unified_table(outputs: GroupOutputs, dataset: str = "", columns: DataFrame |
     columns = unified_columns(outputs, dataset) if columns is None else columns
     this = F.col("dataset") == dataset
     schema = sorted(columns.where(this).select("position", "column_name", "data_type").collect())
-    typed = (cell(name).cast(data_type).alias(name) for _, name, data_type in schema)
-    return outputs.rows(this, is_data_column).select(*typed, *LINEAGE)
+    return _select_typed(outputs.rows(this), schema)
+
+
+def typed_table(files: DataFrame) -> DataFrame:
+    """The rows of a file table with lineage columns as one typed table, for files that were not merged."""
+    columns = scan_columns(files, is_data_column)
+    schema = sorted(infer_column_types(columns, []).select("position", "column_name", "data_type").collect())
+    return _select_typed(scan_rows(files, is_data_column), schema)
 
 
 def union_relaxed(tables: Sequence[DataFrame]) -> DataFrame:
@@ -116,6 +119,10 @@ def union_relaxed(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(widen, tables))
 
 
+def _select_typed(rows: DataFrame, schema: Sequence[tuple[int, str, str]]) -> DataFrame:
+    return rows.select(*(cell(name).cast(data_type).alias(name) for _, name, data_type in schema), *LINEAGE)
+
+
 def _wider(first: DataType, second: DataType) -> DataType:
     if first == second:
         return first

@@ -20,7 +20,7 @@ from afluente import storage
 from afluente.functions.names import TABLE_FORMATS, is_dictionary_name
 from afluente.functions.urls import split_name
 from afluente.stages import materialize_counting
-from afluente.tasks import flat_map, task_bytes, task_count
+from afluente.tasks import deal, flat_map, task_bytes
 
 MAX_ZIP_DEPTH = 20
 
@@ -66,7 +66,7 @@ def unpack_archives(
             n_archives, n_bytes = pending.selectExpr("count(*)", "nvl(sum(size), 0)").first()
             inputs, length = ["path", "size", "shard"], shard_bytes or task_bytes(spark, n_bytes)
             shards = pending.selectExpr("*", f"explode(sequence(0, size DIV {length})) AS shard")
-            shards = shards.repartition(task_count(spark, n_archives + n_bytes // length, n_bytes))
+            shards = deal(shards, f"least(size - shard * {length}, {length})", n_archives + n_bytes // length, n_bytes)
         task = partial(_unpack, _Limits(max_depth, max_entry_bytes, length))
         inputs += ["name", "folder", "chain", "depth", "position"]
         entries = flat_map(shards, task, inputs, _ENTRY, drop=("content", "shard", "name"))
@@ -112,6 +112,8 @@ def _unpack(
     limits: _Limits, content: bytes | None = None, path: str = "", size: int = 0, shard: int = 0, **where: object
 ) -> Iterator[dict]:
     place, n_shards = _Place(**where), size // limits.shard_bytes + 1
+    if content is None and size <= _IN_MEMORY_BYTES:
+        content = storage.read_file(path)
     with storage.open_file(path) if content is None else io.BytesIO(content) as stream:
         try:
             archive = _open_archive(stream)

@@ -7,15 +7,17 @@ import math
 import os
 import posixpath
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from afluente import storage
+from afluente.functions.cells import LINEAGE
 from afluente.functions.text import folder_name
 from afluente.operators.merge import (
+    LINE_BUCKET,
     MANIFEST_KEY,
     OUTPUT_KEY,
     check_lines,
@@ -24,13 +26,16 @@ from afluente.operators.merge import (
     line_outcomes,
     with_groups,
 )
+from afluente.operators.ordered import with_running_total
+from afluente.operators.unify import typed_table, unified_table, union_relaxed
 from afluente.session import unique_name
 from afluente.sinks.outputs import GroupOutputs
+from afluente.sinks.parts import write_parts
 from afluente.sources.files import split_files, with_content
 from afluente.sources.manifests import MANIFEST_COLUMNS, number_lines, read_manifests, rejected_manifests
-from afluente.sources.tabular import ColumnFilter, explode_rows, read_ranges, scan_blocks
+from afluente.sources.tabular import ColumnFilter, scan_rows
 from afluente.stages import is_saved, materialize, require_same_input, stage
-from afluente.tasks import MIN_TASK_BYTES, task_bytes, task_count
+from afluente.tasks import FILE_COST_BYTES, task_bytes
 
 Mode = Literal["append", "overwrite"]
 
@@ -87,12 +92,8 @@ class Merge:
     def run(self) -> Merge:
         """Do whatever is left of this merge."""
         if self._totals.n_merged and not self.outputs.is_published(self.name):
-            for wave in self.unfinished_waves():
-                self.write_wave(wave)
-                self.record_wave(wave)
-            parts = self.plan.where("opens_part")
-            n_tasks = math.ceil(task_count(self.spark, 1, self.n_bytes) / 64)
-            self.outputs.publish(self.name, parts.repartition(n_tasks), replace=self._mode == "overwrite")
+            written = reduce(DataFrame.union, map(self.finish_wave, self.waves))
+            self.outputs.publish(self.name, written, replace=self._mode == "overwrite")
         if self._totals.n_merged and self._mode == "overwrite":
             self.outputs.set_aside_replaced(self.name)
         return self
@@ -115,7 +116,7 @@ class Merge:
 
     @cached_property
     def plan(self) -> DataFrame:
-        """The stored table of every byte range to merge, with its line, ``wave`` and ``part``."""
+        """The stored table of every byte range to merge, with its line, ``wave``, ``task`` and ``part``."""
         return stage(self.spark, f"{self.folder}/plan", self._plan_parts)
 
     @property
@@ -132,24 +133,22 @@ class Merge:
         """The size of the files to merge."""
         return self._totals.n_bytes or 0
 
-    def unfinished_waves(self) -> list[int]:
-        # An earlier attempt may have planned with another wave size.
-        planned_before = "plan" not in vars(self) and is_saved(f"{self.folder}/plan")
-        n_waves = self.plan.selectExpr("max(wave) + 1").first()[0] if planned_before else self._n_waves
-        return [wave for wave in range(n_waves) if not storage.is_file(self._wave_record(wave))]
-
-    def write_wave(self, wave: int) -> None:
-        """Write the parts of one wave where no reader sees them."""
-        ranges = with_content(self.plan.where(f"wave = {wave}"), self._contents)
-        n_tasks = task_count(self.spark, self._totals.n_merged, self.n_bytes // self._n_waves)
-        # Consecutive parts of an output go to consecutive tasks, which spreads a large one evenly.
-        task = F.expr(f"CAST(pmod(pmod(hash(dataset, merge_slug), {n_tasks}) + part_no, {n_tasks}) AS INT)")
-        placed = ranges.repartitionById(n_tasks, task).drop(*OUTPUT_KEY, "part_no", "wave")
-        self.outputs.write_pending(self.name, wave, read_ranges(placed, is_data_column))
-
-    def record_wave(self, wave: int) -> None:
-        """Record that the lines which ``plan`` puts in this wave are merged."""
-        storage.touch(self._wave_record(wave))
+    @cached_property
+    def waves(self) -> dict[int, range]:
+        """The planned waves, each with the numbers of its tasks."""
+        spans = self.plan.groupBy("wave").agg(F.min("task"), F.max("task")).collect()
+        return {wave: range(first, last + 1) for wave, first, last in sorted(spans)}
+
+    def write_wave(self, wave: int) -> DataFrame:
+        """The parts of one wave. Computing this table writes them, where no reader sees them yet."""
+        ranges, tasks = self.plan.where(f"wave = {wave}"), self.waves[wave]
+        if self._contents is not None:
+            ranges = ranges.join(self._contents.select("path", "content"), "path")
+        return write_parts(ranges.repartitionById(len(tasks), F.expr(f"task - {tasks.start}")))
+
+    def finish_wave(self, wave: int) -> DataFrame:
+        """Write a wave unless that is on record, and record it: the wave's lines in ``plan`` are merged."""
+        return stage(self.spark, f"{self.folder}/merged/wave-{wave}", lambda: self.write_wave(wave))
 
     def groups(self) -> DataFrame:
         """The outputs that this merge gave rows to, with ``groups``, ``n_files`` and ``output_path``."""
@@ -166,10 +165,21 @@ class Merge:
 
     def lone_rows(self, keep: ColumnFilter = is_data_column) -> DataFrame:
         """The rows, with lineage, of the manifests of one file, read from that file itself."""
+        return scan_rows(self._lone_files(), keep).drop("path", "size", "format")
+
+    def unified(self, dataset: str = "") -> DataFrame:
+        """A dataset's outputs, rows of earlier merges included, and its lone files as one typed table."""
+        this = F.col("dataset") == dataset
+        tables = [unified_table(self.outputs, dataset)]
+        if not self.outcomes.where(this).where("lone AND has_rows").isEmpty():
+            tables.append(typed_table(self._lone_files().where(this)))
+        return union_relaxed(tables).selectExpr(f"* EXCEPT ({', '.join(LINEAGE)})", *LINEAGE)
+
+    def _lone_files(self) -> DataFrame:
         files = self.outcomes.where("lone AND has_rows").selectExpr(
             *MANIFEST_KEY, "merge_slug", "grupo_mescla", "arquivo_origem", "caminho_local AS path", "size"
         )
-        return explode_rows(scan_blocks(with_content(files, self._contents), keep)).drop("path", "size", "format")
+        return with_content(files, self._contents, keep_missing=False)
 
     @cached_property
     def _totals(self) -> Row:
@@ -181,37 +191,33 @@ class Merge:
             f"max(size) FILTER (WHERE {_GIVES_ROWS}) AS largest",
         ).first()
 
-    @property
-    def _n_waves(self) -> int:
-        return math.ceil(self.n_bytes / self._wave_bytes)
-
-    def _wave_record(self, wave: int) -> str:
-        return f"{self.folder}/wave-{wave}.merged"
-
     def _plan_parts(self) -> DataFrame:
-        n_waves = self._n_waves
-        # Parts of half a task's bytes even out the tasks, at the price of a few more files.
-        part_bytes = max(task_bytes(self.spark, self.n_bytes // n_waves // 2), MIN_TASK_BYTES)
+        """Lay all bytes end to end, by output and then by line, and cut them into equal tasks."""
+        n_bytes = self.n_bytes + self._totals.n_merged * FILE_COST_BYTES
+        wave_bytes = math.ceil(n_bytes / math.ceil(max(self.n_bytes, 1) / self._wave_bytes))
+        per_task = max(min(task_bytes(self.spark, wave_bytes), wave_bytes), 1)
         lines = self.outcomes.where(_GIVES_ROWS)
-        outputs = describe_outputs(lines).selectExpr(
-            *OUTPUT_KEY, "names AS columns", f"ceil(n_bytes / {n_waves * part_bytes}) AS n_parts"
+        files = lines.selectExpr("line_id", *OUTPUT_KEY, "arquivo_origem", "grupo_mescla", "caminho_local AS path", "size")
+        # Ranges of a fraction of a task leave little room for one task to outgrow the others.
+        ranges = split_files(files, per_task // 4 + 1, self._totals.largest or 0 if self._contents is None else 0)
+        cost = f"least(size, end) - start + {FILE_COST_BYTES} * int(start = 0)"
+        laid_out = with_running_total(ranges, [], ["line_id", "start"], f"struct(dataset, merge_slug, {LINE_BUCKET})", cost)
+        placed = laid_out.selectExpr(
+            "* EXCEPT (running, total, size)",
+            f"int((running - ({cost})) DIV {per_task}) AS task",
+            f"task DIV {max(math.ceil(wave_bytes / per_task), 1)} AS wave",
         )
+        name = F.expr("concat(task, '-', md5(to_json(struct(dataset, merge_slug))), '.csv')")
+        part = F.concat(F.lit(f"{self.folder}/pending/"), name)
+        return placed.withColumn("part", part).join(self._output_columns(lines), OUTPUT_KEY)
+
+    def _output_columns(self, lines: DataFrame) -> DataFrame:
+        outputs = describe_outputs(lines).selectExpr(*OUTPUT_KEY, "names AS columns")
         if self._mode == "append" and not self.outputs.is_empty():
             # An output keeps the columns it has, in their order, and new ones follow.
             extended = F.expr("array_union(nvl(names, array()), columns)")
             outputs = outputs.join(self.outputs.columns(), OUTPUT_KEY, "left").withColumn("columns", extended).drop("names")
-        files = lines.selectExpr(
-            "line_id", *OUTPUT_KEY, "arquivo_origem", "grupo_mescla", "caminho_local AS path", "size"
-        )
-        largest = self._totals.largest if self._contents is None else 0
-        ranges = split_files(files, part_bytes, largest).join(outputs, OUTPUT_KEY)
-        placed = ranges.selectExpr(
-            "* EXCEPT (n_parts, size)",
-            f"pmod(hash(line_id), {n_waves}) AS wave",
-            f"pmod(pmod(xxhash64(line_id), n_parts) + start DIV {part_bytes}, n_parts) AS part_no",
-            "md5(to_json(struct(dataset, merge_slug, wave, part_no))) AS part",
-        )
-        return placed.withColumn("opens_part", F.row_number().over(Window.partitionBy("part").orderBy("line_id", "start")) == 1)
+        return outputs
 
 
 def merge_lines(lines: DataFrame, output_dir: str | os.PathLike, **options: object) -> Merge:

@@ -9,10 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afluente.operators.merge import check_lines, line_blocks
+from afluente.operators.merge import check_lines, is_data_column, line_files
 from afluente.plans.ingest import Ingest
 from afluente.sinks.keyed import KeyedTable
-from afluente.sources.tabular import explode_rows
+from afluente.sources.tabular import scan_rows
 from afluente.stages import concurrently, materialize, stage
 
 STORE_KEY = ["dataset", "origem_url"]
@@ -99,5 +99,5 @@ class Refresh(Ingest):
 
 
 def _store_rows(lines: DataFrame, contents: DataFrame | None = None) -> DataFrame:
-    blocks = line_blocks(lines, contents).select(*STORE_KEY, "arquivo_origem", "grupo_mescla", "names", "rows")
-    return explode_rows(blocks)
+    rows = scan_rows(line_files(lines, contents), is_data_column)
+    return rows.select(*STORE_KEY, "arquivo_origem", "grupo_mescla", "names", "cells")

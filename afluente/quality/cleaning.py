@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from afluente.functions.cells import LINEAGE, cell
 from afluente.functions.text import slug
-from afluente.operators.merge import OUTPUT_KEY
+from afluente.operators.merge import OUTPUT_KEY, is_data_column
+from afluente.sources.tabular import scan_blocks
 from afluente.stages import save_divided, save_table
 
 Parser = Callable[[Column], Column]
@@ -30,8 +31,8 @@ def name_map(layouts: DataFrame) -> DataFrame:
     return old_names.distinct().withColumn("new_name", standard_name(F.col("old_name")))
 
 
-def standardize(blocks: DataFrame, missing_markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """The rows of ``line_blocks`` as cleaned ``fields``: uniform names, trimmed values, no missing ones.
+def standardize(files: DataFrame, missing_markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """The rows of ``line_files`` as cleaned ``fields``: uniform names, trimmed values, no missing ones.
 
     Where several cells of a row end up with one name, the one whose old name sorts first is kept.
     The renaming is worked out once per block, in the order that leaves each row's fields sorted.
@@ -42,7 +43,7 @@ def standardize(blocks: DataFrame, missing_markers: Sequence[str] = MISSING_MARK
     )
     sources = """transform(array_distinct(renamed.label),
         label -> named_struct('label', label, 'from', filter(renamed, old -> old.label = label).at)) AS sources"""
-    rows = blocks.withColumn("renamed", F.sort_array(renamed)).selectExpr("*", sources)
+    rows = scan_blocks(files, is_data_column).withColumn("renamed", F.sort_array(renamed)).selectExpr("*", sources)
     rows = rows.selectExpr(*OUTPUT_KEY, "arquivo_origem", "sources", "explode(rows) AS cells")
 
     def field(source: Column) -> Column:

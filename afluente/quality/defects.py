@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import suppress
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afluente.sources import delimited
-from afluente.sources.files import TableFile, map_files, spread_ranges
+from afluente.sources.files import TableFile, UnreadableFile, map_files, spread_ranges, with_format
 from afluente.stages import materialize, save_table
 
 _BLOCK = "n_columns int, n_rows long, ragged array<array<string>>, open_quote boolean, bad_bytes boolean"
 
 
 def audit_csv_files(files: DataFrame, quarantine: str) -> DataFrame:
-    """Count the defects of each CSV file in a file table, one row per ``path``.
+    """Count the defects of each existing CSV file in a file table, one row per ``path``.
 
     Records with fewer or more fields than the header are copied whole to the table ``quarantine``.
     """
@@ -31,15 +31,25 @@ def audit_csv_files(files: DataFrame, quarantine: str) -> DataFrame:
     )
 
 
+def with_verified_encoding(files: DataFrame) -> DataFrame:
+    """Declare as Latin-1 the CSV files that look like UTF-8 at their start but are not throughout.
+
+    This costs a pass over the files, and saves late accents from turning into U+FFFD.
+    """
+    csv_files = with_format(files).where("format = 'csv'")
+    mistaken = map_files(spread_ranges(csv_files), _audit, _BLOCK).where("bad_bytes")
+    return files.join(materialize(mistaken.selectExpr("path", "'latin1' AS encoding").distinct()), "path", "left")
+
+
 def _audit(file: TableFile) -> Iterator[dict]:
-    with file.open() as stream:
+    with suppress(UnreadableFile), file.open() as stream:
         head = file.head(stream)
 
         def findings(block: bytes, n_rows: int, ragged: list[list[str]]) -> dict:
             return {
                 "n_columns": len(head.header),
                 "n_rows": n_rows,
-                "ragged": pa.array(ragged, delimited.ROW_TYPE),
+                "ragged": ragged,
                 "open_quote": delimited.ends_quoted(block, head.sep),
                 "bad_bytes": head.encoding == "utf-8" and not delimited.is_utf8(block),
             }

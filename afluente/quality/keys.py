@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afluente.operators.merge import is_data_column
 from afluente.operators.similarity import salted_join
 from afluente.quality.profile import COLUMN_KEY
-from afluente.sources.tabular import explode_columns
+from afluente.sources.tabular import scan_columns
 from afluente.stages import materialize
 
 # 4,096 bins estimate an overlap with a standard error below 0.008.
@@ -18,14 +19,14 @@ _BINS = 4_096
 _PROBES = 48
 
 
-def suggest_join_keys(blocks: DataFrame, min_overlap: float = 0.2, min_distinct: int = 10) -> DataFrame:
+def suggest_join_keys(files: DataFrame, min_overlap: float = 0.2, min_distinct: int = 10) -> DataFrame:
     """Pairs of columns of different outputs whose value sets ``overlap`` (Jaccard), by estimate.
 
     One pass reduces each column to the smallest hash in each bin (one permutation hashing; Li, Owen
     and Zhang, NIPS 2012). Only columns that agree on one of their very smallest hashes are compared.
     Columns are labelled ``dataset/slug/name``.
     """
-    hashes = explode_columns(blocks).selectExpr(*COLUMN_KEY, "explode(array_distinct(values)) AS value")
+    hashes = scan_columns(files, is_data_column).selectExpr(*COLUMN_KEY, "explode(values) AS value")
     bins = hashes.groupBy(*COLUMN_KEY, F.expr(f"int(pmod(xxhash64(value), {_BINS})) AS bin")).agg(
         F.expr("min(xxhash64(value)) AS low"), F.expr("max(xxhash64(value)) AS high")
     )

@@ -1,7 +1,7 @@
-"""What the columns of merged tables hold, exactly or from small summaries.
+"""What the data columns of merged tables hold, exactly or from small summaries.
 
-The functions take blocks with their ``dataset`` and ``merge_slug``: ``GroupOutputs.scan`` for tables
-that are written, or ``line_blocks`` for staged files.
+The functions take a file table with ``dataset`` and ``merge_slug``: ``GroupOutputs.files`` for tables
+that are written, or ``line_files`` for the staged files that would make them up.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from afluente.operators.merge import OUTPUT_KEY
-from afluente.sources.tabular import explode_columns
+from afluente.operators.merge import OUTPUT_KEY, is_data_column
+from afluente.sources.tabular import scan_columns
 
 COLUMN_KEY = [*OUTPUT_KEY, "column_name"]
 
@@ -18,24 +18,24 @@ COLUMN_KEY = [*OUTPUT_KEY, "column_name"]
 _SKETCH_BITS = 14
 
 
-def profile_columns(blocks: DataFrame) -> DataFrame:
+def profile_columns(files: DataFrame) -> DataFrame:
     """Completeness, distinct values, range and commonest value of every column, exactly.
 
     Values are counted first, so the shuffle is keyed by value and no column or value is a hot key.
     """
-    # A nameless extra column counts every row, also of files that lack some of the output's columns.
-    columns = explode_columns(blocks.withColumn("names", F.expr("array_append(names, NULL)")))
-    weighted = columns.selectExpr(*COLUMN_KEY, "explode_outer(values) AS value", "IF(column_name IS NULL, n_rows, 0) AS n")
-    counts = weighted.groupBy(*COLUMN_KEY, "value").agg(F.expr("count(value) AS copies"), F.expr("sum(n) AS n_rows"))
+    counted = scan_columns(files, is_data_column).selectExpr(
+        *COLUMN_KEY, "n_rows", "inline_outer(arrays_zip(values, counts)) AS (value, copies)"
+    )
+    counts = counted.groupBy(*COLUMN_KEY, "value").agg(F.expr("sum(copies) AS copies"), F.expr("sum(n_rows) AS n_rows"))
     profiles = counts.groupBy(*COLUMN_KEY).agg(
         F.expr("sum(n_rows) AS n_rows"),
-        F.expr("sum(copies) AS n_values"),
+        F.expr("nvl(sum(copies), 0) AS n_values"),
         F.expr("count(value) AS n_distinct"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
         F.expr("max(length(value)) AS max_length"),
-        F.expr("min(struct(-copies, value)).value AS top_value"),
-        F.expr("max(copies) AS top_count"),
+        F.expr("min(struct(-nvl(copies, 0), value)).value AS top_value"),
+        F.expr("nvl(max(copies), 0) AS top_count"),
     )
     return (
         profiles.withColumn("n_rows", F.sum("n_rows").over(Window.partitionBy(*OUTPUT_KEY)))
@@ -45,14 +45,11 @@ def profile_columns(blocks: DataFrame) -> DataFrame:
     )
 
 
-def sketch_columns(blocks: DataFrame) -> DataFrame:
+def sketch_columns(files: DataFrame) -> DataFrame:
     """A bounded summary of each column that has values: its exact ``n_values`` and a HyperLogLog ``sketch``."""
-    values = explode_columns(blocks).selectExpr(
-        *COLUMN_KEY, "size(values) AS n_values", "posexplode(array_distinct(values)) AS (rank, value)"
-    )
-    return values.groupBy(*COLUMN_KEY).agg(
-        F.expr("sum(IF(rank = 0, n_values, 0)) AS n_values"),
-        F.expr(f"hll_sketch_agg(xxhash64(value), {_SKETCH_BITS}) AS sketch"),
+    counted = scan_columns(files, is_data_column).selectExpr(*COLUMN_KEY, "inline(arrays_zip(values, counts)) AS (value, copies)")
+    return counted.groupBy(*COLUMN_KEY).agg(
+        F.expr("sum(copies) AS n_values"), F.expr(f"hll_sketch_agg(xxhash64(value), {_SKETCH_BITS}) AS sketch")
     )
 
 

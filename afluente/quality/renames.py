@@ -5,67 +5,66 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afluente.operators.merge import OUTPUT_KEY
+from afluente.operators.merge import OUTPUT_KEY, is_data_column
+from afluente.operators.similarity import salted_join
 from afluente.quality.cleaning import standard_name
 from afluente.quality.profile import COLUMN_KEY
-from afluente.sources.tabular import explode_columns
+from afluente.sources.tabular import scan_columns
 from afluente.stages import materialize
 
 _VALUE_BINS = 256
 _SHAPE_BINS = 1_024
 
+_NAME_SIMILARITY = """greatest(
+    1 - levenshtein(old.spelling, new.spelling) / greatest(length(old.spelling), length(new.spelling)),
+    length(array_join(array_intersect(old.words, new.words), '_')) / least(length(old.spelling), length(new.spelling)))"""
+_SHAPE_SIMILARITY = """aggregate(
+    map_values(map_zip_with(old.shapes, new.shapes, (shape, a, b) -> least(nvl(a, 0), nvl(b, 0)))),
+    0D, (sum, share) -> sum + share)"""
+# Any two flags share two values, so only further ones are evidence.
+_VALUE_SIMILARITY = """n_shared / greatest(least(size(old.sample), size(new.sample)), 1)
+    * greatest(1 - pow(2, 2 - n_shared), 0)"""
 
-def match_renamed_columns(blocks: DataFrame, min_score: float = 0.55) -> DataFrame:
-    """Pairs ``old_name``, ``new_name`` that are probably one column, from the blocks of ``line_blocks``.
 
-    Two names are candidates only if no file has both, and if they share a word or a shape of value
-    (``99/99/9999``, ``a99``). The ``score`` is half ``name_similarity`` (edit distance or shared words)
-    and half ``value_similarity`` (how alike the shapes are, and how many values they share). A pair
-    is reported if each name is the other's best match. The old name is the one that appeared first,
-    and ``first_line_id`` is where the new one did.
+def match_renamed_columns(files: DataFrame, min_score: float = 0.6) -> DataFrame:
+    """Pairs ``old_name``, ``new_name`` that are probably one column, among the files of ``line_files``.
+
+    Two names are candidates if no file has both and they share a word or a shape of value
+    (``99/99/9999``, ``a99``). Either a like name (by edit distance or shared words) or shared values
+    speak for a pair, and unlike shapes speak against it; the ``score`` from 0 to 1 combines the three.
+    A pair is reported if each name is the other's best match. The old name is the one that appeared
+    first, and ``first_line_id`` is where the new one did.
     """
-    columns = _column_summaries(blocks)
-    words = columns.selectExpr(*COLUMN_KEY, "first_line_id", "explode(concat(words, CAST(map_keys(shapes) AS ARRAY<STRING>))) AS clue")
-    earlier = words.selectExpr(*OUTPUT_KEY, "clue", "column_name AS old_name", "first_line_id AS since")
-    pairs = (
-        earlier.join(words.withColumnRenamed("column_name", "new_name"), [*OUTPUT_KEY, "clue"])
-        .where("since < first_line_id")
-        .select(*OUTPUT_KEY, "old_name", "new_name", "first_line_id")
-        .distinct()
-    )
+    columns = _column_summaries(files)
+    pairs = _candidates(columns)
     for side in ("old", "new"):
         summary = f"struct(spelling, words, layouts, shapes, sample) AS {side}"
         named = columns.selectExpr(*OUTPUT_KEY, f"column_name AS {side}_name", summary)
         pairs = pairs.join(named, [*OUTPUT_KEY, f"{side}_name"])
-
-    scored = pairs.where("NOT arrays_overlap(old.layouts, new.layouts)").selectExpr(
-        *OUTPUT_KEY,
-        "old_name",
-        "new_name",
-        "first_line_id",
-        """greatest(
-            1 - levenshtein(old.spelling, new.spelling) / greatest(length(old.spelling), length(new.spelling)),
-            size(array_intersect(old.words, new.words)) / least(size(old.words), size(new.words))
-        ) AS name_similarity""",
-        """(aggregate(map_values(map_zip_with(old.shapes, new.shapes, (shape, a, b) -> least(nvl(a, 0), nvl(b, 0)))),
-                0D, (sum, share) -> sum + share)
-            + size(array_intersect(old.sample, new.sample)) / greatest(least(size(old.sample), size(new.sample)), 1)
-        ) / 2 AS value_similarity""",
-        "(name_similarity + value_similarity) / 2 AS score",
-    )
     return (
-        scored.where(f"score >= {min_score}")
+        pairs.where("NOT arrays_overlap(old.layouts, new.layouts)")
+        .withColumn("n_shared", F.expr("size(array_intersect(old.sample, new.sample))"))
+        .selectExpr(
+            *OUTPUT_KEY,
+            "old_name",
+            "new_name",
+            "first_line_id",
+            f"{_NAME_SIMILARITY} AS name_similarity",
+            f"{_SHAPE_SIMILARITY} AS shape_similarity",
+            f"{_VALUE_SIMILARITY} AS value_similarity",
+            "(1 - (1 - name_similarity) * (1 - value_similarity)) * (1 + 2 * shape_similarity) / 3 AS score",
+        )
+        .where(f"score >= {min_score}")
         .withColumn("mutual", _is_best("old_name", "new_name") & _is_best("new_name", "old_name"))
         .where("mutual")
         .drop("mutual")
     )
 
 
-def _column_summaries(blocks: DataFrame) -> DataFrame:
-    """One bounded row per column that some layout of its output lacks."""
-    columns = explode_columns(blocks.withColumn("layout", F.expr("xxhash64(sort_array(names))")))
+def _column_summaries(files: DataFrame) -> DataFrame:
+    """A row for each column that some layout of its output lacks, with its values boiled down to bins."""
     shape = r"translate(regexp_replace(value, r'[\p{L} ]+', 'a'), '012345678', '999999999')"
-    values = columns.selectExpr(*COLUMN_KEY, "line_id", "layout", "posexplode_outer(array_distinct(values)) AS (rank, value)")
+    values = scan_columns(files, is_data_column).selectExpr("*", "posexplode_outer(values) AS (rank, value)")
     facts = values.selectExpr(
         *COLUMN_KEY,
         f"""stack(3,
@@ -74,14 +73,15 @@ def _column_summaries(blocks: DataFrame) -> DataFrame:
             'value', IF(value IS NULL, NULL, pmod(xxhash64(value), {_VALUE_BINS})), xxhash64(value)
         ) AS (kind, bin, number)""",
     )
-    bins = facts.where("bin IS NOT NULL").groupBy(*COLUMN_KEY, "kind", "bin")
     summaries = materialize(
-        bins.agg(F.expr("min(number) AS least"), F.expr("count(*) AS n"))
+        facts.where("bin IS NOT NULL")
+        .groupBy(*COLUMN_KEY, "kind", "bin")
+        .agg(F.expr("min(number) AS smallest"), F.expr("count(*) AS n"))
         .groupBy(*COLUMN_KEY)
         .agg(
-            F.expr("min(least) FILTER (WHERE kind = 'layout') AS first_line_id"),
+            F.expr("min(smallest) FILTER (WHERE kind = 'layout') AS first_line_id"),
             F.expr("collect_list(bin) FILTER (WHERE kind = 'layout') AS layouts"),
-            F.expr("collect_list(least) FILTER (WHERE kind = 'value') AS sample"),
+            F.expr("collect_list(smallest) FILTER (WHERE kind = 'value') AS sample"),
             F.expr("map_from_entries(collect_list(struct(bin, n)) FILTER (WHERE kind = 'shape')) AS shapes"),
             F.expr("sum(n) FILTER (WHERE kind = 'shape') AS n_values"),
         )
@@ -93,5 +93,16 @@ def _column_summaries(blocks: DataFrame) -> DataFrame:
     return summaries.join(layouts.agg(F.expr("count(DISTINCT layout) AS n")), OUTPUT_KEY).where("size(layouts) < n")
 
 
+def _candidates(columns: DataFrame) -> DataFrame:
+    clue = [*OUTPUT_KEY, "clue"]
+    clues = columns.selectExpr(
+        *COLUMN_KEY, "first_line_id", "explode(concat(words, CAST(map_keys(shapes) AS ARRAY<STRING>))) AS clue"
+    )
+    shared = clues.join(clues.groupBy(*clue).count().where("count > 1"), clue)
+    earlier = shared.withColumnsRenamed({"column_name": "old_name", "first_line_id": "since"})
+    met = salted_join(earlier, shared.withColumnRenamed("column_name", "new_name"), clue, "count")
+    return met.where("since < first_line_id").select(*OUTPUT_KEY, "old_name", "new_name", "first_line_id").distinct()
+
+
 def _is_best(name: str, other: str) -> Column:
     return F.row_number().over(Window.partitionBy(*OUTPUT_KEY, name).orderBy(F.desc("score"), other)) == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from afluente.functions.cells import fields
 from afluente.operators.ordered import with_previous, with_running_total
 from afluente.sources.files import digest_files, with_content
-from afluente.sources.tabular import explode_rows, scan_blocks
+from afluente.sources.tabular import scan_rows
 from afluente.stages import materialize, save_table
 
 PUBLISHED_FILE = ["dataset", "origem_url", "arquivo_origem"]
@@ -50,7 +50,7 @@ def diff_versions(history: DataFrame, path: str, contents: DataFrame | None = No
             IF(version_no > 1, named_struct('version_no', version_no, 'is_new', true), NULL),
             IF(valid_to IS NOT NULL, named_struct('version_no', version_no + 1, 'is_new', false), NULL))))""",
     )
-    rows = explode_rows(scan_blocks(with_content(sides, contents)))
+    rows = scan_rows(with_content(sides, contents, keep_missing=False))
     tallies = rows.groupBy(*VERSION_KEY, fields().alias("fields")).agg(
         F.expr("count_if(is_new) AS n_new"), F.expr("count_if(NOT is_new) AS n_old")
     )

@@ -15,6 +15,7 @@ from afluente.plans.catalog import load_catalog
 from afluente.plans.ingest import ingest_and_merge
 from afluente.queries.tables import Tables
 from afluente.session import work_folder
+from afluente.sources.tabular import only
 
 HOSPITAL_COLUMNS = (
     "id_evento",
@@ -78,7 +79,7 @@ def load_outpatient_years(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest_and_merge(year, f"{folder}/staging", f"{folder}/merged", remote=tables.servers(), fail_if_nothing_read=False)
         for year in (sources.where(is_2024), sources.where(~is_2024))
     )
-    keep = OUTPATIENT_COLUMNS.__contains__
+    keep = only(*OUTPATIENT_COLUMNS)
     rows = second.rows(keep).unionByName(first.merge.lone_rows(keep).drop("run_id"))
     return _columns(rows, OUTPATIENT_COLUMNS).drop("dataset")
 
@@ -112,7 +113,7 @@ def _load(tables: Tables, datasets: Sequence[str], columns: Sequence[str]) -> Da
     folder = work_folder(tables.spark, datasets[0])
     catalog = tables["catalog_sources"].where(F.col("dataset").isin(*datasets))
     loaded = load_catalog(catalog, f"{folder}/staging", f"{folder}/merged", remote=tables.servers())
-    return _columns(loaded.load.rows(keep=columns.__contains__), columns)
+    return _columns(loaded.load.rows(only(*columns)), columns)
 
 
 def _columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from afluente.sinks.export import read_csv, write_csv
 from afluente.sinks.manifests import write_manifests
 from afluente.sources.files import as_standard_csv, with_format
 from afluente.sources.manifests import MANIFEST_COLUMNS, MANIFEST_NAME, read_manifests, rejected_manifests
-from afluente.sources.tabular import explode_rows, probe_files, scan_blocks
+from afluente.sources.tabular import explode_rows, probe_files, scan_blocks, scan_columns, scan_rows
 from afluente.stages import materialize, save_table
 from afluente.tasks import use_all_cores
 
@@ -57,7 +57,7 @@ def tabular_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column of each staged CSV file, the narrowest type that loses none of its values."""
-    types = infer_column_types(scan_blocks(staged_files(spark, data_dir, "csv")), ["path", "position"])
+    types = infer_column_types(scan_columns(staged_files(spark, data_dir, "csv")), ["path"])
     return types.selectExpr("path AS caminho_local", "position", "column_name", "data_type", "n_values")
 
 
@@ -107,7 +107,7 @@ def manifest_write(spark: SparkSession, data_dir: str) -> DataFrame:
     path = F.concat_ws("/", folder, safe_segment("dataset"), "run_id", F.lit(MANIFEST_NAME))
     lines = Tables(spark, data_dir)["manifest_rows"].withColumn("manifest_path", path)
     written = materialize(write_manifests(lines).join(lines.select(*MANIFEST_KEY, "manifest_path").distinct(), "manifest_path"))
-    rows = explode_rows(scan_blocks(as_standard_csv(written.withColumnRenamed("manifest_path", "path"))))
+    rows = scan_rows(as_standard_csv(written.withColumnRenamed("manifest_path", "path")))
     return rows.select(*MANIFEST_KEY, *(cell(name).alias(name) for name in MANIFEST_COLUMNS)).fillna("")
 
 

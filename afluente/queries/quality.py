@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from afluente.functions import urls
 from afluente.functions.names import group_key
 from afluente.functions.values import parse_amount, parse_code, parse_date, parse_integer
-from afluente.operators.merge import check_lines, line_blocks, mergeable_lines, with_groups
+from afluente.operators.merge import check_lines, is_data_column, line_files, mergeable_lines, with_groups
 from afluente.plans.catalog import download_raw
 from afluente.quality.cleaning import apply_schema, name_map, standardize
 from afluente.quality.defects import audit_csv_files
@@ -24,7 +24,7 @@ from afluente.quality.versions import diff_versions, version_history
 from afluente.queries.formats import staged_files
 from afluente.queries.tables import Tables
 from afluente.session import work_folder
-from afluente.sources.tabular import explode_rows
+from afluente.sources.tabular import only, scan_rows
 from afluente.stages import concurrently, materialize, save_divided, save_table
 
 # The merge group of hospital and outpatient events, and the types of its columns.
@@ -95,27 +95,27 @@ def dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the repeated rows in each merged table, and store a copy that has each row once."""
-    return deduplicate_rows(explode_rows(_merged_blocks(spark, data_dir)), work_folder(spark, "distinct_rows"))
+    return deduplicate_rows(scan_rows(_merged_files(spark, data_dir), is_data_column), work_folder(spark, "distinct_rows"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A working data dictionary: completeness, distinct values and range of every merged column."""
-    return profile_columns(_merged_blocks(spark, data_dir))
+    return profile_columns(_merged_files(spark, data_dir))
 
 
 def approx_column_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each merged column's distinct values from stored sketches that later runs can add to."""
-    return estimate_distinct(save_table(sketch_columns(_merged_blocks(spark, data_dir)), work_folder(spark, "sketches")))
+    return estimate_distinct(save_table(sketch_columns(_merged_files(spark, data_dir)), work_folder(spark, "sketches")))
 
 
 def approx_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of columns in different merged tables that share enough values to be join keys."""
-    return suggest_join_keys(_merged_blocks(spark, data_dir))
+    return suggest_join_keys(_merged_files(spark, data_dir))
 
 
 def renamed_column_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of a merged table that are probably one column under an old and a new name."""
-    return match_renamed_columns(_merged_blocks(spark, data_dir))
+    return match_renamed_columns(_merged_files(spark, data_dir))
 
 
 def column_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def column_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     layouts = with_groups(check_lines(mergeable_lines(tables["manifest_rows"]), tables.staged()).where("has_rows"))
     cleaned, _ = concurrently(
         spark,
-        lambda: save_divided(standardize(_merged_blocks(spark, data_dir)), f"{folder}/rows", ["dataset", "merge_slug"]),
+        lambda: save_divided(standardize(_merged_files(spark, data_dir)), f"{folder}/rows", ["dataset", "merge_slug"]),
         lambda: save_table(name_map(layouts), f"{folder}/names"),
     )
     return cleaned
@@ -134,8 +134,8 @@ def schema_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the merged events by their declared schema, store them, and quarantine the rows with misfits."""
     tables = Tables(spark, data_dir)
     lines = mergeable_lines(tables["manifest_rows"]).where(group_key("nome_arquivo", "grupo_mescla_padrao") == EVENT_GROUP)
-    blocks = line_blocks(lines, tables.staged(), keep=set(EVENT_SCHEMA).__contains__)
-    return apply_schema(explode_rows(blocks), EVENT_SCHEMA, work_folder(spark, "events"))
+    rows = scan_rows(line_files(lines, tables.staged()), only(*EVENT_SCHEMA))
+    return apply_schema(rows, EVENT_SCHEMA, work_folder(spark, "events"))
 
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def period_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_completeness(Tables(spark, data_dir)["stay_items"])
 
 
-def _merged_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a merge of all manifests holds, read from the staged files to spare writing them."""
+def _merged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged files that a merge of all manifests takes its rows from, which spares writing it."""
     tables = Tables(spark, data_dir)
-    return line_blocks(mergeable_lines(tables["manifest_rows"]), tables.staged())
+    return line_files(mergeable_lines(tables["manifest_rows"]), tables.staged())

@@ -4,55 +4,49 @@ from __future__ import annotations
 
 import codecs
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afluente import storage
-from afluente.functions.cells import csv_line
-from afluente.session import ship_package
+from afluente.sources.blocks import csv_bytes
 from afluente.sources.manifests import MANIFEST_COLUMNS
-from afluente.tasks import task_count
+from afluente.tasks import map_runs
 
-_HEADER = codecs.BOM_UTF8 + ",".join(MANIFEST_COLUMNS).encode() + b"\r\n"
+_LINES_PER_CHUNK = 4_096
 
 
 def write_manifests(lines: DataFrame, manifests: DataFrame | None = None) -> DataFrame:
-    """Write each line to the file at its ``manifest_path``, in ``line_id`` order.
+    """Write each line to the file at its ``manifest_path``, in order of the unique ``line_id``.
 
     A manifest is one comma-separated UTF-8 file with a byte order mark and a header, and it
     replaces an earlier one in a single step. Paths in ``manifests`` get a file even if they have no
-    lines. Spark formats and sorts the lines, so a task only streams finished bytes to the file.
+    lines. Lines are formatted and ordered in bounded chunks all over the cluster, so the one
+    writer that a file can have only strings finished chunks together.
 
     Nothing is written until the result, ``manifest_path``, ``n_lines`` and ``size``, is computed.
     """
-    spark = lines.sparkSession
-    ship_package(spark)
-    record = F.encode(F.concat(csv_line(F.array(*MANIFEST_COLUMNS)), F.lit("\r\n")), "utf-8")
-    records = lines.select("manifest_path", "line_id", record.alias("record"))
-    if manifests is not None:
-        records = records.unionByName(manifests.select("manifest_path"), allowMissingColumns=True)
-    return (
-        records.repartition(task_count(spark, records.count()), "manifest_path")
-        .sortWithinPartitions("manifest_path", "line_id")
-        .drop("line_id")
-        .mapInArrow(_write_sorted, "manifest_path string, n_lines long, size long")
+    fields = (
+        f"""IF({name} RLIKE '[,"\\r\\n]', concat('"', replace({name}, '"', '""'), '"'), nvl({name}, ''))"""
+        for name in MANIFEST_COLUMNS
     )
-
-
-def _write_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    written = []
-    for path, group in groupby(records, itemgetter(0)):
-        n_lines = 0
-        with storage.create_file(path) as stream:
-            stream.write(_HEADER)
-            for record in filter(None, map(itemgetter(1), group)):
-                stream.write(record)
-                n_lines += 1
-            written.append({"manifest_path": path, "n_lines": n_lines, "size": stream.tell()})
-    if written:
-        yield pa.RecordBatch.from_pylist(written)
+    records = lines.selectExpr("manifest_path", "line_id", f"concat_ws(',', {', '.join(fields)}) || '\\r\\n' AS record")
+    chunks = records.groupBy("manifest_path", F.expr(f"line_id DIV {_LINES_PER_CHUNK} AS chunk")).agg(
+        F.expr("array_join(sort_array(collect_list(struct(line_id, record))).record, '') AS text"),
+        F.expr("count(*) AS n_lines"),
+    )
+    if manifests is not None:
+        chunks = chunks.union(manifests.selectExpr("manifest_path", "0L", "''", "0L"))
+    spread = chunks.repartition(lines.sparkSession.sparkContext.defaultParallelism, "manifest_path")
+    ordered = spread.sortWithinPartitions("manifest_path", "chunk")
+    return map_runs(ordered, ["manifest_path"], _write_manifest, "n_lines long, size long")
+
+
+def _write_manifest(manifest: dict, chunks: Iterator[dict]) -> dict:
+    n_lines = 0
+    with storage.create_file(manifest["manifest_path"]) as stream:
+        stream.write(codecs.BOM_UTF8 + csv_bytes([MANIFEST_COLUMNS]))
+        for chunk in chunks:
+            stream.write(chunk["text"].encode())
+            n_lines += chunk["n_lines"]
+        return {"n_lines": n_lines, "size": stream.tell()}

@@ -2,14 +2,15 @@
 
 ::
 
-    <folder>/<dataset>/mescla_<SLUG>/part-<merge>-<wave>-<n>.csv
-    <folder>/_merges/<merge>/        a merge's outcomes and plan, and its parts until they are published
-    <folder>/_parts/<n>-<merge>/     the list of all current parts, as of each published merge
+    <folder>/<dataset>/mescla_<SLUG>/part-<version>-<n>.csv
+    <folder>/_merges/<merge>/            a merge's records, and its parts until they are published
+    <folder>/_parts/<version>-<merge>/   the list of all current parts, as of each published merge
 
 Every part is comma-separated UTF-8 with a header: the output's data columns, then the lineage.
-Parts move into an output's folder only once their whole merge is written, so any CSV tool can be
-pointed at it. An append never rewrites older parts, which therefore lack columns added since;
-the readers here align parts by name. One merge at a time may write to a folder.
+In order of their names, parts hold the rows in the order of the manifests. They move into an
+output's folder only once their whole merge is written, so any CSV tool can be pointed at it. An
+append never rewrites older parts, which therefore lack columns added since; the readers here
+align parts by name. One merge at a time may write to a folder.
 """
 
 from __future__ import annotations
@@ -21,15 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afluente import storage
-from afluente.functions.cells import LINEAGE, cell, csv_field, csv_line
+from afluente.functions.cells import LINEAGE, cell
 from afluente.functions.text import safe_segment
 from afluente.operators.merge import OUTPUT_KEY
-from afluente.sources.files import as_standard_csv
-from afluente.sources.tabular import ColumnFilter, explode_rows, no_columns, scan_blocks
-from afluente.stages import is_saved, save_table, stage
+from afluente.sources.files import as_standard_csv, spread_files
+from afluente.sources.tabular import ColumnFilter, no_columns, only, scan_blocks, scan_rows
+from afluente.stages import is_saved, read_table, save_table, stage
 from afluente.tasks import flat_map
 
-_PARTS = "dataset string, merge_slug string, names array<string>, path string, size long, version int"
+_PARTS = "dataset string, merge_slug string, names array<string>, path string, size long, n_rows long, version int"
 
 
 def dataset_folder(folder: str) -> Column:
@@ -38,7 +39,7 @@ def dataset_folder(folder: str) -> Column:
 
 
 class GroupOutputs:
-    """The merged outputs below one folder."""
+    """The merged outputs below one folder. A ``where`` picks outputs by ``dataset`` and ``merge_slug``."""
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike):
         self.spark = spark
@@ -48,25 +49,24 @@ class GroupOutputs:
         """The folder of the output that each row's ``dataset`` and ``merge_slug`` name."""
         return F.concat_ws("/", dataset_folder(self.folder), safe_segment(F.expr("concat('mescla_', merge_slug)")))
 
-    def parts(self) -> DataFrame:
-        """The current part files: ``dataset``, ``merge_slug``, ``names``, ``path``, ``size``, ``version``."""
-        return self._parts_before(None)
-
     def is_empty(self) -> bool:
-        return self._latest_list(None) is None
+        return not any(self._published())
+
+    def parts(self) -> DataFrame:
+        """The current parts, each with its output, data ``names``, ``path``, ``size``, ``n_rows`` and ``version``."""
+        return self._read_list(next(self._published(), None))
 
     def columns(self) -> DataFrame:
         """Each output's data column ``names`` in order, which are those of its newest parts."""
         return self.parts().groupBy(*OUTPUT_KEY).agg(F.expr("max_by(names, version) AS names"))
 
-    def scan(self, where: Column | str = "true", keep: ColumnFilter | None = None) -> DataFrame:
-        """The blocks of the parts that meet ``where``, with lineage as ordinary columns in ``rows``."""
-        blocks = scan_blocks(as_standard_csv(self.parts().where(where).select(*OUTPUT_KEY, "path", "size")), keep)
-        return blocks.where(_HAS_ROWS_OR_FAILS).select(*OUTPUT_KEY, "names", "rows")
+    def files(self, where: Column | str = "true") -> DataFrame:
+        """The parts as a file table. A scan of it fails if a part has gone, instead of skipping it."""
+        return as_standard_csv(self.parts().where(where).selectExpr(*OUTPUT_KEY, "path", "size", "true AS required"))
 
     def rows(self, where: Column | str = "true", keep: ColumnFilter | None = None) -> DataFrame:
-        """Merged rows: their output, lineage, and data ``names`` and ``cells``."""
-        return explode_rows(self.scan(where, keep and (lambda name: name in LINEAGE or keep(name)))).selectExpr(
+        """Merged rows: their output, their lineage, and their data as ``names`` and ``cells``."""
+        return scan_rows(self.files(where), keep and (lambda name: name in LINEAGE or keep(name))).selectExpr(
             *OUTPUT_KEY,
             "element_at(cells, -1) AS grupo_mescla",
             "nvl(element_at(cells, -2), '') AS arquivo_origem",
@@ -74,128 +74,88 @@ class GroupOutputs:
             "slice(cells, 1, size(cells) - 2) AS cells",
         )
 
+    def table(self, dataset: str, merge_slug: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """One output as an ordinary DataFrame of text columns. Only ``columns`` are parsed, if given."""
+        this = (F.col("dataset") == dataset) & (F.col("merge_slug") == merge_slug)
+        layout = self.columns().where(this).first()
+        if layout is None:
+            raise KeyError(f"no output {merge_slug!r} for dataset {dataset!r} in {self.folder}")
+        names = layout.names if columns is None else columns
+        return self.rows(this, only(*names)).select(*(cell(name).alias(name) for name in names), *LINEAGE)
+
     def row_counts(self) -> DataFrame:
         """Each output's ``n_rows``, counted from its files."""
-        return self.scan(keep=no_columns).groupBy(*OUTPUT_KEY).agg(F.expr("sum(size(rows)) AS n_rows"))
+        blocks = scan_blocks(self.files(), keep=no_columns)
+        return blocks.groupBy(*OUTPUT_KEY).agg(F.expr("sum(size(rows)) AS n_rows"))
 
     def tally(self, *keys: str) -> DataFrame:
         """``n_rows`` and non-null data ``n_cells``, grouped by output and lineage columns."""
         counts = F.expr("count(*) AS n_rows"), F.expr("sum(size(array_compact(cells))) AS n_cells")
         return self.rows().groupBy(*keys).agg(*counts)
 
-    def table(self, dataset: str, merge_slug: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """One output as an ordinary DataFrame of text columns. Only ``columns`` are parsed, if given."""
-        this = (F.col("dataset") == dataset) & (F.col("merge_slug") == merge_slug)
-        layout = self.columns().where(this).first()
-        if layout is None:
-            raise KeyError(f"no output {merge_slug!r} for dataset {dataset!r} in {self.folder}")
-        names = layout.names if columns is None else list(columns)
-        return self.rows(this, names.__contains__).select(*(cell(name).alias(name) for name in names), *LINEAGE)
-
     def merge_folder(self, merge: str) -> str:
         return f"{self.folder}/_merges/{merge}"
 
-    def write_pending(self, merge: str, wave: int, blocks: DataFrame) -> None:
-        """Write blocks as CSV parts that no reader sees yet.
-
-        A block names its ``part``, that part's ``columns``, and whether its byte range
-        ``opens_part``. All blocks of a part must be in the same partition.
-        """
-        slots = F.expr("transform(columns, name -> CAST(array_position(names, name) - 1 AS INT))")
-        # A first name that starts with U+FEFF would pass for a byte order mark unless it is quoted.
-        header = F.regexp_replace(csv_line(F.concat("columns", F.lit(list(LINEAGE)))), "\\A\ufeff[^,]*", '"$0"')
-        prepared = blocks.withColumns(
-            {
-                "slots": slots,
-                "lineage": csv_line(F.array(*LINEAGE)),
-                "header": F.when(F.expr("opens_part AND first_row = 0"), header),
-            }
-        )
-
-        def record(cells: Column) -> Column:
-            aligned = F.transform("slots", lambda slot: F.get(cells, slot))
-            return F.concat_ws(",", F.transform(aligned, csv_field), "lineage")
-
-        (
-            prepared.where(f"{_HAS_ROWS_OR_FAILS} OR opens_part")
-            .select("part", "line_id", "start", "first_row", F.concat_ws("\n", "header", F.transform("rows", record)))
-            .sortWithinPartitions("part", "line_id", "start", "first_row")
-            .drop("line_id", "start", "first_row")
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-            .partitionBy("part")
-            .text(f"{self.merge_folder(merge)}/wave-{wave}", compression="none")
-        )
-
     def is_published(self, merge: str) -> bool:
-        return self._list_of(merge) is not None
+        return is_saved(self._list_path(self._list_name(merge)))
 
-    def publish(self, merge: str, parts: DataFrame, replace: bool) -> None:
-        """Move a merge's pending ``parts`` into their outputs and record the new list of parts.
+    def publish(self, merge: str, written: DataFrame, replace: bool) -> None:
+        """Move the parts that a merge has ``written`` into their outputs, and record the new list of parts.
 
         With ``replace``, the list drops the earlier parts of those outputs. Repeating an attempt
-        that stopped midway finishes it.
+        that stopped midway finishes it, and no other merge can be published until then.
         """
-        latest = self._latest_list(None)
-        version = int(latest.partition("-")[0]) + 1 if latest else 1
-        moves = parts.select(
-            *OUTPUT_KEY,
-            F.expr("columns AS names"),
-            F.format_string("%s/wave-%d/part=%s", F.lit(self.merge_folder(merge)), "wave", "part").alias("pending"),
-            F.format_string("%s/part-%s-%d-%05d.csv", self.output_path(), F.lit(merge), "wave", "part_no").alias("path"),
+        name = self._list_name(merge)
+        for newest in self._list_names()[:1]:
+            if newest != name and not is_saved(self._list_path(newest)):
+                raise RuntimeError(f"merge {newest.partition('-')[2]!r} stopped while publishing; resume it first")
+        storage.create_folder(f"{self.folder}/_parts/{name}")
+        version = name.partition("-")[0]
+        path = F.format_string(f"%s/part-{version}-%07d.csv", self.output_path(), "task")
+        moves = spread_files(written.withColumn("path", path))
+        current = flat_map(moves, _move_in, ["part", "path"], "size long").selectExpr(
+            *OUTPUT_KEY, "columns AS names", "path", "size", "n_rows", f"{version} AS version"
         )
-        moved = flat_map(moves, _move_in, ["pending", "path"], "size long", drop=["pending"])
-        current = moved.withColumn("version", F.lit(version))
-        if latest:
-            earlier = self.parts()
-            current = current.unionByName(earlier.join(parts, OUTPUT_KEY, "left_anti") if replace else earlier)
-        save_table(current, f"{self.folder}/_parts/{version:08d}-{merge}")
+        if not self.is_empty():
+            current = current.unionByName(self.parts().join(written, OUTPUT_KEY, "left_anti") if replace else self.parts())
+        save_table(current, self._list_path(name))
 
     def set_aside_replaced(self, merge: str) -> None:
         """Move the parts that a published merge replaced into its own folder. Nothing is deleted."""
 
         def move_out() -> DataFrame:
-            own = self._list_of(merge)
-            replaced = self._parts_before(own).join(self._read_list(own), "path", "left_anti")
+            own = self._list_name(merge)
+            before = next((name for name in self._published() if name < own), None)
+            replaced = self._read_list(before).join(self._read_list(own), "path", "left_anti")
             below = F.substr("path", F.lit(len(self.folder) + 1))
-            target = F.concat(F.lit(f"{self.merge_folder(merge)}/replaced"), below)
-            moves = replaced.select("path", target.alias("target"))
-            moves = moves.repartition(self.spark.sparkContext.defaultParallelism)
-            return flat_map(moves, _move_out, ["path", "target"], "moved boolean")
+            moves = replaced.select("path", F.concat(F.lit(f"{self.merge_folder(merge)}/replaced"), below).alias("target"))
+            return flat_map(spread_files(moves), _move_out, ["path", "target"], "moved boolean")
 
         stage(self.spark, f"{self.merge_folder(merge)}/set_aside", move_out)
 
     def _list_names(self) -> list[str]:
+        """``<version>-<merge>`` of every merge that has begun to publish, newest first."""
         return storage.list_names(f"{self.folder}/_parts")[::-1]
 
-    def _list_of(self, merge: str) -> str | None:
-        own = (name for name in self._list_names() if name.partition("-")[2] == merge)
-        return next((name for name in own if is_saved(f"{self.folder}/_parts/{name}")), None)
-
-    def _latest_list(self, before: str | None) -> str | None:
-        earlier = (name for name in self._list_names() if before is None or name < before)
-        return next((name for name in earlier if is_saved(f"{self.folder}/_parts/{name}")), None)
-
-    def _parts_before(self, before: str | None) -> DataFrame:
-        name = self._latest_list(before)
-        return self._read_list(name) if name else self.spark.createDataFrame([], _PARTS)
+    def _list_name(self, merge: str) -> str:
+        names = self._list_names()
+        version = int(names[0].partition("-")[0]) + 1 if names else 1
+        return next((name for name in names if name.partition("-")[2] == merge), f"{version:06d}-{merge}")
 
-    def _read_list(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_PARTS).parquet(f"{self.folder}/_parts/{name}")
+    def _published(self) -> Iterator[str]:
+        return (name for name in self._list_names() if is_saved(self._list_path(name)))
 
+    def _list_path(self, name: str) -> str:
+        return f"{self.folder}/_parts/{name}/list"
 
-# A file that was readable when it was planned or published must not vanish from a result silently.
-_HAS_ROWS_OR_FAILS = "IF(error IS NULL, size(rows) > 0, raise_error(concat(path, ': ', error)))"
+    def _read_list(self, name: str | None) -> DataFrame:
+        return read_table(self.spark, self._list_path(name), _PARTS) if name else self.spark.createDataFrame([], _PARTS)
 
 
-def _move_in(pending: str, path: str) -> Iterator[dict]:
-    for name in storage.list_names(pending):
-        if name.startswith("part-"):
-            storage.move_file(f"{pending}/{name}", path)
-    size = storage.file_size(path)
-    if size is None:
-        raise FileNotFoundError(f"no part was written to {pending}")
-    yield {"size": size}
+def _move_in(part: str, path: str) -> Iterator[dict]:
+    if not storage.is_file(path):
+        storage.move_file(part, path)
+    yield {"size": storage.file_size(path)}
 
 
 def _move_out(path: str, target: str) -> Iterator[dict]:

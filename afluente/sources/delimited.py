@@ -19,21 +19,21 @@ from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 
+from afluente.sources.blocks import ArrowBlock, Block, ListBlock
+
 # The bytes that decide the encoding, the candidate separators in order of preference, and the
 # separator of a file whose first line has none.
 SAMPLE_BYTES = 100_000
 SEPARATORS = ",\t;|"
 DEFAULT_SEPARATOR = ";"
 
-BLOCK_BYTES = 256 << 10
-ROW_TYPE = pa.list_(pa.string())
+BLOCK_BYTES = 512 << 10
 
 # Below this size, setting up Arrow's parser costs more than Python's takes.
-_ARROW_MIN_BYTES = 8 << 10
+_ARROW_MIN_BYTES = 16 << 10
 _LINE_BREAK = re.compile(rb"[\r\n]")
 
 
@@ -125,17 +125,16 @@ def split_records(block: bytes, encoding: str, sep: str) -> Iterator[list[str]]:
     return filter(None, csv.reader(text, delimiter=sep))
 
 
-def parse_block(block: bytes, head: Head, positions: Sequence[int]) -> pa.Array:
+def parse_block(block: bytes, head: Head, positions: Sequence[int]) -> Block:
     """The fields at ``positions`` of every record, null where they are empty or missing."""
-    rows = parse_regular_block(block, head, positions) if len(block) >= _ARROW_MIN_BYTES else None
-    if rows is not None:
-        return rows
+    if len(block) >= _ARROW_MIN_BYTES and (regular := parse_regular_block(block, head, positions)):
+        return regular
     padding = [""] * len(head.header)
     records = (record + padding for record in split_records(block, head.encoding, head.sep))
-    return pa.array([[record[position] or None for position in positions] for record in records], ROW_TYPE)
+    return ListBlock([[record[position] or None for position in positions] for record in records])
 
 
-def parse_regular_block(block: bytes, head: Head, positions: Sequence[int]) -> pa.Array | None:
+def parse_regular_block(block: bytes, head: Head, positions: Sequence[int]) -> ArrowBlock | None:
     """``parse_block`` at Arrow's speed; ``None`` if a record is ragged or a field is invalid UTF-8."""
     if head.encoding != "utf-8":
         block = block.decode(head.encoding).encode()
@@ -153,10 +152,7 @@ def parse_regular_block(block: bytes, head: Head, positions: Sequence[int]) -> p
                 strings_can_be_null=True,
             ),
         )
-        height, width = table.num_rows, len(positions)
-        by_column = pa.concat_arrays([column.combine_chunks() for column in table.columns])
-        by_row = by_column.take(np.arange(height * width).reshape(width, height).T.ravel())
-        return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, by_row)
+        return ArrowBlock([table[names[position]].combine_chunks() for position in positions], table.num_rows)
     return None
 
 

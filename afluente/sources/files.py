@@ -10,6 +10,8 @@ A file table has a ``path`` column and may have these:
     A CSV file's dialect, where it should not be detected (null means detect).
 ``size``
     A stored file's length, which saves looking it up.
+``required``
+    Whether a scan must fail on this file if it is unreadable, instead of recording that.
 
 Readers carry every other column along, which gives rows their lineage without a join.
 """
@@ -19,7 +21,7 @@ from __future__ import annotations
 import io
 import sys
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -30,10 +32,12 @@ from afluente import storage
 from afluente.functions.names import TABLE_FORMATS, file_format
 from afluente.sources import delimited
 from afluente.stages import materialize
-from afluente.tasks import attach, flat_map, task_bytes, task_count
+from afluente.tasks import attach, deal, flat_map, task_bytes
 
 MISSING = "the file does not exist"
 
+_FILE_COLUMNS = ("path", "format", "content", "encoding", "sep", "start", "end", "quoted", "required")
+
 
 class UnreadableFile(ValueError):
     """The file is gone, of no supported format, damaged or without a header."""
@@ -52,6 +56,17 @@ class TableFile:
     start: int = 0
     end: int = sys.maxsize
     quoted: bool = False
+    required: bool = False
+
+    @classmethod
+    def of(cls, row: dict) -> TableFile:
+        return cls(stored="content" not in row, **{name: row[name] for name in _FILE_COLUMNS if name in row})
+
+    def excuse(self, error: UnreadableFile) -> str:
+        """The message to record for this unreadable file."""
+        if self.required:
+            raise OSError(f"{self.path}: {error}") from error
+        return str(error)
 
     def open(self) -> BinaryIO:
         try:
@@ -76,9 +91,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.selectExpr("path", "length AS size")
 
 
-def with_content(files: DataFrame, contents: DataFrame | None) -> DataFrame:
+def with_content(files: DataFrame, contents: DataFrame | None, keep_missing: bool = True) -> DataFrame:
     """Give each file the ``content`` that ``contents`` holds for its ``path``, if there is such a table."""
-    return files if contents is None else attach(files, contents.select("path", "content"), "path")
+    return files if contents is None else attach(files, contents.select("path", "content"), "path", keep_missing)
 
 
 def read_bytes(files: DataFrame) -> DataFrame:
@@ -106,18 +121,17 @@ def with_format(files: DataFrame) -> DataFrame:
 def map_files(files: DataFrame, task: Callable[..., Iterator[dict]], outputs: str, *extras: str) -> DataFrame:
     """``flat_map`` over a file table: ``task`` gets a ``TableFile`` and then the ``extras`` columns."""
     files = with_format(files)
-    known = [field.name for field in fields(TableFile) if field.name in files.columns and field.name != "stored"]
-    stored = "content" not in known
+    known = [name for name in _FILE_COLUMNS if name in files.columns]
 
     def run(**row: object) -> Iterator[dict]:
-        return task(TableFile(stored=stored, **{name: row[name] for name in known}), *map(row.get, extras))
+        return task(TableFile.of(row), *map(row.get, extras))
 
     return flat_map(files, run, [*known, *extras], outputs, drop=("content", "end", "quoted"))
 
 
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal stored files out to tasks, for work that hardly depends on their size."""
-    return files if "content" in files.columns else files.repartition(task_count(files.sparkSession, files.count()))
+    return files if "content" in files.columns else files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
 
 
 def spread_ranges(files: DataFrame) -> DataFrame:
@@ -129,7 +143,7 @@ def spread_ranges(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     n_files, n_bytes, largest = files.selectExpr("count(*)", "nvl(sum(size), 0)", "nvl(max(size), 0)").first()
     ranges = split_files(files, task_bytes(spark, n_bytes), largest)
-    return ranges.repartition(task_count(spark, n_files, n_bytes))
+    return deal(ranges, "least(size, end) - start", n_files, n_bytes)
 
 
 def split_files(files: DataFrame, range_bytes: int, largest: int) -> DataFrame:
@@ -137,14 +151,14 @@ def split_files(files: DataFrame, range_bytes: int, largest: int) -> DataFrame:
 
     Whether a range begins inside a quoted field (``quoted``) depends on all bytes before it. So
     every range first reports, in parallel, how it would end from either state, and a window over
-    those two bits per range chains the answers. ``largest`` is the greatest ``size``; if no file
-    is longer than a range, nothing is read.
+    those two bits per range chains the answers. ``largest`` is the greatest ``size``; files no longer
+    than two ranges stay whole and are not read.
     """
     whole = ["*", "0L AS start", f"{sys.maxsize}L AS end", "false AS quoted"]
-    if largest <= range_bytes:
+    if largest <= 2 * range_bytes:
         return files.selectExpr(*whole)
     files = with_format(files)
-    is_large = F.expr(f"nvl(size > {range_bytes} AND format = 'csv', false)")
+    is_large = F.expr(f"nvl(size > {2 * range_bytes} AND format = 'csv', false)")
     identity = [name for name in ("path", "format", "encoding", "sep") if name in files.columns]
     large = files.where(is_large).withColumn("identity", F.struct(*identity))
     ranges = (
@@ -171,11 +185,7 @@ def split_files(files: DataFrame, range_bytes: int, largest: int) -> DataFrame:
 
 
 def _read_whole(path: str | None) -> Iterator[dict]:
-    if path is None:
-        yield {}
-        return
-    with storage.open_file(path) as stream:
-        yield {"content": stream.read()}
+    yield {"content": storage.read_file(path) if path else None}
 
 
 def _digest(path: str) -> Iterator[dict]:

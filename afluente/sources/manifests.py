@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from afluente.functions.cells import cell
 from afluente.functions.text import blank_to_null
 from afluente.sources.files import as_standard_csv
-from afluente.sources.tabular import probe_files, scan_blocks
+from afluente.sources.tabular import only, probe_files, scan_blocks
 
 # The manifest's established file name, its columns in order, and the values of origem_tipo.
 MANIFEST_NAME = "manifesto_arquivos.csv"
@@ -34,7 +34,7 @@ def read_manifests(files: DataFrame) -> DataFrame:
     default group is null.
     """
     carried = [name for name in files.columns if name not in ("path", "content")]
-    blocks = scan_blocks(as_standard_csv(files), keep=MANIFEST_COLUMNS.__contains__)
+    blocks = scan_blocks(as_standard_csv(files), only(*MANIFEST_COLUMNS))
     return (
         blocks.selectExpr("*", "posexplode(rows) AS (row_in_block, cells)")
         .select(

@@ -1,28 +1,29 @@
 """Scan any number of CSV files and workbooks, in any mix of layouts, in one Spark stage.
 
-The input is a file table (see ``afluente.sources.files``). The output is a table of *blocks*:
-runs of consecutive ``rows`` of one file, under that file's column ``names``. Whatever depends
-only on the header or the file is thus worked out once per block instead of once per row.
+The input is a file table (see ``afluente.sources.files``). Files are read in *blocks*: runs of
+consecutive rows of one file. Whatever depends only on the header or the file is thus worked out
+once per block instead of once per row. A scan parses only the columns whose names ``keep``
+accepts, and a large stored CSV file is read by many tasks.
 """
 
 from __future__ import annotations
 
 import io
+import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
-from typing import BinaryIO
+from itertools import batched, chain
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from afluente.sources import delimited
+from afluente.sources.blocks import Block, ListBlock
 from afluente.sources.files import TableFile, UnreadableFile, map_files, spread_files, spread_ranges
 from afluente.sources.workbooks import read_sheet
 
 ColumnFilter = Callable[[str], bool]
 
-_BLOCK_ONLY = ("rows", "start", "first_row", "error")
-_NO_HEADER = "the file has no header"
 _SHEET_BLOCK_ROWS = 4_096
 
 
@@ -31,8 +32,15 @@ def no_columns(name: str) -> bool:
     return False
 
 
+def only(*names: str) -> ColumnFilter:
+    """The column filter that accepts just ``names``."""
+    return frozenset(names).__contains__
+
+
 def column_names(header: list[str]) -> list[str]:
     """Lower-cased, distinct names: an empty or repeated one gets ``_<position>`` appended."""
+    if not header:
+        raise UnreadableFile("the file has no header")
     names = {}
     for position, field in enumerate(header, 1):
         name = field.lower()
@@ -54,35 +62,56 @@ def probe_files(files: DataFrame) -> DataFrame:
 
 
 def scan_blocks(files: DataFrame, keep: ColumnFilter | None = None) -> DataFrame:
-    """Read whole files as blocks of text rows, with only the columns whose names ``keep`` accepts.
+    """One row per block: the file's column ``names`` and the block's ``rows`` of text.
 
-    Adds ``names``, ``rows`` and ``error``, and ``start`` and ``first_row``, which order the blocks
-    of a file. Every file gives at least one block, an empty one if it has no rows or cannot be
-    read. A large stored CSV file is read by many tasks.
+    ``start`` and ``first_row`` order the blocks of a file. Every file gives at least one block: an
+    empty one if it has no rows, or if it cannot be read, which its ``error`` then explains.
     """
-    return read_ranges(spread_ranges(files), keep)
-
-
-def read_ranges(ranges: DataFrame, keep: ColumnFilter | None = None) -> DataFrame:
-    """``scan_blocks`` for files or byte ranges that the caller has already placed in tasks."""
     outputs = "names array<string>, start long, first_row long, rows array<array<string>>, error string"
-    return map_files(ranges, partial(_scan, keep=keep), outputs)
+    return map_files(spread_ranges(files), partial(_scan_rows, keep=keep), outputs)
 
 
 def explode_rows(blocks: DataFrame) -> DataFrame:
-    """One row per data row, with its values in ``cells``."""
-    return blocks.selectExpr("*", "explode(rows) AS cells").drop(*_BLOCK_ONLY)
+    """One row per data row of ``scan_blocks``, with its values in ``cells``."""
+    return blocks.selectExpr("*", "explode(rows) AS cells").drop("rows", "start", "first_row", "error")
 
 
-def explode_columns(blocks: DataFrame) -> DataFrame:
-    """One row per block and column: ``position`` from 1, ``column_name`` and its non-null ``values``.
+def scan_rows(files: DataFrame, keep: ColumnFilter | None = None) -> DataFrame:
+    """One row per data row of every readable file, with its ``names`` and ``cells``."""
+    return explode_rows(scan_blocks(files, keep))
 
-    ``n_rows`` is the block's number of rows.
+
+def scan_columns(files: DataFrame, keep: ColumnFilter | None = None) -> DataFrame:
+    """One row per block and column of every readable file, with repeated values already counted.
+
+    Adds ``position`` from 1, ``column_name``, the distinct non-null ``values``, their ``counts`` and the
+    sum of those, ``n_values``. ``layout`` is a checksum of the file's set of names. One more row per
+    block has no column and the block's ``n_rows``.
     """
-    columns = """inline(transform(names, (name, i) -> named_struct(
-        'position', i + 1, 'column_name', name, 'n_rows', size(rows),
-        'values', array_compact(transform(rows, cells -> get(cells, i))))))"""
-    return blocks.selectExpr("*", columns).drop("names", *_BLOCK_ONLY)
+    outputs = """position int, column_name string, values array<string>, counts array<long>, n_values long,
+        layout long, n_rows long"""
+    return map_files(spread_ranges(files), partial(_scan_columns, keep=keep), outputs)
+
+
+@contextmanager
+def open_blocks(file: TableFile, keep: ColumnFilter | None = None) -> Iterator[tuple[list[str], Iterator[Block]]]:
+    """Inside a task: a file's column names and its blocks, of which only a sole one can be empty."""
+    with file.open() as stream:
+        if file.format == "csv":
+            head = file.head(stream)
+            names, kept = _kept_columns(head.header, keep)
+            blocks = (delimited.parse_block(data, head, kept) for data in file.record_blocks(stream, head))
+        else:
+            header, rows = read_sheet(stream.read(), file.format)
+            names, kept = _kept_columns(header, keep)
+            blocks = (ListBlock([[row[at] for at in kept] for row in run]) for run in batched(rows, _SHEET_BLOCK_ROWS))
+        filled = filter(len, blocks)
+        yield names, chain([next(filled, ListBlock([]))], filled)
+
+
+def _kept_columns(header: list[str], keep: ColumnFilter | None) -> tuple[list[str], list[int]]:
+    kept = {name: position for position, name in enumerate(column_names(header)) if keep is None or keep(name)}
+    return list(kept), list(kept.values())
 
 
 def _probe(file: TableFile) -> Iterator[dict]:
@@ -97,45 +126,32 @@ def _probe(file: TableFile) -> Iterator[dict]:
                 header, rows = read_sheet(stream.read(), file.format)
                 has_rows = bool(rows)
             facts.update(size=stream.seek(0, io.SEEK_END))
-        facts.update(names=list(_kept_columns(header, None)), has_rows=has_rows)
+        facts.update(names=column_names(header), has_rows=has_rows)
     except UnreadableFile as error:
-        facts.update(error=str(error))
+        facts.update(error=file.excuse(error))
     yield facts
 
 
-def _scan(file: TableFile, keep: ColumnFilter | None) -> Iterator[dict]:
-    empty = {"start": file.start, "first_row": 0, "rows": pa.array([], delimited.ROW_TYPE)}
+def _scan_rows(file: TableFile, keep: ColumnFilter | None) -> Iterator[dict]:
+    n_rows = 0
     try:
-        with file.open() as stream:
-            names, blocks = (_csv_blocks if file.format == "csv" else _sheet_blocks)(file, stream, keep)
-            n_rows = 0
-            for rows in filter(len, blocks):
-                yield empty | {"names": names, "first_row": n_rows, "rows": rows}
-                n_rows += len(rows)
-            if not n_rows:
-                yield empty | {"names": names}
+        with open_blocks(file, keep) as (names, blocks):
+            for block in blocks:
+                yield {"names": names, "start": file.start, "first_row": n_rows, "rows": block.rows()}
+                n_rows += len(block)
     except UnreadableFile as error:
-        yield empty | {"error": str(error)}
-
-
-def _kept_columns(header: list[str], keep: ColumnFilter | None) -> dict[str, int]:
-    if not header:
-        raise UnreadableFile(_NO_HEADER)
-    return {name: position for position, name in enumerate(column_names(header)) if keep is None or keep(name)}
+        yield {"start": file.start, "first_row": 0, "rows": [], "error": file.excuse(error)}
 
 
-def _csv_blocks(file: TableFile, stream: BinaryIO, keep: ColumnFilter | None) -> tuple[list[str], Iterator[pa.Array]]:
-    head = file.head(stream)
-    columns = _kept_columns(head.header, keep)
-    positions = list(columns.values())
-    return list(columns), (delimited.parse_block(block, head, positions) for block in file.record_blocks(stream, head))
-
-
-def _sheet_blocks(file: TableFile, stream: BinaryIO, keep: ColumnFilter | None) -> tuple[list[str], Iterator[pa.Array]]:
-    header, rows = read_sheet(stream.read(), file.format)
-    columns = _kept_columns(header, keep)
-    blocks = (
-        [[row[position] for position in columns.values()] for row in rows[first : first + _SHEET_BLOCK_ROWS]]
-        for first in range(0, len(rows), _SHEET_BLOCK_ROWS)
-    )
-    return list(columns), (pa.array(block, delimited.ROW_TYPE) for block in blocks)
+def _scan_columns(file: TableFile, keep: ColumnFilter | None) -> Iterator[dict]:
+    try:
+        with open_blocks(file, keep) as (names, blocks):
+            layout = zlib.crc32(repr(sorted(names)).encode())
+            columns = [{"position": n, "column_name": name, "layout": layout} for n, name in enumerate(names, 1)]
+            for block in blocks:
+                yield {"values": [], "counts": [], "n_values": 0, "n_rows": len(block)}
+                for at, column in enumerate(columns):
+                    values, counts, n_values = block.value_counts(at)
+                    yield column | {"values": values, "counts": counts, "n_values": n_values}
+    except UnreadableFile as error:
+        file.excuse(error)

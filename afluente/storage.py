@@ -82,6 +82,12 @@ def open_file(path: str) -> BinaryIO:
     return io.BufferedReader(filesystem.open_input_file(inner), 128 << 10)
 
 
+def read_file(path: str) -> bytes:
+    filesystem, inner = _locate(path)
+    with filesystem.open_input_file(inner) as stream:
+        return stream.read()
+
+
 def digest(path: str) -> tuple[str, int]:
     """A file's SHA-256 in hex, and its size."""
     with open_file(path) as stream:

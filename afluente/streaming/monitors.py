@@ -82,7 +82,10 @@ class MonthlySpend:
             F.expr("nvl(sum(paid), 0) AS paid"),
             F.expr("max(published_at) AS last_published"),
         )
-        return _updates(months, self.folder).foreachBatch(lambda changed, _: self.table.replace(changed))
+        return _updates(months, self.folder).foreachBatch(self.process)
+
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        self.table.replace(changed)
 
 
 def _updates(summary: DataFrame, folder: str) -> DataStreamWriter:

@@ -1,11 +1,18 @@
-"""Run per-file work (a request, an archive, a byte range) inside Spark tasks."""
+"""Run per-file work (a request, an archive, a byte range) inside Spark tasks.
+
+A table that points at files is tiny next to the work it stands for, so Spark's own sizing by
+shuffled bytes would leave all of that work to one task. The helpers here size and fill tasks by
+the bytes behind the rows instead, using the same settings as Spark's file sources.
+"""
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from functools import cache, partial
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,40 +22,29 @@ from pyspark.sql.types import StructType
 
 from afluente.session import ship_package
 
-MIN_TASK_BYTES = 1 << 20
-MAX_TASK_BYTES = 128 << 20
-FILES_PER_TASK = 2_000
+# What opening one file costs, as the bytes that could be parsed in that time.
+FILE_COST_BYTES = 32 << 10
 
 _BATCH_ROWS = 4_096
 _BATCH_BYTES = 1 << 20
+_LIST_ITEM_BYTES = 64
 
 
 def task_bytes(spark: SparkSession, n_bytes: int) -> int:
     """How many of ``n_bytes`` one task should take, so that all cores work and no task is huge."""
     share = math.ceil(n_bytes / spark.sparkContext.defaultParallelism)
-    return min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, share))
-
+    smallest, largest = (_byte_setting(spark, f"spark.sql.files.{name}") for name in ("openCostInBytes", "maxPartitionBytes"))
+    return min(largest, max(smallest, share, 1))
 
-def task_count(spark: SparkSession, n_files: int, n_bytes: int = 0) -> int:
-    """Tasks for a table that points at files.
-
-    Such a table is tiny next to the work it stands for, so Spark's own sizing by shuffled bytes
-    would leave all of it to one task.
-    """
-    by_files = max(min(n_files, spark.sparkContext.defaultParallelism), math.ceil(n_files / FILES_PER_TASK))
-    return max(1, by_files, math.ceil(n_bytes / task_bytes(spark, n_bytes)))
 
-
-def attach(rows: DataFrame, bulky: DataFrame, key: str) -> DataFrame:
-    """Left-join ``rows`` with a table of file contents, moving those contents as little as possible.
-
-    A left join could only shuffle or broadcast the bytes. As an inner join plus the unmatched rest,
-    Spark can send ``rows`` to the bytes whenever they are few enough. A table too small to occupy
-    every core is spread over them.
-    """
-    matched = rows.join(bulky, key)
-    joined = matched.unionByName(rows.join(bulky.select(key), key, "left_anti"), allowMissingColumns=True)
-    return use_all_cores(joined, key, bulky)
+def deal(rows: DataFrame, size: str, n_rows: int, n_bytes: int) -> DataFrame:
+    """Deal ``rows`` out to tasks like cards, largest first, where the SQL ``size`` sums to ``n_bytes``."""
+    spark, cost = rows.sparkSession, n_bytes + n_rows * FILE_COST_BYTES
+    n_tasks = max(1, min(n_rows, spark.sparkContext.defaultParallelism), math.ceil(cost / task_bytes(spark, cost)))
+    # Sorting by every column gives a repeated task attempt the same order, and so the same deal.
+    ordered = rows.selectExpr("*", f"-({size}) AS _order").sortWithinPartitions("_order", *rows.columns)
+    turn = f"int((monotonically_increasing_id() % shiftleft(1L, 33) + spark_partition_id() * 7919L) % {n_tasks})"
+    return ordered.selectExpr("*", f"{turn} AS _task").repartitionById(n_tasks, "_task").drop("_order", "_task")
 
 
 def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
@@ -58,6 +54,18 @@ def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> D
     return rows if 4 * n_partitions >= 3 * cores else rows.repartition(cores, key)
 
 
+def attach(rows: DataFrame, bulky: DataFrame, key: str, keep_unmatched: bool = True) -> DataFrame:
+    """Join ``rows`` with a table of file contents, moving those contents as little as possible.
+
+    A left join could only shuffle or broadcast the bytes. As an inner join plus the unmatched rest,
+    Spark can send ``rows`` to the bytes whenever they are few enough.
+    """
+    joined = rows.join(bulky, key)
+    if keep_unmatched:
+        joined = joined.unionByName(rows.join(bulky.select(key), key, "left_anti"), allowMissingColumns=True)
+    return use_all_cores(joined, key, bulky)
+
+
 def flat_map(
     table: DataFrame,
     task: Callable[..., Iterable[dict]],
@@ -83,7 +91,7 @@ def flat_map(
         with resource() if resource else nullcontext() as opened:
             call = partial(task, opened) if resource else task
             for batch in batches:
-                rows = enumerate(batch.select(inputs).to_pylist())
+                rows = enumerate(_python_rows(batch.select(inputs)))
                 results = ((index, result) for index, row in rows for result in call(**row))
                 for group in _bounded_groups(results):
                     yield _record_batch(batch.select(kept_names), added_fields, group)
@@ -93,11 +101,44 @@ def flat_map(
     return narrow.mapInArrow(run, StructType(kept + added.fields))
 
 
+def map_runs(table: DataFrame, keys: Sequence[str], task: Callable[[dict, Iterator[dict]], dict], outputs: str) -> DataFrame:
+    """Stream each run of consecutive rows with equal ``keys`` through ``task(keys, rows)``.
+
+    Gives one row per run: the keys and the ``outputs`` (DDL) that the task returns.
+    """
+    ship_package(table.sparkSession)
+    schema = StructType([table.schema[name] for name in keys] + _parse_schema(outputs).fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in _python_rows(batch))
+        runs = groupby(rows, lambda row: {name: row[name] for name in keys})
+        for results in batched((key | task(key, members) for key, members in runs), _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return table.mapInArrow(run, schema)
+
+
+def _byte_setting(spark: SparkSession, key: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit)
+
+
 @cache
 def _parse_schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
+def _python_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    # Text reaches Python several times faster by way of NumPy than one Arrow scalar at a time.
+    columns = [
+        column.to_numpy(zero_copy_only=False) if column.type in (pa.string(), pa.binary()) else column.to_pylist()
+        for column in batch.columns
+    ]
+    names = batch.schema.names
+    return (dict(zip(names, values, strict=True)) for values in zip(*columns, strict=True))
+
+
 def _bounded_groups(results: Iterable[tuple[int, dict]]) -> Iterator[list[tuple[int, dict]]]:
     group, n_bytes = [], 0
     for index, result in results:
@@ -111,20 +152,25 @@ def _bounded_groups(results: Iterable[tuple[int, dict]]) -> Iterator[list[tuple[
 
 
 def _weight(value: object) -> int:
-    if isinstance(value, str | bytes):
+    if isinstance(value, (str, bytes)):
         return len(value)
+    if isinstance(value, list):
+        return len(value) * _LIST_ITEM_BYTES
     return value.get_total_buffer_size() if isinstance(value, pa.Array) else 0
 
 
 def _record_batch(carried: pa.RecordBatch, added: pa.Schema, group: list[tuple[int, dict]]) -> pa.RecordBatch:
     indices = pa.array([index for index, _ in group], pa.int32())
     columns = [column.take(indices) for column in carried.columns]
-    columns += [_column([result.get(field.name) for _, result in group], field.type) for field in added]
+    columns += [_column([result.get(name) for _, result in group], kind) for name, kind in zip(added.names, added.types, strict=True)]
     return pa.RecordBatch.from_arrays(columns, names=carried.schema.names + added.names)
 
 
 def _column(values: list, data_type: pa.DataType) -> pa.Array:
-    if not isinstance(values[0], pa.Array):
-        return pa.array(values, data_type)
-    offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(values))
+    pieces = []
+    for is_arrow, run in groupby(values, lambda value: isinstance(value, pa.Array)):
+        if is_arrow:
+            pieces += [pa.ListArray.from_arrays(np.array([0, len(items)], np.int32), items, data_type) for items in run]
+        else:
+            pieces.append(pa.array(list(run), data_type))
+    return pieces[0] if len(pieces) == 1 else pa.concat_arrays(pieces)

@@ -155,5 +155,6 @@ def _compound_file(stream: bytes) -> bytes:
     small = len(stream) < 4096
     header = bytes.fromhex("d0cf11e0a1b11ae1") + pack("<22xHH10xii4xIiiii", 9, 6, 1, 1, 4096, 2, 1, -2, 0)
     directory = entry("Root Entry", 3 if small else -2, len(stream) * small) + entry("Workbook", 0 if small else 3, len(stream))
-    tables = allocation([-3, -2, -2], 3, 512) + directory.ljust(512, b"\0") + allocation([], 0, 64)
+    tables = allocation([-3, -2, -2], 3, 512) + directory.ljust(512, b"\0")
+    tables += allocation([], 0, 64) if small else b"\xff" * 512
     return header + pack("<109i", 0, *[-1] * 108) + tables + stream + bytes(-len(stream) % 512)

@@ -32,3 +32,11 @@ def data_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("tables")
     write_with_odd_rows(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.001")), folder)
     return str(folder)
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Make files of some kilobytes count as large, so that they are split."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
