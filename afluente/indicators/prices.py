@@ -50,7 +50,8 @@ def unit_price_quantiles(items: DataFrame) -> DataFrame:
     """The quartiles and 99th percentile of each procedure's unit price, from mergeable summaries."""
     priced = items.dropna(subset=PROCEDURE).where("quantity > 0 AND amount > 0")
     quantiles = f"approx_percentile(double(amount) / quantity, array(0.25, 0.5, 0.75, 0.99), {_QUANTILE_ACCURACY})"
-    summaries = priced.groupBy(*PROCEDURE).agg(F.expr("count(*) AS n_items"), F.expr(f"{quantiles} AS q"))
+    # Spark sorts rows into these summaries, and sorts fastest by the key that varies most.
+    summaries = priced.groupBy(*reversed(PROCEDURE)).agg(F.expr("count(*) AS n_items"), F.expr(f"{quantiles} AS q"))
     return summaries.selectExpr(*PROCEDURE, "n_items", "q[0] AS p25", "q[1] AS p50", "q[2] AS p75", "q[3] AS p99")
 
 

@@ -53,10 +53,10 @@ def check_lines(lines: DataFrame, contents: DataFrame | None = None) -> DataFram
     """Find out from each file's start what will become of its line.
 
     Adds ``status`` (``read``, ``ignored``, ``missing`` or ``error``) and ``message``, and for a
-    readable file its ``names``, ``size`` and whether it ``has_rows``.
+    readable file its ``format``, ``names``, ``size`` and whether it ``has_rows``.
     """
     probed = probe_files(_files_to_check(lines, contents))
-    return probed.selectExpr(*lines.columns, "names", "size", "has_rows", *_OUTCOME)
+    return probed.selectExpr(*lines.columns, "format", "names", "size", "has_rows", *_OUTCOME)
 
 
 def line_outcomes(lines: DataFrame, contents: DataFrame | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ from afluente.operators.unify import typed_table, unified_table, union_relaxed
 from afluente.session import unique_name
 from afluente.sinks.outputs import GroupOutputs
 from afluente.sinks.parts import write_parts
-from afluente.sources.files import split_files, with_content
+from afluente.sources.files import RANGE_COST, split_files, with_content
 from afluente.sources.manifests import MANIFEST_COLUMNS, number_lines, read_manifests, rejected_manifests
 from afluente.sources.tabular import ColumnFilter, scan_rows
 from afluente.stages import is_saved, materialize, require_same_input, stage
@@ -42,6 +42,7 @@ Mode = Literal["append", "overwrite"]
 WAVE_BYTES = 4 << 40
 
 _GIVES_ROWS = "has_rows AND NOT lone"
+_COST = f"({RANGE_COST} + IF(start = 0, {FILE_COST_BYTES}, 0))"
 
 _log = logging.getLogger(__name__)
 
@@ -183,29 +184,29 @@ class Merge:
 
     @cached_property
     def _totals(self) -> Row:
-        return self.outcomes.selectExpr(
+        return self.outcomes.selectExpr("*", "0 AS start", "size AS end").selectExpr(
             "count(*) AS n_lines",
             "count_if(status = 'read') AS n_read",
             f"count_if({_GIVES_ROWS}) AS n_merged",
             f"sum(size) FILTER (WHERE {_GIVES_ROWS}) AS n_bytes",
+            f"sum({_COST}) FILTER (WHERE {_GIVES_ROWS}) AS cost",
             f"max(size) FILTER (WHERE {_GIVES_ROWS}) AS largest",
         ).first()
 
     def _plan_parts(self) -> DataFrame:
         """Lay all bytes end to end, by output and then by line, and cut them into equal tasks."""
-        n_bytes = self.n_bytes + self._totals.n_merged * FILE_COST_BYTES
-        wave_bytes = math.ceil(n_bytes / math.ceil(max(self.n_bytes, 1) / self._wave_bytes))
-        per_task = max(min(task_bytes(self.spark, wave_bytes), wave_bytes), 1)
+        n_waves = max(math.ceil(self.n_bytes / self._wave_bytes), 1)
+        per_wave = math.ceil((self._totals.cost or 1) / n_waves)
+        per_task = min(task_bytes(self.spark, per_wave), per_wave)
         lines = self.outcomes.where(_GIVES_ROWS)
-        files = lines.selectExpr("line_id", *OUTPUT_KEY, "arquivo_origem", "grupo_mescla", "caminho_local AS path", "size")
-        # Ranges of a fraction of a task leave little room for one task to outgrow the others.
-        ranges = split_files(files, per_task // 4 + 1, self._totals.largest or 0 if self._contents is None else 0)
-        cost = f"least(size, end) - start + {FILE_COST_BYTES} * int(start = 0)"
-        laid_out = with_running_total(ranges, [], ["line_id", "start"], f"struct(dataset, merge_slug, {LINE_BUCKET})", cost)
-        placed = laid_out.selectExpr(
+        files = lines.selectExpr("line_id", *OUTPUT_KEY, *LINEAGE, "caminho_local AS path", "format", "size")
+        # A file held in a table reaches its task as one value, so only stored files are split.
+        ranges = split_files(files, per_task, (self._totals.largest or 0) if self._contents is None else 0)
+        bucket = f"struct(dataset, merge_slug, {LINE_BUCKET})"
+        placed = with_running_total(ranges, [], ["line_id", "start"], bucket, _COST).selectExpr(
             "* EXCEPT (running, total, size)",
-            f"int((running - ({cost})) DIV {per_task}) AS task",
-            f"task DIV {max(math.ceil(wave_bytes / per_task), 1)} AS wave",
+            f"int((running - {_COST}) DIV {per_task}) AS task",
+            f"task DIV {math.ceil(per_wave / per_task)} AS wave",
         )
         name = F.expr("concat(task, '-', md5(to_json(struct(dataset, merge_slug))), '.csv')")
         part = F.concat(F.lit(f"{self.folder}/pending/"), name)

@@ -46,9 +46,13 @@ def standardize(files: DataFrame, missing_markers: Sequence[str] = MISSING_MARKE
     rows = scan_blocks(files, is_data_column).withColumn("renamed", F.sort_array(renamed)).selectExpr("*", sources)
     rows = rows.selectExpr(*OUTPUT_KEY, "arquivo_origem", "sources", "explode(rows) AS cells")
 
+    def cleaned(at: Column) -> Column:
+        value = F.trim(F.get("cells", at))
+        return F.when(~value.isin("", *missing_markers), value)
+
     def field(source: Column) -> Column:
-        values = F.transform(source["from"], lambda at: F.trim(F.get("cells", at)))
-        return F.concat(source["label"], F.get(F.filter(values, lambda value: ~value.isin("", *missing_markers)), 0))
+        first_present = F.get(F.array_compact(F.transform(source["from"], cleaned)), 0)
+        return F.concat(source["label"], F.when(F.size(source["from"]) > 1, first_present).otherwise(cleaned(source["from"][0])))
 
     return rows.select(*OUTPUT_KEY, "arquivo_origem", F.array_compact(F.transform("sources", field)).alias("fields"))
 

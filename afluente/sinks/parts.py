@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from afluente import storage
 from afluente.functions.cells import LINEAGE
 from afluente.sources.blocks import csv_bytes
-from afluente.sources.files import TableFile, with_format
+from afluente.sources.files import TableFile
 from afluente.sources.tabular import open_blocks
 from afluente.tasks import map_runs
 
@@ -20,11 +20,11 @@ _PART = ["part", "dataset", "merge_slug", "task", "columns"]
 def write_parts(ranges: DataFrame) -> DataFrame:
     """Copy the rows of each range into its ``part`` file, aligned to that part's ``columns`` by name.
 
-    ``ranges`` is a file table with lineage columns, partitioned so that a part's ranges are in one
+    ``ranges`` is a split file table with lineage columns, partitioned so that a part's ranges are in one
     task. Rows go from parser to file a block at a time, in ``line_id`` order, without a shuffle.
     Nothing is written until the result, one row per ``part`` with its ``n_rows`` and ``size``, is computed.
     """
-    ordered = with_format(ranges).sortWithinPartitions("part", "line_id", "start")
+    ordered = ranges.sortWithinPartitions("part", "line_id", "start")
     return map_runs(ordered, _PART, _write_part, "n_rows long, size long")
 
 

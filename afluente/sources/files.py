@@ -35,6 +35,8 @@ from afluente.stages import materialize
 from afluente.tasks import attach, deal, flat_map, task_bytes
 
 MISSING = "the file does not exist"
+# The work of reading a file's range, in bytes of CSV. A workbook's bytes take far longer to parse.
+RANGE_COST = "IF(format = 'csv', least(size, end) - start, 64 * size)"
 
 _FILE_COLUMNS = ("path", "format", "content", "encoding", "sep", "start", "end", "quoted", "required")
 
@@ -140,25 +142,25 @@ def spread_ranges(files: DataFrame) -> DataFrame:
         return files
     if "size" not in files.columns:
         files = materialize(flat_map(spread_files(files), _measure, ["path"], "size long"))
-    spark = files.sparkSession
-    n_files, n_bytes, largest = files.selectExpr("count(*)", "nvl(sum(size), 0)", "nvl(max(size), 0)").first()
-    ranges = split_files(files, task_bytes(spark, n_bytes), largest)
-    return deal(ranges, "least(size, end) - start", n_files, n_bytes)
+    totals = _whole(files).selectExpr("count(*)", f"nvl(sum({RANGE_COST}), 0)", "nvl(max(size), 0)")
+    n_files, cost, largest = totals.first()
+    return deal(split_files(files, task_bytes(files.sparkSession, cost), largest), RANGE_COST, n_files, cost)
 
 
-def split_files(files: DataFrame, range_bytes: int, largest: int) -> DataFrame:
+def split_files(files: DataFrame, per_task: int, largest: int) -> DataFrame:
     """Give each stored file one row per byte range, ``start`` to ``end``, that a task can read alone.
 
     Whether a range begins inside a quoted field (``quoted``) depends on all bytes before it. So
     every range first reports, in parallel, how it would end from either state, and a window over
-    those two bits per range chains the answers. ``largest`` is the greatest ``size``; files no longer
-    than two ranges stay whole and are not read.
+    those two bits per range chains the answers. Files of up to ``per_task`` bytes stay whole,
+    so nothing is read if that includes the ``largest``.
     """
-    whole = ["*", "0L AS start", f"{sys.maxsize}L AS end", "false AS quoted"]
-    if largest <= 2 * range_bytes:
-        return files.selectExpr(*whole)
+    if largest <= per_task:
+        return _whole(files)
+    # With ranges of a fraction of a task, no task can get much more than the others.
+    range_bytes = per_task // 4 + 1
     files = with_format(files)
-    is_large = F.expr(f"nvl(size > {2 * range_bytes} AND format = 'csv', false)")
+    is_large = F.expr(f"nvl(size > {per_task} AND format = 'csv', false)")
     identity = [name for name in ("path", "format", "encoding", "sep") if name in files.columns]
     large = files.where(is_large).withColumn("identity", F.struct(*identity))
     ranges = (
@@ -167,9 +169,8 @@ def split_files(files: DataFrame, range_bytes: int, largest: int) -> DataFrame:
         .selectExpr("identity", "identity.*", f"explode(sequence(0L, size - 1, {range_bytes}L)) AS start")
         .selectExpr("*", f"start + {range_bytes} AS end")
     )
-    effects = map_files(
-        ranges.repartition(max(ranges.count(), 1)), _quote_effect, "from_outside boolean, from_inside boolean"
-    )
+    spread = ranges.repartition(ranges.count() // 4 + 1)
+    effects = map_files(spread, _quote_effect, "from_outside boolean, from_inside boolean")
     so_far = Window.partitionBy("identity").orderBy("start")
     flipped = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far) % 2 == 1
     # A range that ends the same way from both states makes everything before it irrelevant.
@@ -181,7 +182,11 @@ def split_files(files: DataFrame, range_bytes: int, largest: int) -> DataFrame:
         .selectExpr("identity", "start", f"start + {range_bytes} AS end", "quoted")
     )
     split = large.join(materialize(states), "identity").drop("identity")
-    return files.where(~is_large).selectExpr(*whole).unionByName(split)
+    return _whole(files.where(~is_large)).unionByName(split)
+
+
+def _whole(files: DataFrame) -> DataFrame:
+    return with_format(files).selectExpr("*", "0L AS start", f"{sys.maxsize}L AS end", "false AS quoted")
 
 
 def _read_whole(path: str | None) -> Iterator[dict]:

@@ -40,6 +40,15 @@ def materialize_counting(table: DataFrame, **conditions: str) -> tuple[DataFrame
     return stored.coalesce(1) if counted.pop("all_rows") <= _TINY_ROWS else stored, counted
 
 
+def broadcast_if_small(keys: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Compute a narrow table and mark it for broadcast if it counts at most ``max_rows``.
+
+    Left to itself, Spark shuffles the other side of the join before it learns how small this one is.
+    """
+    stored, counts = materialize_counting(keys, n_rows="true")
+    return F.broadcast(stored) if counts["n_rows"] <= max_rows else stored
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a Parquet table. One measured to be tiny is read as a single partition, which needs no shuffle."""
     table = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
