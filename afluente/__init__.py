@@ -2,13 +2,16 @@
 
 from afluente.operators.unify import unified_table, union_relaxed
 from afluente.plans.catalog import download_raw, load_catalog
-from afluente.plans.ingest import Ingest, Load, ingest, ingest_and_merge, sources_from_urls
+from afluente.plans.ingest import Ingest, ingest, sources_from_urls
+from afluente.plans.load import Load, ingest_and_merge
 from afluente.plans.merge import Merge, NothingRead, merge_lines, merge_manifests
 from afluente.plans.refresh import Refresh
 from afluente.session import build_session
 from afluente.sinks.outputs import GroupOutputs
+from afluente.sources.files import list_files
 from afluente.sources.live import Live
 from afluente.sources.remote import Snapshot
+from afluente.sources.tabular import scan_rows
 
 __all__ = [
     "GroupOutputs",
@@ -23,9 +26,11 @@ __all__ = [
     "download_raw",
     "ingest",
     "ingest_and_merge",
+    "list_files",
     "load_catalog",
     "merge_lines",
     "merge_manifests",
+    "scan_rows",
     "sources_from_urls",
     "unified_table",
     "union_relaxed",

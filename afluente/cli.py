@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from afluente.operators.unpack import MAX_ZIP_DEPTH
 from afluente.plans.catalog import download_raw, load_catalog
-from afluente.plans.ingest import ingest, ingest_and_merge, sources_from_urls
+from afluente.plans.ingest import ingest, sources_from_urls
+from afluente.plans.load import ingest_and_merge
 from afluente.plans.merge import NothingRead, merge_manifests
 from afluente.queries.tables import Tables
 from afluente.session import build_session

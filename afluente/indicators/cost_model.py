@@ -63,7 +63,8 @@ def fit_cost_model(training: DataFrame) -> tuple[PipelineModel, PipelineModel]:
     ]
     trait_counts = featured.transform(training).selectExpr("explode(traits) AS trait").groupBy("trait").count()
     freedom = trait_counts.selectExpr(f"least(sum(count / (count + {_PRIOR_STAYS})), {_MAX_TRAITS})")
-    model, (n_effects,) = concurrently(training.sparkSession, lambda: Pipeline(stages=stages).fit(training), freedom.first)
+    pipeline = Pipeline(stages=stages)
+    model, (n_effects,) = concurrently(training.sparkSession, lambda: pipeline.fit(training), freedom.first)
     expected_error = model.stages[-1].summary.meanSquaredError + 2 * line.error * n_effects / line.n
     return (model if expected_error < line.error else baseline), baseline
 
@@ -75,7 +76,8 @@ def model_stay_costs(stays: DataFrame, items: DataFrame, folder: str) -> DataFra
     ``PipelineModel.load``, and its held-out error beside the baseline's in ``<folder>/errors``.
     """
     billed = with_amount(stays, items).where("amount > 0")
-    cases = materialize(billed.selectExpr("stay_id", *CASE_MIX, "stay_id % 5 = 0 AS held_out", "ln(amount) AS log_cost"))
+    labels = "stay_id % 5 = 0 AS held_out", "ln(amount) AS log_cost"
+    cases = materialize(billed.selectExpr("stay_id", *CASE_MIX, *labels))
     model, baseline = fit_cost_model(cases.where("NOT held_out"))
     scored = model.transform(baseline.transform(cases).withColumnRenamed("predicted", "by_baseline"))
     errors = scored.where("held_out").agg(
@@ -83,5 +85,7 @@ def model_stay_costs(stays: DataFrame, items: DataFrame, folder: str) -> DataFra
         F.expr("sqrt(avg(pow(predicted - log_cost, 2))) AS model_rmse"),
         F.expr("sqrt(avg(pow(by_baseline - log_cost, 2))) AS baseline_rmse"),
     )
-    concurrently(cases.sparkSession, lambda: model.save(f"{folder}/model"), lambda: save_table(errors, f"{folder}/errors"))
+    concurrently(
+        cases.sparkSession, lambda: model.save(f"{folder}/model"), lambda: save_table(errors, f"{folder}/errors")
+    )
     return scored.select("stay_id", "held_out", "log_cost", "predicted")

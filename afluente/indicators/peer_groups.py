@@ -42,7 +42,8 @@ def find_peer_groups(operator_months: DataFrame, path: str, n_groups: int = 4) -
     points = operators.withColumn("point", point)
     centres = F.lit(_centres(points, n_groups)).cast("array<array<double>>")
     scaling = {"means": F.lit(means).cast("array<double>"), "deviations": F.lit(deviations)}
-    save_table(points.sparkSession.range(0, 1, 1, 1).select(F.posexplode(centres).alias("peer_group", "centre")).withColumns(scaling), path)
+    groups = points.sparkSession.range(0, 1, 1, 1).select(F.posexplode(centres).alias("peer_group", "centre"))
+    save_table(groups.withColumns(scaling), path)
     return points.select("operator_id", *FEATURES, _nearest(centres).alias("peer_group"))
 
 
@@ -64,4 +65,5 @@ def _nearest(centres: Column) -> Column:
     def distance(centre: Column) -> Column:
         return F.hypot(centre[0] - F.col("point")[0], centre[1] - F.col("point")[1])
 
-    return F.array_min(F.transform(centres, lambda centre, index: F.struct(distance(centre), index.alias("index"))))["index"]
+    choices = F.transform(centres, lambda centre, index: F.struct(distance(centre), index.alias("index")))
+    return F.array_min(choices)["index"]

@@ -58,7 +58,8 @@ def unit_price_quantiles(items: DataFrame) -> DataFrame:
 def premiums_by_age_band(premiums: DataFrame) -> DataFrame:
     """Level and spread of the positive premiums in each age band, from the published text columns."""
     amount = parse_amount(F.trim("vl_mensalidade"))
-    parsed = premiums.select(F.expr(f"nvl(nullif(trim(faixa_etaria), ''), '{UNKNOWN}') AS age_band"), amount.alias("amount"))
+    band = F.expr(f"nvl(nullif(trim(faixa_etaria), ''), '{UNKNOWN}')")
+    parsed = premiums.select(band.alias("age_band"), amount.alias("amount"))
     counts = materialize(parsed.groupBy("age_band", F.expr("IF(amount > 0, amount, NULL) AS premium")).count())
     bands = counts.groupBy("age_band").agg(
         F.expr("sum(count) AS n_rows"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afluente.operators.joins import broadcast_if_small
 from afluente.operators.ordered import latest
-from afluente.stages import broadcast_if_small, concurrently, save_table
+from afluente.stages import concurrently, save_table
 
 UNKNOWN = "unknown"
 
@@ -58,7 +59,8 @@ def build_stay_facts(stays: DataFrame, items: DataFrame) -> DataFrame:
 
 def orphan_items(stays: DataFrame, items: DataFrame) -> DataFrame:
     """The items whose stay is null or unknown. The few unknown ids are found first, on ids alone."""
-    unknown = broadcast_if_small(items.select("stay_id").distinct().join(stays.select("stay_id").distinct(), "stay_id", "left_anti"))
+    billed, known = (table.select("stay_id").distinct() for table in (items, stays))
+    unknown = broadcast_if_small(billed.join(known, "stay_id", "left_anti"))
     return items.where("stay_id IS NULL").unionByName(items.join(unknown, "stay_id", "left_semi"))
 
 

@@ -57,7 +57,8 @@ def walk_by_level(roots: DataFrame, get_pages: Request, get_folders: Request) ->
     while any(waiting.values()):
         answers = (lister(frontier.where(of_kind[kind])) for kind, lister in listers.items() if waiting[kind])
         links = materialize(reduce(DataFrame.union, answers))
-        found = found.union(links.where("NOT is_folder OR error IS NOT NULL").selectExpr("root", "nvl(url, folder)", "error"))
+        settled = links.where("NOT is_folder OR error IS NOT NULL")
+        found = found.union(settled.selectExpr("root", "nvl(url, folder)", "error"))
         linked = links.where("is_folder").select("kind", "root", "url").distinct()
         frontier, waiting = materialize_counting(linked.join(visited, visited.columns, "left_anti"), **of_kind)
         visited = visited.union(frontier)
@@ -71,39 +72,46 @@ def walk_recorded(roots: DataFrame, pages: DataFrame, entries: DataFrame) -> Dat
     once. A folder whose whole line of parents link down to it is certainly reached, which one join
     settles. Only folders that are entered some other way take further passes.
     """
-    scopes = roots.where(f"kind = '{HTTP_LISTING}'").withColumn("scope", scope("root"))
-    own_pages = pages.withColumn("scope", scope("url")).withColumn("scope", folder_prefixes("scope")).join(scopes, "scope")
+    links = materialize(_recorded_links(roots, pages, entries))
+    unreached, any_entered = _folders_in_doubt(links), True
+    while any_entered:
+        nodes, counts = materialize_counting(_nodes(links, unreached), entered="linked AND unreached")
+        unreached = nodes.where("unreached AND NOT linked").selectExpr("root", "url AS folder")
+        any_entered = counts["entered"] > 0
+    error = F.expr(f"IF(is_folder AND NOT recorded AND kind = '{HTTP_LISTING}', 'not found', error)")
+    reached = nodes.where("linked").withColumn("error", error)
+    return reached.where("NOT is_folder OR error IS NOT NULL").select("root", "url", "error")
+
+
+def _recorded_links(roots: DataFrame, pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """The links of every listing within each root, and one from nowhere to the root itself."""
+    http_roots = roots.where(f"kind = '{HTTP_LISTING}'").withColumn("scope", scope("root"))
+    scoped_pages = pages.withColumn("scope", scope("url")).withColumn("scope", folder_prefixes("scope"))
+    own_pages = use_all_cores(scoped_pages.join(http_roots, "scope"), "url", scan=pages)
     own_entries = entries.withColumn("root", folder_prefixes("url")).join(roots.where(f"kind = '{FTP_FOLDER}'"), "root")
     entrances = roots.selectExpr("kind", "root", "NULL", "root", "true", "NULL")
-    links = materialize(_page_links(use_all_cores(own_pages, "url", pages)).union(_entry_links(own_entries)).union(entrances))
-
-    downward = links.where("startswith(url, folder) AND substr(url, length(folder) + 1) RLIKE '^[^/]*/$'")
-    unreached = (
-        links.where("folder != root")
-        .select("root", "folder")
-        .distinct()
-        .withColumn("url", folder_prefixes("folder"))
-        .where("NOT startswith(root, url) OR url = folder")
-        .join(downward, ["root", "url"], "left_anti")
-        .selectExpr("root", "folder", "true AS unreached")
-        .distinct()
-    )
-    entered = True
-    while entered:
-        facts = links.join(unreached, ["root", "folder"], "left").selectExpr(
-            "kind",
-            "root",
-            """stack(2, url, is_folder, unreached IS NULL, false, false, NULL,
-                folder, true, false, true, unreached IS NOT NULL, error)
-                AS (url, is_folder, linked, recorded, unreached, error)""",
-        )
-        flags = (F.expr(f"bool_or({flag}) AS {flag}") for flag in ("linked", "recorded", "unreached"))
-        nodes = facts.where("url IS NOT NULL").groupBy("kind", "root", "url", "is_folder")
-        nodes, counts = materialize_counting(nodes.agg(*flags, F.expr("max(error) AS error")), entered="linked AND unreached")
-        unreached = nodes.where("unreached AND NOT linked").selectExpr("root", "url AS folder", "unreached")
-        entered = counts["entered"]
-    error = f"IF(is_folder AND NOT recorded AND kind = '{HTTP_LISTING}', 'not found', error)"
-    return nodes.where(f"linked AND (NOT is_folder OR {error} IS NOT NULL)").selectExpr("root", "url", f"{error} AS error")
+    return _page_links(own_pages).union(_entry_links(own_entries)).union(entrances)
+
+
+def _folders_in_doubt(links: DataFrame) -> DataFrame:
+    """The listed folders that some step of the way down from their root has no link for."""
+    downward = links.where("startswith(url, folder) AND substr(url, length(folder) + 1) RLIKE r'\\A[^/]*/\\z'")
+    folders = links.where("folder != root").select("root", "folder").distinct()
+    steps = folders.withColumn("url", folder_prefixes("folder")).where("NOT startswith(root, url) OR url = folder")
+    return steps.join(downward.where("is_folder"), ["root", "url"], "left_anti").select("root", "folder").distinct()
+
+
+def _nodes(links: DataFrame, unreached: DataFrame) -> DataFrame:
+    """One row per root and URL: is it ``linked`` from a reached folder, ``recorded``, still ``unreached``?"""
+    marked = links.join(unreached.selectExpr("*", "true AS unreached"), ["root", "folder"], "left")
+    # A link says something about the URL that it leads to, and about the folder that it is in.
+    both_ends = """stack(2,
+        url, is_folder, unreached IS NULL, false, false, NULL,
+        folder, true, false, true, unreached IS NOT NULL, error
+    ) AS (url, is_folder, linked, recorded, unreached, error)"""
+    facts = marked.selectExpr("kind", "root", both_ends).where("url IS NOT NULL")
+    flags = (F.expr(f"bool_or({flag}) AS {flag}") for flag in ("linked", "recorded", "unreached"))
+    return facts.groupBy("url", "root", "kind", "is_folder").agg(*flags, F.expr("max(error) AS error"))
 
 
 def _page_links(pages: DataFrame) -> DataFrame:

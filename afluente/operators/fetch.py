@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afluente import storage
@@ -13,7 +13,7 @@ from afluente.functions.names import is_supported
 from afluente.functions.text import safe_segment
 from afluente.session import unique_name
 from afluente.sources.remote import Remote
-from afluente.stages import is_saved, save_table
+from afluente.stages import MAX_WAVES, is_saved, read_table, save_table
 
 FILES_PER_WAVE = 500_000
 
@@ -21,21 +21,23 @@ FILES_PER_WAVE = 500_000
 def with_staging_path(files: DataFrame) -> DataFrame:
     """Give each file a ``path`` below its ``run_folder`` that mirrors its ``rel_path``.
 
-    The path cannot leave the run's folder, and no two files get the same one: URLs that share a
-    ``rel_path`` (they may differ in the query alone) go to ``downloads``, ``downloads_2`` and so
-    on, and a folder that is named like a file gets a final underscore.
+    The path cannot leave the run's folder, and no two files get the same one. The mirror is called
+    ``downloads``. URLs with a query, and further spellings of one path, go to mirrors beside it, and
+    a folder that is named like a file gets a final underscore.
     """
-    rank = F.row_number().over(Window.partitionBy("source_id", F.lower("rel_path")).orderBy("url"))
-    segments = F.transform(F.split("rel_path", "/"), lambda segment: safe_segment(segment))
-    folders = F.transform(
-        F.expr("slice(segments, 1, size(segments) - 1)"),
-        lambda name: F.when(is_supported(name), F.concat(name, F.lit("_"))).otherwise(name),
-    )
-    tree = F.expr("IF(rank = 1, 'downloads', concat('downloads_', rank))")
+
+    def folder(name: Column) -> Column:
+        return F.when(is_supported(name), F.concat(name, F.lit("_"))).otherwise(name)
+
+    spellings = Window.partitionBy("source_id", F.lower("rel_path"), "query").orderBy("url")
+    mirror = F.expr("concat_ws('_', 'downloads', md5(query), string(nullif(spelling, 1)))")
+    folders = F.transform(F.expr("slice(segments, 1, size(segments) - 1)"), folder)
     return (
-        files.withColumns({"rank": rank, "segments": segments})
-        .withColumn("path", F.concat_ws("/", "run_folder", tree, folders, F.element_at("segments", -1)))
-        .drop("rank", "segments")
+        files.selectExpr("*", "regexp_substr(url, '[?][^#]*') AS query")
+        .withColumn("spelling", F.row_number().over(spellings))
+        .withColumn("segments", F.transform(F.split("rel_path", "/"), safe_segment))
+        .withColumn("path", F.concat_ws("/", "run_folder", mirror, folders, F.element_at("segments", -1)))
+        .drop("query", "spelling", "segments")
     )
 
 
@@ -47,13 +49,12 @@ def download_files(
     Receipts are kept in ``receipts_folder``, a wave of requests at a time. Called again on the
     same folder, this takes up only the requests that have no receipt yet.
     """
-    waves = [f"{receipts_folder}/{name}" for name in storage.list_names(receipts_folder)]
-    finished = list(filter(is_saved, waves))
-    receipts = [requests.sparkSession.read.parquet(*finished)] if finished else []
+    waves = (f"{receipts_folder}/{name}" for name in storage.list_names(receipts_folder))
+    receipts = [read_table(requests.sparkSession, wave) for wave in waves if is_saved(wave)]
     if receipts:
-        requests = requests.join(receipts[0].select("path"), "path", "left_anti")
-    n_waves = max(math.ceil(requests.count() / files_per_wave), 0 if receipts else 1)
+        requests = requests.join(reduce(DataFrame.unionByName, receipts).select("path"), "path", "left_anti")
+    n_waves = min(math.ceil(requests.count() / files_per_wave), MAX_WAVES) or int(not receipts)
     for wave in range(n_waves):
-        answers = remote.download(requests.where(f"pmod(xxhash64(path), {n_waves}) = {wave}"))
-        receipts.append(save_table(answers, f"{receipts_folder}/{unique_name()}"))
+        share = requests if n_waves == 1 else requests.where(f"pmod(xxhash64(source_id, url), {n_waves}) = {wave}")
+        receipts.append(save_table(remote.download(share), f"{receipts_folder}/{unique_name()}"))
     return reduce(DataFrame.unionByName, receipts)

@@ -74,7 +74,8 @@ def scope_links(roots: DataFrame, links: DataFrame) -> DataFrame:
 def folder_prefixes(url: str) -> Column:
     """A row for each prefix of ``url`` that ends in a slash."""
     n_slashes = f"length({url}) - length(replace({url}, '/'))"
-    return F.expr(f"explode(transform(array_repeat(0, {n_slashes}), (_, n) -> substring_index({url}, '/', n + 1) || '/'))")
+    prefix = f"concat(substring_index({url}, '/', n + 1), '/')"
+    return F.expr(f"explode(transform(array_repeat(0, {n_slashes}), (_, n) -> {prefix}))")
 
 
 def scope(url: str) -> Column:

@@ -1,4 +1,4 @@
-"""What a merge did, by run, by table and by source file."""
+"""What a load did, by server, by run, by table and by source file."""
 
 from __future__ import annotations
 
@@ -15,6 +15,18 @@ from afluente.sinks.outputs import GroupOutputs
 from afluente.sources.manifests import CONVERTED_WORKBOOK
 
 
+def summarize_hosts(offered: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Per ``host`` of an ingest: listings that failed, files requested and failed, and bytes received."""
+    listings = offered.where("error IS NOT NULL").selectExpr("url", "false AS is_file", "error", "0L AS n_bytes")
+    requests = listings.union(downloads.selectExpr("url", "true", "error", "nvl(n_bytes, 0)"))
+    return requests.groupBy(F.lower(urls.host("url")).alias("host")).agg(
+        F.expr("count_if(NOT is_file) AS n_failed_listings"),
+        F.expr("count_if(is_file) AS n_files"),
+        F.expr("count_if(is_file AND error IS NOT NULL) AS n_failed_files"),
+        F.expr("sum(n_bytes) AS n_bytes"),
+    )
+
+
 def summarize_runs(lines: DataFrame, counted: DataFrame, outputs: GroupOutputs) -> DataFrame:
     """Files planned, read, ignored and failed, rows and output of each run and merge group.
 

@@ -2,28 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afluente.operators.joins import salted_join
 from afluente.stages import materialize, materialize_counting
 
-_ROWS_PER_SALT = 256
-
-
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], frequency: str) -> DataFrame:
-    """An inner join that shares a frequent key out among tasks.
-
-    On both sides, the column ``frequency`` tells about how many rows have the row's key. A key's
-    right rows are split into that many salts, and its left rows are copied to each.
-    """
-    n_salts = f"({frequency} DIV {_ROWS_PER_SALT} + 1)"
-    copied = left.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-    split = right.selectExpr(f"* EXCEPT ({frequency})", f"pmod(xxhash64(*), {n_salts}) AS _salt")
-    return copied.join(split, [*keys, "_salt"]).drop("_salt")
-
 
 def similarity_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Enough links ``a``, ``b`` to connect all sets whose Jaccard similarity reaches ``threshold``.
@@ -56,9 +42,8 @@ def similarity_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
             "* EXCEPT (pivot)", "pivot.id AS pivot_id", f"{similar('items', 'pivot.items')} AS near_pivot"
         )
     )
-    larger = fronts.selectExpr(
-        "id AS a", "items", "item", "frequency", "explode(IF(near_pivot, array(false), array(false, true))) AS near_pivot"
-    )
+    partners = "explode(IF(near_pivot, array(false), array(false, true))) AS near_pivot"
+    larger = fronts.selectExpr("id AS a", "items", "item", "frequency", partners)
     # The smaller set of a pair must have the shared item even nearer to its front.
     smaller = fronts.where(f"{q + p} * rank <= {q - p} * size(items)").selectExpr(
         "id AS b", "items AS other", "item", "frequency", "near_pivot"

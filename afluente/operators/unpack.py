@@ -10,7 +10,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from functools import partial, reduce
 from typing import BinaryIO
 
@@ -19,19 +19,31 @@ from pyspark.sql import DataFrame
 from afluente import storage
 from afluente.functions.names import TABLE_FORMATS, is_dictionary_name
 from afluente.functions.urls import split_name
-from afluente.stages import materialize_counting
-from afluente.tasks import deal, flat_map, task_bytes
+from afluente.stages import measured_stage
+from afluente.tasks import FILE_COST_BYTES, deal, flat_map, task_bytes
 
 MAX_ZIP_DEPTH = 20
 
 _ENTRY = """chain string, archive string, entry string, depth int, position array<int>, status string,
     message string, path string, size long, deferred boolean"""
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError, OverflowError)
+# What ``zipfile`` and its decompressors raise on damaged, encrypted or unsupported data.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 _IN_MEMORY_BYTES = 16 << 20
+_USUAL_RATIO = 4
 
 
 def unpack_archives(
     archives: DataFrame,
+    records_folder: str,
     max_depth: int = MAX_ZIP_DEPTH,
     max_entry_bytes: int | None = None,
     shard_bytes: int | None = None,
@@ -55,28 +67,40 @@ def unpack_archives(
 
     The entries of an archive longer than ``shard_bytes`` are shared out among tasks. A small
     nested archive is opened on the spot; a large one is staged and shared out in a further pass.
+    Each pass is stored in ``records_folder``, and is not repeated by a later call on that folder.
     """
-    spark = archives.sparkSession
     pending = archives.selectExpr("*", "name AS chain", "0 AS depth", "CAST(array() AS ARRAY<INT>) AS position")
     passes = []
     while pending is not None:
-        if "content" in pending.columns:
-            shards, inputs, length = pending, ["content"], shard_bytes or _IN_MEMORY_BYTES
-        else:
-            n_archives, n_bytes = pending.selectExpr("count(*)", "nvl(sum(size), 0)").first()
-            inputs, length = ["path", "size", "shard"], shard_bytes or task_bytes(spark, n_bytes)
-            shards = pending.selectExpr("*", f"explode(sequence(0, size DIV {length})) AS shard")
-            shards = deal(shards, f"least(size - shard * {length}, {length})", n_archives + n_bytes // length, n_bytes)
-        task = partial(_unpack, _Limits(max_depth, max_entry_bytes, length))
-        inputs += ["name", "folder", "chain", "depth", "position"]
-        entries = flat_map(shards, task, inputs, _ENTRY, drop=("content", "shard", "name"))
-        entries, counts = materialize_counting(entries, deferred="deferred")
+        build = partial(_unpack_pass, pending, _Limits(max_depth, max_entry_bytes, shard_bytes))
+        path = f"{records_folder}/pass-{len(passes)}"
+        entries, counts = measured_stage(archives.sparkSession, path, build, n_deferred="count_if(deferred)")
         passes.append(entries)
-        pending = _nested_archives(entries) if counts["deferred"] else None
+        pending = _nested_archives(entries) if counts.n_deferred else None
     every_pass = reduce(DataFrame.unionByName, passes)
     return every_pass.selectExpr("* EXCEPT (chain, deferred, folder)", "concat_ws('::', chain, entry) AS origin")
 
 
+def _unpack_pass(archives: DataFrame, limits: _Limits) -> DataFrame:
+    if "content" in archives.columns:
+        shards, source, length = archives, ["content"], limits.shard_bytes or _IN_MEMORY_BYTES
+    else:
+        n_archives, n_bytes = archives.selectExpr("count(*)", "nvl(sum(size), 0)").first()
+        # Tasks are sized by what the archives will roughly unpack to.
+        length = limits.shard_bytes or task_bytes(archives.sparkSession, _USUAL_RATIO * n_bytes) // _USUAL_RATIO + 1
+        n_shards = n_archives + n_bytes // length
+        shards = deal(
+            archives.selectExpr("*", f"explode(sequence(0, size DIV {length})) AS shard"),
+            f"least(size - shard * {length}, {length})",
+            n_shards,
+            _USUAL_RATIO * n_bytes + n_shards * FILE_COST_BYTES,
+        )
+        source = ["path", "size", "shard"]
+    task = partial(_unpack, replace(limits, shard_bytes=length))
+    inputs = [*source, *(field.name for field in fields(_Place))]
+    return flat_map(shards, task, inputs, _ENTRY, drop=("content", "shard", "name"))
+
+
 def _nested_archives(entries: DataFrame) -> DataFrame:
     return entries.where("deferred").selectExpr(
         "* EXCEPT (chain, archive, entry, depth, status, message, deferred)",
@@ -94,7 +118,7 @@ class _BadEntry(Exception):
 class _Limits:
     max_depth: int
     max_entry_bytes: int | None
-    shard_bytes: int
+    shard_bytes: int | None
 
 
 @dataclass(frozen=True)

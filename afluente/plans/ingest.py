@@ -1,11 +1,9 @@
-"""From source URLs to staged table files, their manifests and the merged outputs."""
+"""From source URLs to staged table files and their manifests."""
 
 from __future__ import annotations
 
-import logging
 import os
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,22 +24,18 @@ from afluente.functions.text import folder_name, slug
 from afluente.operators.convert import convert_workbooks
 from afluente.operators.crawl import discover_files
 from afluente.operators.fetch import FILES_PER_WAVE, download_files, with_staging_path
-from afluente.operators.merge import is_data_column
+from afluente.operators.manifest import build_manifest
 from afluente.operators.unpack import MAX_ZIP_DEPTH, unpack_archives
-from afluente.plans.merge import Merge, Mode, NothingRead
 from afluente.session import unique_name
 from afluente.sinks.manifests import write_manifests
-from afluente.sources import manifests
 from afluente.sources.files import read_bytes
 from afluente.sources.live import Live
+from afluente.sources.manifests import MANIFEST_NAME
 from afluente.sources.remote import Remote
-from afluente.sources.tabular import ColumnFilter
-from afluente.stages import concurrently, is_saved, require_same_input, stage
+from afluente.stages import concurrently, require_same_input, stage
 
 _IS_DIRECT_WORKBOOK = f"kind = '{TABLE_FILE}' AND format IN {WORKBOOK_FORMATS}"
 
-_log = logging.getLogger(__name__)
-
 
 def sources_from_urls(spark: SparkSession, source_urls: str | Sequence[str], dataset: str = "") -> DataFrame:
     """A table of sources for a few URLs of one dataset."""
@@ -99,11 +93,8 @@ class Ingest:
             run_folder = F.concat(F.lit(f"{self.folder}/"), label)
             return self._sources.withColumns({"kind": source_kind("url"), "run_folder": run_folder})
 
-        resumed = is_saved(self._state("runs"))
-        runs = stage(self.spark, self._state("runs"), describe)
-        if resumed:
-            require_same_input(runs, self._sources, self.name)
-        return runs
+        require_same_input(self._sources, self._state("runs"), self.name)
+        return stage(self.spark, self._state("runs"), describe)
 
     @cached_property
     def offered(self) -> DataFrame:
@@ -128,21 +119,17 @@ class Ingest:
     @cached_property
     def entries(self) -> DataFrame:
         """Every entry of the downloaded archives, in its outermost archive's ``grupo_mescla``."""
-
-        def unpack() -> DataFrame:
-            archives = self.downloads.where("error IS NULL AND format = 'zip'").selectExpr(
-                "source_id",
-                "dataset",
-                "url",
-                "path",
-                "n_bytes AS size",
-                "substring_index(rel_path, '/', -1) AS name",
-                "concat(run_folder, '/extraidos/', substring_index(path, '/', -1), '-', left(md5(url), 16)) AS folder",
-            )
-            archives = archives.withColumn("grupo_mescla", group_key("name"))
-            return unpack_archives(archives, self._max_zip_depth, self._max_entry_bytes)
-
-        return stage(self.spark, self._state("entries"), unpack)
+        archives = self.downloads.where("error IS NULL AND format = 'zip'").selectExpr(
+            "source_id",
+            "dataset",
+            "url",
+            "path",
+            "n_bytes AS size",
+            "substring_index(rel_path, '/', -1) AS name",
+            "concat(run_folder, '/extraidos/', substring_index(path, '/', -1), '-', left(md5(url), 16)) AS folder",
+        )
+        grouped = archives.withColumn("grupo_mescla", group_key("name"))
+        return unpack_archives(grouped, self._state("entries"), self._max_zip_depth, self._max_entry_bytes)
 
     @cached_property
     def conversions(self) -> DataFrame:
@@ -157,7 +144,13 @@ class Ingest:
     @cached_property
     def manifest(self) -> DataFrame:
         """The lines of every run's manifest, one per staged table file. ``run_id`` is the source's id."""
-        return stage(self.spark, self._state("manifest"), self._list_staged_files)
+
+        def build() -> DataFrame:
+            plain = self.downloads.where(f"error IS NULL AND format != 'zip' AND NOT ({_IS_DIRECT_WORKBOOK})")
+            entries, conversions = concurrently(self.spark, lambda: self.entries, lambda: self.conversions)
+            return build_manifest(plain, entries.where("status = 'extracted'"), conversions.where("error IS NULL"))
+
+        return stage(self.spark, self._state("manifest"), build)
 
     @cached_property
     def manifest_files(self) -> DataFrame:
@@ -165,7 +158,7 @@ class Ingest:
 
         def write() -> DataFrame:
             paths = self.runs.selectExpr(
-                "source_id AS run_id", f"concat(run_folder, '/{manifests.MANIFEST_NAME}') AS manifest_path"
+                "source_id AS run_id", f"concat(run_folder, '/{MANIFEST_NAME}') AS manifest_path"
             )
             return write_manifests(self.manifest.join(paths, "run_id"), paths)
 
@@ -185,134 +178,25 @@ class Ingest:
     def _state(self, table: str) -> str:
         return f"{self.folder}/_state/{table}"
 
-    def _list_staged_files(self) -> DataFrame:
-        plain = self.downloads.where(f"error IS NULL AND format != 'zip' AND NOT ({_IS_DIRECT_WORKBOOK})")
-        entries, conversions = concurrently(self.spark, lambda: self.entries, lambda: self.conversions)
-        common = ["source_id AS run_id", "dataset", "url AS origem_url"]
-        name = "substring_index(rel_path, '/', -1)"
-        extracted = entries.where("status = 'extracted'").withColumn("stem", urls.stem("archive"))
-        converted = conversions.where("error IS NULL").withColumn("stem", urls.stem(F.expr(name)))
-        variants = [
-            extracted.selectExpr(
-                *common,
-                "path AS caminho_local",
-                "concat('extraidos/', stem, IF(depth > 0, concat('_nivel_', depth), ''), '/', entry) AS caminho_relativo",
-                "substring_index(entry, '/', -1) AS nome_arquivo",
-                "origin AS arquivo_origem",
-                "grupo_mescla AS grupo_mescla_padrao",
-                f"'{manifests.FROM_ARCHIVE}' AS origem_tipo",
-                "position",
-            ),
-            plain.selectExpr(
-                *common,
-                "path AS caminho_local",
-                "rel_path AS caminho_relativo",
-                f"{name} AS nome_arquivo",
-                f"{name} AS arquivo_origem",
-                "'' AS grupo_mescla_padrao",
-                f"IF(kind = '{TABLE_FILE}', '{manifests.DIRECT_FILE}', '{manifests.LISTED_FILE}') AS origem_tipo",
-            ),
-            converted.selectExpr(
-                *common,
-                "csv_path AS caminho_local",
-                "concat(stem, '.csv') AS caminho_relativo",
-                "concat(stem, '.csv') AS nome_arquivo",
-                f"{name} AS arquivo_origem",
-                "'' AS grupo_mescla_padrao",
-                f"'{manifests.CONVERTED_WORKBOOK}' AS origem_tipo",
-            ),
-        ]
-        lines = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), variants)
-        numbered = manifests.number_lines(lines, "run_id", "origem_url", "position")
-        return numbered.select("line_id", "run_id", "dataset", *manifests.MANIFEST_COLUMNS)
-
     def _list_outcomes(self) -> DataFrame:
         outcomes = [
-            _outcomes(self.runs.where("kind IS NULL"), "source", "url", message="'not an HTTP(S) or FTP URL'"),
-            _outcomes(self.offered.where("error IS NOT NULL"), "listing", "url"),
-            _outcomes(self.offered.where("ignored"), "fetch", "url", "'ignored'", "'data dictionary'"),
-            _outcomes(self.downloads.where("error IS NOT NULL"), "fetch", "url"),
-            _outcomes(self.entries.where("status IN ('ignored', 'error')"), "unpack", "origin", "status", "message"),
-            _outcomes(self.conversions.where("error IS NOT NULL"), "convert", "url"),
+            as_outcomes(self.runs.where("kind IS NULL"), "source", "url", message="'not an HTTP(S) or FTP URL'"),
+            as_outcomes(self.offered.where("error IS NOT NULL"), "listing", "url"),
+            as_outcomes(self.offered.where("ignored"), "fetch", "url", "'ignored'", "'data dictionary'"),
+            as_outcomes(self.downloads.where("error IS NOT NULL"), "fetch", "url"),
+            as_outcomes(self.entries.where("status IN ('ignored', 'error')"), "unpack", "origin", "status", "message"),
+            as_outcomes(self.conversions.where("error IS NOT NULL"), "convert", "url"),
         ]
-        return reduce(DataFrame.union, outcomes).coalesce(self.spark.sparkContext.defaultParallelism)
+        return reduce(DataFrame.union, outcomes)
 
 
-def _outcomes(rows: DataFrame, step: str, item: str, status: str = "'error'", message: str = "error") -> DataFrame:
+def as_outcomes(rows: DataFrame, step: str, item: str, status: str = "'error'", message: str = "error") -> DataFrame:
+    """``rows`` in the shape of ``Ingest.outcomes``. ``item``, ``status`` and ``message`` are SQL."""
     return rows.selectExpr(
         "source_id", "dataset", f"'{step}' AS stage", f"{item} AS item", f"{status} AS status", f"{message} AS message"
     )
 
 
-@dataclass(frozen=True)
-class Load:
-    """A finished ingest and the merge of its files.
-
-    ``outcomes`` is the stored table of everything read, ignored or failed, at every stage.
-    """
-
-    ingest: Ingest
-    merge: Merge
-    outcomes: DataFrame
-
-    def report(self) -> DataFrame:
-        """Per source, how many items were read, ignored and failed."""
-        counts = self.outcomes.groupBy("source_id").agg(
-            F.expr("count_if(status = 'read') AS n_read"),
-            F.expr("count_if(status = 'ignored') AS n_ignored"),
-            F.expr("count_if(status = 'error') AS n_errors"),
-        )
-        return self.ingest.runs.join(counts, "source_id", "left").fillna(0)
-
-    def rows(self, keep: ColumnFilter = is_data_column) -> DataFrame:
-        """All rows now in the outputs, and those of this load's lone files, which are not merged."""
-        merged, lone = concurrently(
-            self.ingest.spark, lambda: self.merge.outputs.rows(keep=keep), lambda: self.merge.lone_rows(keep)
-        )
-        return merged.unionByName(lone.drop("run_id"))
-
-
 def ingest(sources: DataFrame, staging_dir: str | os.PathLike, **options: object) -> Ingest:
     """Discover, download and unpack ``sources`` without merging. ``options`` are ``Ingest``'s."""
     return Ingest(sources, staging_dir, **options).run()
-
-
-def ingest_and_merge(
-    sources: DataFrame,
-    staging_dir: str | os.PathLike,
-    output_dir: str | os.PathLike,
-    *,
-    name: str | None = None,
-    max_zip_depth: int = MAX_ZIP_DEPTH,
-    mode: Mode = "append",
-    fail_if_nothing_read: bool = True,
-    **options: object,
-) -> Load:
-    """Load ``sources`` into one CSV output per dataset and merge group below ``output_dir``.
-
-    Called again with the same ``name`` and folders, this resumes the load, or changes nothing if
-    it had finished. Runs that read nothing are logged; if all do, it fails. ``options`` are
-    ``Ingest``'s.
-    """
-    staged = Ingest(sources, staging_dir, name=name, max_zip_depth=max_zip_depth, **options)
-    return merge_ingested(staged, output_dir, mode=mode, fail_if_nothing_read=fail_if_nothing_read)
-
-
-def merge_ingested(
-    staged: Ingest, output_dir: str | os.PathLike, *, mode: Mode = "append", fail_if_nothing_read: bool = True
-) -> Load:
-    """The second half of ``ingest_and_merge``: finish ``staged`` and merge its files."""
-    merge = Merge(staged.manifest, output_dir, name=staged.name, mode=mode)
-    lines = merge.outcomes.withColumnRenamed("run_id", "source_id")
-    merged = _outcomes(lines, "merge", "arquivo_origem", "IF(status = 'missing', 'error', status)", "message")
-    path = f"{staged.folder}/ledger"
-
-    def record() -> Load:
-        load = Load(staged.run(), merge, stage(staged.spark, path, lambda: staged.outcomes.union(merged)))
-        if n_idle := staged.runs.join(lines.where("status = 'read'"), "source_id", "left_anti").count():
-            if fail_if_nothing_read and not merge.n_read:
-                raise NothingRead(f"no source gave a readable file; see {path}")
-            _log.warning("%d run(s) read nothing; see %s", n_idle, path)
-        return load
-
-    return concurrently(staged.spark, record, merge.run)[0]

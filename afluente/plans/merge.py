@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from afluente import storage
 from afluente.functions.cells import LINEAGE
 from afluente.functions.text import folder_name
+from afluente.operators.joins import join_contents
+from afluente.operators.manifest import number_lines
 from afluente.operators.merge import (
-    LINE_BUCKET,
     MANIFEST_KEY,
     OUTPUT_KEY,
     check_lines,
@@ -26,23 +27,22 @@ from afluente.operators.merge import (
     line_outcomes,
     with_groups,
 )
-from afluente.operators.ordered import with_running_total
+from afluente.operators.packing import assign_tasks
 from afluente.operators.unify import typed_table, unified_table, union_relaxed
 from afluente.session import unique_name
 from afluente.sinks.outputs import GroupOutputs
 from afluente.sinks.parts import write_parts
-from afluente.sources.files import RANGE_COST, split_files, with_content
-from afluente.sources.manifests import MANIFEST_COLUMNS, number_lines, read_manifests, rejected_manifests
+from afluente.sources.files import reading_cost, split_files, with_content
+from afluente.sources.manifests import MANIFEST_COLUMNS, read_manifests, rejected_manifests
 from afluente.sources.tabular import ColumnFilter, scan_rows
-from afluente.stages import is_saved, materialize, require_same_input, stage
-from afluente.tasks import FILE_COST_BYTES, task_bytes
+from afluente.stages import MAX_WAVES, concurrently, materialize, measured_stage, require_same_input, stage
+from afluente.tasks import task_bytes
 
 Mode = Literal["append", "overwrite"]
 
 WAVE_BYTES = 4 << 40
 
 _GIVES_ROWS = "has_rows AND NOT lone"
-_COST = f"({RANGE_COST} + IF(start = 0, {FILE_COST_BYTES}, 0))"
 
 _log = logging.getLogger(__name__)
 
@@ -92,60 +92,38 @@ class Merge:
 
     def run(self) -> Merge:
         """Do whatever is left of this merge."""
-        if self._totals.n_merged and not self.outputs.is_published(self.name):
+        if self.totals.n_merged and not self.outputs.is_published(self.name):
             written = reduce(DataFrame.union, map(self.finish_wave, self.waves))
             self.outputs.publish(self.name, written, replace=self._mode == "overwrite")
-        if self._totals.n_merged and self._mode == "overwrite":
+        if self.totals.n_merged and self._mode == "overwrite":
             self.outputs.set_aside_replaced(self.name)
         return self
 
-    @cached_property
+    @property
     def outcomes(self) -> DataFrame:
         """The stored table of every line with its group, ``status`` and ``message``."""
-
-        def check() -> DataFrame:
-            if self._merge_lone_files:
-                return with_groups(check_lines(self._lines, self._contents)).withColumn("lone", F.lit(False))
-            return line_outcomes(self._lines, self._contents)
-
-        path = f"{self.folder}/outcomes"
-        resumed = is_saved(path)
-        outcomes = stage(self.spark, path, check)
-        if resumed:
-            require_same_input(outcomes, self._lines.drop("line_id"), self.name)
-        return outcomes
-
-    @cached_property
-    def plan(self) -> DataFrame:
-        """The stored table of every byte range to merge, with its line, ``wave``, ``task`` and ``part``."""
-        return stage(self.spark, f"{self.folder}/plan", self._plan_parts)
+        return self._checked[0]
 
     @property
-    def n_lines(self) -> int:
-        return self._totals.n_lines
+    def totals(self) -> Row:
+        """``n_lines`` in all, ``n_read`` with a readable file, ``n_merged`` that give rows, and their ``n_bytes``."""
+        return self._checked[1]
 
     @property
-    def n_read(self) -> int:
-        """How many lines have a readable file."""
-        return self._totals.n_read
+    def plan(self) -> DataFrame:
+        """The stored table of every byte range to merge, with its line, ``wave``, ``task`` and ``part``."""
+        return self._planned[0]
 
     @property
-    def n_bytes(self) -> int:
-        """The size of the files to merge."""
-        return self._totals.n_bytes or 0
-
-    @cached_property
-    def waves(self) -> dict[int, range]:
-        """The planned waves, each with the numbers of its tasks."""
-        spans = self.plan.groupBy("wave").agg(F.min("task"), F.max("task")).collect()
-        return {wave: range(first, last + 1) for wave, first, last in sorted(spans)}
+    def waves(self) -> range:
+        return range(self._planned[1].n_waves)
 
     def write_wave(self, wave: int) -> DataFrame:
         """The parts of one wave. Computing this table writes them, where no reader sees them yet."""
-        ranges, tasks = self.plan.where(f"wave = {wave}"), self.waves[wave]
+        ranges = self.plan.where(f"wave = {wave}")
         if self._contents is not None:
-            ranges = ranges.join(self._contents.select("path", "content"), "path")
-        return write_parts(ranges.repartitionById(len(tasks), F.expr(f"task - {tasks.start}")))
+            ranges = join_contents(ranges, self._contents.select("path", "content"), "path")
+        return write_parts(ranges.repartitionById(self._planned[1].tasks_per_wave, "task_in_wave"))
 
     def finish_wave(self, wave: int) -> DataFrame:
         """Write a wave unless that is on record, and record it: the wave's lines in ``plan`` are merged."""
@@ -183,50 +161,66 @@ class Merge:
         return with_content(files, self._contents, keep_missing=False)
 
     @cached_property
-    def _totals(self) -> Row:
-        return self.outcomes.selectExpr("*", "0 AS start", "size AS end").selectExpr(
-            "count(*) AS n_lines",
-            "count_if(status = 'read') AS n_read",
-            f"count_if({_GIVES_ROWS}) AS n_merged",
-            f"sum(size) FILTER (WHERE {_GIVES_ROWS}) AS n_bytes",
-            f"sum({_COST}) FILTER (WHERE {_GIVES_ROWS}) AS cost",
-            f"max(size) FILTER (WHERE {_GIVES_ROWS}) AS largest",
-        ).first()
+    def _checked(self) -> tuple[DataFrame, Row]:
+        def check() -> DataFrame:
+            if self._merge_lone_files:
+                return with_groups(check_lines(self._lines, self._contents)).withColumn("lone", F.lit(False))
+            return line_outcomes(self._lines, self._contents)
+
+        path = f"{self.folder}/outcomes"
+        require_same_input(self._lines.drop("line_id"), path, self.name)
+        return measured_stage(
+            self.spark,
+            path,
+            check,
+            n_lines="count(*)",
+            n_read="count_if(status = 'read')",
+            n_merged=f"count_if({_GIVES_ROWS})",
+            n_bytes=f"nvl(sum(IF({_GIVES_ROWS}, size, 0)), 0)",
+            largest=f"nvl(max(IF({_GIVES_ROWS}, size, 0)), 0)",
+            cost=f"nvl(sum(IF({_GIVES_ROWS}, {reading_cost('size')}, 0)), 0)",
+        )
+
+    @cached_property
+    def _planned(self) -> tuple[DataFrame, Row]:
+        measures = {"n_waves": "nvl(max(wave) + 1, 0)", "tasks_per_wave": "nvl(max(task_in_wave), 0) + 1"}
+        return measured_stage(self.spark, f"{self.folder}/plan", self._plan_parts, **measures)
 
     def _plan_parts(self) -> DataFrame:
-        """Lay all bytes end to end, by output and then by line, and cut them into equal tasks."""
-        n_waves = max(math.ceil(self.n_bytes / self._wave_bytes), 1)
-        per_wave = math.ceil((self._totals.cost or 1) / n_waves)
+        n_waves = min(math.ceil(self.totals.n_bytes / self._wave_bytes), MAX_WAVES) or 1
+        per_wave = self.totals.cost // n_waves + 1
         per_task = min(task_bytes(self.spark, per_wave), per_wave)
+        tasks_per_wave = math.ceil(per_wave / per_task)
+
         lines = self.outcomes.where(_GIVES_ROWS)
         files = lines.selectExpr("line_id", *OUTPUT_KEY, *LINEAGE, "caminho_local AS path", "format", "size")
         # A file held in a table reaches its task as one value, so only stored files are split.
-        ranges = split_files(files, per_task, (self._totals.largest or 0) if self._contents is None else 0)
-        bucket = f"struct(dataset, merge_slug, {LINE_BUCKET})"
-        placed = with_running_total(ranges, [], ["line_id", "start"], bucket, _COST).selectExpr(
-            "* EXCEPT (running, total, size)",
-            f"int((running - {_COST}) DIV {per_task}) AS task",
-            f"task DIV {math.ceil(per_wave / per_task)} AS wave",
+        ranges = split_files(files, per_task, self.totals.largest if self._contents is None else 0)
+        placed = assign_tasks(ranges, per_task).selectExpr(
+            "*",
+            f"least(task DIV {tasks_per_wave}, {n_waves - 1}) AS wave",
+            f"int(task - wave * {tasks_per_wave}) AS task_in_wave",
         )
         name = F.expr("concat(task, '-', md5(to_json(struct(dataset, merge_slug))), '.csv')")
-        part = F.concat(F.lit(f"{self.folder}/pending/"), name)
-        return placed.withColumn("part", part).join(self._output_columns(lines), OUTPUT_KEY)
+        named = placed.withColumn("part", F.concat(F.lit(f"{self.folder}/pending/"), name))
+        return named.join(self._output_columns(lines), OUTPUT_KEY)
 
     def _output_columns(self, lines: DataFrame) -> DataFrame:
         outputs = describe_outputs(lines).selectExpr(*OUTPUT_KEY, "names AS columns")
-        if self._mode == "append" and not self.outputs.is_empty():
-            # An output keeps the columns it has, in their order, and new ones follow.
-            extended = F.expr("array_union(nvl(names, array()), columns)")
-            outputs = outputs.join(self.outputs.columns(), OUTPUT_KEY, "left").withColumn("columns", extended).drop("names")
-        return outputs
+        if self._mode == "overwrite" or self.outputs.is_empty():
+            return outputs
+        # An output keeps the columns it has, in their order, and new ones follow.
+        extended = "array_union(nvl(names, array()), columns) AS columns"
+        return outputs.join(self.outputs.columns(), OUTPUT_KEY, "left").selectExpr(*OUTPUT_KEY, extended)
 
 
 def merge_lines(lines: DataFrame, output_dir: str | os.PathLike, **options: object) -> Merge:
     """Run a ``Merge`` to its end. Manifests that read nothing are logged; if all do, it fails."""
-    merge = Merge(lines, output_dir, **options).run()
-    if merge.n_lines and not merge.n_read:
+    merge = Merge(lines, output_dir, **options)
+    if merge.totals.n_lines and not merge.totals.n_read:
         raise NothingRead(f"no listed file could be read; see {merge.folder}/outcomes")
-    if merge.n_read < merge.n_lines and (n_idle := merge.manifests().where("n_read = 0").count()):
+    _, n_idle = concurrently(merge.spark, merge.run, merge.manifests().where("n_read = 0").count)
+    if n_idle:
         _log.warning("%d manifest(s) read nothing; see %s/outcomes", n_idle, merge.folder)
     return merge
 
@@ -244,7 +238,8 @@ def merge_manifests(
     Outputs go to ``output_dir``, by default the folder of the first manifest. A manifest that is
     missing or lists nothing is rejected before anything is written. ``options`` are ``Merge``'s.
     """
-    paths = [storage.qualify(path) for path in ([manifests] if isinstance(manifests, str | os.PathLike) else manifests)]
+    given = [manifests] if isinstance(manifests, str | os.PathLike) else manifests
+    paths = list(map(storage.qualify, given))
     if not paths:
         raise ValueError("no manifest was given")
     files = spark.range(1).select(F.posexplode(F.lit(paths)).alias("run_id", "path"))

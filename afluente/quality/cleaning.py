@@ -52,7 +52,8 @@ def standardize(files: DataFrame, missing_markers: Sequence[str] = MISSING_MARKE
 
     def field(source: Column) -> Column:
         first_present = F.get(F.array_compact(F.transform(source["from"], cleaned)), 0)
-        return F.concat(source["label"], F.when(F.size(source["from"]) > 1, first_present).otherwise(cleaned(source["from"][0])))
+        value = F.when(F.size(source["from"]) > 1, first_present).otherwise(cleaned(source["from"][0]))
+        return F.concat(source["label"], value)
 
     return rows.select(*OUTPUT_KEY, "arquivo_origem", F.array_compact(F.transform("sources", field)).alias("fields"))
 
@@ -65,7 +66,8 @@ def apply_schema(rows: DataFrame, schema: Mapping[str, Parser], folder: str) ->
     with their ``original`` text, to ``<folder>/quarantine``.
     """
     names = list(schema)
-    texts = rows.select("dataset", "arquivo_origem", F.struct(*(cell(name).alias(name) for name in names)).alias("original"))
+    original = F.struct(*(cell(name).alias(name) for name in names))
+    texts = rows.select("dataset", "arquivo_origem", original.alias("original"))
     trimmed = {name: F.trim(F.col("original")[name]) for name in names}
     parsed = texts.withColumn("typed", F.struct(*(schema[name](trimmed[name]).alias(name) for name in names)))
     misfits = F.array(*(F.when(F.col("typed")[name].isNull() & (trimmed[name] != ""), name) for name in sorted(names)))

@@ -8,6 +8,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afluente.operators.joins import broadcast_if_small
 from afluente.sources import delimited
 from afluente.sources.files import TableFile, UnreadableFile, map_files, spread_ranges, with_format
 from afluente.stages import materialize, save_table
@@ -38,7 +39,8 @@ def with_verified_encoding(files: DataFrame) -> DataFrame:
     """
     csv_files = with_format(files).where("format = 'csv'")
     mistaken = map_files(spread_ranges(csv_files), _audit, _BLOCK).where("bad_bytes")
-    return files.join(materialize(mistaken.selectExpr("path", "'latin1' AS encoding").distinct()), "path", "left")
+    corrections = broadcast_if_small(mistaken.selectExpr("path", "'latin1' AS encoding").distinct(), 200_000)
+    return files.join(corrections, "path", "left")
 
 
 def _audit(file: TableFile) -> Iterator[dict]:

@@ -28,9 +28,9 @@ def deduplicate_rows(rows: DataFrame, path: str) -> DataFrame:
     Rows are the same if their non-null cells are, whatever their lineage and layout. The stored
     table has ``fields``, ``n_copies``, one ``arquivo_origem``, and whether there are others.
     """
+    keyed = rows.select(*OUTPUT_KEY, "arquivo_origem", fields().alias("fields"))
     # Leading with a digest lets the aggregation tell most rows apart without comparing their cells.
-    keyed = rows.select(*OUTPUT_KEY, "arquivo_origem", fields().alias("fields")).withColumn("digest", F.xxhash64("fields"))
-    different = keyed.groupBy("digest", *OUTPUT_KEY, "fields").agg(
+    different = keyed.groupBy(F.xxhash64("fields").alias("digest"), *OUTPUT_KEY, "fields").agg(
         F.expr("count(*) AS n_copies"),
         F.expr("min(arquivo_origem) AS arquivo_origem"),
         F.expr("min(arquivo_origem) != max(arquivo_origem) AS in_several_files"),

@@ -52,7 +52,8 @@ def monthly_completeness(items: DataFrame) -> DataFrame:
         )
     )
     span = months.selectExpr("sequence(min(ref_month), max(ref_month), INTERVAL 1 MONTH)").scalar()
-    calendar = months.select("state").distinct().withColumn("span", span).selectExpr("state", "explode(span) AS ref_month")
+    states = months.select("state").distinct().withColumn("span", span)
+    calendar = states.selectExpr("state", "explode(span) AS ref_month")
     return (
         calendar.join(months, ["state", "ref_month"], "left")
         .fillna(0)

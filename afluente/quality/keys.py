@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afluente.operators.merge import is_data_column
-from afluente.operators.similarity import salted_join
-from afluente.quality.profile import COLUMN_KEY
-from afluente.sources.tabular import scan_columns
+from afluente.operators.joins import salted_join
+from afluente.quality.profile import COLUMN_KEY, scan_data_columns
 from afluente.stages import materialize
 
 # 4,096 bins estimate an overlap with a standard error below 0.008.
@@ -26,7 +24,7 @@ def suggest_join_keys(files: DataFrame, min_overlap: float = 0.2, min_distinct:
     and Zhang, NIPS 2012). Only columns that agree on one of their very smallest hashes are compared.
     Columns are labelled ``dataset/slug/name``.
     """
-    hashes = scan_columns(files, is_data_column).selectExpr(*COLUMN_KEY, "explode(values) AS value")
+    hashes = scan_data_columns(files).selectExpr(*COLUMN_KEY, "explode(values) AS value")
     bins = hashes.groupBy(*COLUMN_KEY, F.expr(f"int(pmod(xxhash64(value), {_BINS})) AS bin")).agg(
         F.expr("min(xxhash64(value)) AS low"), F.expr("max(xxhash64(value)) AS high")
     )

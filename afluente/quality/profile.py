@@ -18,13 +18,20 @@ COLUMN_KEY = [*OUTPUT_KEY, "column_name"]
 _SKETCH_BITS = 14
 
 
+def scan_data_columns(files: DataFrame) -> DataFrame:
+    """``scan_columns`` as a merge sees them: without lineage, and without files that have no rows."""
+    return scan_columns(files, is_data_column).where("n_rows > 0")
+
+
 def profile_columns(files: DataFrame) -> DataFrame:
     """Completeness, distinct values, range and commonest value of every column, exactly.
 
     Values are counted first, so the shuffle is keyed by value and no column or value is a hot key.
     """
-    counted = scan_columns(files, is_data_column).selectExpr(
-        *COLUMN_KEY, "n_rows", "inline_outer(arrays_zip(values, counts)) AS (value, copies)"
+    counted = scan_data_columns(files).selectExpr(
+        *COLUMN_KEY,
+        "IF(column_name IS NULL, n_rows, 0) AS n_rows",
+        "inline_outer(arrays_zip(values, counts)) AS (value, copies)",
     )
     counts = counted.groupBy(*COLUMN_KEY, "value").agg(F.expr("sum(copies) AS copies"), F.expr("sum(n_rows) AS n_rows"))
     profiles = counts.groupBy(*COLUMN_KEY).agg(
@@ -47,7 +54,9 @@ def profile_columns(files: DataFrame) -> DataFrame:
 
 def sketch_columns(files: DataFrame) -> DataFrame:
     """A bounded summary of each column that has values: its exact ``n_values`` and a HyperLogLog ``sketch``."""
-    counted = scan_columns(files, is_data_column).selectExpr(*COLUMN_KEY, "inline(arrays_zip(values, counts)) AS (value, copies)")
+    counted = scan_data_columns(files).selectExpr(
+        *COLUMN_KEY, "inline(arrays_zip(values, counts)) AS (value, copies)"
+    )
     return counted.groupBy(*COLUMN_KEY).agg(
         F.expr("sum(copies) AS n_values"), F.expr(f"hll_sketch_agg(xxhash64(value), {_SKETCH_BITS}) AS sketch")
     )

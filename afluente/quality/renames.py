@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afluente.operators.merge import OUTPUT_KEY, is_data_column
-from afluente.operators.similarity import salted_join
+from afluente.operators.joins import salted_join
+from afluente.operators.merge import OUTPUT_KEY
 from afluente.quality.cleaning import standard_name
-from afluente.quality.profile import COLUMN_KEY
-from afluente.sources.tabular import scan_columns
+from afluente.quality.profile import COLUMN_KEY, scan_data_columns
 from afluente.stages import materialize
 
 _VALUE_BINS = 256
@@ -17,7 +16,8 @@ _SHAPE_BINS = 1_024
 
 _NAME_SIMILARITY = """greatest(
     1 - levenshtein(old.spelling, new.spelling) / greatest(length(old.spelling), length(new.spelling)),
-    length(array_join(array_intersect(old.words, new.words), '_')) / least(length(old.spelling), length(new.spelling)))"""
+    length(array_join(array_intersect(old.words, new.words), '_'))
+        / least(length(old.spelling), length(new.spelling)))"""
 _SHAPE_SIMILARITY = """aggregate(
     map_values(map_zip_with(old.shapes, new.shapes, (shape, a, b) -> least(nvl(a, 0), nvl(b, 0)))),
     0D, (sum, share) -> sum + share)"""
@@ -64,7 +64,7 @@ def match_renamed_columns(files: DataFrame, min_score: float = 0.6) -> DataFrame
 def _column_summaries(files: DataFrame) -> DataFrame:
     """A row for each column that some layout of its output lacks, with its values boiled down to bins."""
     shape = r"translate(regexp_replace(value, r'[\p{L} ]+', 'a'), '012345678', '999999999')"
-    values = scan_columns(files, is_data_column).selectExpr("*", "posexplode_outer(values) AS (rank, value)")
+    values = scan_data_columns(files).selectExpr("*", "posexplode_outer(values) AS (rank, value)")
     facts = values.selectExpr(
         *COLUMN_KEY,
         f"""stack(3,

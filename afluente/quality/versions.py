@@ -21,11 +21,11 @@ def version_history(lines: DataFrame, copies: DataFrame, path: str) -> DataFrame
     ``copies`` is the file table of the staged files, with ``staged_at``. In that order, a copy starts
     a version when its bytes differ from the previous copy's, even if they were seen before.
     """
-    order, day = ["staged_at", "path"], "to_date(staged_at)"
+    order, hour = ["staged_at", "path"], "struct(to_date(staged_at), hour(staged_at))"
     listed = lines.selectExpr(*PUBLISHED_FILE, "caminho_local AS path").distinct()
     dated = materialize(listed.join(digest_files(copies).select("path", "staged_at", "sha256"), "path"))
-    compared = materialize(with_previous(dated, PUBLISHED_FILE, order, day, "sha256"))
-    numbered = with_running_total(compared, PUBLISHED_FILE, order, day, "IF(previous <=> sha256, 0, 1)")
+    compared = materialize(with_previous(dated, PUBLISHED_FILE, order, hour, "sha256"))
+    numbered = with_running_total(compared, PUBLISHED_FILE, order, hour, "IF(previous <=> sha256, 0, 1)")
     # A copy also reports to the version before its own, whose end is the earliest such copy.
     reports = numbered.selectExpr("*", "explode(array(int(running), int(running) - 1)) AS version_no")
     versions = reports.where("version_no > 0").groupBy(*VERSION_KEY).agg(

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from afluente.functions.cells import cell
 from afluente.plans.catalog import load_catalog
-from afluente.plans.ingest import ingest_and_merge
+from afluente.plans.ingest import Ingest
+from afluente.plans.load import merge_ingested
 from afluente.queries.tables import Tables
 from afluente.session import work_folder
 from afluente.sources.tabular import only
+from afluente.stages import concurrently
 
 HOSPITAL_COLUMNS = (
     "id_evento",
@@ -62,7 +64,14 @@ NETWORK_COLUMNS = (
     "in_urgencia",
 )
 TERM_COLUMNS = ("cd_tabela", "cd_termo", "termo", "dt_inicio", "dt_fim")
-COMPLAINT_COLUMNS = ("id_operadora", "nm_operadora", "competencia", "qt_reclamacoes", "qt_beneficiarios", "qt_resolvidas")
+COMPLAINT_COLUMNS = (
+    "id_operadora",
+    "nm_operadora",
+    "competencia",
+    "qt_reclamacoes",
+    "qt_beneficiarios",
+    "qt_resolvidas",
+)
 
 
 def load_hospital_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +84,10 @@ def load_outpatient_years(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = Tables(spark, data_dir), work_folder(spark, "ambulatorial")
     sources = tables.data_sources().where("dataset = 'ambulatorial'")
     is_2024 = F.expr("nvl(url LIKE '%/2024' OR url LIKE '%/2024/', false)")
-    first, second = (
-        ingest_and_merge(year, f"{folder}/staging", f"{folder}/merged", remote=tables.servers(), fail_if_nothing_read=False)
-        for year in (sources.where(is_2024), sources.where(~is_2024))
-    )
+    years = [Ingest(sources.where(year), f"{folder}/staging", remote=tables.servers()) for year in (is_2024, ~is_2024)]
+    # The loads can stage their files side by side, but must take turns at the outputs.
+    concurrently(spark, *(lambda year=year: year.manifest for year in years))
+    first, second = (merge_ingested(year, f"{folder}/merged", fail_if_nothing_read=False) for year in years)
     keep = only(*OUTPATIENT_COLUMNS)
     rows = second.rows(keep).unionByName(first.merge.lone_rows(keep).drop("run_id"))
     return _columns(rows, OUTPATIENT_COLUMNS).drop("dataset")

@@ -26,7 +26,8 @@ def link_scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listing source, which links below it a crawl would use, and why it drops the others."""
     tables = Tables(spark, data_dir)
     roots = _sources(tables, HTTP_LISTING).select("source_id", with_final_slash("url").alias("root"))
-    return scope_links(roots, _links(tables)).selectExpr("source_id", "url AS page_url", "link_no", "verdict", "rel_path")
+    judged = scope_links(roots, _links(tables))
+    return judged.selectExpr("source_id", "url AS page_url", "link_no", "verdict", "rel_path")
 
 
 def http_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +54,6 @@ def _sources(tables: Tables, *kinds: str) -> DataFrame:
 
 
 def _crawl(tables: Tables, *kinds: str) -> DataFrame:
-    found = discover_files(_sources(tables, *kinds), tables.servers().walk).select("source_id", "url", "rel_path", "error")
-    return save_table(found, work_folder(tables.spark, "crawl")).where("error IS NULL").drop("error")
+    found = discover_files(_sources(tables, *kinds).select("source_id", "url", "kind"), tables.servers().walk)
+    stored = save_table(found, work_folder(tables.spark, "crawl"))
+    return stored.where("error IS NULL").select("source_id", "url", "rel_path")

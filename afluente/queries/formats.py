@@ -12,6 +12,7 @@ from afluente.functions.text import safe_segment
 from afluente.operators.convert import convert_workbooks
 from afluente.operators.merge import MANIFEST_KEY
 from afluente.operators.unify import infer_column_types
+from afluente.quality.defects import with_verified_encoding
 from afluente.queries.tables import Tables
 from afluente.session import work_folder
 from afluente.sinks.export import read_csv, write_csv
@@ -31,7 +32,14 @@ def csv_sniff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every staged CSV file as text, whatever its encoding, separator and columns."""
-    return explode_rows(_scan(staged_files(spark, data_dir, "csv"))).selectExpr("path AS caminho_local", "names", "cells")
+    rows = explode_rows(_scan(staged_files(spark, data_dir, "csv")))
+    return rows.selectExpr("path AS caminho_local", "names", "cells")
+
+
+def csv_scan_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``csv_scan``, but with each encoding checked on the whole file, so that late accents survive."""
+    rows = explode_rows(_scan(with_verified_encoding(staged_files(spark, data_dir, "csv"))))
+    return rows.selectExpr("path AS caminho_local", "encoding IS NOT NULL AS corrected", "names", "cells")
 
 
 def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +114,8 @@ def manifest_write(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = F.lit(work_folder(spark, "manifests"))
     path = F.concat_ws("/", folder, safe_segment("dataset"), "run_id", F.lit(MANIFEST_NAME))
     lines = Tables(spark, data_dir)["manifest_rows"].withColumn("manifest_path", path)
-    written = materialize(write_manifests(lines).join(lines.select(*MANIFEST_KEY, "manifest_path").distinct(), "manifest_path"))
+    runs = lines.select(*MANIFEST_KEY, "manifest_path").distinct()
+    written = materialize(write_manifests(lines).join(runs, "manifest_path"))
     rows = scan_rows(as_standard_csv(written.withColumnRenamed("manifest_path", "path")))
     return rows.select(*MANIFEST_KEY, *(cell(name).alias(name) for name in MANIFEST_COLUMNS)).fillna("")
 

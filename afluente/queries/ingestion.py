@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from afluente.functions.cells import fields
 from afluente.functions.names import ARCHIVE, source_kind
-from afluente.operators.reports import contributions
-from afluente.plans import ingest as jobs
+from afluente.operators.reports import contributions, summarize_hosts
+from afluente.plans import load as loads
 from afluente.plans.catalog import download_raw, load_catalog
+from afluente.plans.ingest import Ingest
 from afluente.plans.refresh import STORE_KEY, Refresh, last_staged, start_store
 from afluente.queries.tables import Tables
 from afluente.session import work_folder
 from afluente.sources.live import Live
 from afluente.sources.manifests import MANIFEST_COLUMNS
+from afluente.sources.remote import Remote
 from afluente.sources.tabular import only
 from afluente.stages import concurrently
 
@@ -32,6 +34,13 @@ def fetch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetched.unionByName(ignored, allowMissingColumns=True)
 
 
+def host_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download every offered file, and tell for each server how much it gave and how often it failed."""
+    tables = Tables(spark, data_dir)
+    load = _ingest(tables, tables.data_sources())
+    return summarize_hosts(load.offered, load.downloads)
+
+
 def fetch_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download the catalog's data dictionaries as they are, into their datasets' folders."""
     tables = Tables(spark, data_dir)
@@ -42,9 +51,9 @@ def fetch_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every downloaded archive, nested ones too, and list each entry with its origin and fate."""
     tables = Tables(spark, data_dir)
-    return _ingest(tables, tables.data_sources()).entries.selectExpr(
-        "source_id", "url", "origin", "depth", "status", "grupo_mescla", "IF(status = 'extracted', size, NULL) AS n_bytes"
-    )
+    entries = _ingest(tables, tables.data_sources()).entries
+    n_bytes = "IF(status = 'extracted', size, NULL) AS n_bytes"
+    return entries.selectExpr("source_id", "url", "origin", "depth", "status", "grupo_mescla", n_bytes)
 
 
 def zip_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +71,7 @@ def ingest_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalog from the real servers, and count per source what was read, ignored and failed."""
-    folder = work_folder(spark, "live")
-    sources = Tables(spark, data_dir).data_sources()
-    load = jobs.ingest_and_merge(sources, f"{folder}/staging", f"{folder}/merged", remote=Live(), fail_if_nothing_read=False)
+    load = _load(Tables(spark, data_dir), Live())
     return load.report().select("source_id", "dataset", "url", "kind", "n_read", "n_ignored", "n_errors")
 
 
@@ -88,7 +95,8 @@ def file_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load data sources and dictionaries in one job, and report on each dataset."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, "catalog")
-    return load_catalog(tables["catalog_sources"], f"{folder}/staging", f"{folder}/merged", remote=tables.servers()).report()
+    loaded = load_catalog(tables["catalog_sources"], f"{folder}/staging", f"{folder}/merged", remote=tables.servers())
+    return loaded.report()
 
 
 def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,20 +112,21 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: start_store(tables["manifest_rows"], work_folder(spark, "store"), tables.staged()), refresh.run
     )
     outcomes = refresh.apply_to(store).selectExpr("dataset", "url AS origem_url", "outcome = 'refreshed' AS refreshed")
-    return store.read().groupBy(*STORE_KEY, "arquivo_origem").agg(F.expr("count(*) AS n_rows")).join(outcomes, STORE_KEY)
+    counts = store.read().groupBy(*STORE_KEY, "arquivo_origem").agg(F.expr("count(*) AS n_rows"))
+    return counts.join(outcomes, STORE_KEY)
 
 
-def _ingest(tables: Tables, sources: DataFrame) -> jobs.Ingest:
-    return jobs.Ingest(sources, work_folder(tables.spark, "staging"), remote=tables.servers())
+def _ingest(tables: Tables, sources: DataFrame) -> Ingest:
+    return Ingest(sources, work_folder(tables.spark, "staging"), remote=tables.servers())
 
 
-def _load(tables: Tables, fail_if_nothing_read: bool = False) -> jobs.Load:
+def _load(tables: Tables, remote: Remote | None = None, fail_if_nothing_read: bool = False) -> loads.Load:
     folder = work_folder(tables.spark, "load")
-    return jobs.ingest_and_merge(
+    return loads.ingest_and_merge(
         tables.data_sources(),
         f"{folder}/staging",
         f"{folder}/merged",
-        remote=tables.servers(),
+        remote=remote or tables.servers(),
         fail_if_nothing_read=fail_if_nothing_read,
     )
 

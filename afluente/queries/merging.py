@@ -9,7 +9,8 @@ from afluente.functions.cells import LINEAGE, fields
 from afluente.operators.merge import MANIFEST_KEY, OUTPUT_KEY, count_lines, line_outcomes, lone_lines
 from afluente.operators.reports import index_tables, summarize_runs
 from afluente.operators.unify import unified_columns
-from afluente.plans.ingest import Ingest, merge_ingested
+from afluente.plans.ingest import Ingest
+from afluente.plans.load import merge_ingested
 from afluente.plans.merge import Merge, merge_lines
 from afluente.queries.tables import Tables
 from afluente.session import work_folder
@@ -48,12 +49,18 @@ def unified_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(unified_columns(outputs), f"{outputs.folder}/_unified/columns")
 
 
+def unified_hospital_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the hospital dataset, and give its events, items and payments as one typed table."""
+    tables = Tables(spark, data_dir)
+    return _merge(tables, tables["manifest_rows"].where("dataset = 'hospitalar'")).run().unified("hospitalar")
+
+
 def csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge twice into the same outputs, counting rows after each merge and distinct rows at the end."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, "merged")
     outputs = _merge(tables, folder=folder).run().outputs
     second = _merge(tables, folder=folder)
-    before, _ = concurrently(spark, lambda: materialize(outputs.row_counts()), lambda: second.n_read)
+    before, _ = concurrently(spark, lambda: materialize(outputs.row_counts()), lambda: second.outcomes)
     copies = second.run().outputs.rows().groupBy(*OUTPUT_KEY, *LINEAGE, fields()).count()
     after = copies.groupBy(*OUTPUT_KEY).agg(F.expr("sum(count) AS rows_second"), F.expr("count(*) AS distinct_second"))
     return before.withColumnRenamed("n_rows", "rows_first").join(after, OUTPUT_KEY)
@@ -84,7 +91,8 @@ def merge_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store for each manifest line whether its file was read, ignored, missing or unreadable, and its rows."""
     tables = Tables(spark, data_dir)
     counted = count_lines(tables["manifest_rows"], tables.staged())
-    return save_table(counted.select("line_id", "arquivo_origem", "status", "n_rows", "message"), work_folder(spark, "ledger"))
+    ledger = counted.select("line_id", "arquivo_origem", "status", "n_rows", "message")
+    return save_table(ledger, work_folder(spark, "ledger"))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

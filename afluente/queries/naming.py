@@ -39,7 +39,8 @@ def name_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_slug(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each run name's accents and turn it into a folder or table name."""
-    folded = Tables(spark, data_dir)["catalog_sources"].select("source_id", text.fold_accents("run_name").alias("folded"))
+    catalog = Tables(spark, data_dir)["catalog_sources"]
+    folded = catalog.select("source_id", text.fold_accents("run_name").alias("folded"))
     return folded.withColumn("slug", text.underscored("folded"))
 
 

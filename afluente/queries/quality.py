@@ -19,6 +19,7 @@ from afluente.quality.gaps import monthly_completeness
 from afluente.quality.keys import link_coverage, suggest_join_keys
 from afluente.quality.layouts import check_against_dictionaries, find_layout_changes, find_layout_families
 from afluente.quality.profile import estimate_distinct, profile_columns, sketch_columns
+from afluente.quality.reconcile import EVENT_COLUMNS, reconcile_events
 from afluente.quality.renames import match_renamed_columns
 from afluente.quality.versions import diff_versions, version_history
 from afluente.queries.formats import staged_files
@@ -27,8 +28,8 @@ from afluente.session import work_folder
 from afluente.sources.tabular import only, scan_rows
 from afluente.stages import concurrently, materialize, save_divided, save_table
 
-# The merge group of hospital and outpatient events, and the types of its columns.
-EVENT_GROUP = "CONS"
+# The merge groups of hospital and outpatient events and of their items, and the types of an event's columns.
+EVENT_GROUP, ITEM_GROUP = "CONS", "DET"
 EVENT_SCHEMA = {
     "id_evento": parse_integer,
     "id_plano": parse_integer,
@@ -87,15 +88,15 @@ def dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of each dataset its published dictionaries document, miss, or name in vain."""
     tables = Tables(spark, data_dir)
     saved = download_raw(tables.dictionary_sources(), work_folder(spark, "dictionaries"), tables.servers())
-    dictionaries = saved.where("status = 'saved'").select(
-        "dataset", "path", F.expr("n_bytes AS size"), F.substr(urls.suffix(urls.url_name("url")), F.lit(2)).alias("format")
-    )
+    by_url = {"format": F.substr(urls.suffix(urls.url_name("url")), F.lit(2)), "size": F.col("n_bytes")}
+    dictionaries = saved.where("status = 'saved'").withColumns(by_url).select("dataset", "path", *by_url)
     return check_against_dictionaries(check_lines(tables["manifest_rows"], tables.staged()), dictionaries)
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the repeated rows in each merged table, and store a copy that has each row once."""
-    return deduplicate_rows(scan_rows(_merged_files(spark, data_dir), is_data_column), work_folder(spark, "distinct_rows"))
+    rows = scan_rows(_merged_files(spark, data_dir), is_data_column)
+    return deduplicate_rows(rows, work_folder(spark, "distinct_rows"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +133,16 @@ def column_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the merged events by their declared schema, store them, and quarantine the rows with misfits."""
-    tables = Tables(spark, data_dir)
-    lines = mergeable_lines(tables["manifest_rows"]).where(group_key("nome_arquivo", "grupo_mescla_padrao") == EVENT_GROUP)
-    rows = scan_rows(line_files(lines, tables.staged()), only(*EVENT_SCHEMA))
+    rows = scan_rows(_merged_files(spark, data_dir, EVENT_GROUP), only(*EVENT_SCHEMA))
     return apply_schema(rows, EVENT_SCHEMA, work_folder(spark, "events"))
 
 
+def event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By state and month, whether the merged events have items, and whether those add up to their totals."""
+    rows = scan_rows(_merged_files(spark, data_dir, EVENT_GROUP, ITEM_GROUP), only(*EVENT_COLUMNS))
+    return reconcile_events(rows, is_event=F.col("grupo_mescla") == EVENT_GROUP)
+
+
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between the consolidated datasets, how many rows find their parent."""
     tables = Tables(spark, data_dir)
@@ -153,7 +158,10 @@ def period_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_completeness(Tables(spark, data_dir)["stay_items"])
 
 
-def _merged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged files that a merge of all manifests takes its rows from, which spares writing it."""
+def _merged_files(spark: SparkSession, data_dir: str, *groups: str) -> DataFrame:
+    """The staged files that a merge takes its rows from, or those of ``groups``. This spares writing it."""
     tables = Tables(spark, data_dir)
-    return line_files(mergeable_lines(tables["manifest_rows"]), tables.staged())
+    lines = mergeable_lines(tables["manifest_rows"])
+    if groups:
+        lines = lines.where(group_key("nome_arquivo", "grupo_mescla_padrao").isin(*groups))
+    return line_files(lines, tables.staged())

@@ -117,7 +117,8 @@ class GroupOutputs:
             *OUTPUT_KEY, "columns AS names", "path", "size", "n_rows", f"{version} AS version"
         )
         if not self.is_empty():
-            current = current.unionByName(self.parts().join(written, OUTPUT_KEY, "left_anti") if replace else self.parts())
+            earlier, touched = self.parts(), written.select(*OUTPUT_KEY).distinct()
+            current = current.unionByName(earlier.join(touched, OUTPUT_KEY, "left_anti") if replace else earlier)
         save_table(current, self._list_path(name))
 
     def set_aside_replaced(self, merge: str) -> None:
@@ -128,7 +129,8 @@ class GroupOutputs:
             before = next((name for name in self._published() if name < own), None)
             replaced = self._read_list(before).join(self._read_list(own), "path", "left_anti")
             below = F.substr("path", F.lit(len(self.folder) + 1))
-            moves = replaced.select("path", F.concat(F.lit(f"{self.merge_folder(merge)}/replaced"), below).alias("target"))
+            target = F.concat(F.lit(f"{self.merge_folder(merge)}/replaced"), below)
+            moves = replaced.select("path", target.alias("target"))
             return flat_map(spread_files(moves), _move_out, ["path", "target"], "moved boolean")
 
         stage(self.spark, f"{self.merge_folder(merge)}/set_aside", move_out)

@@ -32,7 +32,7 @@ def _write_part(part: dict, ranges: Iterable[dict]) -> dict:
     header, n_rows = [*part["columns"], *LINEAGE], 0
     with storage.create_file(part["part"]) as stream:
         # Unless it is quoted, a first name that starts with U+FEFF would pass for a byte order mark.
-        stream.write(csv_bytes([header], csv.QUOTE_ALL if header[0].startswith("﻿") else csv.QUOTE_MINIMAL))
+        stream.write(csv_bytes([header], csv.QUOTE_ALL if header[0].startswith("\ufeff") else csv.QUOTE_MINIMAL))
         for row in ranges:
             with open_blocks(TableFile.of(row)) as (names, blocks):
                 positions = {name: position for position, name in enumerate(names)}

@@ -44,7 +44,8 @@ class ListBlock:
 
     def to_csv(self, columns: Sequence[int | None], constants: Sequence[str]) -> bytes:
         """The given ``columns`` (``None`` for an empty one) and then two or more ``constants``."""
-        return csv_bytes([*[None if at is None else record[at] for at in columns], *constants] for record in self.records)
+        aligned = ([None if at is None else record[at] for at in columns] for record in self.records)
+        return csv_bytes([*cells, *constants] for cells in aligned)
 
 
 @dataclass(frozen=True)

@@ -30,13 +30,12 @@ from pyspark.sql import functions as F
 
 from afluente import storage
 from afluente.functions.names import TABLE_FORMATS, file_format
+from afluente.operators.joins import attach_contents
 from afluente.sources import delimited
 from afluente.stages import materialize
-from afluente.tasks import attach, deal, flat_map, task_bytes
+from afluente.tasks import FILE_COST_BYTES, deal, flat_map, is_worth_splitting, task_bytes
 
 MISSING = "the file does not exist"
-# The work of reading a file's range, in bytes of CSV. A workbook's bytes take far longer to parse.
-RANGE_COST = "IF(format = 'csv', least(size, end) - start, 64 * size)"
 
 _FILE_COLUMNS = ("path", "format", "content", "encoding", "sep", "start", "end", "quoted", "required")
 
@@ -87,6 +86,11 @@ class TableFile:
         return delimited.record_blocks(stream, head, self.start, self.end, self.quoted)
 
 
+def reading_cost(n_bytes: str = "least(nvl(size, 0), end) - start") -> str:
+    """SQL for the work of reading ``n_bytes`` of a file, in bytes of CSV. Workbooks parse far more slowly."""
+    return f"(IF(format = 'csv', 1, 64) * ({n_bytes}) + {FILE_COST_BYTES})"
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The file table of everything below ``folder``, except hidden and empty files."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(storage.qualify(folder))
@@ -95,7 +99,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_content(files: DataFrame, contents: DataFrame | None, keep_missing: bool = True) -> DataFrame:
     """Give each file the ``content`` that ``contents`` holds for its ``path``, if there is such a table."""
-    return files if contents is None else attach(files, contents.select("path", "content"), "path", keep_missing)
+    if contents is None:
+        return files
+    return attach_contents(files, contents.select("path", "content"), "path", keep_missing)
 
 
 def read_bytes(files: DataFrame) -> DataFrame:
@@ -108,7 +114,8 @@ def digest_files(files: DataFrame) -> DataFrame:
     if "content" not in files.columns:
         return flat_map(spread_files(files), _digest, ["path"], "sha256 string, size long")
     present = files.where("content IS NOT NULL")
-    return present.withColumns({"sha256": F.sha2("content", 256), "size": F.expr("bigint(length(content))")}).drop("content")
+    measured = present.withColumns({"sha256": F.sha2("content", 256), "size": F.expr("bigint(length(content))")})
+    return measured.drop("content")
 
 
 def as_standard_csv(files: DataFrame) -> DataFrame:
@@ -133,7 +140,9 @@ def map_files(files: DataFrame, task: Callable[..., Iterator[dict]], outputs: st
 
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal stored files out to tasks, for work that hardly depends on their size."""
-    return files if "content" in files.columns else files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    if "content" in files.columns:
+        return files
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *files.columns)
 
 
 def spread_ranges(files: DataFrame) -> DataFrame:
@@ -142,9 +151,9 @@ def spread_ranges(files: DataFrame) -> DataFrame:
         return files
     if "size" not in files.columns:
         files = materialize(flat_map(spread_files(files), _measure, ["path"], "size long"))
-    totals = _whole(files).selectExpr("count(*)", f"nvl(sum({RANGE_COST}), 0)", "nvl(max(size), 0)")
+    totals = _whole(files).selectExpr("count(*)", f"nvl(sum({reading_cost()}), 0)", "nvl(max(size), 0)")
     n_files, cost, largest = totals.first()
-    return deal(split_files(files, task_bytes(files.sparkSession, cost), largest), RANGE_COST, n_files, cost)
+    return deal(split_files(files, task_bytes(files.sparkSession, cost), largest), reading_cost(), n_files, cost)
 
 
 def split_files(files: DataFrame, per_task: int, largest: int) -> DataFrame:
@@ -155,7 +164,7 @@ def split_files(files: DataFrame, per_task: int, largest: int) -> DataFrame:
     those two bits per range chains the answers. Files of up to ``per_task`` bytes stay whole,
     so nothing is read if that includes the ``largest``.
     """
-    if largest <= per_task:
+    if largest <= per_task or not is_worth_splitting(files.sparkSession, largest):
         return _whole(files)
     # With ranges of a fraction of a task, no task can get much more than the others.
     range_bytes = per_task // 4 + 1

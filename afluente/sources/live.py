@@ -5,6 +5,7 @@ from __future__ import annotations
 import ftplib
 import http.client
 import posixpath
+import socket
 import time
 import urllib.error
 import urllib.request
@@ -62,25 +63,22 @@ class Live:
         return self._ask(requests, _Clients.download, ["url", "path"], RECEIPT)
 
     def _ask(self, requests: DataFrame, question: Callable, inputs: list[str], outputs: str) -> DataFrame:
-        task = partial(self._answer, question)
-        return flat_map(requests.repartition(self.connections), task, inputs, outputs, resource=partial(_Clients, self))
+        def task(clients: _Clients, **request: str) -> list[dict]:
+            return clients.answer(question, **request)
 
-    def _answer(self, question: Callable[..., list[dict]], clients: _Clients, **request: str) -> list[dict]:
-        for attempt in range(self.attempts):
-            time.sleep(self.pause * (2**attempt // 2))
-            try:
-                return question(clients, **request)
-            except TransferError as error:
-                failure = error
-                if not _may_pass(error.__cause__):
-                    break
-        return [{"error": str(failure)}]
+        spread = requests.repartition(self.connections, *inputs)
+        return flat_map(spread, task, inputs, outputs, resource=partial(_Clients, self))
+
+
+def _cause(error: TransferError) -> object:
+    cause = error.__cause__
+    return cause.reason if type(cause) is urllib.error.URLError else cause
 
 
-def _may_pass(error: BaseException | None) -> bool:
-    if isinstance(error, urllib.error.HTTPError):
-        return error.code in _PASSING_STATUSES
-    return isinstance(error.reason if isinstance(error, urllib.error.URLError) else error, _PASSING_ERRORS)
+def _may_pass(cause: object) -> bool:
+    if isinstance(cause, urllib.error.HTTPError):
+        return cause.code in _PASSING_STATUSES
+    return isinstance(cause, _PASSING_ERRORS)
 
 
 def _is_ftp(url: str) -> bool:
@@ -94,10 +92,29 @@ class _Clients(AbstractContextManager):
         self._settings = settings
         self._opener = settings.http_opener()
         self._ftp_server, self._ftp = None, None
+        self._first_contacts: dict[str, TransferError | None] = {}
 
     def __exit__(self, *exception: object) -> None:
         self._hang_up()
 
+    def answer(self, question: Callable[..., list[dict]], url: str, **rest: str) -> list[dict]:
+        """The rows that ``question`` gives, or one with an ``error``. An unknown host is looked up only once."""
+        host = url.partition("//")[2].partition("/")[0]
+        failure = self._first_contacts.get(host)
+        for attempt in range(0 if failure else self._settings.attempts):
+            time.sleep(self._settings.pause * (2**attempt // 2))
+            try:
+                rows = question(self, url, **rest)
+            except TransferError as error:
+                failure = error
+                self._first_contacts.setdefault(host, error if isinstance(_cause(error), socket.gaierror) else None)
+                if not _may_pass(_cause(error)):
+                    break
+            else:
+                self._first_contacts[host] = None
+                return rows
+        return [{"error": str(failure)}]
+
     def page(self, url: str) -> list[dict]:
         self._check_depth(url)
         with self._network(), self._http(url) as response:

@@ -51,8 +51,3 @@ def rejected_manifests(files: DataFrame) -> DataFrame:
     """The manifests that are missing, empty or only a header: ``manifest_path`` and ``message``."""
     unusable = probe_files(as_standard_csv(files)).where("error IS NOT NULL OR NOT has_rows")
     return unusable.selectExpr("path AS manifest_path", "nvl(error, 'the manifest lists no file') AS message")
-
-
-def number_lines(lines: DataFrame, *order: str) -> DataFrame:
-    """Add a unique ``line_id`` that rises with ``order``. Store the result before using it twice."""
-    return lines.orderBy(*order).withColumn("line_id", F.monotonically_increasing_id())

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from afluente import storage
 from afluente.functions.urls import without_fragment
 from afluente.operators.crawl import walk_recorded
-from afluente.tasks import attach, flat_map
+from afluente.operators.joins import attach_contents
+from afluente.tasks import flat_map
 
 RECEIPT = "n_bytes long, sha256 string, error string"
 
@@ -77,7 +78,7 @@ class Snapshot:
 
     def download(self, requests: DataFrame) -> DataFrame:
         bodies = self.tables["remote_files"].selectExpr("url AS address", "status", "content")
-        answers = attach(requests.withColumn("address", without_fragment("url")), bodies, "address")
+        answers = attach_contents(requests.withColumn("address", without_fragment("url")), bodies, "address")
         answers = answers.selectExpr(*requests.columns, "content", f"{_failure('content')} AS error")
         return flat_map(answers, _store, ["path", "content", "error"], RECEIPT)
 

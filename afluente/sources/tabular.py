@@ -85,8 +85,8 @@ def scan_columns(files: DataFrame, keep: ColumnFilter | None = None) -> DataFram
     """One row per block and column of every readable file, with repeated values already counted.
 
     Adds ``position`` from 1, ``column_name``, the distinct non-null ``values``, their ``counts`` and the
-    sum of those, ``n_values``. ``layout`` is a checksum of the file's set of names. One more row per
-    block has no column and the block's ``n_rows``.
+    sum of those, ``n_values``. ``layout`` is a checksum of the file's set of names, and ``n_rows``
+    the block's rows. One more row per block has no column, so that rows can be counted once.
     """
     outputs = """position int, column_name string, values array<string>, counts array<long>, n_values long,
         layout long, n_rows long"""
@@ -149,9 +149,10 @@ def _scan_columns(file: TableFile, keep: ColumnFilter | None) -> Iterator[dict]:
             layout = zlib.crc32(repr(sorted(names)).encode())
             columns = [{"position": n, "column_name": name, "layout": layout} for n, name in enumerate(names, 1)]
             for block in blocks:
-                yield {"values": [], "counts": [], "n_values": 0, "n_rows": len(block)}
+                no_column = {"values": [], "counts": [], "n_values": 0, "n_rows": len(block)}
+                yield no_column
                 for at, column in enumerate(columns):
                     values, counts, n_values = block.value_counts(at)
-                    yield column | {"values": values, "counts": counts, "n_values": n_values}
+                    yield no_column | column | {"values": values, "counts": counts, "n_values": n_values}
     except UnreadableFile as error:
         file.excuse(error)

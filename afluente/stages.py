@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,9 @@ from afluente import storage
 from afluente.functions.text import safe_segment
 from afluente.session import shared_folder
 
+# A long step is stored in waves, so that a restart repeats little. Each wave rereads the step's input.
+MAX_WAVES = 16
+
 # Up to these sizes, one task is done with a table sooner than a shuffle can be set up.
 _TINY_ROWS = 20_000
 _TINY_BYTES = 1 << 20
@@ -40,19 +43,10 @@ def materialize_counting(table: DataFrame, **conditions: str) -> tuple[DataFrame
     return stored.coalesce(1) if counted.pop("all_rows") <= _TINY_ROWS else stored, counted
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Compute a narrow table and mark it for broadcast if it counts at most ``max_rows``.
-
-    Left to itself, Spark shuffles the other side of the join before it learns how small this one is.
-    """
-    stored, counts = materialize_counting(keys, n_rows="true")
-    return F.broadcast(stored) if counts["n_rows"] <= max_rows else stored
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a Parquet table. One measured to be tiny is read as a single partition, which needs no shuffle."""
     table = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    return table.coalesce(1) if storage.total_size(path) <= _TINY_BYTES else table
+    return table.coalesce(1) if storage.holds_at_most(path, _TINY_BYTES) else table
 
 
 def save_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -83,10 +77,25 @@ def stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Dat
     return read_table(spark, path) if is_saved(path) else save_table(build(), path)
 
 
-def require_same_input(stored: DataFrame, given: DataFrame, name: str) -> None:
-    """Refuse to resume the job ``name`` on other rows than it was started with."""
-    stored = stored.select(given.columns)
-    if not stored.exceptAll(given).union(given.exceptAll(stored)).isEmpty():
+def measured_stage(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], **measures: str
+) -> tuple[DataFrame, Row]:
+    """A ``stage`` and SQL aggregates over it, which are taken while it is written if it is new."""
+    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
+    if is_saved(path):
+        stored = read_table(spark, path)
+        return stored, stored.select(columns).first()
+    observation = Observation()
+    return save_table(build().observe(observation, *columns), path), Row(**observation.get)
+
+
+def require_same_input(given: DataFrame, path: str, name: str) -> None:
+    """Refuse to resume the job ``name`` on other rows than those in its first stage, at ``path``."""
+    if not is_saved(path):
+        return
+    stored = read_table(given.sparkSession, path).select(given.columns)
+    both = given.selectExpr("*", "1 AS _copies").union(stored.selectExpr("*", "-1"))
+    if not both.groupBy(given.columns).agg(F.expr("sum(_copies) AS _copies")).where("_copies != 0").isEmpty():
         raise ValueError(f"{name!r} was started with different input; choose another name")
 
 

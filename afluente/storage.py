@@ -68,12 +68,17 @@ def list_names(folder: str) -> list[str]:
     return sorted(info.base_name for info in infos)
 
 
-def total_size(path: str) -> int:
-    """Bytes of the file at ``path``, or of all files below it."""
+def holds_at_most(path: str, n_bytes: int) -> bool:
+    """Whether the file at ``path``, or all files below it, are this small. Stops looking once they are not."""
     filesystem, inner = _locate(path)
-    info = filesystem.get_file_info(inner)
-    below = [info] if info.is_file else filesystem.get_file_info(arrow_fs.FileSelector(inner, recursive=True))
-    return sum(info.size for info in below if info.is_file)
+    unseen = [filesystem.get_file_info(inner)]
+    while unseen and n_bytes >= 0:
+        info = unseen.pop()
+        if info.is_file:
+            n_bytes -= info.size
+        else:
+            unseen += filesystem.get_file_info(arrow_fs.FileSelector(info.path))
+    return n_bytes >= 0
 
 
 def open_file(path: str) -> BinaryIO:

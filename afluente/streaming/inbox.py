@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,12 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, batch_
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
 
+def each_batch(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each batch's new or changed rows to ``process``, keeping the checkpoint in the job's ``folder``."""
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_stream")
+    return writer.foreachBatch(process)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Start a job from its checkpoint, process all that has arrived, and stop it."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -15,10 +15,16 @@ from afluente.operators.merge import is_data_column
 from afluente.operators.unpack import MAX_ZIP_DEPTH, unpack_archives
 from afluente.plans.merge import Merge
 from afluente.sinks.outputs import GroupOutputs
-from afluente.sources.tabular import explode_rows, probe_files, scan_blocks
-from afluente.stages import concurrently, save_divided, save_table, stage
+from afluente.sources.tabular import probe_files, scan_rows
+from afluente.stages import concurrently, save_divided, save_table
+from afluente.streaming.inbox import each_batch
 from afluente.tasks import use_all_cores
 
+_ARCHIVE = ("url", "grupo_mescla")
+_OUTCOMES = "url string, grupo_mescla string, origin string, status string, message string"
+_ROWS = """url string, grupo_mescla string, arquivo_origem string, merge_slug string, names array<string>,
+    cells array<string>"""
+
 
 @dataclass(frozen=True)
 class StreamingMerge:
@@ -37,7 +43,7 @@ class StreamingMerge:
         return GroupOutputs(self.lines.sparkSession, self.folder)
 
     def writer(self) -> DataStreamWriter:
-        return self.lines.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/_stream")
+        return each_batch(self.lines, self.folder, self.process)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         Merge(lines, self.folder, contents=self.contents, name=f"stream_{batch_id:08d}", merge_lone_files=True).run()
@@ -62,56 +68,55 @@ class ArchiveLoader:
     def writer(self) -> DataStreamWriter:
         named = self.downloads.where("status = 200 AND content IS NOT NULL").withColumn("name", urls.url_name("url"))
         archives = named.where(urls.suffix("name") == ".zip").where(~is_dictionary("name"))
-        archives = archives.select("url", "name", "content", group_key("name").alias("grupo_mescla"))
-        return archives.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/_stream")
+        grouped = archives.select("url", "name", "content", group_key("name").alias("grupo_mescla"))
+        return each_batch(grouped, self.folder, self.process)
 
     def process(self, archives: DataFrame, batch_id: int) -> None:
-        spark, batch = archives.sparkSession, f"batch={batch_id}"
+        batch, staging = f"batch={batch_id}", f"{storage.qualify(self.folder)}/staging/{batch_id}"
         if storage.is_file(f"{self.folder}/_finished/{batch}"):
             return
-        placed = archives.withColumn("folder", F.concat(F.lit(f"{self.folder}/staging/{batch_id}/"), F.md5("url")))
-
-        def unpack() -> DataFrame:
-            unpacked = unpack_archives(use_all_cores(placed, "url"), self.max_zip_depth)
-            # A row for the archive itself keeps one without entries on record.
-            received = archives.selectExpr("url", "grupo_mescla", "name AS origin", "'received' AS status")
-            return unpacked.unionByName(received, allowMissingColumns=True)
-
-        entries = stage(spark, f"{self.folder}/entries/{batch}", unpack)
-        files = entries.where("status = 'extracted'").selectExpr("url", "grupo_mescla", "origin AS arquivo_origem", "path", "size")
+        placed = archives.withColumn("folder", F.concat(F.lit(f"{staging}/files/"), F.md5("url")))
+        entries = unpack_archives(use_all_cores(placed, "url"), f"{staging}/entries", self.max_zip_depth)
+        files = entries.where("status = 'extracted'").selectExpr(*_ARCHIVE, "origin AS arquivo_origem", "path", "size")
 
         def store_rows() -> None:
-            blocks = scan_blocks(files, is_data_column).withColumn("merge_slug", group_slug("grupo_mescla"))
-            save_divided(explode_rows(blocks).drop("path", "size", "format"), f"{self.folder}/rows/{batch}", ["merge_slug"])
-
-        def store_unreadable() -> None:
-            unreadable = probe_files(files).where("error IS NOT NULL").select("url", "arquivo_origem", "error")
-            save_table(unreadable, f"{self.folder}/unreadable/{batch}")
-
-        concurrently(spark, store_rows, store_unreadable)
+            rows = scan_rows(files.withColumn("merge_slug", group_slug("grupo_mescla")), is_data_column)
+            save_divided(rows.drop("path", "size", "format"), f"{self.folder}/rows/{batch}", by=["merge_slug"])
+
+        def store_outcomes() -> None:
+            unreadable = probe_files(files).where("error IS NOT NULL")
+            outcomes = (
+                entries.select(*_ARCHIVE, "origin", "status", "message")
+                .union(archives.selectExpr(*_ARCHIVE, "name", "'received'", "NULL"))
+                .union(unreadable.selectExpr(*_ARCHIVE, "arquivo_origem", "'unreadable'", "error"))
+            )
+            save_table(outcomes, f"{self.folder}/outcomes/{batch}")
+
+        concurrently(archives.sparkSession, store_rows, store_outcomes)
         storage.touch(f"{self.folder}/_finished/{batch}")
 
     def rows(self) -> DataFrame:
         """The stored data rows, as ``names`` and ``cells`` with their lineage."""
-        lineage = "url string, grupo_mescla string, arquivo_origem string, merge_slug string"
-        return self._read("rows", f"{lineage}, names array<string>, cells array<string>")
+        return self._read("rows", _ROWS).drop("merge_slug_dir")
 
-    def entries(self) -> DataFrame:
-        """Every archive (``received``) and entry so far, with what became of it."""
-        return self._read("entries", "url string, grupo_mescla string, origin string, status string, message string")
+    def outcomes(self) -> DataFrame:
+        """Every archive ``received``, every entry's status, and the extracted files found ``unreadable``."""
+        return self._read("outcomes", _OUTCOMES)
 
     def summary(self) -> DataFrame:
         """Per archive, its entries extracted, ignored and failed, and the rows stored from them."""
-        facts = self.entries().select("url", "grupo_mescla", "status")
-        facts = facts.union(self.rows().selectExpr("url", "grupo_mescla", "'row'"))
-        counts = {"n_extracted": "extracted", "n_ignored": "ignored", "n_errors": "error", "n_rows": "row"}
-        return facts.groupBy("url", "grupo_mescla").agg(
-            *(F.expr(f"count_if(status = '{status}') AS {name}") for name, status in counts.items())
+        facts = self.outcomes().select(*_ARCHIVE, "status").union(self.rows().selectExpr(*_ARCHIVE, "'row'"))
+        return facts.groupBy(*_ARCHIVE).agg(
+            F.expr("count_if(status = 'extracted') AS n_extracted"),
+            F.expr("count_if(status = 'ignored') AS n_ignored"),
+            F.expr("count_if(status = 'error') AS n_errors"),
+            F.expr("count_if(status = 'row') AS n_rows"),
         )
 
     def _read(self, table: str, schema: str) -> DataFrame:
         spark, root = self.downloads.sparkSession, f"{self.folder}/{table}"
-        batches = [f"{root}/{batch}" for batch in storage.list_names(f"{self.folder}/_finished") if "=" in batch]
+        finished = storage.list_names(f"{self.folder}/_finished")
+        batches = [f"{root}/{name}" for name in finished if name.startswith("batch=")]
         if not batches:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", root).parquet(*batches).drop("batch", "merge_slug_dir")
+        return spark.read.schema(schema).option("basePath", root).parquet(*batches).drop("batch")

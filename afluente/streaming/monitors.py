@@ -17,6 +17,7 @@ from afluente.functions.names import file_format
 from afluente.sinks.keyed import KeyedTable
 from afluente.sources.tabular import probe_files
 from afluente.stages import concurrently, materialize
+from afluente.streaming.inbox import each_batch
 
 LAYOUT = ["encoding", "sep", "names"]
 
@@ -47,7 +48,7 @@ class LayoutWatch:
             F.expr("max(staged_at) AS last_seen"),
             F.expr("min(struct(staged_at, path)).path AS first_path"),
         )
-        return _updates(layouts, self.folder).foreachBatch(self.process)
+        return each_batch(layouts, self.folder, self.process)
 
     def process(self, layouts: DataFrame, batch_id: int) -> None:
         layouts = materialize(layouts)
@@ -82,11 +83,7 @@ class MonthlySpend:
             F.expr("nvl(sum(paid), 0) AS paid"),
             F.expr("max(published_at) AS last_published"),
         )
-        return _updates(months, self.folder).foreachBatch(self.process)
+        return each_batch(months, self.folder, self.process)
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         self.table.replace(changed)
-
-
-def _updates(summary: DataFrame, folder: str) -> DataStreamWriter:
-    return summary.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_stream")

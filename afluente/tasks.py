@@ -33,37 +33,30 @@ _LIST_ITEM_BYTES = 64
 def task_bytes(spark: SparkSession, n_bytes: int) -> int:
     """How many of ``n_bytes`` one task should take, so that all cores work and no task is huge."""
     share = math.ceil(n_bytes / spark.sparkContext.defaultParallelism)
-    smallest, largest = (_byte_setting(spark, f"spark.sql.files.{name}") for name in ("openCostInBytes", "maxPartitionBytes"))
-    return min(largest, max(smallest, share, 1))
+    return min(_byte_setting(spark, "maxPartitionBytes"), max(_byte_setting(spark, "openCostInBytes"), share, 1))
 
 
-def deal(rows: DataFrame, size: str, n_rows: int, n_bytes: int) -> DataFrame:
-    """Deal ``rows`` out to tasks like cards, largest first, where the SQL ``size`` sums to ``n_bytes``."""
-    spark, cost = rows.sparkSession, n_bytes + n_rows * FILE_COST_BYTES
-    n_tasks = max(1, min(n_rows, spark.sparkContext.defaultParallelism), math.ceil(cost / task_bytes(spark, cost)))
+def is_worth_splitting(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a file takes long enough to read to repay an extra pass that finds where to cut it."""
+    return 8 * n_bytes > _byte_setting(spark, "maxPartitionBytes")
+
+
+def deal(rows: DataFrame, cost: str, n_rows: int, total_cost: int) -> DataFrame:
+    """Deal ``rows`` out to tasks like cards, in falling order of the SQL ``cost``, which is in bytes."""
+    spark = rows.sparkSession
+    by_cost = math.ceil(total_cost / task_bytes(spark, total_cost))
+    n_tasks = max(1, min(n_rows, spark.sparkContext.defaultParallelism), by_cost)
     # Sorting by every column gives a repeated task attempt the same order, and so the same deal.
-    ordered = rows.selectExpr("*", f"-({size}) AS _order").sortWithinPartitions("_order", *rows.columns)
+    ordered = rows.selectExpr("*", f"-({cost}) AS _order").sortWithinPartitions("_order", *rows.columns)
     turn = f"int((monotonically_increasing_id() % shiftleft(1L, 33) + spark_partition_id() * 7919L) % {n_tasks})"
     return ordered.selectExpr("*", f"{turn} AS _task").repartitionById(n_tasks, "_task").drop("_order", "_task")
 
 
-def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
-    """Spread ``rows`` by ``key``, but only if the ``scan`` behind them leaves cores idle."""
+def use_all_cores(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
+    """Spread ``rows`` by ``keys``, but only if they, or the ``scan`` behind them, leave cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_partitions = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows if 4 * n_partitions >= 3 * cores else rows.repartition(cores, key)
-
-
-def attach(rows: DataFrame, bulky: DataFrame, key: str, keep_unmatched: bool = True) -> DataFrame:
-    """Join ``rows`` with a table of file contents, moving those contents as little as possible.
-
-    A left join could only shuffle or broadcast the bytes. As an inner join plus the unmatched rest,
-    Spark can send ``rows`` to the bytes whenever they are few enough.
-    """
-    joined = rows.join(bulky, key)
-    if keep_unmatched:
-        joined = joined.unionByName(rows.join(bulky.select(key), key, "left_anti"), allowMissingColumns=True)
-    return use_all_cores(joined, key, bulky)
+    return rows if 4 * n_partitions >= 3 * cores else rows.repartition(cores, *keys)
 
 
 def flat_map(
@@ -101,7 +94,9 @@ def flat_map(
     return narrow.mapInArrow(run, StructType(kept + added.fields))
 
 
-def map_runs(table: DataFrame, keys: Sequence[str], task: Callable[[dict, Iterator[dict]], dict], outputs: str) -> DataFrame:
+def map_runs(
+    table: DataFrame, keys: Sequence[str], task: Callable[[dict, Iterator[dict]], dict], outputs: str
+) -> DataFrame:
     """Stream each run of consecutive rows with equal ``keys`` through ``task(keys, rows)``.
 
     Gives one row per run: the keys and the ``outputs`` (DDL) that the task returns.
@@ -119,8 +114,9 @@ def map_runs(table: DataFrame, keys: Sequence[str], task: Callable[[dict, Iterat
     return table.mapInArrow(run, schema)
 
 
-def _byte_setting(spark: SparkSession, key: str) -> int:
-    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+def _byte_setting(spark: SparkSession, name: str) -> int:
+    setting = spark.conf.get(f"spark.sql.files.{name}").strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting).groups()
     return int(number) << 10 * " kmgtp".index(unit)
 
 
@@ -162,7 +158,8 @@ def _weight(value: object) -> int:
 def _record_batch(carried: pa.RecordBatch, added: pa.Schema, group: list[tuple[int, dict]]) -> pa.RecordBatch:
     indices = pa.array([index for index, _ in group], pa.int32())
     columns = [column.take(indices) for column in carried.columns]
-    columns += [_column([result.get(name) for _, result in group], kind) for name, kind in zip(added.names, added.types, strict=True)]
+    for name, data_type in zip(added.names, added.types, strict=True):
+        columns.append(_column([result.get(name) for _, result in group], data_type))
     return pa.RecordBatch.from_arrays(columns, names=carried.schema.names + added.names)
 
 

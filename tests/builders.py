@@ -36,16 +36,27 @@ def xlsx_from_xml(rows: str, strings: str = "", from_1904: bool = False) -> byte
     kinds = f"{_OPEN_XML}/officeDocument/2006/relationships"
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{_OPEN_XML}/package/2006/relationships">{"".join(items)}</Relationships>'
 
     sheets = '<sheets><sheet name="a" r:id="r1"/><sheet name="b" r:id="r0"/></sheets>'
-    formats = '<numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/><numFmt numFmtId="165" formatCode="[Red]0&quot; dias&quot;"/>'
+    formats = '<numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/>'
+    formats += '<numFmt numFmtId="165" formatCode="[Red]0&quot; dias&quot;"/>'
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
-    parts = ("worksheet", "sheet1.xml"), ("worksheet", "/xl/sheet2.xml"), ("styles", "st.xml"), ("sharedStrings", "ss.xml")
+    parts = (
+        ("worksheet", "sheet1.xml"),
+        ("worksheet", "/xl/sheet2.xml"),
+        ("styles", "st.xml"),
+        ("sharedStrings", "ss.xml"),
+    )
     return zip_of(
         ("_rels/.rels", links(("officeDocument", "xl/workbook.xml"))),
-        ("xl/workbook.xml", f'<workbook {main} xmlns:r="{kinds}"><workbookPr date1904="{from_1904:d}"/>{sheets}</workbook>'),
+        (
+            "xl/workbook.xml",
+            f'<workbook {main} xmlns:r="{kinds}"><workbookPr date1904="{from_1904:d}"/>{sheets}</workbook>',
+        ),
         ("xl/_rels/workbook.xml.rels", links(*parts)),
         ("xl/st.xml", f"<styleSheet {main}><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"),
         ("xl/ss.xml", f"<sst {main}>{strings}</sst>"),
@@ -67,7 +78,9 @@ def xlsx_of(sheet: list[list], from_1904: bool = False) -> bytes:
             return f'<c r="{address}" s="2"><v>{_serial(value, from_1904)}</v></c>'
         return "" if value is None else f'<c r="{address}" s="3"><v>{value}</v></c>'
 
-    rows = ("".join(cell(f"{chr(65 + at)}{n}", value) for at, value in enumerate(row)) for n, row in enumerate(sheet, 1))
+    rows = (
+        "".join(cell(f"{chr(65 + at)}{n}", value) for at, value in enumerate(row)) for n, row in enumerate(sheet, 1)
+    )
     return xlsx_from_xml("".join(f"<row>{row}</row>" for row in rows), "".join(strings), from_1904)
 
 
@@ -154,7 +167,9 @@ def _compound_file(stream: bytes) -> bytes:
 
     small = len(stream) < 4096
     header = bytes.fromhex("d0cf11e0a1b11ae1") + pack("<22xHH10xii4xIiiii", 9, 6, 1, 1, 4096, 2, 1, -2, 0)
-    directory = entry("Root Entry", 3 if small else -2, len(stream) * small) + entry("Workbook", 0 if small else 3, len(stream))
+    directory = (
+        entry("Root Entry", 3 if small else -2, len(stream) * small) + entry("Workbook", 0 if small else 3, len(stream))
+    )
     tables = allocation([-3, -2, -2], 3, 512) + directory.ljust(512, b"\0")
     tables += allocation([], 0, 64) if small else b"\xff" * 512
     return header + pack("<109i", 0, *[-1] * 108) + tables + stream + bytes(-len(stream) % 512)

@@ -28,7 +28,9 @@ class Site:
 
     def remote(self, typed_listings: bool = True, **options: object) -> Live:
         opener = partial(urllib.request.build_opener, urllib.request.ProxyHandler({}), _Http(self))
-        return Live(connections=2, pause=0, http_opener=opener, ftp_client=partial(_Ftp, self, typed_listings), **options)
+        return Live(
+            connections=2, pause=0, http_opener=opener, ftp_client=partial(_Ftp, self, typed_listings), **options
+        )
 
     def requests(self) -> list[str]:
         return self.log.read_text().splitlines()
@@ -59,7 +61,9 @@ class _Http(urllib.request.HTTPSHandler):
             body = "".join(f'<a href="{quote(name)}">' for name in ("../", "/private/", path, *names)).encode()
         headers["Content-Length"] = str(len(body or b"") + ("cut" in path))
         headers["Last-Modified"] = "Wed, 01 Jan 2025 09:00:00 -0300"
-        response = addinfourl(io.BytesIO(body), headers, request.full_url, 503 if busy else 404 if body is None else 200)
+        response = addinfourl(
+            io.BytesIO(body), headers, request.full_url, 503 if busy else 404 if body is None else 200
+        )
         response.msg = "status"
         return response
 
@@ -94,7 +98,10 @@ class _Ftp:
         if not self.typed_listings:
             raise ftplib.error_perm("500 unknown command")
         names = self.site.children(self.folder)
-        return [(".", {"type": "cdir"}), *((n.rstrip("/"), {"type": "dir" if n.endswith("/") else "File"}) for n in names)]
+        return [
+            (".", {"type": "cdir"}),
+            *((n.rstrip("/"), {"type": "dir" if n.endswith("/") else "File"}) for n in names),
+        ]
 
     def nlst(self) -> list[str]:
         return ["..", *(self.folder + name for name in self.site.children(self.folder))]

@@ -31,7 +31,15 @@ WORKBOOKS = (".xlsx", ".xls", ".ods")
 TABLES = (".csv", *WORKBOOKS)
 SUPPORTED = (*TABLES, ".zip")
 LINEAGE = ("arquivo_origem", "grupo_mescla")
-MANIFEST = "caminho_local caminho_relativo nome_arquivo origem_url arquivo_origem grupo_mescla_padrao origem_tipo".split()
+MANIFEST = (
+    "caminho_local",
+    "caminho_relativo",
+    "nome_arquivo",
+    "origem_url",
+    "arquivo_origem",
+    "grupo_mescla_padrao",
+    "origem_tipo",
+)
 BOM = b"\xef\xbb\xbf"
 
 
@@ -164,7 +172,9 @@ def table(content, ending, dialect=None):
     names = []
     for position, name in enumerate(map(str.lower, header), 1):
         names.append(name if name and name not in names else f"{name}_{position}")
-    return Record(names=names, rows=[[cell or None for cell in (row + [""] * len(names))[: len(names)]] for row in rows])
+    return Record(
+        names=names, rows=[[cell or None for cell in (row + [""] * len(names))[: len(names)]] for row in rows]
+    )
 
 
 def cells_of(read, without=()):
@@ -235,7 +245,14 @@ def unzip(archive, chain):
             status = "expanded" if inner else "error"
         else:
             status = "extracted" if suffix(base(path)) in TABLES else "ignored"
-        yield Record(origin="::".join([*chain, path]), depth=len(chain) - 1, status=status, content=content, path=path, archive=chain[-1])
+        yield Record(
+            origin="::".join([*chain, path]),
+            depth=len(chain) - 1,
+            status=status,
+            content=content,
+            path=path,
+            archive=chain[-1],
+        )
         if inner:
             yield from unzip(inner, [*chain, base(path)])
 
@@ -292,7 +309,9 @@ class Naive:
 
         self.catalog = read("catalog_sources")
         self.sources = {source.source_id: source for source in self.catalog if source.role == "data"}
-        self.pages = {page.url: page.html for page in read("listing_pages") if page.status == 200 and page.html is not None}
+        self.pages = {
+            page.url: page.html for page in read("listing_pages") if page.status == 200 and page.html is not None
+        }
         self.ftp = grouped(read("ftp_entries"), lambda entry: entry.folder_url)
         self.remote = {file.url: file for file in read("remote_files")}
         self.staged = {file.caminho_local: file for file in read("staged_files")}
@@ -364,7 +383,9 @@ class Naive:
             queue = [root]
             for folder in queue:
                 for entry in self.ftp.get(folder, []):
-                    entry_type = ("dir" if entry.can_enter else "file") if entry.entry_type is None else entry.entry_type
+                    entry_type = (
+                        ("dir" if entry.can_enter else "file") if entry.entry_type is None else entry.entry_type
+                    )
                     if entry_type == "dir" and entry.name not in (".", ".."):
                         queue.append(f"{folder}{entry.name}/")
                     elif entry_type == "file" and suffix(base(entry.name)) in SUPPORTED:
@@ -380,7 +401,13 @@ class Naive:
                 series[id_, f"{name[: month.start()]}*{name[month.end() :]}"].add(month[0])
         calendar = [f"{year}{month:02d}" for year in range(2000, 2100) for month in range(1, 13)]
         for key, seen in series.items():
-            yield *key, min(seen), max(seen), len(seen), [m for m in calendar if min(seen) < m < max(seen) and m not in seen]
+            yield (
+                *key,
+                min(seen),
+                max(seen),
+                len(seen),
+                [m for m in calendar if min(seen) < m < max(seen) and m not in seen],
+            )
 
     def _body(self, url):
         file = self.remote.get(url.split("#")[0])
@@ -390,7 +417,9 @@ class Naive:
     def _fetches(self):
         direct = [s for s in self.sources.values() if kind(s.url) in ("arquivo_zip", "arquivo_tabular")]
         found = []
-        for id_, url, rel_path in self.http_crawl() + self.ftp_crawl() + [(s.source_id, s.url, parts(s.url).name) for s in direct]:
+        for id_, url, rel_path in self.http_crawl() + self.ftp_crawl() + [
+            (s.source_id, s.url, parts(s.url).name) for s in direct
+        ]:
             content = None if is_dictionary(rel_path) else self._body(url)
             file = Record(source=self.sources[id_], url=url, rel_path=rel_path, name=base(rel_path), content=content)
             file.status = "ignored" if is_dictionary(rel_path) else "error" if content is None else "fetched"
@@ -405,6 +434,16 @@ class Naive:
             receipt = (None, None) if file.content is None else (len(file.content), sha(file.content))
             yield file.source.source_id, file.url, file.rel_path, file.status, *receipt
 
+    def host_health(self):
+        def host(url):
+            return parts(url).host and parts(url).host.lower()
+
+        listings = Counter(host(page) for _, page in self._http_walk[1])
+        files = grouped((file for file in self._fetches if file.status != "ignored"), lambda file: host(file.url))
+        for name in {*listings, *files}:
+            bodies = [file.content for file in files[name]]
+            yield name, listings[name], len(bodies), bodies.count(None), sum(map(len, filter(None, bodies)))
+
     @cached_property
     def _dictionaries(self):
         found = []
@@ -427,12 +466,25 @@ class Naive:
         for file in self._fetches:
             for entry in file.entries:
                 size = len(entry.content) if entry.status == "extracted" else None
-                yield file.source.source_id, file.url, entry.origin, entry.depth, entry.status, group_of(file.name), size
+                yield (
+                    file.source.source_id,
+                    file.url,
+                    entry.origin,
+                    entry.depth,
+                    entry.status,
+                    group_of(file.name),
+                    size,
+                )
 
     def zip_bytes(self):
         for file in self._fetches:
             if kind(file.source.url) == "arquivo_zip":
-                yield file.source.source_id, file.rel_path, file.content, None if file.content is None else len(file.content)
+                yield (
+                    file.source.source_id,
+                    file.rel_path,
+                    file.content,
+                    None if file.content is None else len(file.content),
+                )
 
     @cached_property
     def ingested(self):
@@ -440,7 +492,9 @@ class Naive:
         for file in self._fetches:
             staged = []
             for entry in (entry for entry in file.entries if entry.status == "extracted"):
-                relative = f"extraidos/{stem(entry.archive)}{f'_nivel_{entry.depth}' if entry.depth else ''}/{entry.path}"
+                relative = (
+                    f"extraidos/{stem(entry.archive)}{f'_nivel_{entry.depth}' if entry.depth else ''}/{entry.path}"
+                )
                 staged.append((entry.content, relative, entry.origin, group_of(file.name), "zip_extraido"))
             if file.converted and table(file.content, file.ending):
                 staged.append((file.content, f"{stem(file.name)}.csv", file.name, "", "arquivo_tabular_convertido"))
@@ -449,7 +503,9 @@ class Naive:
                 staged.append((file.content, file.rel_path, file.name, "", how))
             for content, relative, *rest in staged:
                 texts = [file.name if file.converted else relative, relative, base(relative), file.url, *rest]
-                line = Record(run_id=file.source.source_id, dataset=file.source.dataset, **dict(zip(MANIFEST, texts, strict=True)))
+                line = Record(
+                    run_id=file.source.source_id, dataset=file.source.dataset, **dict(zip(MANIFEST, texts, strict=True))
+                )
                 lines.append(described(line, content))
         return flag_lone(lines)
 
@@ -460,7 +516,9 @@ class Naive:
         return [(*line.output, line.group, line.arquivo_origem, fields(cells)) for line, cells in merged(self.ingested)]
 
     def ingest_ledger(self):
-        yield from ((id_, "source", source.url, "error") for id_, source in self.sources.items() if not kind(source.url))
+        yield from (
+            (id_, "source", source.url, "error") for id_, source in self.sources.items() if not kind(source.url)
+        )
         yield from ((id_, "listing", page, "error") for id_, page in self._http_walk[1])
         for file in self._fetches:
             id_ = file.source.source_id
@@ -478,7 +536,13 @@ class Naive:
         files = grouped(merged(self.ingested), lambda pair: (pair[0].dataset, pair[0].group, pair[0].arquivo_origem))
         for key, rows in files.items():
             amounts = [amount(cells["vl_total"]) for _, cells in rows if "vl_total" in cells]
-            yield *key, len(rows), len(amounts) - amounts.count(None), amounts.count(None), int(sum(filter(None, amounts)) * 100)
+            yield (
+                *key,
+                len(rows),
+                len(amounts) - amounts.count(None),
+                amounts.count(None),
+                int(sum(filter(None, amounts)) * 100),
+            )
 
     def catalog_ingest(self):
         outcomes = Counter((self.sources[id_].dataset, status) for id_, _, _, status in self.ingest_ledger())
@@ -502,7 +566,11 @@ class Naive:
         rows = self.loaded(["mensalidades"], ["faixa_etaria", "vl_mensalidade"])
         for band, members in grouped(rows, lambda row: (row[3] or "").strip(" ") or "unknown").items():
             paid = [amount(row[4]) for row in members if (amount(row[4]) or 0) > 0]
-            spread = (min(paid), max(paid), float(sum(paid) / len(paid)), float(statistics.median(paid))) if paid else [None] * 4
+            spread = (
+                (min(paid), max(paid), float(sum(paid) / len(paid)), float(statistics.median(paid)))
+                if paid
+                else [None] * 4
+            )
             yield band, len(members), len(paid), *spread
 
     def refresh_plan(self):
@@ -512,18 +580,27 @@ class Naive:
             paths = [line.caminho_local for line in known.get(key, []) if line.caminho_local in self.contents]
             staged_at = max((self.staged[path].staged_at for path in paths), default=None)
             modified_at = getattr(self.remote.get(key[1].split("#")[0]), "modified_at", None)
-            action = "new" if staged_at is None else "unchanged" if modified_at and modified_at <= staged_at else "changed"
+            action = (
+                "new" if staged_at is None else "unchanged" if modified_at and modified_at <= staged_at else "changed"
+            )
             yield *key, action if key in offered else "withdrawn", staged_at, modified_at
 
     def incremental_refresh(self):
         due = {row[:2] for row in self.refresh_plan() if row[2] in ("new", "changed")}
         store = {}
         for lines, pick, refreshed in ((self.lines, max, False), (self.ingested, min, True)):
-            for key, read in grouped((x for x in lines if x.status == "read"), lambda x: (x.dataset, x.origem_url)).items():
+            for key, read in grouped(
+                (x for x in lines if x.status == "read"), lambda x: (x.dataset, x.origem_url)
+            ).items():
                 if key in due or not refreshed:
                     run_id = pick(line.run_id for line in read)
-                    store[key] = Counter(x.arquivo_origem for x in read if x.run_id == run_id for _ in x.rows), refreshed
-        return [(*key, origin, n, refreshed) for key, (counts, refreshed) in store.items() for origin, n in counts.items()]
+                    store[key] = (
+                        Counter(x.arquivo_origem for x in read if x.run_id == run_id for _ in x.rows),
+                        refreshed,
+                    )
+        return [
+            (*key, origin, n, refreshed) for key, (counts, refreshed) in store.items() for origin, n in counts.items()
+        ]
 
     def _files(self, *endings):
         return [(path, content) for path, content in self.contents.items() if suffix(base(path)) in endings]
@@ -537,6 +614,13 @@ class Naive:
     def csv_scan(self):
         return [(path, read.names, row) for path, read in self._tables(".csv") for row in read.rows]
 
+    def csv_scan_verified(self):
+        for path, read in self._tables(".csv"):
+            content = self.contents[path]
+            corrected = sniff(content)[0] == "utf-8" and not decodes(content)
+            read = table(content, ".csv", ("latin1", *sniff(content)[1:])) if corrected else read
+            yield from ((path, corrected, read.names, row) for row in read.rows)
+
     def _sheet_scan(self, ending):
         return [(path, n, read.names, row) for path, read in self._tables(ending) for n, row in enumerate(read.rows, 1)]
 
@@ -550,7 +634,11 @@ class Naive:
         return self._sheet_scan(".ods")
 
     def tabular_scan(self):
-        return [(path, suffix(base(path))[1:], fields(row)) for path, read in self._tables(*TABLES) for row in cells_of(read)]
+        return [
+            (path, suffix(base(path))[1:], fields(row))
+            for path, read in self._tables(*TABLES)
+            for row in cells_of(read)
+        ]
 
     def infer_types(self):
         for path, read in self._tables(".csv"):
@@ -562,7 +650,15 @@ class Naive:
         for path in (path for path in self.staged if suffix(base(path)) in WORKBOOKS):
             if read := table(self.contents.get(path), suffix(base(path))):
                 cells = [cell for row in read.rows for cell in row if cell]
-                yield path, "converted", f"{stem(base(path))}.csv", read.names, len(read.rows), len(cells), len("".join(cells))
+                yield (
+                    path,
+                    "converted",
+                    f"{stem(base(path))}.csv",
+                    read.names,
+                    len(read.rows),
+                    len(cells),
+                    len("".join(cells)),
+                )
             else:
                 yield path, "error", *[None] * 5
 
@@ -584,11 +680,22 @@ class Naive:
         return [(*line.output, line.group, line.arquivo_origem, fields(cells)) for line, cells in merged(self.lines)]
 
     def single_file_passthrough(self):
-        return [(x.dataset, x.run_id, x.group, x.arquivo_origem, fields(row)) for x in self.lines if x.lone for row in x.rows]
+        return [
+            (x.dataset, x.run_id, x.group, x.arquivo_origem, fields(row))
+            for x in self.lines
+            if x.lone
+            for row in x.rows
+        ]
 
     def merge_by_group(self):
         for key, lines in outputs(self.lines).items():
-            yield *key, [*columns(lines), *LINEAGE], sorted({line.group for line in lines}), len(lines), len(merged(lines))
+            yield (
+                *key,
+                [*columns(lines), *LINEAGE],
+                sorted({line.group for line in lines}),
+                len(lines),
+                len(merged(lines)),
+            )
 
     def merge_resume(self):
         return tally(merged(self.lines), lambda line: (*line.output, line.arquivo_origem))
@@ -613,7 +720,12 @@ class Naive:
     def merge_overwrite_groups(self):
         old, new = (Counter(line.output for line, _ in merged(lines)) for lines in (self.lines, self.ingested))
         for key in old | new:
-            yield *key, "created" if key not in old else "replaced" if key in new else "kept", old[key], new[key] or old[key]
+            yield (
+                *key,
+                "created" if key not in old else "replaced" if key in new else "kept",
+                old[key],
+                new[key] or old[key],
+            )
 
     def merge_ledger(self):
         return [(x.line_id, x.arquivo_origem, x.status, len(x.rows) if x.table else None) for x in self.lines]
@@ -632,7 +744,8 @@ class Naive:
                 target = target.removesuffix(base(target)) + base(line.arquivo_origem)
             if suffix(base(target)) in TABLES:
                 name = words(fold(stem(base(target))))
-                rows.add((line.dataset, line.run_id, "origem", target, suffix(base(target))[1:], name and f"df_origem_{name.lower()}"))
+                table_name = name and f"df_origem_{name.lower()}"
+                rows.add((line.dataset, line.run_id, "origem", target, suffix(base(target))[1:], table_name))
             if merged([line]):
                 rows.add((line.dataset, line.run_id, "mescla", slug, "csv", f"df_mescla_{slug.lower()}"))
         return rows
@@ -660,7 +773,9 @@ class Naive:
         for before, after in pairwise(self.file_versions()):
             if after[3] > 1:
                 old, new = (
-                    Counter(map(fields, cells_of(table(self.contents[path], suffix(base(path)))))) for path in (before[4], after[4])
+                    Counter(
+                        map(fields, cells_of(table(self.contents[path], suffix(base(path)))))
+                    ) for path in (before[4], after[4])
                 )
                 yield *after[:4], (old & new).total(), (new - old).total(), (old - new).total()
 
@@ -670,7 +785,14 @@ class Naive:
                 old, new = before.table.names, after.table.names
                 if old != new:
                     reordered = [name for name in old if name in new] != [name for name in new if name in old]
-                    yield after.line_id, before.line_id, *key, sorted({*new} - {*old}), sorted({*old} - {*new}), reordered
+                    yield (
+                        after.line_id,
+                        before.line_id,
+                        *key,
+                        sorted({*new} - {*old}),
+                        sorted({*old} - {*new}),
+                        reordered,
+                    )
 
     def layout_families(self):
         layouts = grouped(self._tables(*TABLES), lambda pair: frozenset(pair[1].names))
@@ -690,18 +812,33 @@ class Naive:
             if file.content is not None
             for cells in cells_of(table(file.content, suffix(parts(file.source.url).name)))
         }
-        found = Counter((x.dataset, name) for x in self.lines if x.table for name in {n.strip(" ") for n in x.table.names})
+        found = Counter(
+            (x.dataset, name) for x in self.lines if x.table for name in {n.strip(" ") for n in x.table.names}
+        )
         for key in (key for key in documented | set(found) if key[1]):
-            yield *key, "unused" if key not in found else "documented" if key in documented else "undocumented", found[key]
+            yield (
+                *key,
+                "unused" if key not in found else "documented" if key in documented else "undocumented",
+                found[key],
+            )
 
     def duplicate_rows(self):
         for key, rows in grouped(self.merge_from_manifest(), lambda row: row[:2]).items():
             copies = grouped(rows, lambda row: row[4]).values()
             n_cross_file = sum(len({row[3] for row in same}) > 1 for same in copies)
-            yield *key, len(rows), len(copies), sum(len(same) > 1 for same in copies), n_cross_file, max(map(len, copies))
+            yield (
+                *key,
+                len(rows),
+                len(copies),
+                sum(len(same) > 1 for same in copies),
+                n_cross_file,
+                max(map(len, copies)),
+            )
 
     def column_values(self):
-        return {(*key, name): values(lines, name) for key, lines in outputs(self.lines).items() for name in columns(lines)}
+        return {
+            (*key, name): values(lines, name) for key, lines in outputs(self.lines).items() for name in columns(lines)
+        }
 
     def column_profile(self):
         sizes = Counter(line.output for line, _ in merged(self.lines))
@@ -721,7 +858,9 @@ class Naive:
 
     def schema_validate(self):
         def integer(bits):
-            return lambda text: int(text) if re.fullmatch("-?[0-9]+", text) and -(2**bits) <= int(text) < 2**bits else None
+            return (
+                lambda text: int(text) if re.fullmatch("-?[0-9]+", text) and -(2**bits) <= int(text) < 2**bits else None
+            )
 
         def day(text):
             for shape, layout in (("9999-99-99", "%Y-%m-%d"), ("99/99/9999", "%d/%m/%Y")):
@@ -736,7 +875,34 @@ class Naive:
             if line.group == "CONS":
                 texts = {name: cells.get(name, "").strip(" ") for name in parsers}
                 typed = {name: parse(texts[name]) for name, parse in parsers.items()}
-                yield line.dataset, line.arquivo_origem, *typed.values(), sorted(n for n in parsers if texts[n] and typed[n] is None)
+                yield (
+                    line.dataset,
+                    line.arquivo_origem,
+                    *typed.values(),
+                    sorted(n for n in parsers if texts[n] and typed[n] is None),
+                )
+
+    def event_reconciliation(self):
+        months = defaultdict(lambda: defaultdict(lambda: {"CONS": [], "DET": []}))
+        for line, cells in merged(self.lines):
+            event, *month = (cells.get(name) and cells[name].strip(" ") for name in ("id_evento", "uf", "competencia"))
+            if event and line.group in ("CONS", "DET"):
+                months[line.dataset, *month][event][line.group].append(amount(cells.get("vl_total")))
+
+        def total(amounts):
+            return sum(filter(None, amounts)) if set(amounts) - {None} else None
+
+        for key, events in months.items():
+            sides = [(event["CONS"], event["DET"]) for event in events.values()]
+            yield (
+                *key,
+                sum(bool(own) for own, _ in sides),
+                sum(bool(own and items) for own, items in sides),
+                sum(total(own) is not None and total(own) == total(items) for own, items in sides),
+                sum(not own for own, _ in sides),
+                sum(total(own) or 0 for own, _ in sides),
+                sum(total(items) or 0 for _, items in sides),
+            )
 
     def stream_archive_ingest(self):
         for url, file in self.remote.items():
@@ -744,11 +910,15 @@ class Naive:
             if file.status == 200 and file.content is not None and suffix(name) == ".zip" and not is_dictionary(name):
                 entries = entries_of(name, file.content)
                 n = Counter(entry.status for entry in entries)
-                n_rows = sum(len(cells_of(table(e.content, suffix(base(e.path))))) for e in entries if e.status == "extracted")
+                n_rows = sum(
+                    len(cells_of(table(e.content, suffix(base(e.path))))) for e in entries if e.status == "extracted"
+                )
                 yield url, group_of(name), n["extracted"], n["ignored"], n["error"], n_rows
 
     def stream_layout_alerts(self):
-        layouts = grouped(self._tables(".csv"), lambda pair: (*sniff(self.contents[pair[0]])[::2], tuple(pair[1].names)))
+        layouts = grouped(
+            self._tables(".csv"), lambda pair: (*sniff(self.contents[pair[0]])[::2], tuple(pair[1].names))
+        )
         for layout, files in layouts.items():
             paths = self._by_age(path for path, _ in files)
             yield *layout, len(paths), self.staged[paths[0]].staged_at, self.staged[paths[-1]].staged_at, paths[0]

@@ -15,7 +15,12 @@ WEB = "https://odd.example/pub/"
 FTP = "ftp://odd.example/pub/"
 
 _EARLY, _LATE = datetime(2025, 1, 1), datetime(2025, 9, 1)
-_SHEET = [["ID", "Nome", None, "id"], [1, " Zé\nMaria ", True, datetime(2024, 2, 29, 8)], [], [0.1, None, None, None, "x"]]
+_SHEET = [
+    ["ID", "Nome", None, "id"],
+    [1, " Zé\nMaria ", True, datetime(2024, 2, 29, 8)],
+    [],
+    [0.1, None, None, None, "x"],
+]
 _EVENTS = (
     "ID_EVENTO;id_plano;DT_ATENDIMENTO;QT_DIAS;VL_TOTAL;CD_MUNICIPIO\r\n"
     " 007 ;9223372036854775808;29/02/2023;2147483648;-0,5;010010\r\n"
@@ -24,7 +29,7 @@ _EVENTS = (
 ).encode("latin1")
 _FILES = {
     "ragged_X.csv": b'a,B,,b\r1\r\r"x""y"z,"2\r\n3",4,5,6\n,,,\n""\n5" pipe,\\,"open, to the end\n',
-    "marks_X.csv": '﻿﻿a|"s;e;p"|ARQUIVO_ORIGEM\n﻿1|NULL|old\n'.encode(),
+    "marks_X.csv": '\ufeff\ufeffa|"s;e;p"|ARQUIVO_ORIGEM\n\ufeff1|NULL|old\n'.encode(),
     "marked latin_X.csv": b"\xef\xbb\xbf\n\nn\xba\tRaz\xe3o Social\trazao_social\t###\n1\t - \t N/D2\tx\n2\tA\tB\t\n",
     "lineage only_Y.csv": b"grupo_mescla\nG\n",
     "numbers_Y.csv": b"big;mixed;flag;none\n9223372036854775808;9223372036854775808;TRUE;\n1;1e3;false;\n",
@@ -78,7 +83,9 @@ _PAGES = {
 
 
 def _lines() -> list[tuple]:
-    listed = [(1, "../odd", name, name, "") for name in (*_FILES, "ragged_X.csv", "gone_X.csv", "lost.xls", "dicionário.csv")]
+    listed = [
+        (1, "../odd", name, name, "") for name in (*_FILES, "ragged_X.csv", "gone_X.csv", "lost.xls", "dicionário.csv")
+    ]
     listed += [(2, "../odd", "numbers_Z.csv", "alone.csv", None)]
     listed += [(3, "", "marks_X.csv", 'o,"dd\n.csv', group) for group in (" x/é\t", "X E", "007", "L" * 300, "?")]
     versions = ("numbers_Y.csv", "v2.csv", "v3.csv", "v4.csv", "v5.ods")
@@ -91,8 +98,16 @@ def _lines() -> list[tuple]:
 
 def _catalog() -> list[tuple]:
     data = [WEB, WEB[:-1], f"{WEB}x/y", f"{WEB}pack_DET.zip#part", f"{WEB}single.xlsx", f"{WEB}wrong_X.ods", FTP[:-1]]
-    data += [f"{WEB}dicion%C3%A1rio.zip", f"{WEB}a+b%zz%E9%ED%A0%80.CSV?x=a.zip", f" {WEB}", "", None, "HTTP:", "ftp:///.csv"]
-    rows = [("../odd", "data", url, None, "Ǆ ﬁ é ½ ß_") for url in data]
+    data += [
+        f"{WEB}dicion%C3%A1rio.zip",
+        f"{WEB}a+b%zz%E9%ED%A0%80.CSV?x=a.zip",
+        f" {WEB}",
+        "",
+        None,
+        "HTTP:",
+        "ftp:///.csv",
+    ]
+    rows = [("../odd", "data", url, None, "Ǆ ﬁ e\u0301 ½ ß_") for url in data]
     rows += [("mensalidades", "data", f"{WEB}premiums.csv", None, "---"), ("unused", "other", WEB, None, None)]
     names = (None, "../d.csv", "../d.csv", "")
     rows += [("../odd", "dictionary", f"{WEB}dicionario.csv#x", name, "") for name in names]
@@ -104,7 +119,18 @@ def _stay(stay_id: int, admitted_on: date | None, published_at: datetime, days:
 
 
 def _item(stay_id: int | None, month: date | None, code: str | None, amount: str | None) -> tuple:
-    return (stay_id, month and "ZZ", month, "zz", code, 0 if amount is None else 3, amount and Decimal(amount), None, "odd", _LATE)
+    return (
+        stay_id,
+        month and "ZZ",
+        month,
+        "zz",
+        code,
+        0 if amount is None else 3,
+        amount and Decimal(amount),
+        None,
+        "odd",
+        _LATE,
+    )
 
 
 def odd_rows() -> dict[str, list[tuple]]:
@@ -119,11 +145,21 @@ def odd_rows() -> dict[str, list[tuple]]:
         "dicionario.csv": b"VARIAVEL\n BIG \nabsent\n \n",
         "premiums.csv": b"faixa_etaria;vl_mensalidade\n ;0\n odd;1,5\nodd ;2.25\nodd;-3\n",
     }
-    staged = _FILES | {"lost.xls": None, "a/manifesto_arquivos.csv": b'ORIGEM_TIPO,x;y;z,grupo_mescla_padrao\n t,," 004\t"\n,\n'}
+    staged = _FILES | {
+        "lost.xls": None,
+        "a/manifesto_arquivos.csv": b'ORIGEM_TIPO,x;y;z,grupo_mescla_padrao\n t,," 004\t"\n,\n',
+    }
     staged["b/manifesto_arquivos.csv"] = b"caminho_local\r\n"
     later = {"v2.csv": _FILES["numbers_Y.csv"], "v3.csv": b"flag,big,mixed\nfalse,1,1e3\nfalse,1,1e3\n"}
     later |= {"v4.csv": _FILES["numbers_Y.csv"], "v5.ods": b"damaged"}
-    spans = [(None, None), (january, march), (date(2023, 2, 1), None), (march, january), (march, march), (None, january)]
+    spans = [
+        (None, None),
+        (january, march),
+        (date(2023, 2, 1), None),
+        (march, january),
+        (march, march),
+        (None, january),
+    ]
     return {
         "catalog_sources": _catalog(),
         "listing_pages": [(WEB + path, 200, html) for path, html in _PAGES.items()]
@@ -138,10 +174,16 @@ def odd_rows() -> dict[str, list[tuple]]:
             (f"{FTP}link/", "no.csv", "file", False),
             (f"{FTP}two/steps/", "yes.csv", "file", False),
         ],
-        "remote_files": [(WEB + name, 200, _LATE if "sheet" in name or "wrong" in name else _EARLY, body) for name, body in served.items()],
+        "remote_files": [
+            (WEB + name, 200, _LATE if "sheet" in name or "wrong" in name else _EARLY, body)
+            for name, body in served.items()
+        ],
         "manifest_rows": _lines(),
         "staged_files": [(f"/odd/{name}", _EARLY, content) for name, content in staged.items()]
-        + [(f"/odd/{name}", datetime(2025, 2, 1 + n // 2), content) for n, (name, content) in enumerate(later.items(), 1)],
+        + [
+            (f"/odd/{name}", datetime(2025, 2, 1 + n // 2), content)
+            for n, (name, content) in enumerate(later.items(), 1)
+        ],
         "hospital_stays": [
             _stay(-1, january, _EARLY),
             _stay(-1, march, _LATE, None),

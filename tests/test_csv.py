@@ -20,8 +20,10 @@ from afluente.sources.tabular import column_names, only, probe_files, scan_block
 from tests import naive
 from tests.compare import assert_same_rows
 
-messy_bytes = st.lists(st.sampled_from([b"a", b";", b";", b'"', b'"', b"\n", b"\r", b"\r\n", b" ", b"\\", b"\0", "é".encode(), naive.BOM]), max_size=60).map(b"".join)
-cell_text = st.text('a;,"\r\n é\0﻿', max_size=5)
+PIECES = [b"a", b";", b";", b'"', b'"', b"\n", b"\r", b"\r\n", b" ", b"\\", b"\0", "é".encode(), naive.BOM]
+
+messy_bytes = st.lists(st.sampled_from(PIECES), max_size=60).map(b"".join)
+cell_text = st.text('a;,"\r\n é\0\ufeff', max_size=5)
 
 
 def head_of(content):
@@ -72,7 +74,9 @@ def test_arrow_parses_like_python_whenever_it_accepts_a_block(block, header):
     head = head_of(header)
     parsed = delimited.parse_regular_block(block, head, list(range(len(head.header))))
     if parsed is not None:
-        assert parsed.rows().to_pylist() == [[cell or None for cell in row] for row in naive.records(block.decode(), ";")[0]]
+        assert parsed.rows().to_pylist() == [
+            [cell or None for cell in row] for row in naive.records(block.decode(), ";")[0]
+        ]
 
 
 @settings(max_examples=300, deadline=None)
@@ -93,7 +97,15 @@ def test_both_kinds_of_block_give_the_same_results(rows, positions):
 
 def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, small_tasks):
     chance = random.Random(2)
-    notes = ["plain", '5" pipe', '"a;b"', '"' + "1;looks like a record\n" * 900 + '"', '"x""\r\n;""y"z', "São", "a;long"]
+    notes = [
+        "plain",
+        '5" pipe',
+        '"a;b"',
+        '"' + "1;looks like a record\n" * 900 + '"',
+        '"x""\r\n;""y"z',
+        "São",
+        "a;long",
+    ]
     lines = (f"{n};{chance.choices(notes, [40, 9, 9, 0.1, 9, 9, 1])[0]}\r\n" for n in range(9_000))
     content = f'id;note\r\n{"".join(lines)}0;"open'.encode("latin1")
     (tmp_path / "in").mkdir()
@@ -107,14 +119,23 @@ def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_p
 
     (report,) = audit_csv_files(files, str(tmp_path / "quarantine")).collect()
     assert (report.n_rows, report.n_long, report.open_quote) == (9_001, content.count(b"a;long"), True)
-    assert {tuple(row.fields[1:]) for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()} == {("a", "long")}
+    assert {
+        tuple(row.fields[1:]) for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    } == {("a", "long")}
 
 
 def test_unreadable_stored_files_are_explained_and_stop_nothing(spark, tmp_path):
-    for name, content in {"good.csv": b"A;b\n1;2\n", "empty.csv": b"", "bad.xlsx": b"no", "notes.txt": b"a\n1\n"}.items():
+    for name, content in {
+        "good.csv": b"A;b\n1;2\n",
+        "empty.csv": b"",
+        "bad.xlsx": b"no",
+        "notes.txt": b"a\n1\n",
+    }.items():
         (tmp_path / name).write_bytes(content)
     (tmp_path / "folder.csv").mkdir()
-    files = spark.createDataFrame([(str(path),) for path in (*tmp_path.iterdir(), tmp_path / "gone.csv")], "path string")
+    files = spark.createDataFrame(
+        [(str(path),) for path in (*tmp_path.iterdir(), tmp_path / "gone.csv")], "path string"
+    )
     assert [naive.base(row.path) for row in probe_files(files).collect() if row.error is None] == ["good.csv"]
     assert_same_rows(scan_rows(files, only("b")).select("names", "cells").collect(), [(["b"], ["2"])])
 
@@ -122,5 +143,5 @@ def test_unreadable_stored_files_are_explained_and_stop_nothing(spark, tmp_path)
 def test_a_dialect_can_be_given_or_verified_on_the_whole_file(spark):
     late_accent = b"a,x;b\n" + b"1,5;2\n" * 20_000 + b"3,5;S\xe3o\n"
     files = spark.createDataFrame([("t.csv", late_accent, ";")], "path string, content binary, sep string")
-    assert scan_rows(files).tail(1)[0].cells == ["3,5", "S�o"]
+    assert scan_rows(files).tail(1)[0].cells == ["3,5", "S\ufffdo"]
     assert scan_rows(with_verified_encoding(files)).tail(1)[0].cells == ["3,5", "São"]

@@ -14,8 +14,8 @@ from tests import naive
 
 FRAGMENTS = [
     *"aZ._-/ %+?#:\n\tßº½ﬁŁǄİ٣é数😀",
-    *("é", "ः", "pda", "PDA-", "-202401", "_1", "http:", "//", "%C3%A9", "%E9", "%2F", "%ED%A0%80", "%F0%9F"),
-    *(".csv", ".ZIP", "Dicionário", "ftp://h/"),
+    *("e\u0301", "\u0903", "pda", "PDA-", "-202401", "_1", "http:", "//", "%C3%A9", "%E9", "%2F", "%ED%A0%80"),
+    *("%F0%9F", ".csv", ".ZIP", "Dicionário", "ftp://h/"),
 ]
 
 
@@ -51,7 +51,11 @@ def test_group_key(spark):
 
 
 def test_a_default_group_wins_unless_it_is_blank(spark):
-    check(spark, lambda default: names.group_key(F.lit("x_DET.csv"), default), {"\tCôns\xa0": "Côns", " ": "DET", None: "DET"})
+    check(
+        spark,
+        lambda default: names.group_key(F.lit("x_DET.csv"), default),
+        {"\tCôns\xa0": "Côns", " ": "DET", None: "DET"},
+    )
 
 
 def test_slugs(spark):
@@ -111,5 +115,7 @@ def test_a_job_name_needs_a_letter_or_number():
 
 def test_value_parsers_reject_what_does_not_fit(spark):
     check(spark, values.parse_integer, {"-007": -7, "+1": None, "1\n": None, "1.0": None, str(2**63): None, "٣": None})
-    check(spark, values.parse_amount, {"1,5": Decimal("1.50"), "-0.05": Decimal("-0.05"), "1.234": None, "1" * 13: None})
+    check(
+        spark, values.parse_amount, {"1,5": Decimal("1.50"), "-0.05": Decimal("-0.05"), "1.234": None, "1" * 13: None}
+    )
     check(spark, values.parse_date, {"29/02/2024": date(2024, 2, 29), "2023-02-29": None, "2023-1-1": None})

@@ -45,14 +45,15 @@ def test_a_tree_is_mirrored_and_failures_are_recorded(spark, site, tmp_path, ser
     load = ingest(sources, tmp_path, remote=site.remote(typed_listings), name="run")
 
     mirror = tmp_path / "run/1/downloads"
-    assert {f"/pub/{path.relative_to(mirror)}": path.read_bytes() for path in mirror.rglob("*") if path.is_file()} == dict(
-        list(site.files.items())[:3]
-    )
+    staged = {f"/pub/{path.relative_to(mirror)}": path.read_bytes() for path in mirror.rglob("*") if path.is_file()}
+    assert staged == dict(list(site.files.items())[:3])
     assert_same_rows(
         load.outcomes.select("source_id", "stage", "status").collect(),
         [(1, "fetch", "ignored"), (1, "fetch", "error"), (2, "listing", "error"), (3, "source", "error")],
     )
-    assert [len(path.read_text().splitlines()) for path in sorted(tmp_path.glob("run/*/manifesto_arquivos.csv"))] == [4, 1, 1]
+    assert [
+        len(path.read_text().splitlines()) for path in sorted(tmp_path.glob("run/*/manifesto_arquivos.csv"))
+    ] == [4, 1, 1]
     requests = site.requests()
     assert not any(word in request for request in requests for word in ("private", "Dicion", "notes"))
     assert requests.count("GET /pub/") <= 1 and requests.count("GET /pub/cut_DET.csv") == 3
@@ -61,14 +62,18 @@ def test_a_tree_is_mirrored_and_failures_are_recorded(spark, site, tmp_path, ser
 
 def test_an_endless_tree_ends_in_a_recorded_failure(spark, site, tmp_path):
     load = Ingest(sources_from_urls(spark, f"{WEB}/mirror/"), tmp_path, remote=site.remote(max_folder_depth=2))
-    assert [(row.url, row.error) for row in load.offered.collect()] == [(WEB + "/mirror" * 3 + "/", "more than 2 folders deep")]
+    assert [(row.url, row.error) for row in load.offered.collect()] == [
+        (WEB + "/mirror" * 3 + "/", "more than 2 folders deep")
+    ]
 
 
 def test_a_stopped_load_resumes_without_asking_twice(spark, site, tmp_path):
     sources, saved_waves = sources_from_urls(spark, [f"{WEB}/pub/", f"{WEB}/book.xlsx#top"]), []
 
     def run():
-        return ingest_and_merge(sources, tmp_path / "s", tmp_path / "o", remote=site.remote(), name="run", files_per_wave=2)
+        return ingest_and_merge(
+            sources, tmp_path / "s", tmp_path / "o", remote=site.remote(), name="run", files_per_wave=2
+        )
 
     def die_before_the_second_receipts(table, path):
         if saved_waves:
@@ -91,23 +96,43 @@ def test_a_stopped_load_resumes_without_asking_twice(spark, site, tmp_path):
 
 def test_a_load_fails_if_no_source_gives_a_file(spark, site, tmp_path):
     with pytest.raises(NothingRead):
-        ingest_and_merge(sources_from_urls(spark, f"{WEB}/gone.zip"), tmp_path / "s", tmp_path / "o", remote=site.remote())
+        ingest_and_merge(
+            sources_from_urls(spark, f"{WEB}/gone.zip"), tmp_path / "s", tmp_path / "o", remote=site.remote()
+        )
 
 
 def test_raw_downloads_stay_in_their_folder_and_the_last_one_wins(spark, site, tmp_path):
-    names = [("/pub/Dicionário.csv", None), ("/book.xlsx", "d.csv"), ("/pub/Dicionário.csv", "d.csv"), ("/gone", "d.csv")]
+    names = [
+        ("/pub/Dicionário.csv", None),
+        ("/book.xlsx", "d.csv"),
+        ("/pub/Dicionário.csv", "d.csv"),
+        ("/gone", "d.csv"),
+    ]
     rows = [(n, "set", WEB + path, name) for n, (path, name) in enumerate([*names, ("/book.xlsx", "../../up")])]
     requests = spark.createDataFrame(rows, "source_id long, dataset string, url string, save_as string")
     kept = download_raw(requests, tmp_path / "out", site.remote()).where("kept")
     assert sorted(row.source_id for row in kept.collect()) == [0, 2, 4]
     assert (tmp_path / "out/set/d.csv").read_bytes() == (tmp_path / "out/set/Dicionário.csv").read_bytes()
-    assert all(path.is_relative_to(tmp_path / "out/set") for path in tmp_path.rglob("*") if path.is_file() and path != site.log)
+    assert all(
+        path.is_relative_to(tmp_path / "out/set") for path in tmp_path.rglob("*") if path.is_file() and path != site.log
+    )
 
 
 def test_refreshes_replace_changed_files_and_keep_the_rest(spark, site, tmp_path):
-    unchanged, changed, failing = f"{WEB}/book.xlsx", f"{FTP}/pub/2024/S%C3%A3o%20Paulo/x_DET.zip", f"{WEB}/pub/cut_DET.csv"
-    times = {unchanged: datetime(2025, 1, 1, 12), changed: datetime(2025, 1, 1, 11), failing: datetime(2024, 1, 1), "withdrawn": None}
-    staged = spark.createDataFrame([("", *pair) for pair in times.items()], "dataset string, url string, last_staged timestamp_ntz")
+    unchanged, changed, failing = (
+        f"{WEB}/book.xlsx",
+        f"{FTP}/pub/2024/S%C3%A3o%20Paulo/x_DET.zip",
+        f"{WEB}/pub/cut_DET.csv",
+    )
+    times = {
+        unchanged: datetime(2025, 1, 1, 12),
+        changed: datetime(2025, 1, 1, 11),
+        failing: datetime(2024, 1, 1),
+        "withdrawn": None,
+    }
+    staged = spark.createDataFrame(
+        [("", *pair) for pair in times.items()], "dataset string, url string, last_staged timestamp_ntz"
+    )
     store = KeyedTable(spark, tmp_path / "store", STORE_KEY)
     lineage = ["url AS origem_url", "'' AS arquivo_origem", "'' AS grupo_mescla"]
     store.replace(staged.selectExpr("dataset", *lineage, "array('n') AS names", "array('old') AS cells"))

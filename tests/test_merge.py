@@ -24,7 +24,10 @@ def staged(spark, tmp_path):
     def stage(files):
         for name, text in files.items():
             (tmp_path / name).write_text(text, encoding="utf-8")
-        rows = [(n, "d", 1, str(tmp_path / name), name, name, "url", name, "", "arquivo_remoto") for n, name in enumerate(files)]
+        rows = [
+            (n, "d", 1, str(tmp_path / name), name, name, "url", name, "", "arquivo_remoto")
+            for n, name in enumerate(files)
+        ]
         return spark.createDataFrame(rows, LINES)
 
     return stage
@@ -36,7 +39,9 @@ def parts(folder: Path) -> list[list[list[str]]]:
 
 
 def numbered_files(n_files: int, n_rows: int) -> dict[str, str]:
-    return {f"{k}_A.csv": "n;note\n" + "".join(f'{k * n_rows + n};"a\nb"\n' for n in range(n_rows)) for k in range(n_files)}
+    return {
+        f"{k}_A.csv": "n;note\n" + "".join(f'{k * n_rows + n};"a\nb"\n' for n in range(n_rows)) for k in range(n_files)
+    }
 
 
 def numbers(folder: Path) -> list[int]:
@@ -51,14 +56,26 @@ def test_append_keeps_old_parts_and_overwrite_replaces_only_touched_groups(stage
     assert (parts(out / "d/mescla_A"), parts(out / "d/mescla_B")) == ([first], [other])
 
     outputs = merge_lines(staged({"3_A.csv": "a.b;y\ntrue;6\n", "4_A.csv": "unused\n"}), out).outputs
-    assert parts(out / "d/mescla_A") == [first, [["x", "y", "z", "a.b", *lineage], ["", "6", "", "true", "3_A.csv", "A"]]]
+    assert parts(out / "d/mescla_A") == [
+        first,
+        [["x", "y", "z", "a.b", *lineage], ["", "6", "", "true", "3_A.csv", "A"]],
+    ]
     assert_same_rows(outputs.table("d", "A", ["y"]).select("y").collect(), [("2,5",), (None,), ("6",)])
     unified = unified_table(outputs, "d")
-    assert unified.dtypes[:5] == [("x", "double"), ("y", "string"), ("z", "bigint"), ("a.b", "boolean"), ("w", "string")]
+    assert unified.dtypes[:5] == [
+        ("x", "double"),
+        ("y", "string"),
+        ("z", "bigint"),
+        ("a.b", "boolean"),
+        ("w", "string"),
+    ]
     assert_same_rows(unified.select("x", "w").collect(), [(1.0, None), (4.0, None), (None, None), (0.5, "007")])
 
     merge_lines(staged({"5_A.csv": "new\n7\n", "5_B.csv": "unused\n"}), out, mode="overwrite")
-    assert (parts(out / "d/mescla_A"), parts(out / "d/mescla_B")) == ([[["new", *lineage], ["7", "5_A.csv", "A"]]], [other])
+    assert (parts(out / "d/mescla_A"), parts(out / "d/mescla_B")) == (
+        [[["new", *lineage], ["7", "5_A.csv", "A"]]],
+        [other],
+    )
     assert len(list(out.glob("_merges/*/replaced/d/mescla_A/*.csv"))) == 2
 
     next((out / "d/mescla_A").iterdir()).write_bytes(b"")
@@ -134,5 +151,9 @@ def test_a_merge_that_reads_nothing_fails(staged, tmp_path):
 
 def test_relaxed_union_widens_instead_of_parsing(spark):
     one = spark.createDataFrame([(1, 1, True, 1)], "code long, amount long, flag boolean, `n.o` int")
-    other = spark.createDataFrame([("007", 0.5, 2, 2**40, "x")], "CODE string, amount double, flag long, `n.o` long, e string")
-    assert [tuple(row) for row in union_relaxed([one, other]).collect()] == [("1", 1.0, "true", 1, None), ("007", 0.5, "2", 2**40, "x")]
+    other = spark.createDataFrame(
+        [("007", 0.5, 2, 2**40, "x")], "CODE string, amount double, flag long, `n.o` long, e string"
+    )
+    assert [
+        tuple(row) for row in union_relaxed([one, other]).collect()
+    ] == [("1", 1.0, "true", 1, None), ("007", 0.5, "2", 2**40, "x")]

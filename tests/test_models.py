@@ -40,7 +40,9 @@ def test_cost_model_beats_the_baseline_without_seeing_held_out_costs(spark, stay
     assert errors.n_held_out == 500 and errors.model_rmse < 0.65 * errors.baseline_rmse
 
     distorted = items.withColumn("amount", F.expr("IF(stay_id % 5 = 0, 1e6, amount)"))
-    assert_same_rows(model_stay_costs(stays, distorted, str(tmp_path / "b")).select("stay_id", "predicted").collect(), scored)
+    assert_same_rows(
+        model_stay_costs(stays, distorted, str(tmp_path / "b")).select("stay_id", "predicted").collect(), scored
+    )
     saved = PipelineModel.load(str(tmp_path / "a/model"))
     assert_same_rows(saved.transform(stays).select("stay_id", "predicted").collect(), scored)
 
@@ -54,11 +56,18 @@ def test_cost_model_falls_back_on_the_baseline_without_signal_or_data(stays):
 
 @pytest.mark.parametrize(
     ("sizes", "groups"),
-    [([], []), ([5, 5], [0, 0]), ([90, 5, 5], [1, 0, 0]), ([10, 11, 1_000, 1_100, 10**5, 10**7, 10**7], [0, 0, 1, 1, 2, 3, 3])],
+    [
+        ([], []),
+        ([5, 5], [0, 0]),
+        ([90, 5, 5], [1, 0, 0]),
+        ([10, 11, 1_000, 1_100, 10**5, 10**7, 10**7], [0, 0, 1, 1, 2, 3, 3]),
+    ],
 )
 def test_peer_groups_with_few_points_and_a_constant_feature(spark, tmp_path, sizes, groups):
     rows = [(n, date(2023, 1, 1), size, 0, datetime(2023, 2, 1)) for n, size in enumerate(sizes)]
-    months = spark.createDataFrame(rows, "operator_id long, ref_month date, beneficiaries int, complaints int, published_at timestamp")
+    months = spark.createDataFrame(
+        rows, "operator_id long, ref_month date, beneficiaries int, complaints int, published_at timestamp"
+    )
     assert [row.peer_group for row in sorted(find_peer_groups(months, str(tmp_path / "centres")).collect())] == groups
     assert spark.read.parquet(str(tmp_path / "centres")).count() == len(set(groups))
 
@@ -85,7 +94,10 @@ def test_renames_are_told_from_columns_that_were_dropped_and_added(spark):
 
 
 def test_sketches_of_separate_runs_combine(spark):
-    first, second = (sketch_columns(files_of(spark, "n\n" + "\n".join(map(str, span)))) for span in (range(60_000), range(30_000, 90_000)))
+    first, second = (
+        sketch_columns(files_of(spark, "n\n" + "\n".join(map(str, span))))
+        for span in (range(60_000), range(30_000, 90_000))
+    )
     (column,) = estimate_distinct(first.union(second)).collect()
     assert column.n_values == 120_000 and column.approx_distinct == pytest.approx(90_000, rel=0.05)
     assert len(first.first().sketch) < 20_000

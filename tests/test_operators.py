@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from afluente.operators.joins import attach_contents
 from afluente.operators.ordered import exact_median, magnitude, with_previous, with_running_total
 from afluente.operators.similarity import connected_components, similarity_links
 from afluente.sinks.keyed import KeyedTable
@@ -21,7 +22,9 @@ from tests.naive import grouped
 @pytest.fixture(scope="module")
 def skewed(spark):
     chance = random.Random(4)
-    rows = [(chance.choice(["hot"] * 5 + [None, "a", str(n)]), n, chance.randint(-500, 5_000)) for n in range(-300, 1_500)]
+    rows = [
+        (chance.choice(["hot"] * 5 + [None, "a", str(n)]), n, chance.randint(-500, 5_000)) for n in range(-300, 1_500)
+    ]
     return spark.createDataFrame(rows, "key string, n long, value int")
 
 
@@ -39,7 +42,17 @@ def test_running_total_includes_ties(skewed):
 def test_median_is_exact(skewed):
     groups = grouped(skewed.collect(), lambda row: row.key)
     expected = [(key, float(statistics.median(row.value for row in rows))) for key, rows in groups.items()]
-    assert_same_rows(exact_median(skewed.groupBy("key", "value").count(), ["key"], "value", "count").collect(), expected)
+    assert_same_rows(
+        exact_median(skewed.groupBy("key", "value").count(), ["key"], "value", "count").collect(), expected
+    )
+
+
+def test_a_file_that_most_rows_ask_for_is_joined_in_several_tasks(spark):
+    rows = spark.range(3_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id > 9 THEN string(id) END AS key")
+    contents = spark.range(0, 2_000, 1, 3).selectExpr("IF(id = 0, 'hot', string(id)) AS key", "id AS content")
+    joined = attach_contents(rows, contents, "key").withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], rows.join(contents, "key", "left").collect())
+    assert max(map(len, grouped((row for row in joined if row.key == "hot"), lambda row: row.task).values())) < 750
 
 
 def components(ids, links):
@@ -55,9 +68,15 @@ def components(ids, links):
 def test_similarity_links_connect_exactly_what_all_pairs_would(spark, threshold):
     chance, sets = random.Random(5), []
     for _ in range(700):
-        start = chance.choice(sets) if sets and chance.random() < 0.8 else set(chance.sample(range(60), chance.randint(0, 12)))
+        start = (
+            chance.choice(sets)
+            if sets and chance.random() < 0.8
+            else set(chance.sample(range(60), chance.randint(0, 12)))
+        )
         sets.append(start ^ set(chance.sample(range(60), chance.randint(1, 5))) or {0})
-    similar = {(a, b) for a, b in combinations(range(700), 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+    similar = {
+        (a, b) for a, b in combinations(range(700), 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    }
     table = spark.createDataFrame(enumerate(map(list, sets)), "id int, items array<int>")
     links = {tuple(sorted(link)) for link in similarity_links(table, threshold).collect()}
     assert links <= similar

@@ -23,7 +23,7 @@ from afluente.queries import (
     streams,
 )
 from tests.compare import assert_same_rows, run_sql
-from tests.naive import Naive, grouped
+from tests.naive import Naive, grouped, merged
 
 
 def jobs(*functions):
@@ -64,6 +64,7 @@ def rows(running, job):
     discovery.ftp_crawl,
     discovery.publication_gaps,
     ingestion.fetch_files,
+    ingestion.host_health,
     ingestion.fetch_raw,
     ingestion.zip_expand,
     ingestion.zip_bytes,
@@ -74,6 +75,7 @@ def rows(running, job):
     ingestion.incremental_refresh,
     formats.csv_sniff,
     formats.csv_scan,
+    formats.csv_scan_verified,
     formats.xlsx_scan,
     formats.xls_scan,
     formats.ods_scan,
@@ -98,6 +100,7 @@ def rows(running, job):
     quality.column_profile,
     quality.column_standardize,
     quality.schema_validate,
+    quality.event_reconciliation,
     indicators.premium_by_age,
 )
 def test_job_matches_naive_version(job, rows, naive):
@@ -165,6 +168,20 @@ def test_run_summary_points_at_written_outputs(rows, naive):
     assert all(any(Path(row.output_path).glob("*.csv")) if row.merged else row.output_path is None for row in rows)
 
 
+@jobs(merging.unified_hospital_table)
+def test_unified_table_holds_every_value_in_its_type(rows, naive):
+    parsers = {"string": str, "bigint": int, "double": float, "boolean": lambda text: text.lower() == "true"}
+    schema = {row[1]: parsers[row[3]] for row in naive.unified_scan() if row[0] == "hospitalar"}
+    assert list(rows[0].asDict()) == [*schema, "arquivo_origem", "grupo_mescla"]
+    assert {int, str} <= set(schema.values())
+
+    def typed(cells):
+        return [parse(cells[name]) if name in cells else None for name, parse in schema.items()]
+
+    own = merged(line for line in naive.lines if line.dataset == "hospitalar")
+    assert_same_rows(rows, [(*typed(cells), line.arquivo_origem, line.group) for line, cells in own])
+
+
 @jobs(quality.approx_column_distinct)
 def test_distinct_estimates_are_close(rows, naive):
     columns = {key: values for key, values in naive.column_values().items() if values}

@@ -42,16 +42,28 @@ def feed(spark, tmp_path):
 
 
 def test_each_manifest_line_is_merged_once(spark, feed):
-    contents = spark.createDataFrame([("a_G.csv", b"x\n1\n"), ("b_G.csv", b"y;x\n2;3\n")], "path string, content binary")
-    lines = [(n, 1, "d", name, name, name, "url", name, "", "t") for n, name in enumerate(["a_G.csv", "b_G.csv", "gone.csv"])]
-    job = feed(lambda stream, folder: StreamingMerge(stream, folder, contents), SCHEMAS["manifest_rows"], lines[:1], lines[1:])
+    contents = spark.createDataFrame(
+        [("a_G.csv", b"x\n1\n"), ("b_G.csv", b"y;x\n2;3\n")], "path string, content binary"
+    )
+    lines = [
+        (n, 1, "d", name, name, name, "url", name, "", "t") for n, name in enumerate(["a_G.csv", "b_G.csv", "gone.csv"])
+    ]
+    job = feed(
+        lambda stream, folder: StreamingMerge(stream, folder, contents), SCHEMAS["manifest_rows"], lines[:1], lines[1:]
+    )
     assert_same_rows(job.outputs.table("d", "G").select("x", "y").collect(), [("1", None), ("3", "2")])
     assert_same_rows(job.outcomes().select("line_id", "status").collect(), enumerate(["read", "read", "missing"]))
 
 
 def test_each_archive_is_stored_once(feed):
     archive = zip_of(("a.csv", "n\n1\n2\n"), ("empty.csv", ""), ("notes.txt", ""))
-    bodies = {"x_A.zip": archive, "y_B.zip": archive, "none_B.zip": zip_of(), "bad_B.zip": b"?", "dicionario.zip": archive}
+    bodies = {
+        "x_A.zip": archive,
+        "y_B.zip": archive,
+        "none_B.zip": zip_of(),
+        "bad_B.zip": b"?",
+        "dicionario.zip": archive,
+    }
     rows = [(f"https://data.example/{name}", 200, None, body) for name, body in bodies.items()]
     job = feed(ArchiveLoader, SCHEMAS["remote_files"], rows[:1], rows[1:])
     expected = [("A", 2, 1, 0, 2), ("B", 2, 1, 0, 2), ("B", 0, 0, 0, 0), ("B", 0, 0, 1, 0)]
@@ -60,7 +72,9 @@ def test_each_archive_is_stored_once(feed):
 
 def test_each_layout_raises_one_alert_and_late_files_correct_the_register(feed):
     later = [("late.csv", EARLY, b"A;B\n"), ("new.csv", LATE, b"b;a\n"), ("empty.csv", EARLY, b"")]
-    job = feed(LayoutWatch, "path string, staged_at timestamp_ntz, content binary", [("first.csv", LATE, b"a;b\n1;2")], later)
+    job = feed(
+        LayoutWatch, "path string, staged_at timestamp_ntz, content binary", [("first.csv", LATE, b"a;b\n1;2")], later
+    )
     assert_same_rows(job.alerts.read().select("first_path", "batch_id").collect(), [("first.csv", 0), ("new.csv", 1)])
     register = job.register.read().select("first_path", "n_files", "first_seen").collect()
     assert_same_rows(register, [("late.csv", 2, EARLY), ("new.csv", 1, LATE)])

@@ -94,7 +94,14 @@ def test_xls_packed_numbers_formulas_and_errors():
 def test_damaged_empty_and_mislabelled_workbooks_are_unreadable(file_format, write):
     good = write([["name"], *[["value"]] * 300])
     others = [other([["name"]]) for other_format, other in WRITERS if other_format != file_format]
-    for content in (b"", b"<html>", good[: len(good) // 2], write([[], [None]]), ods_from_xml("", body="text"), *others):
+    for content in (
+        b"",
+        b"<html>",
+        good[: len(good) // 2],
+        write([[], [None]]),
+        ods_from_xml("", body="text"),
+        *others,
+    ):
         with pytest.raises(UnreadableFile):
             read_sheet(content, file_format)
 
