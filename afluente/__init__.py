@@ -11,7 +11,7 @@ from afluente.sinks.outputs import GroupOutputs
 from afluente.sources.files import list_files
 from afluente.sources.live import Live
 from afluente.sources.remote import Snapshot
-from afluente.sources.tabular import scan_rows
+from afluente.sources.tabular import scan_named, scan_rows
 
 __all__ = [
     "GroupOutputs",
@@ -30,6 +30,7 @@ __all__ = [
     "load_catalog",
     "merge_lines",
     "merge_manifests",
+    "scan_named",
     "scan_rows",
     "sources_from_urls",
     "unified_table",

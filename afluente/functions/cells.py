@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ def cell(name: str) -> Column:
     return F.get("cells", (F.array_position("names", name) - 1).cast("int"))
 
 
+def row_columns(names: Iterable[str]) -> list[Column]:
+    """The fields of the ``row`` of ``scan_named`` as columns, whatever characters their names have."""
+    row = F.col("row")
+    return [row[name].alias(name) for name in names]
+
+
 def fields() -> Column:
     """The row's non-null cells as sorted ``name=value`` entries.
 

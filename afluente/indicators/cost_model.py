@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afluente.indicators.stays import with_amount
 from afluente.stages import concurrently, materialize, save_table
+from afluente.tasks import use_all_cores
 
 CASE_MIX = ("days", "age_band", "sex", "urgent", "diagnosis", "state", "admitted_on")
 
 _LOG_DAYS = "log1p(greatest(nvl(days, 0), 0))"
 _FEATURES = f"""
     SELECT *, {_LOG_DAYS} AS log_days, array(
-        concat('days=', nvl(string(IF(days < 0, -1, floor(3 * log1p(abs(bigint(days)))))), '')),
+        concat('days=', nvl(string(IF(days < 0, -1, floor(3 * log1p(days)))), '')),
         concat('age=', nvl(trim(age_band), '')),
         concat('sex=', nvl(upper(trim(sex)), '')),
         concat('urgent=', nvl(string(urgent), '')),
         concat('diagnosis=', nvl(trim(diagnosis), '')),
         concat('state=', nvl(trim(state), '')),
-        concat('quarter=', nvl(string(trunc(admitted_on, 'quarter')), ''))
+        concat('quarter=', nvl(concat(year(admitted_on), '-', quarter(admitted_on)), ''))
     ) AS traits FROM __THIS__"""
 # The commonest traits get an effect of their own. This bounds the model, not the data.
 _MAX_TRAITS = 1_000
@@ -34,39 +35,30 @@ def fit_cost_model(training: DataFrame) -> tuple[PipelineModel, PipelineModel]:
     """Learn ``log_cost`` from the case mix. Gives the model and a baseline; both add ``predicted``.
 
     The baseline is a line in log length of stay. The model adds an effect for each trait, by ridge
-    regression from normal equations, which takes one pass over the stays. If the traits explain no
-    more than chance would (by Mallows' Cp), the baseline is the model.
+    regression from normal equations, which needs no iterations over the stays. If the traits explain
+    no more than chance would (by Mallows' Cp), the baseline is the model.
     """
     featured = SQLTransformer(statement=_FEATURES)
-    line = training.selectExpr("log_cost AS y", f"{_LOG_DAYS} AS x").selectExpr(
-        "count(*) AS n",
-        "IF(min(x) < max(x), regr_slope(y, x), 0D) AS slope",
-        "nvl(avg(y) - slope * avg(x), 0D) AS intercept",
-        "var_pop(y) - slope * covar_pop(x, y) AS error",
-    ).first()
+    traits = featured.transform(training).selectExpr("explode(traits) AS trait").groupBy("trait").count()
+    commonest = traits.orderBy(F.desc("count"), "trait").limit(_MAX_TRAITS)
+    line, trait_counts = concurrently(training.sparkSession, _fit_line(training).first, commonest.collect)
+
     formula = f"{line.intercept!r}D + {line.slope!r}D * {_LOG_DAYS}"
     baseline = PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS predicted FROM __THIS__")])
     if line.n <= _PRIOR_STAYS or line.error <= 1e-12:
         return baseline, baseline
 
-    stages = [
+    encoding: list[Transformer] = [
         featured,
-        CountVectorizer(inputCol="traits", outputCol="present", vocabSize=_MAX_TRAITS),
+        CountVectorizerModel.from_vocabulary([trait for trait, _ in trait_counts], "traits", "present"),
         VectorAssembler(inputCols=["log_days", "present"], outputCol="features"),
-        LinearRegression(
-            labelCol="log_cost",
-            predictionCol="predicted",
-            solver="normal",
-            regParam=_PRIOR_STAYS / line.n,
-            standardization=False,
-        ),
     ]
-    trait_counts = featured.transform(training).selectExpr("explode(traits) AS trait").groupBy("trait").count()
-    freedom = trait_counts.selectExpr(f"least(sum(count / (count + {_PRIOR_STAYS})), {_MAX_TRAITS})")
-    pipeline = Pipeline(stages=stages)
-    model, (n_effects,) = concurrently(training.sparkSession, lambda: pipeline.fit(training), freedom.first)
-    expected_error = model.stages[-1].summary.meanSquaredError + 2 * line.error * n_effects / line.n
-    return (model if expected_error < line.error else baseline), baseline
+    ridge = LinearRegression(labelCol="log_cost", predictionCol="predicted", solver="normal", standardization=False)
+    fitted = ridge.setRegParam(_PRIOR_STAYS / line.n).fit(PipelineModel(encoding).transform(training))
+
+    n_effects = sum(n / (n + _PRIOR_STAYS) for _, n in trait_counts)
+    expected_error = fitted.summary.meanSquaredError + 2 * line.error * n_effects / line.n
+    return (PipelineModel([*encoding, fitted]) if expected_error < line.error else baseline), baseline
 
 
 def model_stay_costs(stays: DataFrame, items: DataFrame, folder: str) -> DataFrame:
@@ -77,7 +69,7 @@ def model_stay_costs(stays: DataFrame, items: DataFrame, folder: str) -> DataFra
     """
     billed = with_amount(stays, items).where("amount > 0")
     labels = "stay_id % 5 = 0 AS held_out", "ln(amount) AS log_cost"
-    cases = materialize(billed.selectExpr("stay_id", *CASE_MIX, *labels))
+    cases = use_all_cores(materialize(billed.selectExpr("stay_id", *CASE_MIX, *labels)), "stay_id")
     model, baseline = fit_cost_model(cases.where("NOT held_out"))
     scored = model.transform(baseline.transform(cases).withColumnRenamed("predicted", "by_baseline"))
     errors = scored.where("held_out").agg(
@@ -89,3 +81,13 @@ def model_stay_costs(stays: DataFrame, items: DataFrame, folder: str) -> DataFra
         cases.sparkSession, lambda: model.save(f"{folder}/model"), lambda: save_table(errors, f"{folder}/errors")
     )
     return scored.select("stay_id", "held_out", "log_cost", "predicted")
+
+
+def _fit_line(training: DataFrame) -> DataFrame:
+    """The least-squares line through ``n`` stays, with its mean squared ``error``."""
+    return training.selectExpr("log_cost AS y", f"{_LOG_DAYS} AS x").selectExpr(
+        "count(*) AS n",
+        "IF(min(x) < max(x), regr_slope(y, x), 0D) AS slope",
+        "nvl(avg(y) - slope * avg(x), 0D) AS intercept",
+        "var_pop(y) - slope * covar_pop(x, y) AS error",
+    )

@@ -33,7 +33,8 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], frequenc
     n_salts = f"({frequency} DIV {_ROWS_PER_SALT} + 1)"
     copied = left.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
     split = right.selectExpr(f"* EXCEPT ({frequency})", f"pmod(xxhash64(*), {n_salts}) AS _salt")
-    return copied.join(split, [*keys, "_salt"]).drop("_salt")
+    spread = copied.repartition(left.sparkSession.sparkContext.defaultParallelism, *keys, "_salt")
+    return spread.join(split, [*keys, "_salt"]).drop("_salt")
 
 
 def join_contents(rows: DataFrame, contents: DataFrame, key: str) -> DataFrame:

@@ -31,7 +31,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bu
     last = rows.groupBy("_cell").agg(F.expr(f"max_by({value}, struct({', '.join(order)})) AS _last"))
     carried = last.select("_cell", F.lag("_last").over(_across_buckets()).alias("_carried"))
     within = F.lag(F.expr(value)).over(Window.partitionBy("_cell").orderBy(*order))
-    joined = rows.withColumn("previous", within).join(carried, "_cell")
+    joined = rows.withColumn("previous", within).join(carried.hint("merge"), "_cell")
     return joined.withColumn("previous", F.coalesce("previous", "_carried")).drop("_cell", "_carried")
 
 
@@ -47,7 +47,7 @@ def with_running_total(
         F.sum("_sum").over(Window.partitionBy("_cell.key")).alias("total"),
     )
     within = F.sum(F.expr(weight)).over(Window.partitionBy("_cell").orderBy(*order))
-    joined = rows.withColumn("running", within).join(carried, "_cell")
+    joined = rows.withColumn("running", within).join(carried.hint("merge"), "_cell")
     return joined.withColumn("running", F.expr("running + _carried")).drop("_cell", "_carried")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afluente.functions import urls
-from afluente.functions.cells import cell
 from afluente.functions.names import TABLE_FORMATS, file_format
 from afluente.functions.text import slug
 from afluente.functions.values import parse_amount
@@ -74,9 +73,10 @@ def index_tables(outcomes: DataFrame) -> DataFrame:
 def contributions(rows: DataFrame, amount_column: str) -> DataFrame:
     """Rows and exact money that each source file gave to each merged table.
 
-    A value of ``amount_column`` that is no amount counts as a misfit instead of being guessed at.
+    ``rows`` come from ``GroupOutputs.named``. A value of ``amount_column`` that is no amount counts as
+    a misfit instead of being guessed at.
     """
-    parsed = rows.withColumn("text", cell(amount_column)).withColumn("amount", parse_amount(F.trim("text")))
+    parsed = rows.withColumn("text", F.col("row")[amount_column]).withColumn("amount", parse_amount(F.trim("text")))
     return parsed.groupBy("dataset", "grupo_mescla", "arquivo_origem").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(amount) AS n_amounts"),

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, NumericType, StringType
 
-from afluente.functions.cells import LINEAGE, cell
+from afluente.functions.cells import LINEAGE
 from afluente.operators.merge import OUTPUT_KEY, is_data_column
 from afluente.sinks.outputs import GroupOutputs
-from afluente.sources.tabular import scan_columns, scan_rows
+from afluente.sources.tabular import scan_columns, scan_named
 
 # A leading zero marks a code, which would not survive as a number.
 _INTEGER = "-?(?:0|[1-9][0-9]*)"
@@ -94,15 +94,14 @@ def unified_table(outputs: GroupOutputs, dataset: str = "", columns: DataFrame |
     """
     columns = unified_columns(outputs, dataset) if columns is None else columns
     this = F.col("dataset") == dataset
-    schema = sorted(columns.where(this).select("position", "column_name", "data_type").collect())
-    return _select_typed(outputs.rows(this), schema)
+    types = _collect_types(columns.where(this))
+    return _select_typed(outputs.named(list(types), this), types)
 
 
 def typed_table(files: DataFrame) -> DataFrame:
     """The rows of a file table with lineage columns as one typed table, for files that were not merged."""
-    columns = scan_columns(files, is_data_column)
-    schema = sorted(infer_column_types(columns, []).select("position", "column_name", "data_type").collect())
-    return _select_typed(scan_rows(files, is_data_column), schema)
+    types = _collect_types(infer_column_types(scan_columns(files, is_data_column), []))
+    return _select_typed(scan_named(files, [*types, *LINEAGE]), types)
 
 
 def union_relaxed(tables: Sequence[DataFrame]) -> DataFrame:
@@ -119,8 +118,13 @@ def union_relaxed(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(widen, tables))
 
 
-def _select_typed(rows: DataFrame, schema: Sequence[tuple[int, str, str]]) -> DataFrame:
-    return rows.select(*(cell(name).cast(data_type).alias(name) for _, name, data_type in schema), *LINEAGE)
+def _collect_types(columns: DataFrame) -> dict[str, str]:
+    schema = sorted(columns.select("position", "column_name", "data_type").collect())
+    return {name: data_type for _, name, data_type in schema}
+
+
+def _select_typed(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    return rows.select(*(rows["row"][name].cast(data_type).alias(name) for name, data_type in types.items()), *LINEAGE)
 
 
 def _wider(first: DataType, second: DataType) -> DataType:

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afluente.operators.merge import is_data_column
+from afluente.functions.cells import row_columns
 from afluente.operators.unpack import MAX_ZIP_DEPTH
 from afluente.plans.ingest import Ingest, as_outcomes
 from afluente.plans.merge import Merge, Mode, NothingRead
-from afluente.sources.tabular import ColumnFilter
+from afluente.sources.tabular import scan_named
 from afluente.stages import concurrently, stage
 
+_SOURCE = ("dataset", "grupo_mescla", "arquivo_origem")
+
 _log = logging.getLogger(__name__)
 
 
@@ -39,12 +42,16 @@ class Load:
         )
         return self.ingest.runs.join(counts, "source_id", "left").fillna(0)
 
-    def rows(self, keep: ColumnFilter = is_data_column) -> DataFrame:
-        """All rows now in the outputs, and those of this load's lone files, which are not merged."""
+    def table(self, columns: Sequence[str]) -> DataFrame:
+        """All rows now in the outputs and in this load's lone files: dataset, lineage and text ``columns``."""
         merged, lone = concurrently(
-            self.ingest.spark, lambda: self.merge.outputs.rows(keep=keep), lambda: self.merge.lone_rows(keep)
+            self.ingest.spark, lambda: self.merge.outputs.named(columns), lambda: self.lone_table(columns)
         )
-        return merged.unionByName(lone.drop("run_id"))
+        return merged.select(*_SOURCE, *row_columns(columns)).union(lone)
+
+    def lone_table(self, columns: Sequence[str]) -> DataFrame:
+        """The part of ``table`` that comes from runs of one file, which are not merged."""
+        return scan_named(self.merge.lone_files(), columns).select(*_SOURCE, *row_columns(columns))
 
 
 def ingest_and_merge(

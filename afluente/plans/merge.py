@@ -32,9 +32,9 @@ from afluente.operators.unify import typed_table, unified_table, union_relaxed
 from afluente.session import unique_name
 from afluente.sinks.outputs import GroupOutputs
 from afluente.sinks.parts import write_parts
-from afluente.sources.files import reading_cost, split_files, with_content
+from afluente.sources.files import reading_cost, split_files, spread_files, with_content
 from afluente.sources.manifests import MANIFEST_COLUMNS, read_manifests, rejected_manifests
-from afluente.sources.tabular import ColumnFilter, scan_rows
+from afluente.sources.tabular import scan_rows
 from afluente.stages import MAX_WAVES, concurrently, materialize, measured_stage, require_same_input, stage
 from afluente.tasks import task_bytes
 
@@ -43,6 +43,7 @@ Mode = Literal["append", "overwrite"]
 WAVE_BYTES = 4 << 40
 
 _GIVES_ROWS = "has_rows AND NOT lone"
+_QUICK_MOVE_BYTES = 256 << 20
 
 _log = logging.getLogger(__name__)
 
@@ -94,6 +95,8 @@ class Merge:
         """Do whatever is left of this merge."""
         if self.totals.n_merged and not self.outputs.is_published(self.name):
             written = reduce(DataFrame.union, map(self.finish_wave, self.waves))
+            # On an object store a move is a copy, so large merges publish from many tasks.
+            written = spread_files(written) if self.totals.n_bytes > _QUICK_MOVE_BYTES else written
             self.outputs.publish(self.name, written, replace=self._mode == "overwrite")
         if self.totals.n_merged and self._mode == "overwrite":
             self.outputs.set_aside_replaced(self.name)
@@ -142,19 +145,20 @@ class Merge:
             F.expr("count_if(status IN ('missing', 'error')) AS n_failed"),
         )
 
-    def lone_rows(self, keep: ColumnFilter = is_data_column) -> DataFrame:
+    def lone_rows(self) -> DataFrame:
         """The rows, with lineage, of the manifests of one file, read from that file itself."""
-        return scan_rows(self._lone_files(), keep).drop("path", "size", "format")
+        return scan_rows(self.lone_files(), is_data_column).drop("path", "size", "format")
 
     def unified(self, dataset: str = "") -> DataFrame:
         """A dataset's outputs, rows of earlier merges included, and its lone files as one typed table."""
         this = F.col("dataset") == dataset
         tables = [unified_table(self.outputs, dataset)]
         if not self.outcomes.where(this).where("lone AND has_rows").isEmpty():
-            tables.append(typed_table(self._lone_files().where(this)))
+            tables.append(typed_table(self.lone_files().where(this)))
         return union_relaxed(tables).selectExpr(f"* EXCEPT ({', '.join(LINEAGE)})", *LINEAGE)
 
-    def _lone_files(self) -> DataFrame:
+    def lone_files(self) -> DataFrame:
+        """The file table, with lineage, of the manifests of one file."""
         files = self.outcomes.where("lone AND has_rows").selectExpr(
             *MANIFEST_KEY, "merge_slug", "grupo_mescla", "arquivo_origem", "caminho_local AS path", "size"
         )

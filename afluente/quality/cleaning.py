@@ -7,10 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afluente.functions.cells import LINEAGE, cell
+from afluente.functions.cells import LINEAGE
 from afluente.functions.text import slug
 from afluente.operators.merge import OUTPUT_KEY, is_data_column
-from afluente.sources.tabular import scan_blocks
+from afluente.sources.tabular import scan_blocks, scan_named
 from afluente.stages import save_divided, save_table
 
 Parser = Callable[[Column], Column]
@@ -58,16 +58,15 @@ def standardize(files: DataFrame, missing_markers: Sequence[str] = MISSING_MARKE
     return rows.select(*OUTPUT_KEY, "arquivo_origem", F.array_compact(F.transform("sources", field)).alias("fields"))
 
 
-def apply_schema(rows: DataFrame, schema: Mapping[str, Parser], folder: str) -> DataFrame:
-    """Type merged rows by a declared ``schema``, which maps each column name to its parser.
+def apply_schema(files: DataFrame, schema: Mapping[str, Parser], folder: str) -> DataFrame:
+    """Type the rows of ``line_files`` by a declared ``schema``, which maps each column name to its parser.
 
     A value that its parser rejects becomes null and is named in the row's ``misfits``; the row stays.
     The typed rows are stored by dataset in ``<folder>/typed``. Those with misfits are also copied,
     with their ``original`` text, to ``<folder>/quarantine``.
     """
     names = list(schema)
-    original = F.struct(*(cell(name).alias(name) for name in names))
-    texts = rows.select("dataset", "arquivo_origem", original.alias("original"))
+    texts = scan_named(files, names).selectExpr("dataset", "arquivo_origem", "row AS original")
     trimmed = {name: F.trim(F.col("original")[name]) for name in names}
     parsed = texts.withColumn("typed", F.struct(*(schema[name](trimmed[name]).alias(name) for name in names)))
     misfits = F.array(*(F.when(F.col("typed")[name].isNull() & (trimmed[name] != ""), name) for name in sorted(names)))

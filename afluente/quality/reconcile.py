@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afluente.functions.cells import cell
 from afluente.functions.values import parse_amount
+from afluente.sources.tabular import scan_named
 
 # The columns that events and items share: event id, state, month and total.
 EVENT_COLUMNS = ("id_evento", "uf", "competencia", "vl_total")
 
 
-def reconcile_events(rows: DataFrame, is_event: Column) -> DataFrame:
-    """Per dataset, ``uf`` and ``competencia``, how well the merged ``rows`` of events and of items agree.
+def reconcile_events(files: DataFrame, is_event: Column) -> DataFrame:
+    """Per dataset, ``uf`` and ``competencia``, how well the ``line_files`` of events and of items agree.
 
     The two are published as separate files, so a lost or doubled file shows here. Of ``n_events``
     distinct events, ``n_with_items`` have items in the same state and month, and for ``n_balanced``
@@ -21,10 +21,11 @@ def reconcile_events(rows: DataFrame, is_event: Column) -> DataFrame:
     go through one aggregation instead of a join, so an event with very many items is no hot key.
     """
     *key, total = EVENT_COLUMNS
+    rows = scan_named(files, EVENT_COLUMNS)
     parsed = rows.select(
         "dataset",
-        *(F.trim(cell(name)).alias(name) for name in key),
-        parse_amount(F.trim(cell(total))).alias("amount"),
+        *(F.trim(rows["row"][name]).alias(name) for name in key),
+        parse_amount(F.trim(rows["row"][total])).alias("amount"),
         is_event.alias("is_event"),
     )
     events = (

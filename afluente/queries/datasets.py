@@ -10,13 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afluente.functions.cells import cell
 from afluente.plans.catalog import load_catalog
 from afluente.plans.ingest import Ingest
 from afluente.plans.load import merge_ingested
 from afluente.queries.tables import Tables
 from afluente.session import work_folder
-from afluente.sources.tabular import only
 from afluente.stages import concurrently
 
 HOSPITAL_COLUMNS = (
@@ -88,9 +86,7 @@ def load_outpatient_years(spark: SparkSession, data_dir: str) -> DataFrame:
     # The loads can stage their files side by side, but must take turns at the outputs.
     concurrently(spark, *(lambda year=year: year.manifest for year in years))
     first, second = (merge_ingested(year, f"{folder}/merged", fail_if_nothing_read=False) for year in years)
-    keep = only(*OUTPATIENT_COLUMNS)
-    rows = second.rows(keep).unionByName(first.merge.lone_rows(keep).drop("run_id"))
-    return _columns(rows, OUTPATIENT_COLUMNS).drop("dataset")
+    return second.table(OUTPATIENT_COLUMNS).union(first.lone_table(OUTPATIENT_COLUMNS)).drop("dataset")
 
 
 def load_price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +118,4 @@ def _load(tables: Tables, datasets: Sequence[str], columns: Sequence[str]) -> Da
     folder = work_folder(tables.spark, datasets[0])
     catalog = tables["catalog_sources"].where(F.col("dataset").isin(*datasets))
     loaded = load_catalog(catalog, f"{folder}/staging", f"{folder}/merged", remote=tables.servers())
-    return _columns(loaded.load.rows(only(*columns)), columns)
-
-
-def _columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.select("dataset", "grupo_mescla", "arquivo_origem", *(cell(name).alias(name) for name in columns))
+    return loaded.load.table(columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afluente.functions import urls
-from afluente.functions.cells import cell, fields
+from afluente.functions.cells import fields, row_columns
 from afluente.functions.names import WORKBOOK_FORMATS
 from afluente.functions.text import safe_segment
 from afluente.operators.convert import convert_workbooks
@@ -19,7 +19,7 @@ from afluente.sinks.export import read_csv, write_csv
 from afluente.sinks.manifests import write_manifests
 from afluente.sources.files import as_standard_csv, with_format
 from afluente.sources.manifests import MANIFEST_COLUMNS, MANIFEST_NAME, read_manifests, rejected_manifests
-from afluente.sources.tabular import explode_rows, probe_files, scan_blocks, scan_columns, scan_rows
+from afluente.sources.tabular import explode_rows, probe_files, scan_blocks, scan_columns, scan_named
 from afluente.stages import materialize, save_table
 from afluente.tasks import use_all_cores
 
@@ -116,8 +116,8 @@ def manifest_write(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Tables(spark, data_dir)["manifest_rows"].withColumn("manifest_path", path)
     runs = lines.select(*MANIFEST_KEY, "manifest_path").distinct()
     written = materialize(write_manifests(lines).join(runs, "manifest_path"))
-    rows = scan_rows(as_standard_csv(written.withColumnRenamed("manifest_path", "path")))
-    return rows.select(*MANIFEST_KEY, *(cell(name).alias(name) for name in MANIFEST_COLUMNS)).fillna("")
+    rows = scan_named(as_standard_csv(written.withColumnRenamed("manifest_path", "path")), MANIFEST_COLUMNS)
+    return rows.select(*MANIFEST_KEY, *row_columns(MANIFEST_COLUMNS)).fillna("")
 
 
 def staged_files(spark: SparkSession, data_dir: str, *formats: str) -> DataFrame:

@@ -17,7 +17,6 @@ from afluente.session import work_folder
 from afluente.sources.live import Live
 from afluente.sources.manifests import MANIFEST_COLUMNS
 from afluente.sources.remote import Remote
-from afluente.sources.tabular import only
 from afluente.stages import concurrently
 
 # The column in which the published files state an event's or item's total.
@@ -88,7 +87,7 @@ def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every source, then audit how many rows and how much money each file gave to each output."""
-    rows = _load(Tables(spark, data_dir)).merge.outputs.rows(keep=only(AMOUNT_COLUMN))
+    rows = _load(Tables(spark, data_dir)).merge.outputs.named([AMOUNT_COLUMN])
     return contributions(rows, AMOUNT_COLUMN)
 
 

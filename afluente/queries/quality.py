@@ -19,13 +19,13 @@ from afluente.quality.gaps import monthly_completeness
 from afluente.quality.keys import link_coverage, suggest_join_keys
 from afluente.quality.layouts import check_against_dictionaries, find_layout_changes, find_layout_families
 from afluente.quality.profile import estimate_distinct, profile_columns, sketch_columns
-from afluente.quality.reconcile import EVENT_COLUMNS, reconcile_events
+from afluente.quality.reconcile import reconcile_events
 from afluente.quality.renames import match_renamed_columns
 from afluente.quality.versions import diff_versions, version_history
 from afluente.queries.formats import staged_files
 from afluente.queries.tables import Tables
 from afluente.session import work_folder
-from afluente.sources.tabular import only, scan_rows
+from afluente.sources.tabular import scan_rows
 from afluente.stages import concurrently, materialize, save_divided, save_table
 
 # The merge groups of hospital and outpatient events and of their items, and the types of an event's columns.
@@ -133,14 +133,13 @@ def column_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the merged events by their declared schema, store them, and quarantine the rows with misfits."""
-    rows = scan_rows(_merged_files(spark, data_dir, EVENT_GROUP), only(*EVENT_SCHEMA))
-    return apply_schema(rows, EVENT_SCHEMA, work_folder(spark, "events"))
+    return apply_schema(_merged_files(spark, data_dir, EVENT_GROUP), EVENT_SCHEMA, work_folder(spark, "events"))
 
 
 def event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """By state and month, whether the merged events have items, and whether those add up to their totals."""
-    rows = scan_rows(_merged_files(spark, data_dir, EVENT_GROUP, ITEM_GROUP), only(*EVENT_COLUMNS))
-    return reconcile_events(rows, is_event=F.col("grupo_mescla") == EVENT_GROUP)
+    files = _merged_files(spark, data_dir, EVENT_GROUP, ITEM_GROUP)
+    return reconcile_events(files, is_event=F.col("grupo_mescla") == EVENT_GROUP)
 
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from afluente.queries.tables import SCHEMAS, Tables
 from afluente.session import work_folder
 from afluente.streaming.inbox import backfill, deliveries, read_inbox
 from afluente.streaming.loading import ArchiveLoader, StreamingMerge
-from afluente.streaming.monitors import LayoutWatch, MonthlySpend
+from afluente.streaming.monitors import LayoutWatch, MonthlySpend, small_state_session
 
 
 def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,8 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_layout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch CSV files arrive, raise one alert per new layout, and give the final register of layouts."""
     folder = work_folder(spark, "stream_layouts")
-    files = read_inbox(spark, f"{folder}/inbox", SCHEMAS["staged_files"]).withColumnRenamed("caminho_local", "path")
-    job = LayoutWatch(files, f"{folder}/layouts")
+    files = read_inbox(small_state_session(spark), f"{folder}/inbox", SCHEMAS["staged_files"])
+    job = LayoutWatch(files.withColumnRenamed("caminho_local", "path"), f"{folder}/layouts")
     backfill(deliveries(Tables(spark, data_dir)["staged_files"], by=["caminho_local"]), f"{folder}/inbox", job.writer())
     return job.register.read()
 
@@ -40,7 +40,8 @@ def stream_layout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hospital spending per state and month current as items arrive, late ones included."""
     folder = work_folder(spark, "stream_spend")
-    job = MonthlySpend(read_inbox(spark, f"{folder}/inbox", SCHEMAS["stay_items"]), f"{folder}/indicator")
+    arrivals = read_inbox(small_state_session(spark), f"{folder}/inbox", SCHEMAS["stay_items"])
+    job = MonthlySpend(arrivals, f"{folder}/indicator")
     items = Tables(spark, data_dir)["stay_items"]
     backfill(deliveries(items, by=["arquivo_origem", "published_at"]), f"{folder}/inbox", job.writer())
     return job.table.read()

@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afluente import storage
-from afluente.functions.cells import LINEAGE, cell
+from afluente.functions.cells import LINEAGE, row_columns
 from afluente.functions.text import safe_segment
 from afluente.operators.merge import OUTPUT_KEY
 from afluente.sources.files import as_standard_csv, spread_files
-from afluente.sources.tabular import ColumnFilter, no_columns, only, scan_blocks, scan_rows
+from afluente.sources.tabular import no_columns, scan_blocks, scan_named, scan_rows
 from afluente.stages import is_saved, read_table, save_table, stage
 from afluente.tasks import flat_map
 
@@ -64,9 +64,9 @@ class GroupOutputs:
         """The parts as a file table. A scan of it fails if a part has gone, instead of skipping it."""
         return as_standard_csv(self.parts().where(where).selectExpr(*OUTPUT_KEY, "path", "size", "true AS required"))
 
-    def rows(self, where: Column | str = "true", keep: ColumnFilter | None = None) -> DataFrame:
+    def rows(self, where: Column | str = "true") -> DataFrame:
         """Merged rows: their output, their lineage, and their data as ``names`` and ``cells``."""
-        return scan_rows(self.files(where), keep and (lambda name: name in LINEAGE or keep(name))).selectExpr(
+        return scan_rows(self.files(where)).selectExpr(
             *OUTPUT_KEY,
             "element_at(cells, -1) AS grupo_mescla",
             "nvl(element_at(cells, -2), '') AS arquivo_origem",
@@ -74,6 +74,12 @@ class GroupOutputs:
             "slice(cells, 1, size(cells) - 2) AS cells",
         )
 
+    def named(self, columns: Sequence[str], where: Column | str = "true") -> DataFrame:
+        """Merged rows: their output, their lineage, and the data ``columns`` as fields of ``row``."""
+        return scan_named(self.files(where), [*columns, *LINEAGE]).selectExpr(
+            *OUTPUT_KEY, "row.grupo_mescla", "nvl(row.arquivo_origem, '') AS arquivo_origem", "row"
+        )
+
     def table(self, dataset: str, merge_slug: str, columns: Sequence[str] | None = None) -> DataFrame:
         """One output as an ordinary DataFrame of text columns. Only ``columns`` are parsed, if given."""
         this = (F.col("dataset") == dataset) & (F.col("merge_slug") == merge_slug)
@@ -81,7 +87,7 @@ class GroupOutputs:
         if layout is None:
             raise KeyError(f"no output {merge_slug!r} for dataset {dataset!r} in {self.folder}")
         names = layout.names if columns is None else columns
-        return self.rows(this, only(*names)).select(*(cell(name).alias(name) for name in names), *LINEAGE)
+        return self.named(names, this).select(*row_columns(names), *LINEAGE)
 
     def row_counts(self) -> DataFrame:
         """Each output's ``n_rows``, counted from its files."""
@@ -112,14 +118,14 @@ class GroupOutputs:
         storage.create_folder(f"{self.folder}/_parts/{name}")
         version = name.partition("-")[0]
         path = F.format_string(f"%s/part-{version}-%07d.csv", self.output_path(), "task")
-        moves = spread_files(written.withColumn("path", path))
+        moves = written.withColumn("path", path)
         current = flat_map(moves, _move_in, ["part", "path"], "size long").selectExpr(
             *OUTPUT_KEY, "columns AS names", "path", "size", "n_rows", f"{version} AS version"
         )
         if not self.is_empty():
             earlier, touched = self.parts(), written.select(*OUTPUT_KEY).distinct()
             current = current.unionByName(earlier.join(touched, OUTPUT_KEY, "left_anti") if replace else earlier)
-        save_table(current, self._list_path(name))
+        save_table(current, self._list_path(name), retry=True)
 
     def set_aside_replaced(self, merge: str) -> None:
         """Move the parts that a published merge replaced into its own folder. Nothing is deleted."""

@@ -1,4 +1,4 @@
-"""A run of parsed rows inside a task, and the three shapes in which jobs want it.
+"""A run of parsed rows inside a task, and the shapes in which jobs want it.
 
 Most bytes are in large, regular files, which stay in Arrow columns from parser to output. Most
 files are small, and for them, as for ragged records and workbooks, plain lists are faster.
@@ -20,9 +20,9 @@ _NEEDS_QUOTES = b',"\r\n'
 
 
 def csv_bytes(rows: Iterable[Sequence[str | None]], quoting: int = csv.QUOTE_MINIMAL) -> bytes:
-    """Rows as comma-separated UTF-8 by RFC 4180. Null is the empty field."""
+    """Rows as comma-separated UTF-8, quoted by RFC 4180 and ended by LF. Null is the empty field."""
     text = io.StringIO()
-    csv.writer(text, quoting=quoting).writerows(rows)
+    csv.writer(text, quoting=quoting, lineterminator="\n").writerows(rows)
     return text.getvalue().encode()
 
 
@@ -36,9 +36,12 @@ class ListBlock:
     def rows(self) -> list[list[str | None]]:
         return self.records
 
-    def value_counts(self, column: int) -> tuple[list[str], list[int], int]:
+    def column(self, position: int) -> list[str | None]:
+        return [record[position] for record in self.records]
+
+    def value_counts(self, position: int) -> tuple[list[str], list[int], int]:
         """A column's distinct non-null values, how often each occurs, and how often all do."""
-        counts = Counter([record[column] for record in self.records])
+        counts = Counter(self.column(position))
         del counts[None]
         return list(counts), list(counts.values()), counts.total()
 
@@ -64,8 +67,11 @@ class ArrowBlock:
         by_row = by_column.take(np.arange(self.height * width, dtype=np.int32).reshape(width, self.height).T.ravel())
         return pa.ListArray.from_arrays(np.arange(self.height + 1, dtype=np.int32) * width, by_row)
 
-    def value_counts(self, column: int) -> tuple[pa.Array, pa.Array, int]:
-        present = self.columns[column].drop_null()
+    def column(self, position: int) -> pa.Array:
+        return self.columns[position]
+
+    def value_counts(self, position: int) -> tuple[pa.Array, pa.Array, int]:
+        present = self.columns[position].drop_null()
         return *present.value_counts().flatten(), len(present)
 
     def to_csv(self, columns: Sequence[int | None], constants: Sequence[str]) -> pa.Buffer:

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import io
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import batched, chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from afluente.sources import delimited
 from afluente.sources.blocks import Block, ListBlock
@@ -81,6 +83,20 @@ def scan_rows(files: DataFrame, keep: ColumnFilter | None = None) -> DataFrame:
     return explode_rows(scan_blocks(files, keep))
 
 
+def scan_named(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per data row of every readable file, with the columns ``names`` as fields of a struct ``row``.
+
+    A field is null where the file lacks that column. This is the fastest scan: columns reach Spark
+    just as they leave the parser.
+    """
+    slots = [f"_{number}" for number in range(len(names))]
+    outputs = ", ".join(f"{slot} array<string>" for slot in slots)
+    blocks = map_files(spread_ranges(files), partial(_scan_named, wanted=dict(zip(slots, names, strict=True))), outputs)
+    row_type = StructType([StructField(name, StringType()) for name in names])
+    rows = blocks.withColumn("row", F.explode(F.arrays_zip(*slots))).drop(*slots, "start")
+    return rows.withColumn("row", F.col("row").cast(row_type))
+
+
 def scan_columns(files: DataFrame, keep: ColumnFilter | None = None) -> DataFrame:
     """One row per block and column of every readable file, with repeated values already counted.
 
@@ -143,6 +159,17 @@ def _scan_rows(file: TableFile, keep: ColumnFilter | None) -> Iterator[dict]:
         yield {"start": file.start, "first_row": 0, "rows": [], "error": file.excuse(error)}
 
 
+def _scan_named(file: TableFile, wanted: dict[str, str]) -> Iterator[dict]:
+    try:
+        with open_blocks(file, only(*wanted.values())) as (names, blocks):
+            positions = {slot: names.index(name) for slot, name in wanted.items() if name in names}
+            for block in blocks:
+                absent = dict.fromkeys(wanted, [None] * len(block))
+                yield absent | {slot: block.column(position) for slot, position in positions.items()}
+    except UnreadableFile as error:
+        file.excuse(error)
+
+
 def _scan_columns(file: TableFile, keep: ColumnFilter | None) -> Iterator[dict]:
     try:
         with open_blocks(file, keep) as (names, blocks):

@@ -49,22 +49,26 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return table.coalesce(1) if storage.holds_at_most(path, _TINY_BYTES) else table
 
 
-def save_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``table`` as Parquet and return the stored copy, with the same columns and types."""
+def save_table(table: DataFrame, path: str, partition_by: Sequence[str] = (), *, retry: bool = False) -> DataFrame:
+    """Write ``table`` as Parquet to a new ``path`` and return the stored copy, with the same columns and types.
+
+    An existing path is an error. Only a job that repeats its own write to one of its own tables may
+    pass ``retry``, which replaces what the earlier attempt left.
+    """
     writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = writer.option("partitionOverwriteMode", "static").mode("overwrite" if retry else "errorifexists")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     stored = read_table(table.sparkSession, path, table.schema)
     return stored.select(table.columns) if partition_by else stored
 
 
-def save_divided(table: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+def save_divided(table: DataFrame, path: str, by: Sequence[str], *, retry: bool = False) -> DataFrame:
     """``save_table`` with a folder for each value of the text columns ``by``, whatever text they hold.
 
     The partition columns are called ``<column>_dir``, and equal the column wherever it has an ordinary name.
     """
     folders = {f"{name}_dir": safe_segment(name) for name in by}
-    return save_table(table.withColumns(folders), path, list(folders)).drop(*folders)
+    return save_table(table.withColumns(folders), path, list(folders), retry=retry).drop(*folders)
 
 
 def is_saved(path: str) -> bool:
@@ -74,7 +78,7 @@ def is_saved(path: str) -> bool:
 
 def stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table stored at ``path``; it is built and stored first unless an earlier attempt did."""
-    return read_table(spark, path) if is_saved(path) else save_table(build(), path)
+    return read_table(spark, path) if is_saved(path) else save_table(build(), path, retry=True)
 
 
 def measured_stage(
@@ -86,7 +90,7 @@ def measured_stage(
         stored = read_table(spark, path)
         return stored, stored.select(columns).first()
     observation = Observation()
-    return save_table(build().observe(observation, *columns), path), Row(**observation.get)
+    return save_table(build().observe(observation, *columns), path, retry=True), Row(**observation.get)
 
 
 def require_same_input(given: DataFrame, path: str, name: str) -> None:

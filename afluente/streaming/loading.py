@@ -81,7 +81,7 @@ class ArchiveLoader:
 
         def store_rows() -> None:
             rows = scan_rows(files.withColumn("merge_slug", group_slug("grupo_mescla")), is_data_column)
-            save_divided(rows.drop("path", "size", "format"), f"{self.folder}/rows/{batch}", by=["merge_slug"])
+            save_divided(rows.drop("path", "size", "format"), f"{self.folder}/rows/{batch}", ["merge_slug"], retry=True)
 
         def store_outcomes() -> None:
             unreadable = probe_files(files).where("error IS NOT NULL")
@@ -90,7 +90,7 @@ class ArchiveLoader:
                 .union(archives.selectExpr(*_ARCHIVE, "name", "'received'", "NULL"))
                 .union(unreadable.selectExpr(*_ARCHIVE, "arquivo_origem", "'unreadable'", "error"))
             )
-            save_table(outcomes, f"{self.folder}/outcomes/{batch}")
+            save_table(outcomes, f"{self.folder}/outcomes/{batch}", retry=True)
 
         concurrently(archives.sparkSession, store_rows, store_outcomes)
         storage.touch(f"{self.folder}/_finished/{batch}")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,6 +22,17 @@ from afluente.streaming.inbox import each_batch
 LAYOUT = ["encoding", "sep", "names"]
 
 
+def small_state_session(spark: SparkSession, n_partitions: int = 4) -> SparkSession:
+    """A sibling session to read a monitor's stream in.
+
+    Spark keeps a state store per shuffle partition and commits each in every batch. Input is summed up
+    before it is shuffled, so a few stores are enough however large the cluster.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    return session
+
+
 @dataclass(frozen=True)
 class LayoutWatch:
     """Keep a ``register`` of the layouts of arriving CSV files, and one row in ``alerts`` for each new one.

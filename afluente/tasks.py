@@ -7,6 +7,7 @@ the bytes behind the rows instead, using the same settings as Spark's file sourc
 
 from __future__ import annotations
 
+import gc
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -81,6 +82,7 @@ def flat_map(
     added_fields = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         with resource() if resource else nullcontext() as opened:
             call = partial(task, opened) if resource else task
             for batch in batches:
@@ -106,6 +108,7 @@ def map_runs(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         rows = (row for batch in batches for row in _python_rows(batch))
         runs = groupby(rows, lambda row: {name: row[name] for name in keys})
         for results in batched((key | task(key, members) for key, members in runs), _BATCH_ROWS):
@@ -120,6 +123,12 @@ def _byte_setting(spark: SparkSession, name: str) -> int:
     return int(number) << 10 * " kmgtp".index(unit)
 
 
+@cache
+def _settle_worker() -> None:
+    """Spare the imported libraries from the full garbage collection that a worker runs after each task."""
+    gc.freeze()
+
+
 @cache
 def _parse_schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)

@@ -36,7 +36,7 @@ def site(tmp_path):
 
 
 def values(rows):
-    return sorted(row.cells[0] for row in rows.collect())
+    return sorted(row.n for row in rows.collect())
 
 
 @pytest.mark.parametrize(("server", "typed_listings"), [(WEB, True), (FTP, True), (FTP, False)])
@@ -84,13 +84,13 @@ def test_a_stopped_load_resumes_without_asking_twice(spark, site, tmp_path):
 
     with patch("afluente.operators.fetch.save_table", die_before_the_second_receipts), pytest.raises(KeyboardInterrupt):
         run()
-    assert values(run().rows()) == ["1", "2", "3", "6"]
+    assert values(run().table(["n"])) == ["1", "2", "3", "6"]
     requests = site.requests()
     sound = [request for request in requests if "cut" not in request and "flaky" not in request]
     assert len(sound) == len(set(sound))
     assert sorted(path.name for path in (tmp_path / "s/run/2/downloads").iterdir()) == ["book.csv", "book.xlsx"]
 
-    assert values(run().rows()) == ["1", "2", "3", "6"]
+    assert values(run().table(["n"])) == ["1", "2", "3", "6"]
     assert site.requests() == requests
 
 
@@ -142,7 +142,7 @@ def test_refreshes_replace_changed_files_and_keep_the_rest(spark, site, tmp_path
         staged = Refresh(sources, staged, tmp_path / "staging", remote=site.remote()).apply_to(store)
         outcomes = {row.url: row.outcome for row in staged.collect()}
         assert outcomes == {unchanged: "skipped", changed: outcome, failing: "failed", "withdrawn": "skipped"}
-        assert values(store.read()) == ["1", "old", "old", "old"]
+        assert values(store.read().selectExpr("cells[0] AS n")) == ["1", "old", "old", "old"]
     assert "GET /book.xlsx" not in site.requests()
     assert len(list(Path(tmp_path).glob("staging/*/2/downloads/x_DET.zip"))) == 1
 

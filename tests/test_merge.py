@@ -98,7 +98,7 @@ def test_a_stopped_merge_shows_nothing_and_resumes_without_copies(spark, staged,
     stopped.write_wave(second).collect()
     assert not (out / "d").exists() and GroupOutputs(spark, out).rows().count() == 0
 
-    def die_before_recording(table, path):
+    def die_before_recording(table, path, retry):
         table.collect()
         raise KeyboardInterrupt
 

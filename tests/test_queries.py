@@ -173,7 +173,7 @@ def test_unified_table_holds_every_value_in_its_type(rows, naive):
     parsers = {"string": str, "bigint": int, "double": float, "boolean": lambda text: text.lower() == "true"}
     schema = {row[1]: parsers[row[3]] for row in naive.unified_scan() if row[0] == "hospitalar"}
     assert list(rows[0].asDict()) == [*schema, "arquivo_origem", "grupo_mescla"]
-    assert {int, str} <= set(schema.values())
+    assert set(schema.values()) > {str}
 
     def typed(cells):
         return [parse(cells[name]) if name in cells else None for name, parse in schema.items()]

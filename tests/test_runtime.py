@@ -5,10 +5,12 @@ from __future__ import annotations
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from afluente import storage
 from afluente.cli import main
 from afluente.session import shared_folder, work_folder
+from afluente.stages import save_table
 from tests.odd_rows import WEB
 
 
@@ -23,6 +25,13 @@ def test_a_file_appears_whole_or_not_at_all(tmp_path):
     assert [(file.name, file.read_bytes()) for file in (tmp_path / "a b%20").iterdir()] == [("x.csv.gz", b"first")]
 
 
+def test_saving_a_table_never_replaces_what_is_there(spark, tmp_path):
+    (tmp_path / "precious.txt").touch()
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "precious.txt").exists()
+
+
 def test_jobs_write_below_the_folder_that_the_session_names(spark):
     assert work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir") + "/")
     assert work_folder(spark, "job") != work_folder(spark, "job")
