@@ -40,7 +40,7 @@ def with_final_slash(url: Column | str) -> Column:
 
 
 def without_final_slashes(text: Column | str) -> Column:
-    return F.rtrim(text, F.lit("/"))
+    return F.regexp_replace(text, r"(?<!/)/++\z", "")
 
 
 def percent_decode(text: Column | str) -> Column:

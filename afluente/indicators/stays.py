@@ -61,7 +61,7 @@ def orphan_items(stays: DataFrame, items: DataFrame) -> DataFrame:
     """The items whose stay is null or unknown. The few unknown ids are found first, on ids alone."""
     billed, known = (table.select("stay_id").distinct() for table in (items, stays))
     unknown = broadcast_if_small(billed.join(known, "stay_id", "left_anti"))
-    return items.where("stay_id IS NULL").unionByName(items.join(unknown, "stay_id", "left_semi"))
+    return items.join(unknown.selectExpr("stay_id AS unknown_id"), F.expr("stay_id <=> unknown_id"), "left_semi")
 
 
 def store_stay_facts(stays: DataFrame, items: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,10 @@ from afluente.stages import MAX_WAVES, is_saved, read_table, save_table
 
 FILES_PER_WAVE = 500_000
 
+# A longer or deeper path might not fit the file system, so the excess is folded into one name.
+_MAX_PATH_BYTES = 600
+_MAX_SEGMENTS = 48
+
 
 def with_staging_path(files: DataFrame) -> DataFrame:
     """Give each file a ``path`` below its ``run_folder`` that mirrors its ``rel_path``.
@@ -29,13 +33,14 @@ def with_staging_path(files: DataFrame) -> DataFrame:
     def folder(name: Column) -> Column:
         return F.when(is_supported(name), F.concat(name, F.lit("_"))).otherwise(name)
 
+    segments = F.expr(f"split(rel_path, '/', IF(octet_length(rel_path) <= {_MAX_PATH_BYTES}, {_MAX_SEGMENTS}, 1))")
     spellings = Window.partitionBy("source_id", F.lower("rel_path"), "query").orderBy("url")
     mirror = F.expr("concat_ws('_', 'downloads', md5(query), string(nullif(spelling, 1)))")
     folders = F.transform(F.expr("slice(segments, 1, size(segments) - 1)"), folder)
     return (
         files.selectExpr("*", "regexp_substr(url, '[?][^#]*') AS query")
         .withColumn("spelling", F.row_number().over(spellings))
-        .withColumn("segments", F.transform(F.split("rel_path", "/"), safe_segment))
+        .withColumn("segments", F.transform(segments, safe_segment))
         .withColumn("path", F.concat_ws("/", "run_folder", mirror, folders, F.element_at("segments", -1)))
         .drop("query", "spelling", "segments")
     )

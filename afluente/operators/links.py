@@ -62,7 +62,7 @@ def relative_path(root: str = "root", target: str = "target") -> Column:
 
 
 def scope_links(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """Judge every link for every ``root`` that its page's ``url`` starts with.
+    """Classify every link for every ``root`` that its page's ``url`` starts with.
 
     Adds ``verdict`` and, for folders and files, ``rel_path``. A root ends in a slash, so it can
     only be one of the few folder prefixes of a page's URL, and the match is an equi-join.

@@ -20,11 +20,11 @@ _NUMBER = f"{_INTEGER}(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
 def infer_column_types(columns: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Judge all values of each ``column_name`` within ``keys``, from the result of ``scan_columns``.
+    """Examine all values of each ``column_name`` within ``keys``, from the result of ``scan_columns``.
 
     Gives the narrowest ``data_type`` of boolean, bigint, double and string that keeps every value,
     the number of non-null ``n_values`` and, for numbers, their ``total``. A block is
-    judged as a whole, and a test ends at its first misfit, so text columns cost almost nothing.
+    tested as a whole, and a test ends at its first misfit, so text columns cost almost nothing.
     """
     judged = columns.selectExpr(
         "*",

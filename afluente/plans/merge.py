@@ -199,7 +199,7 @@ class Merge:
         lines = self.outcomes.where(_GIVES_ROWS)
         files = lines.selectExpr("line_id", *OUTPUT_KEY, *LINEAGE, "caminho_local AS path", "format", "size")
         # A file held in a table reaches its task as one value, so only stored files are split.
-        ranges = split_files(files, per_task, self.totals.largest if self._contents is None else 0)
+        ranges = split_files(files, per_wave, self.totals.largest if self._contents is None else 0)
         placed = assign_tasks(ranges, per_task).selectExpr(
             "*",
             f"least(task DIV {tasks_per_wave}, {n_waves - 1}) AS wave",

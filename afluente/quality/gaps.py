@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from afluente.stages import materialize
+
 # What comes before the first run of exactly six digits that reads as a month of this century, and that run.
 _FIRST_MONTH = r"(?s)\A(.*?)(?<![0-9])(20[0-9]{2}(?:0[1-9]|1[0-2]))(?![0-9])"
 
@@ -42,7 +44,7 @@ def monthly_completeness(items: DataFrame) -> DataFrame:
     complete = " AND ".join(
         f"{name} IS NOT NULL" for name in ("stay_id", "table_code", "procedure_code", "quantity", "amount")
     )
-    months = (
+    months = materialize(
         items.where("state IS NOT NULL AND ref_month IS NOT NULL")
         .groupBy("state", F.expr("trunc(ref_month, 'month') AS ref_month"))
         .agg(

@@ -134,5 +134,7 @@ def _scan(files: DataFrame) -> DataFrame:
 
 
 def _sheet_rows(workbooks: DataFrame) -> DataFrame:
-    rows = _scan(workbooks).selectExpr("*", "posexplode(rows) AS (in_block, cells)")
+    """Workbooks are slow to parse, so one pass stores both their rows and the errors of unreadable ones."""
+    blocks = save_table(scan_blocks(workbooks), work_folder(workbooks.sparkSession, "sheets"))
+    rows = blocks.selectExpr("*", "posexplode(rows) AS (in_block, cells)")
     return rows.selectExpr("path AS caminho_local", "first_row + in_block + 1 AS row_no", "names", "cells")

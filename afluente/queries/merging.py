@@ -14,7 +14,6 @@ from afluente.plans.load import merge_ingested
 from afluente.plans.merge import Merge, merge_lines
 from afluente.queries.tables import Tables
 from afluente.session import work_folder
-from afluente.sources.tabular import scan_blocks
 from afluente.stages import concurrently, materialize, save_table
 
 
@@ -28,8 +27,9 @@ def merge_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every manifest, and state each output's columns, groups, files and rows as written."""
     merge = _merge(Tables(spark, data_dir)).run()
-    written = scan_blocks(merge.outputs.files()).groupBy(*OUTPUT_KEY, "names").agg(F.expr("sum(size(rows)) AS n_rows"))
-    return written.join(merge.groups(), OUTPUT_KEY).select(*OUTPUT_KEY, "names", "groups", "n_files", "n_rows")
+    written = merge.outputs.row_counts().join(merge.outputs.columns().join(merge.groups(), OUTPUT_KEY), OUTPUT_KEY)
+    header = F.concat("names", F.lit(list(LINEAGE)))
+    return written.select(*OUTPUT_KEY, header.alias("names"), "groups", "n_files", "n_rows")
 
 
 def single_file_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +39,21 @@ SCHEMAS = {
 
 
 @dataclass(frozen=True)
-class Tables:
+class Tables(Mapping[str, DataFrame]):
+    """The tables of one folder by name, read with their declared schemas."""
+
     spark: SparkSession
     data_dir: str
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, f"{self.data_dir}/{name}.parquet", SCHEMAS[name])
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(SCHEMAS)
+
     def data_sources(self) -> DataFrame:
         return self["catalog_sources"].where("role = 'data'")
 

@@ -112,7 +112,8 @@ def record_blocks(stream: BinaryIO, head: Head, start: int, end: int, quoted: bo
     ``quoted`` tells whether the first line that begins after ``start`` continues a quoted field.
     """
     _seek_line(stream, head, start)
-    _rest_of_record(stream, head.sep, quoted)
+    while quoted and stream.tell() <= end and (line := _read_line(stream)):
+        quoted = ends_quoted(line, head.sep, quoted=True)
     stream.seek(max(stream.tell(), head.data_start))
     while lines := _read_lines(stream, end):
         yield lines + _rest_of_record(stream, head.sep, ends_quoted(lines, head.sep))
@@ -176,8 +177,9 @@ def _next_filled_line(stream: BinaryIO) -> bytes:
 
 def _seek_line(stream: BinaryIO, head: Head, offset: int) -> None:
     """Go to the first line that begins after ``offset``; offset 0 stands for the start of the text."""
-    stream.seek(offset or (len(codecs.BOM_UTF8) if head.has_bom else 0))
-    if offset:
+    text_start = len(codecs.BOM_UTF8) if head.has_bom else 0
+    stream.seek(max(offset, text_start))
+    if offset >= max(text_start, 1):
         _read_line(stream)
 
 

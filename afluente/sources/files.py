@@ -24,7 +24,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +32,12 @@ from afluente.functions.names import TABLE_FORMATS, file_format
 from afluente.operators.joins import attach_contents
 from afluente.sources import delimited
 from afluente.stages import materialize
-from afluente.tasks import FILE_COST_BYTES, deal, flat_map, is_worth_splitting, task_bytes
+from afluente.tasks import FILE_COST_BYTES, deal, flat_map, task_bytes, whole_file_bytes
 
 MISSING = "the file does not exist"
 
 _FILE_COLUMNS = ("path", "format", "content", "encoding", "sep", "start", "end", "quoted", "required")
+_RANGES_PER_TASK = 4
 
 
 class UnreadableFile(ValueError):
@@ -64,19 +64,22 @@ class TableFile:
         return cls(stored="content" not in row, **{name: row[name] for name in _FILE_COLUMNS if name in row})
 
     def excuse(self, error: UnreadableFile) -> str:
-        """The message to record for this unreadable file."""
+        """The message to record for this unreadable file. A ``required`` one fails the task instead."""
         if self.required:
             raise OSError(f"{self.path}: {error}") from error
         return str(error)
 
+    def exists(self) -> bool:
+        return self.path is not None and storage.is_file(self.path) if self.stored else self.content is not None
+
     def open(self) -> BinaryIO:
         try:
-            if not (self.path and storage.is_file(self.path)) if self.stored else self.content is None:
+            if not self.exists():
                 raise UnreadableFile(MISSING)
             if self.format not in TABLE_FORMATS:
                 raise UnreadableFile(f"unsupported file format {self.format!r}")
             return storage.open_file(self.path) if self.stored else io.BytesIO(self.content)
-        except (PermissionError, pa.ArrowInvalid) as error:
+        except PermissionError as error:
             raise UnreadableFile(str(error)) from error
 
     def head(self, stream: BinaryIO) -> delimited.Head:
@@ -153,45 +156,45 @@ def spread_ranges(files: DataFrame) -> DataFrame:
         files = materialize(flat_map(spread_files(files), _measure, ["path"], "size long"))
     totals = _whole(files).selectExpr("count(*)", f"nvl(sum({reading_cost()}), 0)", "nvl(max(size), 0)")
     n_files, cost, largest = totals.first()
-    return deal(split_files(files, task_bytes(files.sparkSession, cost), largest), reading_cost(), n_files, cost)
+    return deal(split_files(files, cost, largest), reading_cost(), n_files, cost)
 
 
-def split_files(files: DataFrame, per_task: int, largest: int) -> DataFrame:
+def split_files(files: DataFrame, total_cost: int, largest: int) -> DataFrame:
     """Give each stored file one row per byte range, ``start`` to ``end``, that a task can read alone.
 
     Whether a range begins inside a quoted field (``quoted``) depends on all bytes before it. So
     every range first reports, in parallel, how it would end from either state, and a window over
-    those two bits per range chains the answers. Files of up to ``per_task`` bytes stay whole,
-    so nothing is read if that includes the ``largest``.
+    those two bits per range chains the answers. Files that are small next to the
+    ``total_cost`` of the job stay whole, so nothing is read if even the ``largest`` is.
     """
-    if largest <= per_task or not is_worth_splitting(files.sparkSession, largest):
+    limit = whole_file_bytes(files.sparkSession, total_cost)
+    if largest <= limit:
         return _whole(files)
-    # With ranges of a fraction of a task, no task can get much more than the others.
-    range_bytes = per_task // 4 + 1
     files = with_format(files)
-    is_large = F.expr(f"nvl(size > {per_task} AND format = 'csv', false)")
-    identity = [name for name in ("path", "format", "encoding", "sep") if name in files.columns]
-    large = files.where(is_large).withColumn("identity", F.struct(*identity))
-    ranges = (
-        large.select("identity", "size")
-        .distinct()
-        .selectExpr("identity", "identity.*", f"explode(sequence(0L, size - 1, {range_bytes}L)) AS start")
-        .selectExpr("*", f"start + {range_bytes} AS end")
-    )
-    spread = ranges.repartition(ranges.count() // 4 + 1)
+    is_large = F.expr(f"nvl(size > {limit} AND format = 'csv', false)")
+    identity = F.struct(*(name for name in ("path", "format", "encoding", "sep") if name in files.columns))
+    large = files.where(is_large).withColumn("identity", identity)
+    # With ranges of a fraction of a task, no task can get much more than the others.
+    length = task_bytes(files.sparkSession, total_cost) // _RANGES_PER_TASK + 1
+    ranges = materialize(_byte_ranges(large.select("identity", "size").distinct(), length))
+    return _whole(files.where(~is_large)).unionByName(large.join(ranges, "identity").drop("identity"))
+
+
+def _byte_ranges(files: DataFrame, length: int) -> DataFrame:
+    end = f"start + {length} AS end"
+    ranges = files.selectExpr("identity", "identity.*", f"explode(sequence(0L, size - 1, {length}L)) AS start")
+    spread = ranges.selectExpr("*", end).repartition(ranges.count() // _RANGES_PER_TASK + 1)
     effects = map_files(spread, _quote_effect, "from_outside boolean, from_inside boolean")
     so_far = Window.partitionBy("identity").orderBy("start")
     flipped = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far) % 2 == 1
     # A range that ends the same way from both states makes everything before it irrelevant.
     anchor = F.last(F.expr("IF(from_outside = from_inside, from_outside != flipped, NULL)"), True).over(so_far)
-    states = (
+    return (
         effects.withColumn("flipped", flipped)
         .withColumn("ends_quoted", F.coalesce(anchor, F.lit(False)) != F.col("flipped"))
         .withColumn("quoted", F.lag("ends_quoted", 1, False).over(so_far))
-        .selectExpr("identity", "start", f"start + {range_bytes} AS end", "quoted")
+        .selectExpr("identity", "start", end, "quoted")
     )
-    split = large.join(materialize(states), "identity").drop("identity")
-    return _whole(files.where(~is_large)).unionByName(split)
 
 
 def _whole(files: DataFrame) -> DataFrame:

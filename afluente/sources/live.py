@@ -166,6 +166,8 @@ class _Clients(AbstractContextManager):
             ftp.voidresp()
 
     def _http(self, url: str, method: str = "GET") -> http.client.HTTPResponse:
+        if urlsplit(url).scheme not in ("http", "https"):
+            raise ValueError("only HTTP(S) and FTP URLs are requested")
         address = quote(url.partition("#")[0], safe="%/:?=&+,;@!$'()*[]")
         request = urllib.request.Request(address, headers={"User-Agent": "afluente"}, method=method)
         return self._opener.open(request, timeout=self._settings.timeout)

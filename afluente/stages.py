@@ -25,7 +25,7 @@ MAX_WAVES = 16
 
 # Up to these sizes, one task is done with a table sooner than a shuffle can be set up.
 _TINY_ROWS = 20_000
-_TINY_BYTES = 1 << 20
+_TINY_BYTES = 256 << 10
 
 
 def materialize(table: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Paths are written the way Spark takes them (``/mnt/x``, ``file:/mnt/x``, ``hdfs:
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import io
 import os
@@ -51,9 +52,16 @@ def qualify(path: str | os.PathLike) -> str:
 
 
 def file_size(path: str) -> int | None:
-    """Size in bytes, or ``None`` if there is no regular file at ``path``."""
+    """Size in bytes, or ``None`` if there is no regular file at ``path`` or cannot be one."""
     filesystem, inner = _locate(path)
-    info = filesystem.get_file_info(inner)
+    if "\0" in inner:
+        return None
+    try:
+        info = filesystem.get_file_info(inner)
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return None
     return info.size if info.is_file else None
 
 

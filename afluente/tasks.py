@@ -33,13 +33,19 @@ _LIST_ITEM_BYTES = 64
 
 def task_bytes(spark: SparkSession, n_bytes: int) -> int:
     """How many of ``n_bytes`` one task should take, so that all cores work and no task is huge."""
-    share = math.ceil(n_bytes / spark.sparkContext.defaultParallelism)
-    return min(_byte_setting(spark, "maxPartitionBytes"), max(_byte_setting(spark, "openCostInBytes"), share, 1))
+    cores, largest = spark.sparkContext.defaultParallelism, _byte_setting(spark, "maxPartitionBytes")
+    tasks_per_core = max(math.ceil(n_bytes / (cores * largest)), 1)
+    share = math.ceil(n_bytes / (cores * tasks_per_core))
+    return min(largest, max(_byte_setting(spark, "openCostInBytes"), share, 1))
 
 
-def is_worth_splitting(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether a file takes long enough to read to repay an extra pass that finds where to cut it."""
-    return 8 * n_bytes > _byte_setting(spark, "maxPartitionBytes")
+def whole_file_bytes(spark: SparkSession, n_bytes: int) -> int:
+    """The largest file that a job over ``n_bytes`` should leave to one task.
+
+    Finding where to cut a file takes an extra pass over it, which pays only if it would hold the job up.
+    """
+    usual = _byte_setting(spark, "maxPartitionBytes")
+    return max(usual // 8, min(4 * usual, 3 * n_bytes // (2 * spark.sparkContext.defaultParallelism)))
 
 
 def deal(rows: DataFrame, cost: str, n_rows: int, total_cost: int) -> DataFrame:

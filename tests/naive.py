@@ -209,7 +209,7 @@ def hrefs(page):
         yield from [html.unescape("".join(value)).strip() for name, *value in attributes if name.lower() == "href"][:1]
 
 
-def judge(root, href, target):
+def verdict_on(root, href, target):
     home, there = parts(root), parts(target)
     if href in ("", "../", "./", "/") or href[0] in "#?":
         return "navigation", None
@@ -355,7 +355,7 @@ class Naive:
         for id_, root in self._roots("http_pagina"):
             for page in self.pages:
                 if page.startswith(root):
-                    yield from ((id_, page, n, *judge(root, href, url)) for n, href, url in self._links(page))
+                    yield from ((id_, page, n, *verdict_on(root, href, url)) for n, href, url in self._links(page))
 
     @cached_property
     def _http_walk(self):
@@ -367,7 +367,7 @@ class Naive:
                     failed.add((id_, page))
                     continue
                 for _, href, url in self._links(page):
-                    verdict, rel_path = judge(root, href, url)
+                    verdict, rel_path = verdict_on(root, href, url)
                     if verdict == "file":
                         files.add((id_, url, rel_path))
                     elif verdict == "folder" and slashed(url) not in queue:

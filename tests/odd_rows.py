@@ -66,13 +66,14 @@ _ARCHIVE = zip_of(
     ("deep.zip", _nested(21)),
 ).replace(b"checksum", b"mismatch")
 
+_LONG_PATH = "folder/" * 700 + "n" * 300 + "_X.csv"
 _PAGES = {
     "": """<A class="href=no" HREF=a/>a<a href='x/y/'><a name=top><a href=" ./pack_DET.zip#top "><a href="gone/">
         <!-- <a href="hidden.csv"> --><script>"<a href='script.csv'>"</script><a href="/pub2/z.csv">
         <a href="ragged_X.csv?v=1&amp;t=2"><a href="ragged_X.csv"><a href="%2E%2E/escape.csv"><a href="b.csv/">
         <a href="http://odd.example/pub/plain/"><a href="//odd.example:1/pub/z.csv"><a href="b.csv"><a href>""",
     "a/": '<a href="/pub/"><a href="../ragged_X.csv"><a href="s_202311.csv"><a href="1202312_s_202402_202403.csv">',
-    "b.csv/": '<a href="s_202402.csv">',
+    "b.csv/": f'<a href="s_202402.csv"><a href="{_LONG_PATH}">',
     "x/": '<a href="y/"><a href="unreached.csv">',
     "x/y/": '<a href="z/"><a href="/pub/loop/">',
     "x/y/z/": '<a href="/pub/sheet_X.XLS"><a href="/pub/marked%20latin_X.csv">',
@@ -142,6 +143,7 @@ def odd_rows() -> dict[str, list[tuple]]:
         "marked%20latin_X.csv": _FILES["marked latin_X.csv"],
         "b.csv": b"a\nfile\n",
         "b.csv/s_202402.csv": b"",
+        f"b.csv/{_LONG_PATH}": b"a\nlong\n",
         "dicionario.csv": b"VARIAVEL\n BIG \nabsent\n \n",
         "premiums.csv": b"faixa_etaria;vl_mensalidade\n ;0\n odd;1,5\nodd ;2.25\nodd;-3\n",
     }

@@ -8,7 +8,7 @@ import random
 from unittest.mock import patch
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -56,6 +56,7 @@ def test_column_names_end_up_distinct():
 
 @settings(max_examples=1_500, deadline=None)
 @given(messy_bytes, st.integers(1, 20), st.integers(1, 20))
+@example(naive.BOM + b'"\n"\na', 1, 1)
 def test_byte_ranges_add_up_to_the_file(content, range_bytes, block_bytes):
     stream = io.BytesIO(content)
     head = delimited.read_head(stream, sep=";")

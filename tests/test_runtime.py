@@ -25,6 +25,11 @@ def test_a_file_appears_whole_or_not_at_all(tmp_path):
     assert [(file.name, file.read_bytes()) for file in (tmp_path / "a b%20").iterdir()] == [("x.csv.gz", b"first")]
 
 
+@pytest.mark.parametrize("name", ["gone.csv", "nul\0.csv", "long" * 100])
+def test_an_impossible_path_is_just_a_missing_file(tmp_path, name):
+    assert storage.file_size(f"{tmp_path}/{name}") is None
+
+
 def test_saving_a_table_never_replaces_what_is_there(spark, tmp_path):
     (tmp_path / "precious.txt").touch()
     with pytest.raises(AnalysisException, match="already exists"):
