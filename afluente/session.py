@@ -11,6 +11,7 @@ import weakref
 import zipfile
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -80,5 +81,6 @@ def ship_package(spark: SparkSession) -> None:
         path = f"{work_folder(spark, 'package')}.zip"
         with storage.create_file(path) as stream:
             stream.write(bundle.getvalue())
-        context.addPyFile(path)
+        # Unlike the paths of tables, a URI here is percent-decoded.
+        context.addPyFile(path if path.startswith("/") else quote(path, safe=":/@"))
         _shipped.add(context)

@@ -66,7 +66,8 @@ class Live:
         def task(clients: _Clients, **request: str) -> list[dict]:
             return clients.answer(question, **request)
 
-        spread = requests.repartition(self.connections, *inputs)
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        spread = requests.repartition(min(self.connections, cores), *inputs)
         return flat_map(spread, task, inputs, outputs, resource=partial(_Clients, self))
 
 

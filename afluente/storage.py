@@ -1,7 +1,8 @@
 """File access that works the same on a local disk, a shared mount, HDFS and object stores.
 
 Paths are written the way Spark takes them (``/mnt/x``, ``file:/mnt/x``, ``hdfs://nn/x``,
-``s3a://bucket/x``) and are never percent-decoded.
+``s3a://bucket/x``) and are never percent-decoded. A path without a scheme is on Spark's default
+file system. Tasks cannot look that up and take it as local, so jobs hand them ``qualify``-ed paths.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from functools import cache
 from typing import BinaryIO
 
 from pyarrow import fs as arrow_fs
+from pyspark import SparkContext
 
 BUFFER_BYTES = 1 << 20
 
@@ -34,10 +36,19 @@ def _mount(scheme: str, authority: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
 
 
+@cache
+def _working_folder(context: SparkContext | None) -> str:
+    if context is None:
+        return "file:/"
+    filesystem = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+    return filesystem.getWorkingDirectory().toString()
+
+
 def _locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    path = qualify(path)
     uri = _URI.fullmatch(path)
     if uri is None:
-        return _LOCAL, os.path.abspath(path)
+        return _LOCAL, path
     scheme, authority, rest = uri.groups(default="")
     if scheme == "file":
         return _LOCAL, rest
@@ -48,7 +59,12 @@ def _locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
 def qualify(path: str | os.PathLike) -> str:
     """Spell a caller's path so that it means the same thing in every task."""
     path = os.fspath(path)
-    return path.rstrip("/") if _URI.fullmatch(path) else os.path.abspath(path)
+    if _URI.fullmatch(path):
+        return path.rstrip("/")
+    scheme, authority, home = _URI.fullmatch(_working_folder(SparkContext._active_spark_context)).groups(default="")
+    if scheme == "file":
+        return os.path.abspath(path)
+    return f"{scheme}://{authority}{posixpath.normpath(posixpath.join(home, path))}"
 
 
 def file_size(path: str) -> int | None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -25,6 +25,12 @@ def test_a_file_appears_whole_or_not_at_all(tmp_path):
     assert [(file.name, file.read_bytes()) for file in (tmp_path / "a b%20").iterdir()] == [("x.csv.gz", b"first")]
 
 
+def test_paths_without_a_scheme_are_on_the_default_file_system():
+    with patch.object(storage, "_working_folder", return_value="hdfs://nn:8020/user/me"):
+        qualified = [storage.qualify(path) for path in ("/data/", "staging", "file:/mnt/x", "s3a://bucket/x/")]
+    assert qualified == ["hdfs://nn:8020/data", "hdfs://nn:8020/user/me/staging", "file:/mnt/x", "s3a://bucket/x"]
+
+
 @pytest.mark.parametrize("name", ["gone.csv", "nul\0.csv", "long" * 100])
 def test_an_impossible_path_is_just_a_missing_file(tmp_path, name):
     assert storage.file_size(f"{tmp_path}/{name}") is None
