@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afluente.stages import materialize_counting
-from afluente.tasks import use_all_cores
 
 _ROWS_PER_SALT = 256
 # Any key beyond the thousand most frequent has less than a thousandth of the rows.
@@ -54,14 +53,3 @@ def join_contents(rows: DataFrame, contents: DataFrame, key: str) -> DataFrame:
     salted = rows.where(F.col(key).isin(*hot)).withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
     multiplied = salted.join(spread.hint("merge"), [key, "_salt"]).drop("_salt")
     return rows.where(~F.col(key).isin(*hot)).join(contents, key).unionByName(multiplied)
-
-
-def attach_contents(rows: DataFrame, contents: DataFrame, key: str, keep_unmatched: bool = True) -> DataFrame:
-    """``join_contents`` as a left join, ready for work on each row.
-
-    A real left join could only shuffle or broadcast the bytes, so unmatched rows are added separately.
-    """
-    joined = join_contents(rows, contents, key)
-    if keep_unmatched:
-        joined = joined.unionByName(rows.join(contents.select(key), key, "left_anti"), allowMissingColumns=True)
-    return use_all_cores(joined, *rows.columns, scan=contents)

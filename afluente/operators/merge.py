@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from afluente.functions.cells import LINEAGE
 from afluente.functions.names import group_key, group_slug, is_dictionary
-from afluente.sources.files import MISSING, with_content
-from afluente.sources.tabular import no_columns, probe_files, scan_blocks
+from afluente.sources.files import MISSING, describe_files, with_content
+from afluente.sources.tabular import count_rows, probe_files
 
 OUTPUT_KEY = ["dataset", "merge_slug"]
 MANIFEST_KEY = ["dataset", "run_id"]
@@ -55,7 +55,7 @@ def check_lines(lines: DataFrame, contents: DataFrame | None = None) -> DataFram
     Adds ``status`` (``read``, ``ignored``, ``missing`` or ``error``) and ``message``, and for a
     readable file its ``format``, ``names``, ``size`` and whether it ``has_rows``.
     """
-    probed = probe_files(_files_to_check(lines, contents))
+    probed = describe_files(_files_to_check(lines), contents, probe_files)
     return probed.selectExpr(*lines.columns, "format", "names", "size", "has_rows", *_OUTCOME)
 
 
@@ -66,8 +66,7 @@ def line_outcomes(lines: DataFrame, contents: DataFrame | None = None) -> DataFr
 
 def count_lines(lines: DataFrame, contents: DataFrame | None = None) -> DataFrame:
     """Read every listed file through. Adds ``status``, ``message`` and, if it was read, ``n_rows``."""
-    blocks = scan_blocks(_files_to_check(lines, contents), keep=no_columns)
-    counted = blocks.groupBy(*lines.columns, "path", "error").agg(F.expr("sum(size(rows)) AS n_rows"))
+    counted = describe_files(_files_to_check(lines), contents, count_rows)
     return counted.selectExpr(*lines.columns, *_OUTCOME, "IF(error IS NULL, n_rows, NULL) AS n_rows")
 
 
@@ -79,7 +78,7 @@ def line_files(lines: DataFrame, contents: DataFrame | None = None) -> DataFrame
     wanted = lines.where(~is_dictionary("nome_arquivo")).selectExpr(
         "caminho_local AS path", "* EXCEPT (caminho_local, caminho_relativo, origem_tipo)"
     )
-    return with_groups(with_content(wanted, contents, keep_missing=False)).drop("nome_arquivo", "grupo_mescla_padrao")
+    return with_groups(with_content(wanted, contents)).drop("nome_arquivo", "grupo_mescla_padrao")
 
 
 def describe_outputs(lines: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def describe_outputs(lines: DataFrame) -> DataFrame:
     )
 
 
-def _files_to_check(lines: DataFrame, contents: DataFrame | None) -> DataFrame:
+def _files_to_check(lines: DataFrame) -> DataFrame:
     """The file table of ``lines``. A dictionary gets no path, so it is never opened."""
     wanted = ~F.coalesce(is_dictionary("nome_arquivo"), F.lit(False))
-    return with_content(lines.withColumn("path", F.when(wanted, F.expr("nvl(caminho_local, '')"))), contents)
+    return lines.withColumn("path", F.when(wanted, F.expr("nvl(caminho_local, '')")))

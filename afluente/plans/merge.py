@@ -162,7 +162,7 @@ class Merge:
         files = self.outcomes.where("lone AND has_rows").selectExpr(
             *MANIFEST_KEY, "merge_slug", "grupo_mescla", "arquivo_origem", "caminho_local AS path", "size"
         )
-        return with_content(files, self._contents, keep_missing=False)
+        return with_content(files, self._contents)
 
     @cached_property
     def _checked(self) -> tuple[DataFrame, Row]:

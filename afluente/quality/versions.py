@@ -50,7 +50,7 @@ def diff_versions(history: DataFrame, path: str, contents: DataFrame | None = No
             IF(version_no > 1, named_struct('version_no', version_no, 'is_new', true), NULL),
             IF(valid_to IS NOT NULL, named_struct('version_no', version_no + 1, 'is_new', false), NULL))))""",
     )
-    rows = scan_rows(with_content(sides, contents, keep_missing=False))
+    rows = scan_rows(with_content(sides, contents))
     tallies = rows.groupBy(*VERSION_KEY, fields().alias("fields")).agg(
         F.expr("count_if(is_new) AS n_new"), F.expr("count_if(NOT is_new) AS n_old")
     )

@@ -26,7 +26,7 @@ from afluente.functions.cells import LINEAGE, row_columns
 from afluente.functions.text import safe_segment
 from afluente.operators.merge import OUTPUT_KEY
 from afluente.sources.files import as_standard_csv, spread_files
-from afluente.sources.tabular import no_columns, scan_blocks, scan_named, scan_rows
+from afluente.sources.tabular import only, scan_blocks, scan_named, scan_rows
 from afluente.stages import is_saved, read_table, save_table, stage
 from afluente.tasks import flat_map
 
@@ -91,7 +91,7 @@ class GroupOutputs:
 
     def row_counts(self) -> DataFrame:
         """Each output's ``n_rows``, counted from its files."""
-        blocks = scan_blocks(self.files(), keep=no_columns)
+        blocks = scan_blocks(self.files(), keep=only())
         return blocks.groupBy(*OUTPUT_KEY).agg(F.expr("sum(size(rows)) AS n_rows"))
 
     def tally(self, *keys: str) -> DataFrame:

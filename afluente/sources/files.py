@@ -3,7 +3,8 @@
 A file table has a ``path`` column and may have these:
 
 ``content``
-    The file's bytes (null if it is lost). Without this column, files are read from storage.
+    The file's bytes (null if it is lost), which Spark caps at 2 GiB and hands to one task. Without
+    this column, files of any size are read from storage.
 ``format``
     ``csv``, ``xlsx``, ``xls`` or ``ods``, where the suffix of ``path`` should not decide.
 ``encoding``, ``sep``
@@ -29,15 +30,16 @@ from pyspark.sql import functions as F
 
 from afluente import storage
 from afluente.functions.names import TABLE_FORMATS, file_format
-from afluente.operators.joins import attach_contents
+from afluente.operators.joins import join_contents
 from afluente.sources import delimited
 from afluente.stages import materialize
-from afluente.tasks import FILE_COST_BYTES, deal, flat_map, task_bytes, whole_file_bytes
+from afluente.tasks import FILE_COST_BYTES, deal, flat_map, task_bytes, use_all_cores, whole_file_bytes
 
 MISSING = "the file does not exist"
 
 _FILE_COLUMNS = ("path", "format", "content", "encoding", "sep", "start", "end", "quoted", "required")
 _RANGES_PER_TASK = 4
+_MAX_BROADCAST_PATHS = 500_000
 
 
 class UnreadableFile(ValueError):
@@ -100,11 +102,29 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.selectExpr("path", "length AS size")
 
 
-def with_content(files: DataFrame, contents: DataFrame | None, keep_missing: bool = True) -> DataFrame:
-    """Give each file the ``content`` that ``contents`` holds for its ``path``, if there is such a table."""
+def with_content(files: DataFrame, contents: DataFrame | None) -> DataFrame:
+    """If there is a table of ``contents``, the files that it has, each with its ``content``."""
     if contents is None:
         return files
-    return attach_contents(files, contents.select("path", "content"), "path", keep_missing)
+    joined = join_contents(files, contents.select("path", "content"), "path")
+    return use_all_cores(joined, *files.columns, scan=contents)
+
+
+def describe_files(
+    files: DataFrame, contents: DataFrame | None, describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add to each file the one row of facts, with an ``error``, that ``describe`` makes of it.
+
+    A table of ``contents`` is described where it lies, each file once, and only the facts are joined.
+    So no bytes are shuffled however long the list of files is; a short list also narrows the work.
+    """
+    if contents is None:
+        return describe(files)
+    listed = contents.select("path", "content")
+    if files.count() <= _MAX_BROADCAST_PATHS:
+        listed = listed.join(F.broadcast(files.select("path")), "path", "left_semi")
+    described = files.join(describe(use_all_cores(listed, "path", scan=contents)), "path", "left")
+    return described.withColumn("error", F.expr(f"IF(format IS NULL, '{MISSING}', error)"))
 
 
 def read_bytes(files: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from afluente import storage
 from afluente.functions.urls import without_fragment
 from afluente.operators.crawl import walk_recorded
-from afluente.operators.joins import attach_contents
-from afluente.tasks import flat_map
+from afluente.operators.joins import join_contents
+from afluente.tasks import flat_map, use_all_cores
 
 RECEIPT = "n_bytes long, sha256 string, error string"
 
@@ -78,8 +78,12 @@ class Snapshot:
 
     def download(self, requests: DataFrame) -> DataFrame:
         bodies = self.tables["remote_files"].selectExpr("url AS address", "status", "content")
-        answers = attach_contents(requests.withColumn("address", without_fragment("url")), bodies, "address")
-        answers = answers.selectExpr(*requests.columns, "content", f"{_failure('content')} AS error")
+        addressed = requests.withColumn("address", without_fragment("url"))
+        # A left join could only shuffle or broadcast the bodies, so unknown URLs are added separately.
+        unknown = addressed.join(bodies.select("address"), "address", "left_anti")
+        joined = join_contents(addressed, bodies, "address").unionByName(unknown, allowMissingColumns=True)
+        spread = use_all_cores(joined, "path", scan=bodies)
+        answers = spread.selectExpr(*requests.columns, "content", f"{_failure('content')} AS error")
         return flat_map(answers, _store, ["path", "content", "error"], RECEIPT)
 
 

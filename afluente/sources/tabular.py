@@ -29,11 +29,6 @@ ColumnFilter = Callable[[str], bool]
 _SHEET_BLOCK_ROWS = 4_096
 
 
-def no_columns(name: str) -> bool:
-    """The column filter for scans that only count rows."""
-    return False
-
-
 def only(*names: str) -> ColumnFilter:
     """The column filter that accepts just ``names``."""
     return frozenset(names).__contains__
@@ -73,6 +68,13 @@ def scan_blocks(files: DataFrame, keep: ColumnFilter | None = None) -> DataFrame
     return map_files(spread_ranges(files), partial(_scan_rows, keep=keep), outputs)
 
 
+def count_rows(files: DataFrame) -> DataFrame:
+    """Read each of the distinct ``files`` through, keeping no column. Adds ``n_rows`` and ``error``."""
+    blocks = scan_blocks(files, keep=only())
+    file = [name for name in blocks.columns if name not in ("names", "start", "first_row", "rows")]
+    return blocks.groupBy(*file).agg(F.expr("sum(size(rows)) AS n_rows"))
+
+
 def explode_rows(blocks: DataFrame) -> DataFrame:
     """One row per data row of ``scan_blocks``, with its values in ``cells``."""
     return blocks.selectExpr("*", "explode(rows) AS cells").drop("rows", "start", "first_row", "error")

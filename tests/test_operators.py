@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from afluente.operators.joins import attach_contents
+from afluente.operators.joins import join_contents
 from afluente.operators.ordered import exact_median, magnitude, with_previous, with_running_total
 from afluente.operators.similarity import connected_components, similarity_links
 from afluente.sinks.keyed import KeyedTable
@@ -50,8 +50,8 @@ def test_median_is_exact(skewed):
 def test_a_file_that_most_rows_ask_for_is_joined_in_several_tasks(spark):
     rows = spark.range(3_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id > 9 THEN string(id) END AS key")
     contents = spark.range(0, 2_000, 1, 3).selectExpr("IF(id = 0, 'hot', string(id)) AS key", "id AS content")
-    joined = attach_contents(rows, contents, "key").withColumn("task", F.spark_partition_id()).collect()
-    assert_same_rows([row[:-1] for row in joined], rows.join(contents, "key", "left").collect())
+    joined = join_contents(rows, contents, "key").withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], rows.join(contents, "key").collect())
     assert max(map(len, grouped((row for row in joined if row.key == "hot"), lambda row: row.task).values())) < 750
 
 
