@@ -85,6 +85,8 @@ def walk_recorded(roots: DataFrame, pages: DataFrame, entries: DataFrame) -> Dat
 
 def _recorded_links(roots: DataFrame, pages: DataFrame, entries: DataFrame) -> DataFrame:
     """The links of every listing within each root, and one from nowhere to the root itself."""
+    # Folders are always requested with a final slash, so no walk gets an answer recorded without one.
+    pages, entries = (answers.where("endswith(url, '/')") for answers in (pages, entries))
     http_roots = roots.where(f"kind = '{HTTP_LISTING}'").withColumn("scope", scope("root"))
     scoped_pages = pages.withColumn("scope", scope("url")).withColumn("scope", folder_prefixes("scope"))
     own_pages = use_all_cores(scoped_pages.join(http_roots, "scope"), "url", scan=pages)
@@ -97,7 +99,9 @@ def _folders_in_doubt(links: DataFrame) -> DataFrame:
     """The listed folders that some step of the way down from their root has no link for."""
     downward = links.where("startswith(url, folder) AND substr(url, length(folder) + 1) RLIKE r'\\A[^/]*/\\z'")
     folders = links.where("folder != root").select("root", "folder").distinct()
-    steps = folders.withColumn("url", folder_prefixes("folder")).where("NOT startswith(root, url) OR url = folder")
+    # The root and what is above it need no link, unless the folder is not spelled as one below the root.
+    needs_link = "NOT (startswith(root, url) AND startswith(folder, root))"
+    steps = folders.withColumn("url", folder_prefixes("folder")).where(needs_link)
     return steps.join(downward.where("is_folder"), ["root", "url"], "left_anti").select("root", "folder").distinct()
 
 

@@ -51,11 +51,13 @@ def whole_file_bytes(spark: SparkSession, n_bytes: int) -> int:
 def deal(rows: DataFrame, cost: str, n_rows: int, total_cost: int) -> DataFrame:
     """Deal ``rows`` out to tasks like cards, in falling order of the SQL ``cost``, which is in bytes."""
     spark = rows.sparkSession
-    by_cost = math.ceil(total_cost / task_bytes(spark, total_cost))
+    # Rows differ in cost, so a few tasks per core finish more evenly than one.
+    by_cost = math.ceil(total_cost / task_bytes(spark, total_cost // 3))
     n_tasks = max(1, min(n_rows, spark.sparkContext.defaultParallelism), by_cost)
     # Sorting by every column gives a repeated task attempt the same order, and so the same deal.
     ordered = rows.selectExpr("*", f"-({cost}) AS _order").sortWithinPartitions("_order", *rows.columns)
-    turn = f"int((monotonically_increasing_id() % shiftleft(1L, 33) + spark_partition_id() * 7919L) % {n_tasks})"
+    # Rows take turns, and each input partition starts at a task of its own.
+    turn = f"int(pmod(monotonically_increasing_id() + spark_partition_id() * 7919L, {n_tasks}))"
     return ordered.selectExpr("*", f"{turn} AS _task").repartitionById(n_tasks, "_task").drop("_order", "_task")
 
 

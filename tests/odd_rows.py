@@ -78,6 +78,7 @@ _PAGES = {
     "x/y/": '<a href="z/"><a href="/pub/loop/">',
     "x/y/z/": '<a href="/pub/sheet_X.XLS"><a href="/pub/marked%20latin_X.csv">',
     "loop/": '<a href="/pub/x/y/"><a href="/pub/blank_X.csv">',
+    "a/no_slash": '<a href="never.csv">',
     "island/": '<a href="inner/">',
     "island/inner/": '<a href="/pub/island/"><a href="lost.csv">',
 }
@@ -108,6 +109,7 @@ def _catalog() -> list[tuple]:
         "HTTP:",
         "ftp:///.csv",
     ]
+    data += [f"{WEB}island/?sorted", f"{WEB}island//"]
     rows = [("../odd", "data", url, None, "Ǆ ﬁ e\u0301 ½ ß_") for url in data]
     rows += [("mensalidades", "data", f"{WEB}premiums.csv", None, "---"), ("unused", "other", WEB, None, None)]
     names = (None, "../d.csv", "../d.csv", "")
@@ -173,6 +175,7 @@ def odd_rows() -> dict[str, list[tuple]]:
             (FTP, "link", "link", True),
             (FTP, "two/steps", "dir", True),
             (f"{FTP}a b/", "100% é.CSV", None, False),
+            (f"{FTP}a b", "never.csv", "file", False),
             (f"{FTP}link/", "no.csv", "file", False),
             (f"{FTP}two/steps/", "yes.csv", "file", False),
         ],
