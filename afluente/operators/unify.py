@@ -87,21 +87,23 @@ def unified_columns(outputs: GroupOutputs, dataset: str | None = None) -> DataFr
     )
 
 
-def unified_table(outputs: GroupOutputs, dataset: str = "", columns: DataFrame | None = None) -> DataFrame:
+def unified_table(
+    outputs: GroupOutputs, dataset: str = "", columns: DataFrame | None = None, lone_files: DataFrame | None = None
+) -> DataFrame:
     """All of a dataset's merged rows as one typed table, with lineage last.
 
     ``columns`` is a stored ``unified_columns``; passing it saves the scan that finds the types.
+    ``lone_files`` is a file table, with lineage, of unmerged files whose rows belong in the table too.
+    Text is cast only once all types are widened, so a value that ends up a string keeps its spelling.
     """
-    columns = unified_columns(outputs, dataset) if columns is None else columns
     this = F.col("dataset") == dataset
-    types = _collect_types(columns.where(this))
-    return _select_typed(outputs.named(list(types), this), types)
-
-
-def typed_table(files: DataFrame) -> DataFrame:
-    """The rows of a file table with lineage columns as one typed table, for files that were not merged."""
-    types = _collect_types(infer_column_types(scan_columns(files, is_data_column), []))
-    return _select_typed(scan_named(files, [*types, *LINEAGE]), types)
+    types = _collect_types((unified_columns(outputs, dataset) if columns is None else columns).where(this))
+    if lone_files is None:
+        return _select_typed(outputs.named(list(types), this), types)
+    for name, own in _collect_types(infer_column_types(scan_columns(lone_files, is_data_column), [])).items():
+        types[name] = _wider(types.get(name, own), own)
+    merged, lone = outputs.named(list(types), this), scan_named(lone_files, [*types, *LINEAGE])
+    return _select_typed(merged, types).union(_select_typed(lone, types))
 
 
 def union_relaxed(tables: Sequence[DataFrame]) -> DataFrame:
@@ -118,12 +120,12 @@ def union_relaxed(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(widen, tables))
 
 
-def _collect_types(columns: DataFrame) -> dict[str, str]:
+def _collect_types(columns: DataFrame) -> dict[str, DataType]:
     schema = sorted(columns.select("position", "column_name", "data_type").collect())
-    return {name: data_type for _, name, data_type in schema}
+    return {name: DataType.fromDDL(data_type) for _, name, data_type in schema}
 
 
-def _select_typed(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+def _select_typed(rows: DataFrame, types: dict[str, DataType]) -> DataFrame:
     return rows.select(*(rows["row"][name].cast(data_type).alias(name) for name, data_type in types.items()), *LINEAGE)
 
 

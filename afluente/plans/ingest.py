@@ -80,6 +80,7 @@ class Ingest:
 
     def run(self) -> Ingest:
         """Do whatever is left: stage every file, then write the manifests and the outcomes."""
+        # Both writes need the staged files, so those are finished before the two run side by side.
         _ = self.manifest
         concurrently(self.spark, lambda: self.manifest_files, lambda: self.outcomes)
         return self

@@ -28,7 +28,7 @@ from afluente.operators.merge import (
     with_groups,
 )
 from afluente.operators.packing import assign_tasks
-from afluente.operators.unify import typed_table, unified_table, union_relaxed
+from afluente.operators.unify import unified_table
 from afluente.session import unique_name
 from afluente.sinks.outputs import GroupOutputs
 from afluente.sinks.parts import write_parts
@@ -152,10 +152,9 @@ class Merge:
     def unified(self, dataset: str = "") -> DataFrame:
         """A dataset's outputs, rows of earlier merges included, and its lone files as one typed table."""
         this = F.col("dataset") == dataset
-        tables = [unified_table(self.outputs, dataset)]
-        if not self.outcomes.where(this).where("lone AND has_rows").isEmpty():
-            tables.append(typed_table(self.lone_files().where(this)))
-        return union_relaxed(tables).selectExpr(f"* EXCEPT ({', '.join(LINEAGE)})", *LINEAGE)
+        has_lone_files = not self.outcomes.where(this).where("lone AND has_rows").isEmpty()
+        lone_files = self.lone_files().where(this) if has_lone_files else None
+        return unified_table(self.outputs, dataset, lone_files=lone_files)
 
     def lone_files(self) -> DataFrame:
         """The file table, with lineage, of the manifests of one file."""

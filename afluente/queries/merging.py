@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from afluente.functions.cells import LINEAGE, fields
 from afluente.operators.merge import MANIFEST_KEY, OUTPUT_KEY, count_lines, line_outcomes, lone_lines
 from afluente.operators.reports import index_tables, summarize_runs
-from afluente.operators.unify import unified_columns
+from afluente.operators.unify import unified_columns, unified_table
 from afluente.plans.ingest import Ingest
 from afluente.plans.load import merge_ingested
 from afluente.plans.merge import Merge, merge_lines
@@ -50,9 +50,10 @@ def unified_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified_hospital_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the hospital dataset, and give its events, items and payments as one typed table."""
+    """Merge the hospital dataset, and give its event, item and payment outputs as one typed table."""
     tables = Tables(spark, data_dir)
-    return _merge(tables, tables["manifest_rows"].where("dataset = 'hospitalar'")).run().unified("hospitalar")
+    merge = _merge(tables, tables["manifest_rows"].where("dataset = 'hospitalar'")).run()
+    return unified_table(merge.outputs, "hospitalar")
 
 
 def csv_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+
+from afluente.sources.files import as_standard_csv, list_files
+from afluente.sources.tabular import scan_named
 
 # RFC 4180 quoting. By default Spark escapes quotes with a backslash and trims values.
 _DIALECT = {
@@ -24,6 +26,6 @@ def write_csv(table: DataFrame, path: str, append: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read what ``write_csv`` wrote, as text. Empty text comes back as null."""
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    """Read ``columns`` of what ``write_csv`` wrote, as unchanged text. Empty text comes back as null."""
+    rows = scan_named(as_standard_csv(list_files(spark, path)), [name.lower() for name in columns])
+    return rows.select(*(rows["row"][name.lower()].alias(name) for name in columns))

@@ -231,6 +231,7 @@ def odd_rows() -> dict[str, list[tuple]]:
             (-2, None, None, None, None, None, None, ""),
             (-3, None, None, None, None, None, None, '""'),
             (-4, None, None, None, None, None, None, "lone\rreturn\t"),
+            (-5, None, None, None, None, None, None, '\0"\0'),
         ],
     }
 

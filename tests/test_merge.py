@@ -144,6 +144,12 @@ def test_a_lone_file_is_served_without_an_output(staged, tmp_path):
     assert [tuple(row) for row in merge.unified("d").collect()] == [(1, "x_A.csv", "A")]
 
 
+def test_a_number_widened_to_text_keeps_its_spelling(staged, tmp_path):
+    merge_lines(staged({"1_A.csv": "a\n1.50\n", "2_A.csv": "a\n1e3\n"}), tmp_path / "out")
+    unified = merge_lines(staged({"lone.csv": "a\ntext\n"}), tmp_path / "out").unified("d")
+    assert sorted(row.a for row in unified.collect()) == ["1.50", "1e3", "text"]
+
+
 def test_a_merge_that_reads_nothing_fails(staged, tmp_path):
     with pytest.raises(NothingRead):
         merge_lines(staged({"empty.csv": "", "dicionario.csv": "a\n1\n"}), tmp_path / "out")
