@@ -65,7 +65,7 @@ def _remote(spark: SparkSession, options: argparse.Namespace) -> Remote:
 def _parser() -> argparse.ArgumentParser:
     dataset, network, staging, merging = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     dataset.add_argument("--dataset", default="", help="subfolder of the output folder to use")
-    network.add_argument("--connections", type=int, default=Live.connections, help="requests open at once")
+    network.add_argument("--connections", type=int, default=Live.connections, help="tasks that make requests")
     network.add_argument("--snapshot", help="folder of recorded server answers to use instead of the network")
     staging.add_argument("--staging", required=True, help="folder for downloads, extracted files and manifests")
     staging.add_argument("--max-zip-depth", type=int, default=MAX_ZIP_DEPTH, help="how deep archives may nest")

@@ -99,5 +99,6 @@ class Refresh(Ingest):
 
 
 def _store_rows(lines: DataFrame, contents: DataFrame | None = None) -> DataFrame:
-    rows = scan_rows(line_files(lines, contents), is_data_column)
+    """The rows of lines that were found readable. One that no longer is fails the write, to keep URLs whole."""
+    rows = scan_rows(line_files(lines, contents).withColumn("required", F.lit(True)), is_data_column)
     return rows.select(*STORE_KEY, "arquivo_origem", "grupo_mescla", "names", "cells")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from afluente.functions import urls
 from afluente.functions.names import group_key
 from afluente.functions.values import parse_amount, parse_code, parse_date, parse_integer
-from afluente.operators.merge import check_lines, is_data_column, line_files, mergeable_lines, with_groups
+from afluente.operators.merge import OUTPUT_KEY, check_lines, is_data_column, line_files, mergeable_lines, with_groups
 from afluente.plans.catalog import download_raw
 from afluente.quality.cleaning import apply_schema, name_map, standardize
 from afluente.quality.defects import audit_csv_files
@@ -123,9 +123,11 @@ def column_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned layer by dataset and group, with the map from old to new column names."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, "cleaned")
     layouts = with_groups(check_lines(mergeable_lines(tables["manifest_rows"]), tables.staged()).where("has_rows"))
+    # Every task holds rows of many groups, and would otherwise write a small file for each.
+    rows = standardize(_merged_files(spark, data_dir)).hint("rebalance", *OUTPUT_KEY)
     cleaned, _ = concurrently(
         spark,
-        lambda: save_divided(standardize(_merged_files(spark, data_dir)), f"{folder}/rows", ["dataset", "merge_slug"]),
+        lambda: save_divided(rows, f"{folder}/rows", OUTPUT_KEY),
         lambda: save_table(name_map(layouts), f"{folder}/names"),
     )
     return cleaned

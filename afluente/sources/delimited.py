@@ -34,6 +34,7 @@ BLOCK_BYTES = 512 << 10
 
 # Below this size, setting up Arrow's parser costs more than Python's takes.
 _ARROW_MIN_BYTES = 16 << 10
+_MAX_RECORD_BYTES = 1 << 30
 _LINE_BREAK = re.compile(rb"[\r\n]")
 
 
@@ -190,8 +191,10 @@ def _read_lines(stream: BinaryIO, end: int) -> bytes:
 
 
 def _rest_of_record(stream: BinaryIO, sep: str, quoted: bool) -> bytes:
-    lines = []
+    rest = bytearray()
     while quoted and (line := _read_line(stream)):
-        lines.append(line)
+        rest += line
         quoted = ends_quoted(line, sep, quoted=True)
-    return b"".join(lines)
+        if len(rest) > _MAX_RECORD_BYTES:
+            raise OverflowError(f"a quote before byte {stream.tell() - len(rest)} opens a field too long to hold")
+    return bytes(rest)

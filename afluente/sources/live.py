@@ -33,7 +33,7 @@ _PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
 class Live:
     """A ``Remote`` that goes to the network.
 
-    At most ``connections`` requests are open at once, however large the cluster. A failure that
+    Each kind of request is made by at most ``connections`` tasks, however large the cluster. A failure that
     may pass (a timeout, a dropped connection, a busy server) is tried ``attempts`` times, with
     pauses that start at ``pause`` seconds and double. Linked folders can make a server's tree
     endless, so a folder more than ``max_folder_depth`` segments deep is recorded as failed.

@@ -124,7 +124,11 @@ def open_blocks(file: TableFile, keep: ColumnFilter | None = None) -> Iterator[t
             names, kept = _kept_columns(header, keep)
             blocks = (ListBlock([[row[at] for at in kept] for row in run]) for run in batched(rows, _SHEET_BLOCK_ROWS))
         filled = filter(len, blocks)
-        yield names, chain([next(filled, ListBlock([]))], filled)
+        try:
+            yield names, chain([next(filled, ListBlock([]))], filled)
+        except Exception as error:
+            error.add_note(f"while reading {file.path}")
+            raise
 
 
 def _kept_columns(header: list[str], keep: ColumnFilter | None) -> tuple[list[str], list[int]]:

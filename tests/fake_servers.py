@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import ftplib
 import io
+import socket
 import sys
 import urllib.request
 from email.message import Message
 from functools import partial
 from pathlib import Path
+from urllib.error import URLError
 from urllib.parse import quote, unquote
 from urllib.response import addinfourl
 
@@ -56,6 +58,8 @@ class _Http(urllib.request.HTTPSHandler):
         assert request.timeout == 300 and request.selector.isascii() and " " not in request.selector
         path, headers = unquote(request.selector.partition("?")[0]), Message()
         busy = self.site.note(f"{request.get_method()} {path}")
+        if request.host != "data.example":
+            raise URLError(socket.gaierror("unknown host"))
         body = self.site.files.get(path)
         if path.endswith("/") and (names := self.site.children(path)):
             body = "".join(f'<a href="{quote(name)}">' for name in ("../", "/private/", path, *names)).encode()

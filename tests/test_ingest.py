@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -60,6 +59,15 @@ def test_a_tree_is_mirrored_and_failures_are_recorded(spark, site, tmp_path, ser
     assert requests.count("LOGIN") == requests.count("CLOSE")
 
 
+def test_unknown_hosts_are_not_asked_again_and_local_files_never(spark, site, tmp_path):
+    addresses = [f"file://localhost{site.log}", *(f"https://nowhere.example/{n}.csv" for n in range(20))]
+    rows = [(url, str(tmp_path / f"files/{n}")) for n, url in enumerate(addresses)]
+    receipts = site.remote().download(spark.createDataFrame(rows, "url string, path string")).collect()
+    assert len(receipts) == 21 and all(row.error for row in receipts)
+    assert len(site.requests()) <= site.remote().connections
+    assert not list((tmp_path / "files").iterdir())
+
+
 def test_an_endless_tree_ends_in_a_recorded_failure(spark, site, tmp_path):
     load = Ingest(sources_from_urls(spark, f"{WEB}/mirror/"), tmp_path, remote=site.remote(max_folder_depth=2))
     assert [(row.url, row.error) for row in load.offered.collect()] == [
@@ -144,7 +152,7 @@ def test_refreshes_replace_changed_files_and_keep_the_rest(spark, site, tmp_path
         assert outcomes == {unchanged: "skipped", changed: outcome, failing: "failed", "withdrawn": "skipped"}
         assert values(store.read().selectExpr("cells[0] AS n")) == ["1", "old", "old", "old"]
     assert "GET /book.xlsx" not in site.requests()
-    assert len(list(Path(tmp_path).glob("staging/*/2/downloads/x_DET.zip"))) == 1
+    assert len(list(tmp_path.glob("staging/*/2/downloads/x_DET.zip"))) == 1
 
 
 @pytest.mark.parametrize(
