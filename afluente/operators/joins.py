@@ -23,15 +23,15 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(stored) if counts["n_rows"] <= max_rows else stored
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], frequency: str) -> DataFrame:
-    """An inner join that shares a frequent key out among tasks.
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that shares a key which is frequent on both sides out among tasks.
 
-    On both sides, the column ``frequency`` tells about how many rows have the row's key. A key's
-    right rows are split among salts in proportion to that, and its left rows are copied to each.
+    A key's right rows are split among salts in proportion to their number, and its left rows are
+    copied to each. ``right`` is read twice, so it should be cheap to compute or stored.
     """
-    n_salts = f"({frequency} DIV {_ROWS_PER_SALT} + 1)"
-    copied = left.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-    split = right.selectExpr(f"* EXCEPT ({frequency})", f"pmod(xxhash64(*), {n_salts}) AS _salt")
+    salts = right.groupBy(*keys).agg(F.expr(f"count(*) DIV {_ROWS_PER_SALT} + 1 AS _n_salts"))
+    copied = left.join(salts, keys).selectExpr(*left.columns, "explode(sequence(0, _n_salts - 1)) AS _salt")
+    split = right.join(salts, keys).selectExpr(*right.columns, "pmod(xxhash64(*), _n_salts) AS _salt")
     spread = copied.repartition(left.sparkSession.sparkContext.defaultParallelism, *keys, "_salt")
     return spread.join(split, [*keys, "_salt"]).drop("_salt")
 

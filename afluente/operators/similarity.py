@@ -34,7 +34,7 @@ def similarity_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(frequency, item))) AS ranked"))
         .selectExpr("id", "ranked.item AS items", "posexplode(ranked) AS (rank, entry)")
         .where(f"{q} * rank <= {q - p} * size(items) AND entry.frequency > 1")
-        .selectExpr("id", "items", "rank", "entry.*")
+        .selectExpr("id", "items", "rank", "entry.item")
     )
     pivots = ranked.groupBy("item").agg(F.expr("min(struct(size(items), id, items)) AS pivot"))
     fronts = materialize(
@@ -43,12 +43,12 @@ def similarity_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
         )
     )
     partners = "explode(IF(near_pivot, array(false), array(false, true))) AS near_pivot"
-    larger = fronts.selectExpr("id AS a", "items", "item", "frequency", partners)
+    larger = fronts.selectExpr("id AS a", "items", "item", partners)
     # The smaller set of a pair must have the shared item even nearer to its front.
     smaller = fronts.where(f"{q + p} * rank <= {q - p} * size(items)").selectExpr(
-        "id AS b", "items AS other", "item", "frequency", "near_pivot"
+        "id AS b", "items AS other", "item", "near_pivot"
     )
-    pairs = salted_join(larger, smaller, ["item", "near_pivot"], "frequency").where(
+    pairs = salted_join(larger, smaller, ["item", "near_pivot"]).where(
         f"(size(other) < size(items) OR size(other) = size(items) AND b < a) AND {similar('items', 'other')}"
     )
     through_pivots = fronts.where("near_pivot AND id != pivot_id").selectExpr("id AS a", "pivot_id AS b")

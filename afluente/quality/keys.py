@@ -37,8 +37,7 @@ def suggest_join_keys(files: DataFrame, min_overlap: float = 0.2, min_distinct:
     sketches = materialize(columns.where(f"n_seen >= {min_distinct}"))
 
     probes = sketches.selectExpr("id", f"explode(slice(lows, 1, {_PROBES})) AS probe")
-    shared = probes.join(probes.groupBy("probe").count().where("count > 1"), "probe")
-    met = salted_join(shared.withColumnRenamed("id", "a"), shared.withColumnRenamed("id", "b"), ["probe"], "count")
+    met = salted_join(probes.withColumnRenamed("id", "a"), probes.withColumnRenamed("id", "b"), ["probe"])
     pairs = met.where("struct(a.dataset, a.merge_slug) < struct(b.dataset, b.merge_slug)").select("a", "b").distinct()
 
     label = "concat_ws('/', id.dataset, id.merge_slug, id.column_name)"

@@ -94,13 +94,11 @@ def _column_summaries(files: DataFrame) -> DataFrame:
 
 
 def _candidates(columns: DataFrame) -> DataFrame:
-    clue = [*OUTPUT_KEY, "clue"]
     clues = columns.selectExpr(
         *COLUMN_KEY, "first_line_id", "explode(concat(words, CAST(map_keys(shapes) AS ARRAY<STRING>))) AS clue"
     )
-    shared = clues.join(clues.groupBy(*clue).count().where("count > 1"), clue)
-    earlier = shared.withColumnsRenamed({"column_name": "old_name", "first_line_id": "since"})
-    met = salted_join(earlier, shared.withColumnRenamed("column_name", "new_name"), clue, "count")
+    earlier = clues.withColumnsRenamed({"column_name": "old_name", "first_line_id": "since"})
+    met = salted_join(earlier, clues.withColumnRenamed("column_name", "new_name"), [*OUTPUT_KEY, "clue"])
     return met.where("since < first_line_id").select(*OUTPUT_KEY, "old_name", "new_name", "first_line_id").distinct()
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from afluente.operators.joins import join_contents
+from afluente.operators.joins import join_contents, salted_join
 from afluente.operators.ordered import exact_median, magnitude, with_previous, with_running_total
 from afluente.operators.similarity import connected_components, similarity_links
 from afluente.sinks.keyed import KeyedTable
@@ -47,6 +47,11 @@ def test_median_is_exact(skewed):
     )
 
 
+def test_salting_loses_and_adds_no_pair(skewed):
+    left, right = skewed.where("n < -270").select("key", "n"), skewed.selectExpr("key", "value")
+    assert_same_rows(salted_join(left, right, ["key"]).collect(), left.join(right, "key").collect())
+
+
 def test_a_file_that_most_rows_ask_for_is_joined_in_several_tasks(spark):
     rows = spark.range(3_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id > 9 THEN string(id) END AS key")
     contents = spark.range(0, 2_000, 1, 3).selectExpr("IF(id = 0, 'hot', string(id)) AS key", "id AS content")

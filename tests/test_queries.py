@@ -227,10 +227,18 @@ def test_price_quantiles_are_within_one_percent_of_their_rank(rows, data_dir):
 
 
 @jobs(indicators.stay_cost_model)
-def test_cost_model_scores_every_billed_stay(rows, data_dir):
-    sql = f"SELECT stay_id, stay_id % 5 = 0, ln(amount) FROM ({checking_sql('stay_facts')}) WHERE amount > 0"
-    assert_same_rows([row[:3] for row in rows], run_sql(sql, data_dir)[1])
-    assert all(math.isfinite(row.predicted) for row in rows)
+def test_cost_model_scores_every_billed_stay_at_least_as_well_as_a_line(rows, data_dir):
+    sql = f"""SELECT stay_id, stay_id % 5 = 0, ln(amount), ln(1 + greatest(days, 0))
+        FROM ({checking_sql("stay_facts")}) WHERE amount > 0 ORDER BY stay_id"""
+    stays = run_sql(sql, data_dir)[1]
+    assert_same_rows([row[:3] for row in rows], [stay[:3] for stay in stays])
+    _, held_out, cost, log_days = map(np.array, zip(*stays, strict=True))
+    predicted = np.array([row.predicted for row in sorted(rows)])
+    assert np.isfinite(predicted).all()
+    # With fewer stays to learn from, chance decides the comparison.
+    if (~held_out).sum() >= 1_000:
+        line = np.polyval(np.polyfit(log_days[~held_out], cost[~held_out], 1), log_days)
+        assert np.linalg.norm((predicted - cost)[held_out]) <= np.linalg.norm((line - cost)[held_out])
 
 
 @jobs(indicators.operator_peer_groups)
