@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from afluente.stages import materialize_counting
 
 _ROWS_PER_SALT = 256
+_ROWS_PER_COPY = 16
 # Any key beyond the thousand most frequent has less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 
@@ -47,9 +48,11 @@ def join_contents(rows: DataFrame, contents: DataFrame, key: str) -> DataFrame:
     hot = dict(counts.orderBy(F.desc("count")).head(_MAX_HOT_KEYS))
     if not hot:
         return rows.join(contents, key)
-    n_salts = F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit([n // 16 for n in hot.values()])), key)
-    copies = contents.where(F.col(key).isin(*hot)).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    spread = copies.repartition(rows.sparkSession.sparkContext.defaultParallelism, key, "_salt")
-    salted = rows.where(F.col(key).isin(*hot)).withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
-    multiplied = salted.join(spread.hint("merge"), [key, "_salt"]).drop("_salt")
-    return rows.where(~F.col(key).isin(*hot)).join(contents, key).unionByName(multiplied)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # A few copies per core spread evenly; more would only burden the task that makes them.
+    n_copies = [min(n_rows // _ROWS_PER_COPY, 8 * cores) for n_rows in hot.values()]
+    is_hot, n_salts = F.col(key).isin(*hot), F.try_element_at(F.map_from_arrays(F.lit([*hot]), F.lit(n_copies)), key)
+    copies = contents.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salted = rows.where(is_hot).withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    multiplied = salted.join(copies.repartition(cores, key, "_salt").hint("merge"), [key, "_salt"]).drop("_salt")
+    return rows.where(~is_hot).join(contents, key).unionByName(multiplied)

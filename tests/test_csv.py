@@ -1,4 +1,7 @@
-"""Reading CSV bytes: dialects, quoting, and byte ranges that must add up to the whole file."""
+"""Reading CSV bytes: dialects, quoting, and byte ranges that must add up to the whole file.
+
+The malformed text and bytes are made up for the tests.
+"""
 
 from __future__ import annotations
 

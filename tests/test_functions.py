@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from afluente.functions import names, text, urls, values
 from tests import naive
 
+# Pieces of made-up names and URLs, which the tests scramble.
 FRAGMENTS = [
     *"aZ._-/ %+?#:\n\tßº½ﬁŁǄİ٣é数😀",
     *("e\u0301", "\u0903", "pda", "PDA-", "-202401", "_1", "http:", "//", "%C3%A9", "%E9", "%2F", "%ED%A0%80"),

@@ -1,4 +1,4 @@
-"""Loads through the network clients, against servers that exist only in memory."""
+"""Loads through the network clients, against made-up servers and files that exist only in memory."""
 
 from __future__ import annotations
 

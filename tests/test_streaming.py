@@ -56,6 +56,7 @@ def test_each_manifest_line_is_merged_once(spark, feed):
 
 
 def test_each_archive_is_stored_once(feed):
+    # The damaged archive is made up for the test.
     archive = zip_of(("a.csv", "n\n1\n2\n"), ("empty.csv", ""), ("notes.txt", ""))
     bodies = {
         "x_A.zip": archive,
