@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afluente.stages import materialize_counting
@@ -24,6 +24,15 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(stored) if counts["n_rows"] <= max_rows else stored
 
 
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate ``rows`` by ``keys``, for joining back to a table in which one key may dominate.
+
+    Spark splits a skewed join among tasks only if it shuffles both sides for that join. The extra
+    grouping column keeps it from reusing this aggregation's partitions instead.
+    """
+    return rows.groupBy(*keys, F.hash(*keys).alias("_spread")).agg(*aggregates).drop("_spread")
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that shares a key which is frequent on both sides out among tasks.
 

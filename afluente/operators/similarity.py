@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afluente.operators.joins import salted_join
+from afluente.operators.joins import per_key, salted_join
 from afluente.stages import materialize, materialize_counting
 
 
@@ -65,11 +65,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(links.selectExpr("greatest(a, b) AS id", "least(a, b) AS component").distinct())
     changing = True
     while changing:
-        above = edges.groupBy(F.expr("id AS component")).agg(F.expr("min(component) AS smallest"))
+        above = per_key(edges, ["id"], F.expr("min(component) AS smallest")).withColumnRenamed("id", "component")
         lifted = edges.join(above, "component", "left").selectExpr(
             "id", "nvl(smallest, component) AS component", "smallest IS NOT NULL AS moved"
         )
-        lowest = lifted.groupBy("id").agg(F.expr("min(component) AS smallest"))
+        lowest = per_key(lifted, ["id"], F.expr("min(component) AS smallest"))
         rewired = lifted.join(lowest, "id").selectExpr(
             "IF(component = smallest, id, component) AS id",
             "smallest AS component",

@@ -33,10 +33,10 @@ _LIST_ITEM_BYTES = 64
 
 def task_bytes(spark: SparkSession, n_bytes: int) -> int:
     """How many of ``n_bytes`` one task should take, so that all cores work and no task is huge."""
-    cores, largest = spark.sparkContext.defaultParallelism, _byte_setting(spark, "maxPartitionBytes")
+    cores, largest = spark.sparkContext.defaultParallelism, file_setting(spark, "maxPartitionBytes")
     tasks_per_core = max(math.ceil(n_bytes / (cores * largest)), 1)
     share = math.ceil(n_bytes / (cores * tasks_per_core))
-    return min(largest, max(_byte_setting(spark, "openCostInBytes"), share, 1))
+    return min(largest, max(file_setting(spark, "openCostInBytes"), share, 1))
 
 
 def whole_file_bytes(spark: SparkSession, n_bytes: int) -> int:
@@ -44,7 +44,7 @@ def whole_file_bytes(spark: SparkSession, n_bytes: int) -> int:
 
     Finding where to cut a file takes an extra pass over it, which pays only if it would hold the job up.
     """
-    usual = _byte_setting(spark, "maxPartitionBytes")
+    usual = file_setting(spark, "maxPartitionBytes")
     return max(usual // 8, min(4 * usual, 3 * n_bytes // (2 * spark.sparkContext.defaultParallelism)))
 
 
@@ -90,7 +90,7 @@ def flat_map(
     added_fields = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _settle_worker()
+        settle_worker()
         with resource() if resource else nullcontext() as opened:
             call = partial(task, opened) if resource else task
             for batch in batches:
@@ -116,7 +116,7 @@ def map_runs(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _settle_worker()
+        settle_worker()
         rows = (row for batch in batches for row in _python_rows(batch))
         runs = groupby(rows, lambda row: {name: row[name] for name in keys})
         for results in batched((key | task(key, members) for key, members in runs), _BATCH_ROWS):
@@ -125,14 +125,15 @@ def map_runs(
     return table.mapInArrow(run, schema)
 
 
-def _byte_setting(spark: SparkSession, name: str) -> int:
+def file_setting(spark: SparkSession, name: str) -> int:
+    """The setting ``spark.sql.files.<name>`` in bytes."""
     setting = spark.conf.get(f"spark.sql.files.{name}").strip().lower()
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting).groups()
     return int(number) << 10 * " kmgtp".index(unit)
 
 
 @cache
-def _settle_worker() -> None:
+def settle_worker() -> None:
     """Spare the imported libraries from the full garbage collection that a worker runs after each task."""
     gc.freeze()
 
