@@ -13,9 +13,10 @@ from tokenizers import Tokenizer
 
 # The pattern that a byte-level pre-tokenizer uses unless it is switched off.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_BEYOND_LATIN = re.compile(r"[^\x00-˿]")
-# Unicode white space, except where it is a single plain space already.
-_ODD_SPACING = re.compile(r"[^\S\x1c-\x1f](?:[^\S\x1c-\x1f]+|(?<! ))")
+_LATIN = "".join(map(chr, range(0x300)))
+_BEYOND_LATIN = re.compile(f"[^\\x00-{_LATIN[-1]}]")
+_CHARACTER_CLASS = re.compile(r"\[(?:\\.|[^\]\\])*\]|\\[pP]\{\w+\}|\\[sSwWdD]|(\\.)")
+_OTHER_SPACES = regex.findall(r"[^\S ]", "".join(map(chr, range(0x3001))))
 
 # Byte-level vocabularies write a visible byte as itself and the others, in order, from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -41,16 +42,17 @@ class PreTokenizer:
             raise ValueError("only byte-level tokenizers are supported")
         self._normalisers = [_normaliser(step) for step in _steps(spec["normalizer"], "normalizers")]
         self._pattern = _pattern(splitters) if all(self._normalisers) else None
+        self._latin_pattern = self._pattern and _for_latin(self._pattern)
         without_model = spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._library = Tokenizer.from_str(json.dumps(without_model))
 
     def __call__(self, text: str) -> list[str]:
-        if self._pattern is None or not all(map(_is_settled, set(_BEYOND_LATIN.findall(text)))):
+        if self._pattern is None or not all(map(_is_settled, _beyond_latin(text))):
             normal = self._library.normalizer.normalize_str(text) if self._normalisers else text
             return [token_bytes(piece).decode() for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(normal)]
         for normalise in self._normalisers:
             text = normalise(text)
-        return self._pattern.findall(text)
+        return (self._pattern if _beyond_latin(text) else self._latin_pattern).findall(text)
 
 
 def _steps(step: dict | None, members: str) -> list[dict]:
@@ -67,10 +69,16 @@ def _normaliser(step: dict) -> Callable[[str], str] | None:
             # Characters are lowered one by one, so a sigma at the end of a word gets no final form.
             return lambda text: text.replace("Σ", "σ").lower()
         case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-            return partial(_ODD_SPACING.sub, " ")
+            return _single_spaced
     return None
 
 
+def _single_spaced(text: str) -> str:
+    for space in _OTHER_SPACES:
+        text = text.replace(space, " ")
+    return re.sub("  +", " ", text) if "  " in text else text
+
+
 def _pattern(splitters: list[dict]) -> regex.Pattern | None:
     match splitters:
         case [{"add_prefix_space": False, "use_regex": True}]:
@@ -83,6 +91,22 @@ def _pattern(splitters: list[dict]) -> regex.Pattern | None:
     return None
 
 
+def _beyond_latin(text: str) -> set[str]:
+    return set() if text.isascii() else set(_BEYOND_LATIN.findall(text))
+
+
+def _for_latin(pattern: regex.Pattern) -> re.Pattern | regex.Pattern:
+    """``pattern`` for Latin texts only, with its classes spelled out so that the faster ``re`` can run it."""
+
+    def spell_out(found: re.Match) -> str:
+        return found[1] or f"[{re.escape(''.join(regex.findall(found[0], _LATIN)))}\\U0010ffff]"
+
+    try:
+        return re.compile(_CHARACTER_CLASS.sub(spell_out, pattern.pattern))
+    except (re.error, regex.error):
+        return pattern
+
+
 @lru_cache(maxsize=1 << 16)
 def _is_settled(character: str) -> bool:
     """False for unassigned characters and for combining marks that Unicode added after version 3.2."""
