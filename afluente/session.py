@@ -9,6 +9,8 @@ import threading
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import quote
@@ -67,6 +69,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new ``work_folder`` that is removed again on leaving the block."""
+    folder = work_folder(spark, purpose)
+    storage.create_folder(folder)
+    try:
+        yield folder
+    finally:
+        storage.remove_folder(folder)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, whether or not it is installed there."""
     context = spark.sparkContext

@@ -12,9 +12,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from afluente import storage
 from afluente.functions.text import safe_segment
@@ -23,9 +23,12 @@ from afluente.session import shared_folder
 # A long step is stored in waves, so that a restart repeats little. Each wave rereads the step's input.
 MAX_WAVES = 16
 
+_MAX_CONCURRENT_ACTIONS = 8
+
 # Up to these sizes, one task is done with a table sooner than a shuffle can be set up.
 _TINY_ROWS = 20_000
-_TINY_BYTES = 256 << 10
+_TINY_VALUE_BYTES = 4 << 20
+_TINY_FILE_BYTES = 256 << 10
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -38,15 +41,17 @@ def materialize_counting(table: DataFrame, **conditions: str) -> tuple[DataFrame
     shared_folder(table.sparkSession)
     observation = Observation()
     counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
-    stored = table.observe(observation, F.expr("count(*) AS all_rows"), *counts).checkpoint()
+    sizes = F.count("*").alias("all_rows"), F.sum(_value_bytes(table)).alias("all_bytes")
+    stored = table.observe(observation, *sizes, *counts).checkpoint()
     counted = observation.get
-    return stored.coalesce(1) if counted.pop("all_rows") <= _TINY_ROWS else stored, counted
+    n_rows, n_bytes = counted.pop("all_rows"), counted.pop("all_bytes") or 0
+    return stored.coalesce(1) if n_rows <= _TINY_ROWS and n_bytes <= _TINY_VALUE_BYTES else stored, counted
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a Parquet table. One measured to be tiny is read as a single partition, which needs no shuffle."""
     table = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    return table.coalesce(1) if storage.holds_at_most(path, _TINY_BYTES) else table
+    return table.coalesce(1) if storage.holds_at_most(path, _TINY_FILE_BYTES) else table
 
 
 def save_table(table: DataFrame, path: str, partition_by: Sequence[str] = (), *, retry: bool = False) -> DataFrame:
@@ -105,6 +110,13 @@ def require_same_input(given: DataFrame, path: str, name: str) -> None:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _value_bytes(table: DataFrame) -> Column:
+    """Roughly the size of a row's values of varying length."""
+    varying = (StringType, BinaryType, ArrayType, MapType, StructType)
+    names = [field.name.replace("`", "``") for field in table.schema if isinstance(field.dataType, varying)]
+    return F.expr(" + ".join(["0L", *(f"nvl(octet_length(string(`{name}`)), 0)" for name in names)]))

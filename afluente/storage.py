@@ -168,3 +168,9 @@ def move_file(source: str, target: str) -> None:
     filesystem, inner = _locate(target)
     filesystem.create_dir(posixpath.dirname(inner))
     filesystem.move(_locate(source)[1], inner)
+
+
+def remove_folder(path: str) -> None:
+    """Delete a folder with all in it. Only for folders that the calling job has just made itself."""
+    filesystem, inner = _locate(path)
+    filesystem.delete_dir(inner)

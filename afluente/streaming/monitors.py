@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from afluente.functions.names import file_format
 from afluente.sinks.keyed import KeyedTable
 from afluente.sources.tabular import probe_files
-from afluente.stages import concurrently, materialize
+from afluente.stages import concurrently
 from afluente.streaming.inbox import each_batch
 
 LAYOUT = ["encoding", "sep", "names"]
@@ -62,13 +62,17 @@ class LayoutWatch:
         return each_batch(layouts, self.folder, self.process)
 
     def process(self, layouts: DataFrame, batch_id: int) -> None:
-        layouts = materialize(layouts)
         sightings = layouts.select(*LAYOUT, "first_path", "first_seen", F.lit(batch_id).cast("long").alias("batch_id"))
-        concurrently(
-            layouts.sparkSession,
-            lambda: self.alerts.replace(self.alerts.unknown(sightings)),
-            lambda: self.register.replace(layouts),
-        )
+        try:
+            # The state store is updated once, before the two writers read the batch side by side.
+            layouts.persist().count()
+            concurrently(
+                layouts.sparkSession,
+                lambda: self.alerts.replace(self.alerts.unknown(sightings)),
+                lambda: self.register.replace(layouts),
+            )
+        finally:
+            layouts.unpersist()
 
 
 @dataclass(frozen=True)
