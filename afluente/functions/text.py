@@ -4,36 +4,28 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from functools import cache
-from itertools import groupby
 
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from afluente.session import ship_package
 
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 _UNSAFE_CHARACTERS = r"/\\:\x00-\x1f"
 
 
-@cache
-def _combining_marks() -> str:
-    """A character class of everything with a non-zero canonical combining class."""
-    ranges = []
-    for combines, run in groupby(range(0x20000), lambda point: unicodedata.combining(chr(point)) > 0):
-        if combines:
-            points = list(run)
-            ranges.append(rf"\x{{{points[0]:x}}}-\x{{{points[-1]:x}}}")
-    return rf"(?=\P{{ASCII}})[{''.join(ranges)}]"
-
-
 def fold_accents(text: Column | str) -> Column:
     """Unicode NFKD without combining marks: ``nº ﬁnal é`` becomes ``no final e``.
 
-    Spark has no normalisation function, but it ships ICU, which ``java_method`` can call.
+    Spark has no normalisation function, and pushes no filter past a call into Java. So this is an Arrow
+    UDF, in which only the values outside ASCII are looked at.
     """
-    normalizer = F.lit("com.ibm.icu.text.Normalizer")
-    decomposed = F.java_method(normalizer, F.lit("decompose"), text, F.lit(True))
-    return F.when(F.isnotnull(text), F.regexp_replace(decomposed, _combining_marks(), ""))
+    ship_package(SparkSession.active())
+    return F.arrow_udf(_fold_column, StringType())(text)
 
 
 def underscored(text: Column | str) -> Column:
@@ -69,6 +61,12 @@ def fold_text(text: str) -> str:
     return re.sub(r"[^\x00-\x7f]", _drop_mark, unicodedata.normalize("NFKD", text))
 
 
+def _fold_column(texts: pa.Array) -> pa.Array:
+    accented = pc.invert(pc.string_is_ascii(texts)).fill_null(False)
+    folded = pa.array([fold_text(text) for text in texts.filter(accented).to_pylist()], texts.type)
+    return pc.replace_with_mask(texts, accented, folded)
+
+
 def _drop_mark(match: re.Match) -> str:
     return "" if unicodedata.combining(match[0]) else match[0]
 

@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 
 from afluente import storage
 from afluente.cli import main
+from afluente.operators.merge import with_groups
 from afluente.session import shared_folder, work_folder
-from afluente.stages import save_table
+from afluente.stages import materialize, save_table
 from tests.odd_rows import WEB
 
 
@@ -63,3 +64,14 @@ def test_command_line_stages_and_then_merges(spark, data_dir, tmp_path, capsys):
     assert str(tmp_path / "out/mescla_DET") in capsys.readouterr().out
     with pytest.raises(SystemExit, match="1"):
         main(["merge", str(tmp_path / "none.csv")])
+
+
+def test_only_tables_of_few_bytes_are_stored_as_one_partition(spark):
+    for width, n_partitions in ((10, 1), (100_000, 4)):
+        rows = spark.range(0, 200, 1, 4).selectExpr(f"array(repeat(string(id), {width})) AS cells")
+        assert materialize(rows).rdd.getNumPartitions() == n_partitions
+
+
+def test_a_filter_reaches_the_scan_past_accent_folding(spark, data_dir):
+    grouped = with_groups(spark.read.parquet(f"{data_dir}/manifest_rows.parquet")).where("dataset = 'rede'")
+    assert "EqualTo(dataset,rede)" in grouped._jdf.queryExecution().executedPlan().toString()
