@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Iterator
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from afluente import storage
 from afluente.sources.blocks import csv_bytes
-from afluente.sources.files import TableFile, UnreadableFile, map_files, spread_files
-from afluente.sources.workbooks import read_sheet
+from afluente.sources.errors import UnreadableFile
+from afluente.sources.files import TableFile, map_files, spread_files
+from afluente.sources.workbooks import open_sheet
+
+_ROWS_AT_ONCE = 4_096
 
 
 def convert_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -25,13 +29,16 @@ def convert_workbooks(workbooks: DataFrame) -> DataFrame:
 def _convert(file: TableFile, csv_path: str) -> Iterator[dict]:
     try:
         with file.open() as stream:
-            header, rows = read_sheet(stream.read(), file.format)
+            header, rows = open_sheet(stream.read(), file.format)
     except UnreadableFile as error:
         yield {"error": str(error)}
         return
+    n_rows = 0
     with storage.create_file(csv_path) as stream:
         # Quotes keep a semicolon in a name, or in a lone column, from being detected as the separator.
         stream.write(csv_bytes([header], csv.QUOTE_ALL))
-        stream.write(csv_bytes(rows, csv.QUOTE_ALL if len(header) == 1 else csv.QUOTE_MINIMAL))
+        for some in batched(rows, _ROWS_AT_ONCE):
+            stream.write(csv_bytes(some, csv.QUOTE_ALL if len(header) == 1 else csv.QUOTE_MINIMAL))
+            n_rows += len(some)
         size = stream.tell()
-    yield {"n_rows": len(rows), "csv_size": size}
+    yield {"n_rows": n_rows, "csv_size": size}

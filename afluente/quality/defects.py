@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from afluente.operators.joins import broadcast_if_small
 from afluente.sources import delimited
-from afluente.sources.files import TableFile, UnreadableFile, map_files, spread_ranges, with_format
+from afluente.sources.errors import UnreadableFile
+from afluente.sources.files import TableFile, map_files, spread_ranges, with_format
 from afluente.stages import materialize, save_table
 
 _BLOCK = "n_columns int, n_rows long, ragged array<array<string>>, open_quote boolean, bad_bytes boolean"
@@ -58,9 +59,9 @@ def _audit(file: TableFile) -> Iterator[dict]:
 
         yield findings(head.record, 0, [])
         for block in file.record_blocks(stream, head):
-            regular = delimited.parse_regular_block(block, head, positions=[])
-            if regular is not None:
-                yield findings(block, len(regular), [])
+            if parsed := delimited.parse_with_arrow(block, head, positions=[]):
+                rows, ragged = parsed
+                yield findings(block, len(rows), ragged)
             else:
                 records = list(delimited.split_records(block, head.encoding, head.sep))
                 yield findings(block, len(records), [fields for fields in records if len(fields) != len(head.header)])

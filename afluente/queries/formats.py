@@ -19,7 +19,7 @@ from afluente.sinks.export import read_csv, write_csv
 from afluente.sinks.manifests import write_manifests
 from afluente.sources.files import as_standard_csv, with_format
 from afluente.sources.manifests import MANIFEST_COLUMNS, MANIFEST_NAME, read_manifests, rejected_manifests
-from afluente.sources.tabular import explode_rows, probe_files, scan_blocks, scan_columns, scan_named
+from afluente.sources.tabular import explode_rows, probe_files, scan_blocks, scan_columns, scan_named, stored_blocks
 from afluente.stages import materialize, save_table
 from afluente.tasks import use_all_cores
 
@@ -65,7 +65,8 @@ def tabular_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column of each staged CSV file, the narrowest type that loses none of its values."""
-    types = infer_column_types(scan_columns(staged_files(spark, data_dir, "csv")), ["path"])
+    columns = scan_columns(staged_files(spark, data_dir, "csv"), distinct_names=False)
+    types = infer_column_types(columns.selectExpr("*", "position AS place"), ["path", "place"])
     return types.selectExpr("path AS caminho_local", "position", "column_name", "data_type", "n_values")
 
 
@@ -127,14 +128,10 @@ def staged_files(spark: SparkSession, data_dir: str, *formats: str) -> DataFrame
 
 
 def _scan(files: DataFrame) -> DataFrame:
-    """Store which files cannot be read and why, then scan the rest."""
-    unreadable = probe_files(files).where("error IS NOT NULL").select("path", "error")
-    save_table(unreadable, work_folder(files.sparkSession, "unreadable_files"))
-    return scan_blocks(files)
+    """The blocks of the readable files. One pass stores both them and why the other files cannot be read."""
+    return stored_blocks(files, work_folder(files.sparkSession, "scanned_files"))
 
 
 def _sheet_rows(workbooks: DataFrame) -> DataFrame:
-    """Workbooks are slow to parse, so one pass stores both their rows and the errors of unreadable ones."""
-    blocks = save_table(scan_blocks(workbooks), work_folder(workbooks.sparkSession, "sheets"))
-    rows = blocks.selectExpr("*", "posexplode(rows) AS (in_block, cells)")
+    rows = _scan(workbooks).selectExpr("*", "posexplode(rows) AS (in_block, cells)")
     return rows.selectExpr("path AS caminho_local", "first_row + in_block + 1 AS row_no", "names", "cells")

@@ -1,7 +1,7 @@
 """A run of parsed rows inside a task, and the shapes in which jobs want it.
 
 Most bytes are in large, regular files, which stay in Arrow columns from parser to output. Most
-files are small, and for them, as for ragged records and workbooks, plain lists are faster.
+files are small, and for them, as for workbooks, plain lists are faster.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ class ListBlock:
         return list(counts), list(counts.values()), counts.total()
 
     def to_csv(self, columns: Sequence[int | None], constants: Sequence[str]) -> bytes:
-        """The given ``columns`` (``None`` for an empty one) and then two or more ``constants``."""
+        """The given ``columns`` (``None`` for an empty one) and then the ``constants``, two or more in all."""
         aligned = ([None if at is None else record[at] for at in columns] for record in self.records)
         return csv_bytes([*cells, *constants] for cells in aligned)
 
@@ -76,7 +76,11 @@ class ArrowBlock:
 
     def to_csv(self, columns: Sequence[int | None], constants: Sequence[str]) -> pa.Buffer:
         fields = ["" if at is None else _quoted(self.columns[at]) for at in columns]
-        ending = pa.repeat(csv_bytes([constants]).decode(), self.height)
+        if constants:
+            ending = pa.repeat(csv_bytes([constants]).decode(), self.height)
+        else:
+            breaks = pa.repeat("\n", self.height)
+            ending = pc.binary_join_element_wise(fields.pop(), breaks, "", null_handling="replace")
         return _text_buffers(pc.binary_join_element_wise(*fields, ending, ",", null_handling="replace"))[1]
 
 

@@ -14,18 +14,20 @@ import codecs
 import csv
 import io
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 
 from afluente.sources.blocks import ArrowBlock, Block, ListBlock
+from afluente.sources.errors import UnreadableFile
 
 # The bytes that decide the encoding, the candidate separators in order of preference, and the
-# separator of a file whose first line has none.
+# separator of a file whose first record has none.
 SAMPLE_BYTES = 100_000
 SEPARATORS = ",\t;|"
 DEFAULT_SEPARATOR = ";"
@@ -36,6 +38,7 @@ BLOCK_BYTES = 512 << 10
 _ARROW_MIN_BYTES = 16 << 10
 _MAX_RECORD_BYTES = 1 << 30
 _LINE_BREAK = re.compile(rb"[\r\n]")
+_QUOTED_FIELD = re.compile(f'(?<![^{SEPARATORS}])"(?:[^"]|"")*+"?')
 
 
 @dataclass(frozen=True)
@@ -60,9 +63,7 @@ def read_head(stream: BinaryIO, encoding: str | None = None, sep: str | None = N
     stream.seek(len(codecs.BOM_UTF8) if has_bom else 0)
     line = _next_filled_line(stream)
     if sep is None:
-        unquoted = b"".join(line.split(b'"')[::2]).decode("latin1")
-        commonest = max(SEPARATORS, key=unquoted.count)
-        sep = commonest if commonest in unquoted else DEFAULT_SEPARATOR
+        sep = _commonest_separator(line, stream)
     record = line + _rest_of_record(stream, sep, ends_quoted(line, sep))
     header = next(split_records(record, encoding, sep), [])
     return Head(encoding, has_bom, sep, record, header, stream.tell(), bool(_next_filled_line(stream)))
@@ -129,24 +130,66 @@ def split_records(block: bytes, encoding: str, sep: str) -> Iterator[list[str]]:
 
 def parse_block(block: bytes, head: Head, positions: Sequence[int]) -> Block:
     """The fields at ``positions`` of every record, null where they are empty or missing."""
-    if len(block) >= _ARROW_MIN_BYTES and (regular := parse_regular_block(block, head, positions)):
-        return regular
-    padding = [""] * len(head.header)
-    records = (record + padding for record in split_records(block, head.encoding, head.sep))
-    return ListBlock([[record[position] or None for position in positions] for record in records])
+    if len(block) >= _ARROW_MIN_BYTES and (parsed := parse_with_arrow(block, head, positions)):
+        return parsed[0]
+    return _fields_at(split_records(block, head.encoding, head.sep), head, positions)
+
 
+def parse_with_arrow(block: bytes, head: Head, positions: Sequence[int]) -> tuple[ArrowBlock, list[list[str]]] | None:
+    """``parse_block`` at Arrow's speed, and all fields of the ragged records, which alone go through Python.
 
-def parse_regular_block(block: bytes, head: Head, positions: Sequence[int]) -> ArrowBlock | None:
-    """``parse_block`` at Arrow's speed; ``None`` if a record is ragged or a field is invalid UTF-8."""
+    Gives ``None`` if the block has invalid UTF-8 or an unclosed quote.
+    """
     if head.encoding != "utf-8":
         block = block.decode(head.encoding).encode()
+    elif not is_utf8(block):
+        return None
+    skipped = []
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        skipped.append(row)
+        return "skip"
+
+    regular = None if ends_quoted(block, head.sep) else _read_regular(block, head, positions, set_aside)
+    if regular is None:
+        return None
+    if not skipped:
+        return regular, []
+    records = list(split_records("\n".join(row.text for row in skipped).encode(), "utf-8", head.sep))
+    ragged = _fields_at(records, head, positions)
+    regular_before = np.array([row.number for row in skipped]) - np.arange(1, len(skipped) + 1)
+    order = np.insert(np.arange(len(regular)), regular_before, len(regular) + np.arange(len(ragged)))
+    columns = [
+        pa.concat_arrays([column, pa.array(ragged.column(at), pa.string())]).take(order)
+        for at, column in enumerate(regular.columns)
+    ]
+    return ArrowBlock(columns, len(order)), records
+
+
+def _commonest_separator(line: bytes, stream: BinaryIO) -> str:
+    """Judge the record that starts with ``line``, in which a quote may open a field after any candidate."""
+    line_end = stream.tell()
+    record = line + _rest_of_record(stream, SEPARATORS, ends_quoted(line, SEPARATORS))
+    stream.seek(line_end)
+    unquoted = _QUOTED_FIELD.sub("", record.decode("latin1"))
+    commonest = max(SEPARATORS, key=unquoted.count)
+    return commonest if commonest in unquoted else DEFAULT_SEPARATOR
+
+
+def _fields_at(records: Iterable[list[str]], head: Head, positions: Sequence[int]) -> ListBlock:
+    padding = [""] * len(head.header)
+    padded = (record + padding for record in records)
+    return ListBlock([[record[position] or None for position in positions] for record in padded])
+
+
+def _read_regular(block: bytes, head: Head, positions: Sequence[int], on_ragged: Callable) -> ArrowBlock | None:
     names = [str(position) for position in range(len(head.header))]
     with suppress(pa.ArrowInvalid):
         table = arrow_csv.read_csv(
             # The empty line keeps Arrow from taking a U+FEFF in the data for a byte order mark.
             pa.BufferReader(b"\n" + block),
             arrow_csv.ReadOptions(column_names=names, block_size=len(block) + 2, use_threads=False),
-            arrow_csv.ParseOptions(delimiter=head.sep, newlines_in_values=True),
+            arrow_csv.ParseOptions(delimiter=head.sep, newlines_in_values=True, invalid_row_handler=on_ragged),
             arrow_csv.ConvertOptions(
                 column_types=dict.fromkeys(names, pa.string()),
                 include_columns=[names[position] for position in positions or [0]],
@@ -196,5 +239,5 @@ def _rest_of_record(stream: BinaryIO, sep: str, quoted: bool) -> bytes:
         rest += line
         quoted = ends_quoted(line, sep, quoted=True)
         if len(rest) > _MAX_RECORD_BYTES:
-            raise OverflowError(f"a quote before byte {stream.tell() - len(rest)} opens a field too long to hold")
+            raise UnreadableFile(f"a quote before byte {stream.tell() - len(rest)} opens a field too long to hold")
     return bytes(rest)

@@ -22,16 +22,18 @@ from __future__ import annotations
 import io
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afluente import storage
 from afluente.functions.names import TABLE_FORMATS, file_format
 from afluente.operators.joins import join_contents
 from afluente.sources import delimited
+from afluente.sources.errors import UnreadableFile
 from afluente.stages import materialize
 from afluente.tasks import FILE_COST_BYTES, deal, flat_map, task_bytes, use_all_cores, whole_file_bytes
 
@@ -42,10 +44,6 @@ _RANGES_PER_TASK = 4
 _MAX_BROADCAST_PATHS = 500_000
 
 
-class UnreadableFile(ValueError):
-    """The file is gone, of no supported format, damaged or without a header."""
-
-
 @dataclass(frozen=True)
 class TableFile:
     """One row of a file table as a task sees it, narrowed to a byte range if the file was split."""
@@ -120,13 +118,25 @@ def describe_files(
     """
     if contents is None:
         return describe(files)
-    listed = contents.select("path", "content")
-    if files.count() <= _MAX_BROADCAST_PATHS:
-        listed = listed.join(F.broadcast(files.select("path")), "path", "left_semi")
-    described = files.join(describe(use_all_cores(listed, "path", scan=contents)), "path", "left")
+    described = files.join(describe(use_all_cores(_listed(contents, files), "path", scan=contents)), "path", "left")
     return described.withColumn("error", F.expr(f"IF(format IS NULL, '{MISSING}', error)"))
 
 
+def spool_contents(contents: DataFrame, files: DataFrame, folder: str) -> None:
+    """Store the ``contents`` of the ``files`` at their ``spooled_path``, from the tasks that scan them.
+
+    Work on those files can then be planned freely, by path, while their bytes pass through no shuffle.
+    """
+    placed = _listed(contents, files).select(spooled_path(F.col("path"), folder).alias("path"), "content")
+    flat_map(placed.dropna(), _spool, ["path", "content"], "size long").write.format("noop").mode("append").save()
+
+
+def spooled_path(path: Column, folder: str) -> Column:
+    """A name below ``folder`` for any ``path``, with the same format."""
+    suffix = F.left(F.regexp_replace(file_format(path), r"\W", "_"), F.lit(20))
+    return F.concat(F.lit(f"{folder}/"), F.sha2(path, 256), F.lit("."), suffix)
+
+
 def read_bytes(files: DataFrame) -> DataFrame:
     """Add the ``content`` of each stored file, null where ``path`` is. A value holds up to 2 GiB."""
     return flat_map(spread_files(files), _read_whole, ["path"], "content binary")
@@ -200,6 +210,14 @@ def split_files(files: DataFrame, total_cost: int, largest: int) -> DataFrame:
     return _whole(files.where(~is_large)).unionByName(large.join(ranges, "identity").drop("identity"))
 
 
+def _listed(contents: DataFrame, files: DataFrame) -> DataFrame:
+    """``contents``, narrowed to the ``files`` if those are few enough to broadcast."""
+    listed = contents.select("path", "content")
+    if files.count() > _MAX_BROADCAST_PATHS:
+        return listed
+    return listed.join(F.broadcast(files.select("path")), "path", "left_semi")
+
+
 def _byte_ranges(files: DataFrame, length: int) -> DataFrame:
     end = f"start + {length} AS end"
     ranges = files.selectExpr("identity", "identity.*", f"explode(sequence(0L, size - 1, {length}L)) AS start")
@@ -221,6 +239,12 @@ def _whole(files: DataFrame) -> DataFrame:
     return with_format(files).selectExpr("*", "0L AS start", f"{sys.maxsize}L AS end", "false AS quoted")
 
 
+def _spool(path: str, content: bytes) -> Iterator[dict]:
+    with storage.create_file(path) as stream:
+        stream.write(content)
+    yield {"size": len(content)}
+
+
 def _read_whole(path: str | None) -> Iterator[dict]:
     yield {"content": storage.read_file(path) if path else None}
 
@@ -236,6 +260,8 @@ def _measure(path: str | None) -> Iterator[dict]:
 
 
 def _quote_effect(file: TableFile) -> Iterator[dict]:
-    with file.open() as stream:
+    from_outside, from_inside = False, True
+    # An unreadable file is reported by the scan of its ranges.
+    with suppress(UnreadableFile), file.open() as stream:
         from_outside, from_inside = delimited.quote_effect(stream, file.head(stream), file.start, file.end)
     yield {"from_outside": from_outside, "from_inside": from_inside}

@@ -21,12 +21,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from afluente.sources import delimited
 from afluente.sources.blocks import Block, ListBlock
-from afluente.sources.files import TableFile, UnreadableFile, map_files, spread_files, spread_ranges
-from afluente.sources.workbooks import read_sheet
+from afluente.sources.errors import UnreadableFile
+from afluente.sources.files import TableFile, map_files, spread_files, spread_ranges
+from afluente.sources.workbooks import open_sheet
+from afluente.stages import measured_stage
 
 ColumnFilter = Callable[[str], bool]
 
 _SHEET_BLOCK_ROWS = 4_096
+_MAX_BROADCAST_ERRORS = 100_000
 
 
 def only(*names: str) -> ColumnFilter:
@@ -34,20 +37,27 @@ def only(*names: str) -> ColumnFilter:
     return frozenset(names).__contains__
 
 
-def column_names(header: list[str]) -> list[str]:
-    """Lower-cased, distinct names: an empty or repeated one gets ``_<position>`` appended."""
+def column_names(header: list[str], distinct: bool = False) -> list[str]:
+    """Lower-cased names: an empty or repeated one gets ``_<position>`` appended.
+
+    That can still repeat a name, as in ``a,a_3,a``. Whatever aligns columns by name asks for ``distinct``
+    names, which get the suffix until they are new.
+    """
     if not header:
         raise UnreadableFile("the file has no header")
-    names = {}
+    names, taken = [], {""}
     for position, field in enumerate(header, 1):
         name = field.lower()
-        while not name or name in names:
+        if name in taken:
+            name = f"{name}_{position}"
+        while distinct and name in taken:
             name = f"{name}_{position}"
-        names[name] = position
-    return list(names)
+        names.append(name)
+        taken.add(name)
+    return names
 
 
-def probe_files(files: DataFrame) -> DataFrame:
+def probe_files(files: DataFrame, distinct_names: bool = False) -> DataFrame:
     """Describe each file, reading no more of a CSV file than its start.
 
     Adds ``size``, ``encoding``, ``has_bom``, ``sep``, ``names``, ``has_rows`` and, for a file that
@@ -55,24 +65,32 @@ def probe_files(files: DataFrame) -> DataFrame:
     """
     outputs = """size long, encoding string, has_bom boolean, sep string, names array<string>,
         has_rows boolean, error string"""
-    return map_files(spread_files(files), _probe, outputs)
+    return map_files(spread_files(files), partial(_probe, distinct_names=distinct_names), outputs)
 
 
 def scan_blocks(files: DataFrame, keep: ColumnFilter | None = None) -> DataFrame:
     """One row per block: the file's column ``names`` and the block's ``rows`` of text.
 
     ``start`` and ``first_row`` order the blocks of a file. Every file gives at least one block: an
-    empty one if it has no rows, or if it cannot be read, which its ``error`` then explains.
+    empty one if it has no rows, or if it cannot be read, which its ``error`` then explains. A file
+    that fails midway has given its earlier blocks by then; ``stored_blocks`` withholds them.
     """
     outputs = "names array<string>, start long, first_row long, rows array<array<string>>, error string"
     return map_files(spread_ranges(files), partial(_scan_rows, keep=keep), outputs)
 
 
+def stored_blocks(files: DataFrame, path: str) -> DataFrame:
+    """Store ``scan_blocks``, errors included, at ``path`` in one pass, and give the blocks of the sound files."""
+    blocks, found = measured_stage(files.sparkSession, path, lambda: scan_blocks(files), n_errors="count(error)")
+    failed = blocks.where("error IS NOT NULL").select("path")
+    return blocks.join(F.broadcast(failed) if found.n_errors <= _MAX_BROADCAST_ERRORS else failed, "path", "left_anti")
+
+
 def count_rows(files: DataFrame) -> DataFrame:
     """Read each of the distinct ``files`` through, keeping no column. Adds ``n_rows`` and ``error``."""
     blocks = scan_blocks(files, keep=only())
-    file = [name for name in blocks.columns if name not in ("names", "start", "first_row", "rows")]
-    return blocks.groupBy(*file).agg(F.expr("sum(size(rows)) AS n_rows"))
+    file = [name for name in blocks.columns if name not in ("names", "start", "first_row", "rows", "error")]
+    return blocks.groupBy(*file).agg(F.expr("sum(size(rows)) AS n_rows"), F.expr("max(error) AS error"))
 
 
 def explode_rows(blocks: DataFrame) -> DataFrame:
@@ -99,7 +117,7 @@ def scan_named(files: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumn("row", F.col("row").cast(row_type))
 
 
-def scan_columns(files: DataFrame, keep: ColumnFilter | None = None) -> DataFrame:
+def scan_columns(files: DataFrame, keep: ColumnFilter | None = None, distinct_names: bool = True) -> DataFrame:
     """One row per block and column of every readable file, with repeated values already counted.
 
     Adds ``position`` from 1, ``column_name``, the distinct non-null ``values``, their ``counts`` and the
@@ -108,20 +126,22 @@ def scan_columns(files: DataFrame, keep: ColumnFilter | None = None) -> DataFram
     """
     outputs = """position int, column_name string, values array<string>, counts array<long>, n_values long,
         layout long, n_rows long"""
-    return map_files(spread_ranges(files), partial(_scan_columns, keep=keep), outputs)
+    return map_files(spread_ranges(files), partial(_scan_columns, keep=keep, distinct_names=distinct_names), outputs)
 
 
 @contextmanager
-def open_blocks(file: TableFile, keep: ColumnFilter | None = None) -> Iterator[tuple[list[str], Iterator[Block]]]:
+def open_blocks(
+    file: TableFile, keep: ColumnFilter | None = None, distinct_names: bool = True
+) -> Iterator[tuple[list[str], Iterator[Block]]]:
     """Inside a task: a file's column names and its blocks, of which only a sole one can be empty."""
     with file.open() as stream:
         if file.format == "csv":
             head = file.head(stream)
-            names, kept = _kept_columns(head.header, keep)
+            names, kept = _kept_columns(column_names(head.header, distinct_names), keep)
             blocks = (delimited.parse_block(data, head, kept) for data in file.record_blocks(stream, head))
         else:
-            header, rows = read_sheet(stream.read(), file.format)
-            names, kept = _kept_columns(header, keep)
+            header, rows = open_sheet(stream.read(), file.format)
+            names, kept = _kept_columns(column_names(header, distinct_names), keep)
             blocks = (ListBlock([[row[at] for at in kept] for row in run]) for run in batched(rows, _SHEET_BLOCK_ROWS))
         filled = filter(len, blocks)
         try:
@@ -131,12 +151,12 @@ def open_blocks(file: TableFile, keep: ColumnFilter | None = None) -> Iterator[t
             raise
 
 
-def _kept_columns(header: list[str], keep: ColumnFilter | None) -> tuple[list[str], list[int]]:
-    kept = {name: position for position, name in enumerate(column_names(header)) if keep is None or keep(name)}
-    return list(kept), list(kept.values())
+def _kept_columns(names: list[str], keep: ColumnFilter | None) -> tuple[list[str], list[int]]:
+    positions = [position for position, name in enumerate(names) if keep is None or keep(name)]
+    return [names[position] for position in positions], positions
 
 
-def _probe(file: TableFile) -> Iterator[dict]:
+def _probe(file: TableFile, distinct_names: bool) -> Iterator[dict]:
     facts = {}
     try:
         with file.open() as stream:
@@ -145,10 +165,10 @@ def _probe(file: TableFile) -> Iterator[dict]:
                 facts.update(encoding=head.encoding, has_bom=head.has_bom, sep=head.sep)
                 header, has_rows = head.header, head.has_rows
             else:
-                header, rows = read_sheet(stream.read(), file.format)
-                has_rows = bool(rows)
+                header, rows = open_sheet(stream.read(), file.format)
+                has_rows = any(rows)
             facts.update(size=stream.seek(0, io.SEEK_END))
-        facts.update(names=column_names(header), has_rows=has_rows)
+        facts.update(names=column_names(header, distinct_names), has_rows=has_rows)
     except UnreadableFile as error:
         facts.update(error=file.excuse(error))
     yield facts
@@ -157,7 +177,7 @@ def _probe(file: TableFile) -> Iterator[dict]:
 def _scan_rows(file: TableFile, keep: ColumnFilter | None) -> Iterator[dict]:
     n_rows = 0
     try:
-        with open_blocks(file, keep) as (names, blocks):
+        with open_blocks(file, keep, distinct_names=False) as (names, blocks):
             for block in blocks:
                 yield {"names": names, "start": file.start, "first_row": n_rows, "rows": block.rows()}
                 n_rows += len(block)
@@ -176,9 +196,9 @@ def _scan_named(file: TableFile, wanted: dict[str, str]) -> Iterator[dict]:
         file.excuse(error)
 
 
-def _scan_columns(file: TableFile, keep: ColumnFilter | None) -> Iterator[dict]:
+def _scan_columns(file: TableFile, keep: ColumnFilter | None, distinct_names: bool) -> Iterator[dict]:
     try:
-        with open_blocks(file, keep) as (names, blocks):
+        with open_blocks(file, keep, distinct_names) as (names, blocks):
             layout = zlib.crc32(repr(sorted(names)).encode())
             columns = [{"position": n, "column_name": name, "layout": layout} for n, name in enumerate(names, 1)]
             for block in blocks:

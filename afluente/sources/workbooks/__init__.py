@@ -1,31 +1,50 @@
 """Cells of a workbook's first sheet, as text.
 
-The formats cap a sheet at about a million rows and cannot be entered midway, so a workbook is
-the unit of work: Spark spreads the workbooks, and one task reads each.
+The formats cannot be entered midway, so a workbook is the unit of work: Spark spreads the workbooks,
+and one task reads each.
 """
 
 from __future__ import annotations
 
-from afluente.sources.files import UnreadableFile
+from collections import deque
+from collections.abc import Iterator
+from itertools import islice
+
+from afluente.sources.errors import UnreadableFile
 from afluente.sources.workbooks import ods, xls, xlsx
+from afluente.sources.workbooks.values import Row
 
 _READERS = {"xlsx": xlsx.first_sheet, "xls": xls.first_sheet, "ods": ods.first_sheet}
+_HELD_CELLS = 1 << 20
 
 
-def read_sheet(content: bytes, file_format: str) -> tuple[list[str], list[list[str | None]]]:
-    """Header and data rows of the first sheet.
+def open_sheet(content: bytes, file_format: str) -> tuple[list[str], Iterator[list[str | None]]]:
+    """Header and data rows of the first sheet, which is known to be sound before any row is given.
 
     Rows without a value are skipped. The first other row is the header, from column A to its last
-    value, and later rows are padded or cut to that width.
+    value, and later rows are padded or cut to that width. An ordinary sheet is parsed once. One too
+    large to hold is checked to its end, and then streamed from a second parse.
     """
+    filled = _filled_rows(content, file_format)
+    first = next(filled, None)
+    if first is None:
+        raise UnreadableFile("the first sheet has no header")
+    columns = range(max(first) + 1)
+    rows, n_cells = [], 0
+    for row in filled:
+        rows.append(row)
+        n_cells += len(row)
+        if n_cells > _HELD_CELLS:
+            rows = islice(_filled_rows(content, file_format), 1, None)
+            deque(filled, maxlen=0)
+    return [first.get(column, "") for column in columns], (list(map(row.get, columns)) for row in rows)
+
+
+def _filled_rows(content: bytes, file_format: str) -> Iterator[Row]:
     try:
-        filled = filter(None, _READERS[file_format](content))
-        first = next(filled, {})
-        columns = range(max(first, default=-1) + 1)
-        rows = [list(map(row.get, columns)) for row in filled]
+        yield from filter(None, _READERS[file_format](content))
+    except MemoryError:
+        raise
     except Exception as error:
-        # The bytes are already in memory, so any failure here is a fault of the file.
+        # The bytes are already in memory, so any other failure here is a fault of the file.
         raise UnreadableFile(f"damaged {file_format} workbook: {error!r}") from error
-    if not first:
-        raise UnreadableFile("the first sheet has no header")
-    return [first.get(column, "") for column in columns], rows

@@ -16,21 +16,14 @@ _TABLE = "{urn:oasis:names:tc:opendocument:xmlns:table:1.0}"
 _TEXT = "{urn:oasis:names:tc:opendocument:xmlns:text:1.0}"
 _CALC = "{urn:org:documentfoundation:names:experimental:calc:xmlns:calcext:1.0}"
 
-# The largest sheet that spreadsheet programs can hold.
-_MAX_ROWS, _MAX_COLUMNS = 1 << 24, 1 << 14
-
 
 def first_sheet(content: bytes) -> Iterator[Row]:
-    in_first, is_spreadsheet, n_rows = True, False, 0
+    in_first, is_spreadsheet = True, False
     # Parsing goes on past the first sheet, because only the end of the stream verifies its checksum.
     for _, element in iterparse(ZipFile(io.BytesIO(content)).open("content.xml")):
         if element.tag == f"{_TABLE}table-row":
             if in_first and (row := _row(element)):
-                copies = int(element.get(f"{_TABLE}number-rows-repeated", 1))
-                n_rows += copies
-                if n_rows > _MAX_ROWS:
-                    raise ValueError("more rows than a sheet can hold")
-                yield from repeat(row, copies)
+                yield from repeat(row, int(element.get(f"{_TABLE}number-rows-repeated", 1)))
             element.clear()
         elif element.tag == f"{_TABLE}table":
             in_first = False
@@ -45,8 +38,6 @@ def _row(element: Element) -> Row:
     for cell in element:
         end = column + int(cell.get(f"{_TABLE}number-columns-repeated", 1))
         if text := _cell_text(cell):
-            if end > _MAX_COLUMNS:
-                raise ValueError("more columns than a sheet can hold")
             row.update(dict.fromkeys(range(column, end), text))
         column = end
     return row

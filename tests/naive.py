@@ -20,12 +20,13 @@ from datetime import datetime
 from decimal import Decimal
 from functools import cache, cached_property
 from itertools import combinations, pairwise
+from operator import attrgetter
 from types import SimpleNamespace as Record
 from urllib.parse import unquote, urljoin
 
 import pyarrow.parquet as pq
 
-from afluente.sources.workbooks import read_sheet
+from afluente.sources.workbooks import open_sheet
 
 WORKBOOKS = (".xlsx", ".xls", ".ods")
 TABLES = (".csv", *WORKBOOKS)
@@ -149,8 +150,16 @@ def sniff(content):
     except UnicodeDecodeError as error:
         if not (len(content) > 100_000 and error.reason == "unexpected end of data"):
             encoding = "latin1"
-    line = next(filter(None, re.split("[\r\n]", content.removeprefix(BOM).decode("latin1"))), "")
-    outside = re.sub('"[^"]*("|$)', "", line)
+    outside, state = "", "start"
+    for char in content.removeprefix(BOM).decode("latin1").lstrip("\r\n"):
+        if state == "quoted":
+            state = "closed" if char == '"' else state
+        elif char == '"' and state in ("start", "closed"):
+            state = "quoted"
+        elif char in "\r\n":
+            break
+        else:
+            outside, state = outside + char, "start" if char in ",\t;|" else "plain"
     best = max(",\t;|", key=outside.count)
     return encoding, content.startswith(BOM), best if best in outside else ";"
 
@@ -166,7 +175,7 @@ def table(content, ending, dialect=None):
     else:
         header = None
         with suppress(ValueError):
-            header, rows = read_sheet(content, ending[1:])
+            header, rows = open_sheet(content, ending[1:])
     if header is None:
         return None
     names = []
@@ -297,6 +306,12 @@ def values(lines, name):
     return [cells[name] for line in lines for cells in line.rows if name in cells]
 
 
+def unified_type(lines, name):
+    groups = grouped(lines, lambda line: line.output).values()
+    types = {type_of(values(group, name)) for group in groups if name in columns(group)}
+    return min(types) if len(types) == 1 else "double" if types == {"bigint", "double"} else "string"
+
+
 def tally(pairs, key):
     groups = grouped(pairs, lambda pair: key(pair[0]))
     return [(*name, len(rows), sum(len(cells) for _, cells in rows)) for name, rows in groups.items()]
@@ -515,6 +530,43 @@ class Naive:
     def ingest_and_merge(self):
         return [(*line.output, line.group, line.arquivo_origem, fields(cells)) for line, cells in merged(self.ingested)]
 
+    merge_manifest_files = ingest_and_merge
+
+    def ingest_unified(self):
+        spell = {"string": str, "bigint": int, "boolean": str.lower, "double": lambda text: ""}
+        for lines in grouped((line for line in self.ingested if line.rows), lambda line: line.dataset).values():
+            types = {name: unified_type(lines, name) for name in columns(lines)}
+            for line, cells in ((line, cells) for line in lines for cells in line.rows):
+                entries = sorted((f"{n}:{types[n]}={spell[types[n]](text)}", n) for n, text in cells.items())
+                doubles = [float(cells[name]) for _, name in entries if types[name] == "double"]
+                yield line.dataset, line.group, line.arquivo_origem, [field for field, _ in entries], doubles
+
+    def operator_extract(self):
+        def number(cells, name):
+            text = cells.get(name, "").strip(" ")
+            return int(text) if re.fullmatch("[0-9]{1,18}", text) else None
+
+        rows = [
+            Record(
+                output=line.output,
+                n_cells=len(cells),
+                operator=number(cells, "id_operadora"),
+                link="none" if number(cells, "id_operadora") is None else "direct",
+                plan=("", number(cells, "id_plano")),
+                event=(line.dataset, number(cells, "id_evento")),
+            )
+            for line in self.ingested
+            for cells in line.rows
+        ]
+        for link in ("plan", "event"):
+            for (_, id_), members in grouped(rows, attrgetter(link)).items():
+                operators = {row.operator for row in members} - {None}
+                for row in members:
+                    if id_ is not None and len(operators) == 1 and row.operator is None:
+                        row.operator, row.link = min(operators), link
+        groups = grouped(rows, lambda row: (row.operator, *row.output, row.link))
+        return [(*key, len(members), sum(row.n_cells for row in members)) for key, members in groups.items()]
+
     def ingest_ledger(self):
         yield from (
             (id_, "source", source.url, "error") for id_, source in self.sources.items() if not kind(source.url)
@@ -700,6 +752,23 @@ class Naive:
     def merge_resume(self):
         return tally(merged(self.lines), lambda line: (*line.output, line.arquivo_origem))
 
+    def merge_isolate_failures(self):
+        planned = [line for line in self.lines if line.status == "read" and not line.lone]
+        vanished = {lines[0].caminho_local for lines in grouped(planned, attrgetter("dataset", "run_id")).values()}
+        remaining = grouped((line for line in planned if line.caminho_local not in vanished), attrgetter("dataset"))
+        struck = vanished | {min((-len(x.rows), x.caminho_local) for x in lines)[1] for lines in remaining.values()}
+        for key, lines in grouped(planned, lambda line: (*line.output, line.arquivo_origem)).items():
+            sound = [line for line in lines if line.caminho_local not in struck]
+            rows = merged(sound)
+            yield *key, len(sound), len(lines) - len(sound), len(rows), sum(len(cells) for _, cells in rows)
+
+    def compact_outputs(self):
+        for key, lines in outputs(self.lines).items():
+            rows = [cells | dict(zip(LINEAGE, (x.arquivo_origem, x.group), strict=True)) for x, cells in merged(lines)]
+            for name in (*columns(lines), *LINEAGE):
+                present = [row[name] for row in rows if row.get(name)]
+                yield *key, name, len(rows), len(present), len("".join(present))
+
     def stream_merge(self):
         return tally([(x, row) for x in self.lines for row in x.rows], lambda line: (*line.output, line.arquivo_origem))
 
@@ -708,8 +777,7 @@ class Naive:
         for dataset, keys in grouped(sorted(by_output), lambda key: key[0]).items():
             lines = [line for key in keys for line in by_output[key]]
             for position, name in enumerate(columns(lines), 1):
-                types = {type_of(values(by_output[key], name)) for key in keys if name in columns(by_output[key])}
-                data_type = min(types) if len(types) == 1 else "double" if types == {"bigint", "double"} else "string"
+                data_type = unified_type(lines, name)
                 total = sum(map(float, values(lines, name))) if data_type in ("bigint", "double") else None
                 yield dataset, name, position, data_type, len(merged(lines)), len(values(lines, name)), total
 

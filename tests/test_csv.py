@@ -40,6 +40,8 @@ def head_of(content):
         (b"one column\n1,5\n", ("utf-8", False, ";")),
         (b"\xef\xbb\xbf\r\n\r\na|b\n", ("utf-8", True, "|")),
         (b'"a,b,c";d\n', ("utf-8", False, ";")),
+        (b'"a\n;b",c\n', ("utf-8", False, ",")),
+        (b'5" pipe|b|c;"d|e|f"\n', ("utf-8", False, "|")),
         (b"a;b\tc|d\n", ("utf-8", False, "\t")),
         (b"S\xe3o,b\n", ("latin1", False, ",")),
         (b"a,b\n\xc3", ("latin1", False, ",")),
@@ -52,9 +54,10 @@ def test_dialect(content, dialect):
     assert (head.encoding, head.has_bom, head.sep) == dialect
 
 
-def test_column_names_end_up_distinct():
+def test_column_names_get_one_suffix_unless_they_must_be_distinct():
     assert column_names(["ID", "", "id", " x", "a_6", "a", "A"]) == ["id", "_2", "id_3", " x", "a_6", "a", "a_7"]
-    assert column_names(["a", "a_3", "a"]) == ["a", "a_3", "a_3_3"]
+    assert column_names(["a", "a_3", "a"]) == ["a", "a_3", "a_3"]
+    assert column_names(["a", "a_3", "a"], distinct=True) == ["a", "a_3", "a_3_3"]
 
 
 @settings(max_examples=1_500, deadline=None)
@@ -74,13 +77,16 @@ def test_byte_ranges_add_up_to_the_file(content, range_bytes, block_bytes):
 
 @settings(max_examples=1_500, deadline=None)
 @given(messy_bytes, st.sampled_from([b"a", b"a;b"]))
-def test_arrow_parses_like_python_whenever_it_accepts_a_block(block, header):
+def test_arrow_parses_like_python_and_keeps_ragged_records_in_place(block, header):
     head = head_of(header)
-    parsed = delimited.parse_regular_block(block, head, list(range(len(head.header))))
-    if parsed is not None:
-        assert parsed.rows().to_pylist() == [
-            [cell or None for cell in row] for row in naive.records(block.decode(), ";")[0]
-        ]
+    width, (records, open_quote) = len(head.header), naive.records(block.decode(), ";")
+    parsed = delimited.parse_with_arrow(block, head, list(range(width)))
+    if records and not open_quote:
+        rows, ragged = parsed
+        assert rows.rows().to_pylist() == [[cell or None for cell in [*row, ""][:width]] for row in records]
+        assert ragged == [row for row in records if len(row) != width]
+    else:
+        assert parsed is None or not len(parsed[0])
 
 
 @settings(max_examples=300, deadline=None)
@@ -88,12 +94,14 @@ def test_arrow_parses_like_python_whenever_it_accepts_a_block(block, header):
 def test_both_kinds_of_block_give_the_same_results(rows, positions):
     text = io.StringIO()
     csv.writer(text, delimiter=";").writerows(rows)
-    fast = delimited.parse_regular_block(text.getvalue().encode(), head_of(b"a;b;c"), positions)
+    fast, _ = delimited.parse_with_arrow(text.getvalue().encode(), head_of(b"a;b;c"), positions)
     plain = ListBlock([[row[at] or None for at in positions] for row in rows])
     columns = [None, *range(len(positions))]
     assert fast.rows().to_pylist() == plain.rows()
     assert bytes(fast.to_csv(columns, ['o,"', "G"])) == plain.to_csv(columns, ['o,"', "G"])
     assert bytes(fast.to_csv([], ["", "G"])) == plain.to_csv([], ["", "G"])
+    for every_column in ([None, *columns], [*columns, None]):
+        assert bytes(fast.to_csv(every_column, [])) == plain.to_csv(every_column, [])
     for at in range(len(positions)):
         values, counts, n_values = fast.value_counts(at)
         assert (values.to_pylist(), counts.to_pylist(), n_values) == plain.value_counts(at)

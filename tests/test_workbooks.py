@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import html
+import io
+import os
+import re
+import zipfile
 from datetime import datetime
 from functools import partial
 from struct import pack
+from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 
-from afluente.sources.files import UnreadableFile
-from afluente.sources.workbooks import read_sheet
+from afluente.sources import workbooks
+from afluente.sources.errors import UnreadableFile
 from tests.builders import biff, ods_from_xml, ods_of, xls_from_records, xls_of, xlsx_from_xml, xlsx_of
 
 WRITERS = [
@@ -21,6 +28,11 @@ WRITERS = [
 ]
 
 
+def read_sheet(content, file_format):
+    header, rows = workbooks.open_sheet(content, file_format)
+    return header, list(rows)
+
+
 @pytest.mark.parametrize("repeats", [1, 400])
 @pytest.mark.parametrize(("file_format", "write"), WRITERS)
 def test_the_same_sheet_reads_the_same_in_every_format(file_format, write, repeats):
@@ -110,3 +122,45 @@ def test_damaged_empty_and_mislabelled_workbooks_are_unreadable(file_format, wri
 def test_a_checksum_mismatch_makes_a_workbook_unreadable(file_format, write):
     with pytest.raises(UnreadableFile):
         read_sheet(write([["name"], ["intact"]]).replace(b"intact", b"broken"), file_format)
+
+
+@pytest.mark.parametrize(("held_cells", "n_parses"), [(1_000, 1), (10, 2)])
+def test_a_sheet_too_large_to_hold_is_checked_whole_and_then_streamed(held_cells, n_parses):
+    content = xlsx_of([["name"], *([f"value {n}"] for n in range(100))])
+    reader = Mock(wraps=workbooks.xlsx.first_sheet)
+    with patch.object(workbooks, "_HELD_CELLS", held_cells), patch.dict(workbooks._READERS, xlsx=reader):
+        assert read_sheet(content, "xlsx") == (["name"], [[f"value {n}"] for n in range(100)])
+        assert reader.call_count == n_parses
+        with pytest.raises(UnreadableFile):
+            workbooks.open_sheet(content.replace(b"value 99", b"broken 9"), "xlsx")
+
+
+def test_running_out_of_memory_is_not_reported_as_damage():
+    with patch.dict(workbooks._READERS, xlsx=Mock(side_effect=MemoryError)), pytest.raises(MemoryError):
+        read_sheet(xlsx_of([["name"]]), "xlsx")
+
+
+def test_an_ods_sheet_may_be_wider_than_spreadsheet_programs_allow():
+    cell = '<table:table-cell table:number-columns-repeated="20000"><text:p>x</text:p></table:table-cell>'
+    assert read_sheet(ods_from_xml(f"<table:table-row>{cell}</table:table-row>"), "ods") == (["x"] * 20_000, [])
+
+
+def test_sample_workbooks_give_the_shared_strings_that_their_xml_lists():
+    staged = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "staged_files.parquet")).to_pylist()
+    n_compared = 0
+    for content in (file["content"] for file in staged if file["caminho_local"].endswith(".xlsx")):
+        if not zipfile.is_zipfile(io.BytesIO(content)) or b"xl/sharedStrings.xml" not in content:
+            continue
+        package = zipfile.ZipFile(io.BytesIO(content))
+        items = re.findall("(?s)<si>(.*?)</si>", package.read("xl/sharedStrings.xml").decode())
+        strings = [html.unescape(re.sub("<[^>]*>", "", item)) for item in items]
+        sheet_id = re.search('<sheet [^>]*r:id="(.*?)"', package.read("xl/workbook.xml").decode())[1]
+        link = re.search(f'<[^>]*Id="{sheet_id}"[^>]*>', package.read("xl/_rels/workbook.xml.rels").decode())[0]
+        sheet = package.read("xl/" + re.search('(worksheets/[^"]*)"', link)[1]).decode()
+        header, rows = read_sheet(content, "xlsx")
+        for at, letter in enumerate("ABCDE"[: len(header)]):
+            numbers = re.findall(f'<c r="{letter}[0-9]+"[^>]* t="s"[^>]*><v>([0-9]+)', sheet)
+            cells = iter(row[at] for row in (header, *rows))
+            assert all(strings[int(number)] in cells for number in numbers if strings[int(number)])
+            n_compared += len(numbers)
+    assert n_compared > 100
