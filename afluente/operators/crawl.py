@@ -8,7 +8,7 @@ is spread by folder, and nothing outside a root is looked at.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,25 +16,33 @@ from pyspark.sql import functions as F
 
 from afluente.functions import urls
 from afluente.functions.names import ARCHIVE, FTP_FOLDER, HTTP_LISTING, TABLE_FILE, is_supported
-from afluente.operators.links import extract_links, folder_prefixes, link_verdict, relative_path, scope
+from afluente.operators.links import extract_links, folder_prefixes, join_on_prefix, link_verdict, relative_path, scope
 from afluente.stages import materialize, materialize_counting
-from afluente.tasks import use_all_cores
 
 Request = Callable[[DataFrame], DataFrame]
+Walk = Callable[[DataFrame, Collection[str]], DataFrame]
 
+TREE_KINDS = (HTTP_LISTING, FTP_FOLDER)
+LOOP = "the folder repeats the name and listing of one above it"
 
-def discover_files(sources: DataFrame, walk: Request) -> DataFrame:
+_PLACE = ["kind", "root", "url"]
+_LEVELS_PER_UNION = 8
+
+
+def discover_files(sources: DataFrame, walk: Walk, kinds: Collection[str]) -> DataFrame:
     """One row per source (``source_id``, ``kind``, ``url``) and file that it offers or folder that failed.
 
     ``url`` becomes the file's, ``rel_path`` and ``error`` are added, and other columns are kept. A
-    direct source offers itself. Sources with the same root share one ``walk``.
+    direct source offers itself. Sources with the same root share one ``walk``. ``kinds`` are those
+    that the sources may have; listings of other kinds are not looked at.
     """
     direct = sources.where(f"kind IN {ARCHIVE, TABLE_FILE}").withColumn("rel_path", urls.url_name("url"))
     direct = direct.selectExpr("*", "string(NULL) AS error")
-    trees = sources.where(f"kind IN {HTTP_LISTING, FTP_FOLDER}").withColumn("root", urls.with_final_slash("url"))
-    if trees.isEmpty():
+    tree_kinds = [kind for kind in TREE_KINDS if kind in kinds]
+    if not tree_kinds:
         return direct
-    found = trees.drop("url").join(walk(trees.select("kind", "root").distinct()), "root")
+    trees = sources.where(f"kind IN {TREE_KINDS}").withColumn("root", urls.with_final_slash("url"))
+    found = trees.drop("url").join(walk(trees.select("kind", "root").distinct(), tree_kinds), "root")
     below_root = F.when(F.expr(f"kind = '{FTP_FOLDER}'"), F.expr("substr(url, length(root) + 1)"))
     rel_path = F.when(F.isnull("error"), below_root.otherwise(relative_path(target="url")))
     return direct.unionByName(found.withColumn("rel_path", rel_path).drop("root"))
@@ -46,33 +54,43 @@ def walk_by_level(roots: DataFrame, get_pages: Request, get_folders: Request) ->
     ``get_pages`` adds ``html`` and ``error`` to each ``url``; ``get_folders`` gives a row per entry with
     ``name``, ``entry_type``, ``can_enter`` and ``error``. Each level is checkpointed, so a lost executor
     repeats no more than its own requests of one level.
+
+    There is no limit on depth. Linked folders can make a server's tree endless, so a folder with the same
+    name and entries as one above it is recorded as a ``LOOP``, and its links are not used.
     """
     listers = {
         HTTP_LISTING: lambda folders: _page_links(get_pages(folders)),
         FTP_FOLDER: lambda folders: _entry_links(get_folders(folders)),
     }
     of_kind = {kind: f"kind = '{kind}'" for kind in listers}
-    frontier, waiting = materialize_counting(roots.selectExpr("kind", "root", "root AS url"), **of_kind)
-    visited, found = frontier, roots.selectExpr("root", "root AS url", "string(NULL) AS error").limit(0)
+    entrances = roots.selectExpr("kind", "root", "root AS url", "CAST(array() AS ARRAY<BIGINT>) AS trail")
+    frontier, waiting = materialize_counting(entrances, **of_kind)
+    visited, found = [], [roots.selectExpr("root", "root AS url", "string(NULL) AS error").limit(0)]
     while any(waiting.values()):
+        visited = _collapsed([*visited, frontier.select(_PLACE)])
         answers = (lister(frontier.where(of_kind[kind])) for kind, lister in listers.items() if waiting[kind])
         links = materialize(reduce(DataFrame.union, answers))
-        settled = links.where("NOT is_folder OR error IS NOT NULL")
-        found = found.union(settled.selectExpr("root", "nvl(url, folder)", "error"))
-        linked = links.where("is_folder").select("kind", "root", "url").distinct()
-        frontier, waiting = materialize_counting(linked.join(visited, visited.columns, "left_anti"), **of_kind)
-        visited = visited.union(frontier)
-    return found.distinct()
-
-
-def walk_recorded(roots: DataFrame, pages: DataFrame, entries: DataFrame) -> DataFrame:
+        folders = _with_trails(frontier, links)
+        usable = links.join(folders.where("NOT is_loop"), ["root", "folder"])
+        settled = usable.where("NOT is_folder OR error IS NOT NULL").selectExpr("root", "nvl(url, folder)", "error")
+        found = _collapsed([*found, settled.union(folders.where("is_loop").select("root", "folder", F.lit(LOOP)))])
+        trail = F.expr("max(IF(startswith(url, folder), trail, array())) AS trail")
+        linked = usable.where("is_folder").groupBy(_PLACE).agg(trail)
+        unvisited = linked.join(reduce(DataFrame.union, visited), _PLACE, "left_anti")
+        frontier, waiting = materialize_counting(unvisited, **of_kind)
+    return reduce(DataFrame.union, found).distinct()
+
+
+def walk_recorded(
+    roots: DataFrame, pages: DataFrame, entries: DataFrame, kinds: Collection[str] = TREE_KINDS
+) -> DataFrame:
     """Walk recorded listings, with the result of ``walk_by_level`` in a pass or two at any depth.
 
     ``pages`` and ``entries`` hold the answers for every ``url``. The listings within each root are parsed
     once. A folder whose whole line of parents link down to it is certainly reached, which one join
     settles. Only folders that are entered some other way take further passes.
     """
-    links = materialize(_recorded_links(roots, pages, entries))
+    links = materialize(_recorded_links(roots, pages, entries, kinds))
     unreached, any_entered = _folders_in_doubt(links), True
     while any_entered:
         nodes, counts = materialize_counting(_nodes(links, unreached), entered="linked AND unreached")
@@ -83,16 +101,43 @@ def walk_recorded(roots: DataFrame, pages: DataFrame, entries: DataFrame) -> Dat
     return reached.where("NOT is_folder OR error IS NOT NULL").select("root", "url", "error")
 
 
-def _recorded_links(roots: DataFrame, pages: DataFrame, entries: DataFrame) -> DataFrame:
+def pages_within(roots: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each page with every root that it lies within, spread over the tasks by its URL.
+
+    Roots are matched on URLs alone, so no page's HTML follows a root into one task.
+    """
+    addresses = pages.select("url", scope("url").alias("address"))
+    matches = join_on_prefix(addresses, "address", roots.withColumn("scope", scope("root")), "scope")
+    n_tasks = max(pages.sparkSession.sparkContext.defaultParallelism, pages.rdd.getNumPartitions())
+    spread_matches = matches.select("url", *roots.columns).repartition(n_tasks, "url")
+    return pages.repartition(n_tasks, "url").join(spread_matches.hint("merge"), "url")
+
+
+def _collapsed(levels: list[DataFrame]) -> list[DataFrame]:
+    """Store a long list of tables as one, so that plans do not grow with the depth of a tree."""
+    return levels if len(levels) <= _LEVELS_PER_UNION else [materialize(reduce(DataFrame.union, levels))]
+
+
+def _with_trails(frontier: DataFrame, links: DataFrame) -> DataFrame:
+    """Each listed ``folder``, its ``trail`` extended by a hash of its name and entries, and if it ``is_loop``."""
+    inside = links.where("startswith(url, folder) AND url != folder").groupBy("root", "folder")
+    listings = inside.agg(F.expr("bit_xor(DISTINCT xxhash64(substr(url, length(folder) + 1))) AS entries"))
+    folders = frontier.selectExpr("root", "url AS folder", "trail").join(listings, ["root", "folder"], "left")
+    marked = folders.selectExpr("*", "xxhash64(substring_index(folder, '/', -2), entries) AS mark")
+    is_loop = "entries IS NOT NULL AND array_contains(trail, mark) AS is_loop"
+    return marked.selectExpr("root", "folder", is_loop, "array_append(trail, mark) AS trail")
+
+
+def _recorded_links(roots: DataFrame, pages: DataFrame, entries: DataFrame, kinds: Collection[str]) -> DataFrame:
     """The links of every listing within each root, and one from nowhere to the root itself."""
     # Folders are always requested with a final slash, so no walk gets an answer recorded without one.
     pages, entries = (answers.where("endswith(url, '/')") for answers in (pages, entries))
-    http_roots = roots.where(f"kind = '{HTTP_LISTING}'").withColumn("scope", scope("root"))
-    scoped_pages = pages.withColumn("scope", scope("url")).withColumn("scope", folder_prefixes("scope"))
-    own_pages = use_all_cores(scoped_pages.join(http_roots, "scope"), "url", scan=pages)
-    own_entries = entries.withColumn("root", folder_prefixes("url")).join(roots.where(f"kind = '{FTP_FOLDER}'"), "root")
-    entrances = roots.selectExpr("kind", "root", "NULL", "root", "true", "NULL")
-    return _page_links(own_pages).union(_entry_links(own_entries)).union(entrances)
+    listers = {
+        HTTP_LISTING: lambda own: _page_links(pages_within(own, pages)),
+        FTP_FOLDER: lambda own: _entry_links(join_on_prefix(entries, "url", own, "root")),
+    }
+    listed = [listers[kind](roots.where(f"kind = '{kind}'")) for kind in kinds]
+    return reduce(DataFrame.union, [*listed, roots.selectExpr("kind", "root", "NULL", "root", "true", "NULL")])
 
 
 def _folders_in_doubt(links: DataFrame) -> DataFrame:

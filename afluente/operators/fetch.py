@@ -13,53 +13,86 @@ from afluente.functions.names import is_supported
 from afluente.functions.text import safe_segment
 from afluente.session import unique_name
 from afluente.sources.remote import Remote
-from afluente.stages import MAX_WAVES, is_saved, read_table, save_table
+from afluente.stages import MAX_WAVES, is_saved, materialize_counting, read_table, save_table
 
 FILES_PER_WAVE = 500_000
 
-# A longer or deeper path might not fit the file system, so the excess is folded into one name.
-_MAX_PATH_BYTES = 600
-_MAX_SEGMENTS = 48
+# File systems hold paths of about 4,096 bytes, the run's folder and the file's name included.
+_MAX_FOLDER_BYTES = 3_700
+_RECOVERED = "recovered_"
 
 
 def with_staging_path(files: DataFrame) -> DataFrame:
     """Give each file a ``path`` below its ``run_folder`` that mirrors its ``rel_path``.
 
     The path cannot leave the run's folder, and no two files get the same one. The mirror is called
-    ``downloads``. URLs with a query, and further spellings of one path, go to mirrors beside it, and
-    a folder that is named like a file gets a final underscore.
+    ``downloads``. URLs with a query, and further URLs that would get one path, go to mirrors beside it.
+    A folder that is named like a file, final underscores aside, gets one more of those. Only the folders
+    that no file system could hold any more become part of the file's name.
     """
 
     def folder(name: Column) -> Column:
-        return F.when(is_supported(name), F.concat(name, F.lit("_"))).otherwise(name)
+        return F.when(is_supported(F.rtrim(name, F.lit("_"))), F.concat(name, F.lit("_"))).otherwise(name)
 
-    segments = F.expr(f"split(rel_path, '/', IF(octet_length(rel_path) <= {_MAX_PATH_BYTES}, {_MAX_SEGMENTS}, 1))")
-    spellings = Window.partitionBy("source_id", F.lower("rel_path"), "query").orderBy("url")
+    folders = F.transform(F.transform(F.expr("slice(segments, 1, size(segments) - 1)"), safe_segment), folder)
+    n_fitting = f"""aggregate(
+        folders, named_struct('n', 0, 'bytes', octet_length(run_folder)),
+        (so_far, name) -> named_struct(
+            'n', so_far.n + int(so_far.bytes + octet_length(name) < {_MAX_FOLDER_BYTES}),
+            'bytes', so_far.bytes + octet_length(name) + 1)).n"""
+    name = safe_segment(F.expr("array_join(slice(segments, n_fitting + 1, size(segments)), '/')"))
+    spellings = Window.partitionBy("source_id", F.lower("mirrored"), "query").orderBy("url")
     mirror = F.expr("concat_ws('_', 'downloads', md5(query), string(nullif(spelling, 1)))")
-    folders = F.transform(F.expr("slice(segments, 1, size(segments) - 1)"), folder)
     return (
-        files.selectExpr("*", "regexp_substr(url, '[?][^#]*') AS query")
+        files.selectExpr("*", "regexp_substr(url, '[?][^#]*') AS query", "split(rel_path, '/') AS segments")
+        .withColumn("folders", folders)
+        .withColumn("n_fitting", F.expr(n_fitting))
+        .select(*files.columns, "query", F.concat_ws("/", F.slice("folders", 1, "n_fitting"), name).alias("mirrored"))
         .withColumn("spelling", F.row_number().over(spellings))
-        .withColumn("segments", F.transform(segments, safe_segment))
-        .withColumn("path", F.concat_ws("/", "run_folder", mirror, folders, F.element_at("segments", -1)))
-        .drop("query", "spelling", "segments")
+        .select(*files.columns, F.concat_ws("/", "run_folder", mirror, "mirrored").alias("path"))
     )
 
 
 def download_files(
-    requests: DataFrame, remote: Remote, receipts_folder: str, files_per_wave: int = FILES_PER_WAVE
+    requests: DataFrame,
+    n_requests: int,
+    remote: Remote,
+    receipts_folder: str,
+    files_per_wave: int = FILES_PER_WAVE,
+    retry_failed: bool = True,
 ) -> DataFrame:
     """Store each request's ``url`` at its ``path``; adds ``n_bytes``, ``sha256`` and ``error``.
 
     Receipts are kept in ``receipts_folder``, a wave of requests at a time. Called again on the
-    same folder, this takes up only the requests that have no receipt yet.
+    same folder, this takes up the requests that have no receipt yet, and with ``retry_failed`` those
+    that failed.
     """
     waves = (f"{receipts_folder}/{name}" for name in storage.list_names(receipts_folder))
     receipts = [read_table(requests.sparkSession, wave) for wave in waves if is_saved(wave)]
     if receipts:
-        requests = requests.join(reduce(DataFrame.unionByName, receipts).select("path"), "path", "left_anti")
-    n_waves = min(math.ceil(requests.count() / files_per_wave), MAX_WAVES) or int(not receipts)
+        earlier = _without_overcome_failures(receipts)
+        if retry_failed:
+            retried = remote.download(earlier.where("error IS NOT NULL").select(requests.columns))
+            recovered, counts = materialize_counting(retried.where("error IS NULL"), files="true")
+            if counts["files"]:
+                receipts.append(save_table(recovered, f"{receipts_folder}/{_RECOVERED}{unique_name()}"))
+                earlier = _without_overcome_failures(receipts)
+        receipts, requests = [earlier], requests.join(earlier.select("path"), "path", "left_anti")
+        n_requests = requests.count()
+    n_waves = min(math.ceil(n_requests / files_per_wave), MAX_WAVES) or int(not receipts)
     for wave in range(n_waves):
         share = requests if n_waves == 1 else requests.where(f"pmod(xxhash64(source_id, url), {n_waves}) = {wave}")
         receipts.append(save_table(remote.download(share), f"{receipts_folder}/{unique_name()}"))
     return reduce(DataFrame.unionByName, receipts)
+
+
+def count_recoveries(receipts_folder: str) -> int:
+    """How often a retry has added files, which outdates whatever was made of the earlier ones."""
+    retries = (name for name in storage.list_names(receipts_folder) if name.startswith(_RECOVERED))
+    return sum(is_saved(f"{receipts_folder}/{name}") for name in retries)
+
+
+def _without_overcome_failures(waves: list[DataFrame]) -> DataFrame:
+    receipts = reduce(DataFrame.unionByName, waves)
+    fetched = receipts.where("error IS NULL")
+    return fetched.unionByName(receipts.where("error IS NOT NULL").join(fetched.select("path"), "path", "left_anti"))

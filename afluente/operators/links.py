@@ -17,6 +17,9 @@ from afluente.tasks import flat_map
 # Hrefs that only move around a listing.
 NAVIGATION_HREFS = ("", "../", "./", "/")
 
+# Every root is copied to each salt. Adaptive execution splits what is still uneven beyond these.
+_MAX_SALTS = 128
+
 # Scheme, authority, path, query and fragment, each with its delimiter (RFC 3986, appendix B).
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:|)(//[^/?#]*|)([^?#]*)(\?[^#]*|)(.*)", re.DOTALL)
 
@@ -64,13 +67,24 @@ def relative_path(root: str = "root", target: str = "target") -> Column:
 def scope_links(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Classify every link for every ``root`` that its page's ``url`` starts with.
 
-    Adds ``verdict`` and, for folders and files, ``rel_path``. A root ends in a slash, so it can
-    only be one of the few folder prefixes of a page's URL, and the match is an equi-join.
+    Adds ``verdict`` and, for folders and files, ``rel_path``.
     """
-    judged = links.withColumn("root", folder_prefixes("url")).join(roots, "root").withColumn("verdict", link_verdict())
+    judged = join_on_prefix(links, "url", roots, "root").withColumn("verdict", link_verdict())
     return judged.withColumn("rel_path", F.when(F.expr("verdict IN ('folder', 'file')"), relative_path()))
 
 
+def join_on_prefix(rows: DataFrame, address: str, roots: DataFrame, prefix: str) -> DataFrame:
+    """Join narrow ``rows`` with each of the ``roots`` whose ``prefix`` starts their ``address``.
+
+    A prefix ends in a slash, so it can only be one of an address's few folder prefixes, and the match is
+    an equi-join. One root, host or scheme may hold most rows, so each prefix is divided among salts.
+    """
+    n_salts = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SALTS)
+    salted = rows.selectExpr("*", f"pmod(hash(*), {n_salts}) AS _salt").withColumn(prefix, folder_prefixes(address))
+    copies = roots.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS _salt")
+    return salted.join(copies, [prefix, "_salt"]).drop("_salt")
+
+
 def folder_prefixes(url: str) -> Column:
     """A row for each prefix of ``url`` that ends in a slash."""
     n_slashes = f"length({url}) - length(replace({url}, '/'))"

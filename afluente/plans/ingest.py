@@ -6,7 +6,7 @@ import os
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from afluente import storage
@@ -23,7 +23,7 @@ from afluente.functions.names import (
 from afluente.functions.text import folder_name, slug
 from afluente.operators.convert import convert_workbooks
 from afluente.operators.crawl import discover_files
-from afluente.operators.fetch import FILES_PER_WAVE, download_files, with_staging_path
+from afluente.operators.fetch import FILES_PER_WAVE, count_recoveries, download_files, with_staging_path
 from afluente.operators.manifest import build_manifest
 from afluente.operators.unpack import MAX_ZIP_DEPTH, unpack_archives
 from afluente.session import unique_name
@@ -32,8 +32,9 @@ from afluente.sources.files import read_bytes
 from afluente.sources.live import Live
 from afluente.sources.manifests import MANIFEST_NAME
 from afluente.sources.remote import Remote
-from afluente.stages import concurrently, require_same_input, stage
+from afluente.stages import concurrently, is_saved, measured_stage, require_same_input, stage
 
+_IS_WANTED = "error IS NULL AND NOT ignored"
 _IS_DIRECT_WORKBOOK = f"kind = '{TABLE_FILE}' AND format IN {WORKBOOK_FORMATS}"
 
 
@@ -53,8 +54,9 @@ class Ingest:
     work is spread by file, so neither does a huge source end up in one task.
 
     Each table below is computed when it is first used, and stored. A load started again under the
-    same ``name`` reuses what is stored and requests no finished file again. A source, page, file
-    or entry that fails is recorded in ``outcomes`` and stops nothing else.
+    same ``name`` reuses what is stored and requests no finished file again; until its manifest
+    is stored, it also retries the downloads that failed. A source, page, file or entry that fails is
+    recorded in ``outcomes`` and stops nothing else.
     """
 
     def __init__(
@@ -71,8 +73,8 @@ class Ingest:
         self.spark = sources.sparkSession
         self.name = unique_name() if name is None else folder_name(name)
         self.folder = f"{storage.qualify(staging_dir)}/{self.name}"
-        run_name = "run_name" if "run_name" in sources.columns else "dataset AS run_name"
-        self._sources = sources.selectExpr("source_id", "dataset", "url", run_name)
+        run_name = "run_name" if "run_name" in sources.columns else "dataset"
+        self._sources = sources.selectExpr("source_id", "dataset", "url", f"string({run_name}) AS run_name")
         self._remote = remote or Live()
         self._max_zip_depth = max_zip_depth
         self._max_entry_bytes = max_entry_bytes
@@ -85,37 +87,31 @@ class Ingest:
         concurrently(self.spark, lambda: self.manifest_files, lambda: self.outcomes)
         return self
 
-    @cached_property
+    @property
     def runs(self) -> DataFrame:
         """The sources with their ``kind`` (null if the URL is invalid) and ``run_folder``."""
+        return self._runs[0]
 
-        def describe() -> DataFrame:
-            label = F.concat_ws("_", F.left(slug("run_name"), F.lit(40)), "source_id")
-            run_folder = F.concat(F.lit(f"{self.folder}/"), label)
-            return self._sources.withColumns({"kind": source_kind("url"), "run_folder": run_folder})
-
-        require_same_input(self._sources, self._state("runs"), self.name)
-        return stage(self.spark, self._state("runs"), describe)
-
-    @cached_property
+    @property
     def offered(self) -> DataFrame:
         """The files that each source offers, and (with an ``error``) the folders that failed."""
-
-        def discover() -> DataFrame:
-            found = discover_files(self.runs.drop("run_name"), self._remote.walk)
-            return found.withColumns({"format": file_format("rel_path"), "ignored": is_dictionary("rel_path")})
-
-        return stage(self.spark, self._state("offered"), discover)
+        return self._offered[0]
 
     def wanted(self) -> DataFrame:
         """The offered files to download."""
-        return self.offered.where("error IS NULL AND NOT ignored").drop("error", "ignored")
+        return self.offered.where(_IS_WANTED).drop("error", "ignored")
 
     @cached_property
     def downloads(self) -> DataFrame:
         """The wanted files with their staged ``path``, ``n_bytes`` and ``sha256``, or an ``error``."""
-        requests = with_staging_path(self.wanted())
-        return download_files(requests, self._remote, self._state("downloads"), self._files_per_wave)
+        return download_files(
+            with_staging_path(self.wanted()),
+            self._offered[1].n_wanted,
+            self._remote,
+            self._state("downloads"),
+            self._files_per_wave,
+            retry_failed=not is_saved(self._state("manifest")),
+        )
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -130,7 +126,7 @@ class Ingest:
             "concat(run_folder, '/extraidos/', substring_index(path, '/', -1), '-', left(md5(url), 16)) AS folder",
         )
         grouped = archives.withColumn("grupo_mescla", group_key("name"))
-        return unpack_archives(grouped, self._state("entries"), self._max_zip_depth, self._max_entry_bytes)
+        return unpack_archives(grouped, self._state_of_downloads("entries"), self._max_zip_depth, self._max_entry_bytes)
 
     @cached_property
     def conversions(self) -> DataFrame:
@@ -140,7 +136,7 @@ class Ingest:
             workbooks = self.downloads.where(f"error IS NULL AND {_IS_DIRECT_WORKBOOK}")
             return convert_workbooks(workbooks.withColumn("csv_path", F.concat(urls.stem("path"), F.lit(".csv"))))
 
-        return stage(self.spark, self._state("conversions"), convert)
+        return stage(self.spark, self._state_of_downloads("conversions"), convert)
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -176,9 +172,31 @@ class Ingest:
         staged = self.downloads.where(f"kind = '{ARCHIVE}' AND error IS NULL").select("source_id", "path")
         return read_bytes(sources.join(staged, "source_id", "left")).drop("path")
 
+    @cached_property
+    def _runs(self) -> tuple[DataFrame, Row]:
+        def describe() -> DataFrame:
+            label = F.concat_ws("_", F.left(slug("run_name"), F.lit(40)), "source_id")
+            run_folder = F.concat(F.lit(f"{self.folder}/"), label)
+            return self._sources.withColumns({"kind": source_kind("url"), "run_folder": run_folder})
+
+        require_same_input(self._sources, self._state("runs"), self.name)
+        return measured_stage(self.spark, self._state("runs"), describe, kinds="collect_set(kind)")
+
+    @cached_property
+    def _offered(self) -> tuple[DataFrame, Row]:
+        def discover() -> DataFrame:
+            found = discover_files(self.runs.drop("run_name"), self._remote.walk, self._runs[1].kinds)
+            return found.withColumns({"format": file_format("rel_path"), "ignored": is_dictionary("rel_path")})
+
+        return measured_stage(self.spark, self._state("offered"), discover, n_wanted=f"count_if({_IS_WANTED})")
+
     def _state(self, table: str) -> str:
         return f"{self.folder}/_state/{table}"
 
+    def _state_of_downloads(self, table: str) -> str:
+        n_recoveries = count_recoveries(self._state("downloads"))
+        return self._state(f"{table}_{n_recoveries}" if n_recoveries else table)
+
     def _list_outcomes(self) -> DataFrame:
         outcomes = [
             as_outcomes(self.runs.where("kind IS NULL"), "source", "url", message="'not an HTTP(S) or FTP URL'"),

@@ -54,6 +54,6 @@ def _sources(tables: Tables, *kinds: str) -> DataFrame:
 
 
 def _crawl(tables: Tables, *kinds: str) -> DataFrame:
-    found = discover_files(_sources(tables, *kinds).select("source_id", "url", "kind"), tables.servers().walk)
+    found = discover_files(_sources(tables, *kinds).select("source_id", "url", "kind"), tables.servers().walk, kinds)
     stored = save_table(found, work_folder(tables.spark, "crawl"))
     return stored.where("error IS NULL").select("source_id", "url", "rel_path")

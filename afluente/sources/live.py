@@ -1,4 +1,4 @@
-"""Real HTTP(S) and anonymous FTP servers, asked from a fixed number of tasks."""
+"""Real HTTP(S) and anonymous FTP servers, each asked from a limited number of tasks."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import socket
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -18,7 +18,9 @@ from functools import partial
 from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from afluente.functions import urls
 from afluente.operators.crawl import walk_by_level
 from afluente.sources.remote import RECEIPT, TransferError, receive
 from afluente.storage import BUFFER_BYTES
@@ -33,10 +35,9 @@ _PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
 class Live:
     """A ``Remote`` that goes to the network.
 
-    Each kind of request is made by at most ``connections`` tasks, however large the cluster. A failure that
-    may pass (a timeout, a dropped connection, a busy server) is tried ``attempts`` times, with
-    pauses that start at ``pause`` seconds and double. Linked folders can make a server's tree
-    endless, so a folder more than ``max_folder_depth`` segments deep is recorded as failed.
+    Each host is asked by at most ``connections`` tasks, however large the cluster, and different hosts
+    are asked side by side. A failure that may pass (a timeout, a dropped connection, a busy server or
+    name server) is tried ``attempts`` times, with pauses that start at ``pause`` seconds and double.
     ``http_opener`` and ``ftp_client`` build the clients, for proxies or credentials.
     """
 
@@ -44,11 +45,10 @@ class Live:
     timeout: float = 300
     attempts: int = 3
     pause: float = 1
-    max_folder_depth: int = 64
     http_opener: Callable[[], urllib.request.OpenerDirector] = urllib.request.build_opener
     ftp_client: Callable[[], ftplib.FTP] = ftplib.FTP
 
-    def walk(self, roots: DataFrame) -> DataFrame:
+    def walk(self, roots: DataFrame, kinds: Collection[str]) -> DataFrame:
         entry = "name string, entry_type string, can_enter boolean, error string"
         return walk_by_level(
             roots,
@@ -67,7 +67,9 @@ class Live:
             return clients.answer(question, **request)
 
         cores = requests.sparkSession.sparkContext.defaultParallelism
-        spread = requests.repartition(min(self.connections, cores), *inputs)
+        slot = F.pmod(F.hash(*inputs), F.lit(self.connections))
+        task_no = F.pmod(F.hash(F.lower(urls.host("url"))).cast("long") + slot, F.lit(cores)).cast("int")
+        spread = requests.repartitionById(cores, task_no).sortWithinPartitions("url")
         return flat_map(spread, task, inputs, outputs, resource=partial(_Clients, self))
 
 
@@ -79,6 +81,8 @@ def _cause(error: TransferError) -> object:
 def _may_pass(cause: object) -> bool:
     if isinstance(cause, urllib.error.HTTPError):
         return cause.code in _PASSING_STATUSES
+    if isinstance(cause, socket.gaierror):
+        return cause.errno == socket.EAI_AGAIN
     return isinstance(cause, _PASSING_ERRORS)
 
 
@@ -93,31 +97,34 @@ class _Clients(AbstractContextManager):
         self._settings = settings
         self._opener = settings.http_opener()
         self._ftp_server, self._ftp = None, None
-        self._first_contacts: dict[str, TransferError | None] = {}
+        self._resolved: set[str] = set()
+        self._failed_lookups: dict[str, TransferError] = {}
 
     def __exit__(self, *exception: object) -> None:
         self._hang_up()
 
     def answer(self, question: Callable[..., list[dict]], url: str, **rest: str) -> list[dict]:
-        """The rows that ``question`` gives, or one with an ``error``. An unknown host is looked up only once."""
+        """The rows that ``question`` gives, or one with an ``error``.
+
+        A host that is said not to exist, and never has answered, is looked up only once. While a host's
+        lookups keep failing for another reason, each of its URLs is still tried, but without repeats.
+        """
         host = url.partition("//")[2].partition("/")[0]
-        failure = self._first_contacts.get(host)
-        for attempt in range(0 if failure else self._settings.attempts):
-            time.sleep(self._settings.pause * (2**attempt // 2))
-            try:
-                rows = question(self, url, **rest)
-            except TransferError as error:
-                failure = error
-                self._first_contacts.setdefault(host, error if isinstance(_cause(error), socket.gaierror) else None)
-                if not _may_pass(_cause(error)):
-                    break
-            else:
-                self._first_contacts[host] = None
+        failure = self._failed_lookups.get(host)
+        if failure and _cause(failure).errno == socket.EAI_NONAME and host not in self._resolved:
+            return [{"error": str(failure)}]
+        try:
+            rows = self._persist(partial(question, self, url, **rest), 1 if failure else self._settings.attempts)
+        except TransferError as error:
+            rows = [{"error": str(error)}]
+            if isinstance(_cause(error), socket.gaierror):
+                self._failed_lookups[host] = error
                 return rows
-        return [{"error": str(failure)}]
+        self._resolved.add(host)
+        self._failed_lookups.pop(host, None)
+        return rows
 
     def page(self, url: str) -> list[dict]:
-        self._check_depth(url)
         with self._network(), self._http(url) as response:
             body, charset = response.read(), response.headers.get_content_charset("utf-8")
         try:
@@ -126,7 +133,6 @@ class _Clients(AbstractContextManager):
             return [{"html": body.decode("latin1")}]
 
     def folder(self, url: str) -> list[dict]:
-        self._check_depth(url)
         with self._network():
             ftp = self._login(url)
             _on_ftp_path(url, ftp.cwd)
@@ -190,9 +196,15 @@ class _Clients(AbstractContextManager):
             self._ftp.close()
         self._ftp_server, self._ftp = None, None
 
-    def _check_depth(self, url: str) -> None:
-        if url.count("/") - 3 > self._settings.max_folder_depth:
-            raise TransferError(f"more than {self._settings.max_folder_depth} folders deep")
+    def _persist(self, request: Callable[[], list[dict]], attempts: int) -> list[dict]:
+        for repeat in range(attempts - 1):
+            try:
+                return request()
+            except TransferError as error:
+                if not _may_pass(_cause(error)):
+                    raise
+            time.sleep(self._settings.pause * 2**repeat)
+        return request()
 
     @contextmanager
     def _network(self) -> Iterator[None]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -25,8 +25,8 @@ class TransferError(Exception):
 class Remote(Protocol):
     """A failed request is a row with an ``error`` message, never an exception."""
 
-    def walk(self, roots: DataFrame) -> DataFrame:
-        """The files below each root, as ``afluente.operators.crawl`` describes them."""
+    def walk(self, roots: DataFrame, kinds: Collection[str]) -> DataFrame:
+        """The files below each root, as ``afluente.operators.crawl`` describes them. Roots are of ``kinds`` only."""
 
     def modified(self, requests: DataFrame) -> DataFrame:
         """Adds to each ``url`` its ``modified_at``, null where the server does not tell. Gets no body."""
@@ -63,14 +63,14 @@ class Snapshot:
 
     tables: Mapping[str, DataFrame]
 
-    def walk(self, roots: DataFrame) -> DataFrame:
+    def walk(self, roots: DataFrame, kinds: Collection[str]) -> DataFrame:
         pages = self.tables["listing_pages"].selectExpr(
             "url", "IF(status = 200, html, NULL) AS html", f"{_failure('html')} AS error"
         )
         entries = self.tables["ftp_entries"].selectExpr(
             "folder_url AS url", "name", "entry_type", "can_enter", "string(NULL) AS error"
         )
-        return walk_recorded(roots, pages, entries)
+        return walk_recorded(roots, pages, entries, kinds)
 
     def modified(self, requests: DataFrame) -> DataFrame:
         dates = self.tables["remote_files"].selectExpr("url AS address", "modified_at")

@@ -22,7 +22,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Site:
-    """Files by absolute path. A name with 'flaky' fails once, and one with 'cut' always breaks off."""
+    """Files by absolute path. A name with 'flaky' fails once, and one with 'cut' always breaks off.
+
+    The very first lookup of the host ``shaky.example`` fails, and hosts but that and ``data.example`` are unknown.
+    """
 
     def __init__(self, files: dict[str, bytes], log: Path):
         self.files, self.log = files, log
@@ -58,8 +61,10 @@ class _Http(urllib.request.HTTPSHandler):
         assert request.timeout == 300 and request.selector.isascii() and " " not in request.selector
         path, headers = unquote(request.selector.partition("?")[0]), Message()
         busy = self.site.note(f"{request.get_method()} {path}")
-        if request.host != "data.example":
-            raise URLError(socket.gaierror("unknown host"))
+        if request.host == "shaky.example" and self.site.note("LOOKUP flaky"):
+            raise URLError(socket.gaierror(socket.EAI_AGAIN, "try again"))
+        if request.host not in ("data.example", "shaky.example"):
+            raise URLError(socket.gaierror(socket.EAI_NONAME, "unknown host"))
         body = self.site.files.get(path)
         if path.endswith("/") and (names := self.site.children(path)):
             body = "".join(f'<a href="{quote(name)}">' for name in ("../", "/private/", path, *names)).encode()

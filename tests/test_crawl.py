@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import product
 
-from afluente.operators.crawl import walk_by_level, walk_recorded
+from pyspark.sql import functions as F
+
+from afluente.operators.crawl import pages_within, walk_by_level, walk_recorded
 from tests.compare import assert_same_rows
 from tests.naive import verdict_on
 
@@ -43,3 +46,17 @@ def test_recorded_and_level_walks_find_what_a_plain_search_does(spark):
 
     assert_same_rows(walk_recorded(roots, pages, spark.createDataFrame([], ENTRIES)).collect(), expected)
     assert_same_rows(walk_by_level(roots, get_pages, get_folders=None).collect(), expected)
+
+
+def test_the_pages_of_one_root_reach_many_tasks_and_travel_by_url_only(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    pages = session.range(0, 600, 1, 12).selectExpr(f"concat('{SITE}', id, '/') AS url", "string(id) AS html")
+    own = pages_within(session.createDataFrame([("http_pagina", SITE)], "kind string, root string"), pages)
+    tasks = [row.task for row in own.withColumn("task", F.spark_partition_id()).collect()]
+    assert len(tasks) == 600 and max(map(tasks.count, tasks)) < 100
+
+    plan = spark._jvm.PythonSQLUtils.explainString(own._jdf.queryExecution(), "formatted")
+    exchanges = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\((.*)", plan)
+    assert [keys[:4] for columns, keys in exchanges if "html#" in columns] == ["url#"]
+    assert all("_salt" in keys for _, keys in exchanges if "scope#" in keys) and len(exchanges) == 4

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
+from itertools import product
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from afluente import Ingest, NothingRead, Refresh, download_raw, ingest, ingest_and_merge, sources_from_urls
+from afluente.operators.crawl import LOOP
+from afluente.operators.fetch import with_staging_path
 from afluente.operators.links import resolve
 from afluente.plans.refresh import STORE_KEY
+from afluente.queries import ingestion
 from afluente.sinks.keyed import KeyedTable
 from afluente.stages import save_table
 from tests.builders import xlsx_of, zip_of
@@ -68,11 +75,61 @@ def test_unknown_hosts_are_not_asked_again_and_local_files_never(spark, site, tm
     assert not list((tmp_path / "files").iterdir())
 
 
-def test_an_endless_tree_ends_in_a_recorded_failure(spark, site, tmp_path):
-    load = Ingest(sources_from_urls(spark, f"{WEB}/mirror/"), tmp_path, remote=site.remote(max_folder_depth=2))
-    assert [(row.url, row.error) for row in load.offered.collect()] == [
-        (WEB + "/mirror" * 3 + "/", "more than 2 folders deep")
-    ]
+def test_one_failed_lookup_loses_nothing_and_connections_are_limited_per_host(spark, site, tmp_path):
+    hosts = ["shaky.example", *(f"host{n}.example" for n in range(6))]
+    rows = [(host, f"https://{host}/book.xlsx?{n}", str(tmp_path / f"{host}/{n}")) for host in hosts for n in range(20)]
+    receipts = site.remote().download(spark.createDataFrame(rows, "host string, url string, path string"))
+    receipts = receipts.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.error for row in receipts if row.host == "shaky.example"] == [None] * 20
+    assert {len({row.task for row in receipts if row.host == host}) for host in hosts} == {site.remote().connections}
+    assert len({row.task for row in receipts}) > site.remote().connections
+
+
+def test_a_deep_tree_is_listed_whole_and_an_endless_one_ends(spark, site, tmp_path):
+    folders = [f"level{n}" for n in range(70)]
+    site.files[f"/{'/'.join(folders)}/deepest.csv"] = b"n\n1\n"
+    sources = sources_from_urls(spark, [f"{WEB}/mirror/", f"{WEB}/{'/'.join(folders[:61])}/"])
+    assert_same_rows(
+        Ingest(sources, tmp_path, remote=site.remote()).offered.select("url", "error").collect(),
+        [(f"{WEB}/mirror/mirror/", LOOP), (f"{WEB}/{'/'.join(folders)}/deepest.csv", None)],
+    )
+
+
+def test_distinct_urls_get_paths_that_can_all_exist_and_keep_their_folders(spark, tmp_path):
+    folders = ["d", "D", "d.zip", "d.zip_", "d.zip__", "x.csv", "..", "", "é" * 150]
+    names = ["x.csv", "X.csv", "_x.csv", f"{hashlib.md5(b'_x.csv').hexdigest()[:16]}-_x.csv"]
+    long, endless = "folder/" * 100 + "x.csv", "folder/" * 900
+    paths = ["/".join(path) for depth in range(3) for path in product(*[folders] * depth, names)]
+    paths += [long, f"{endless}x.csv", f"{endless}folder/x.csv"]
+    rows = [(1, f"{WEB}/{n}", path, str(tmp_path)) for n, path in enumerate(paths)]
+    files = spark.createDataFrame(rows, "source_id long, url string, rel_path string, run_folder string")
+    staged = {row.rel_path: Path(row.path) for row in with_staging_path(files).collect()}
+    for path in staged.values():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.touch(exist_ok=False)
+        assert path.resolve().is_relative_to(tmp_path) and path.suffix == ".csv"
+    assert len({str(path).lower() for path in staged.values()}) == len(paths)
+    assert staged[long] == tmp_path / "downloads" / long
+
+
+def test_the_live_job_reads_folders_that_are_named_like_files(spark, tmp_path):
+    site = Site({"/pub/d.zip/x.csv": b"n\nONE\n", "/pub/d.zip_/x.csv": b"n\nTWO\n"}, tmp_path / "requests.log")
+    catalog = sources_from_urls(spark, [f"{WEB}/pub/", f"{WEB}/gone.zip"], "d").withColumn("role", F.lit("data"))
+    catalog.write.parquet(str(tmp_path / "catalog_sources.parquet"))
+    with patch.object(ingestion, "Live", site.remote), patch.object(ingestion, "work_folder", return_value=tmp_path):
+        report = ingestion.live_ingest(spark, str(tmp_path))
+    assert_same_rows(report.select("source_id", "n_read", "n_errors").collect(), [(1, 2, 0), (2, 0, 1)])
+    assert values(spark.read.csv(str(tmp_path / "merged/d/mescla_X"), header=True)) == ["ONE", "TWO"]
+
+
+def test_a_resumed_load_retries_failed_downloads_without_doubling_rows(spark, tmp_path):
+    site = Site({"/pub/flaky_A.zip": zip_of(("a.csv", "n\n1\n")), "/pub/b_A.csv": b"n\n2\n"}, tmp_path / "requests.log")
+    sources, options = sources_from_urls(spark, f"{WEB}/pub/"), {"remote": site.remote(attempts=1), "name": "run"}
+    assert Ingest(sources, tmp_path / "s", **options).entries.isEmpty()
+
+    load = ingest_and_merge(sources, tmp_path / "s", tmp_path / "o", **options)
+    assert values(load.table(["n"])) == ["1", "2"] and load.outcomes.where("status != 'read'").isEmpty()
+    assert sorted(site.requests()) == ["GET /pub/", "GET /pub/b_A.csv", *["GET /pub/flaky_A.zip"] * 2]
 
 
 def test_a_stopped_load_resumes_without_asking_twice(spark, site, tmp_path):
@@ -118,7 +175,9 @@ def test_raw_downloads_stay_in_their_folder_and_the_last_one_wins(spark, site, t
     ]
     rows = [(n, "set", WEB + path, name) for n, (path, name) in enumerate([*names, ("/book.xlsx", "../../up")])]
     requests = spark.createDataFrame(rows, "source_id long, dataset string, url string, save_as string")
-    kept = download_raw(requests, tmp_path / "out", site.remote()).where("kept")
+    for _ in range(2):
+        kept = download_raw(requests, tmp_path / "out", site.remote()).where("kept")
+        assert len(list((tmp_path / "out/set").rglob("*"))) == 3
     assert sorted(row.source_id for row in kept.collect()) == [0, 2, 4]
     assert (tmp_path / "out/set/d.csv").read_bytes() == (tmp_path / "out/set/Dicionário.csv").read_bytes()
     assert all(
