@@ -7,6 +7,8 @@ are read from storage, or from ``contents`` (``path``, ``content``) where that i
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +55,10 @@ def check_lines(lines: DataFrame, contents: DataFrame | None = None) -> DataFram
     """Find out from each file's start what will become of its line.
 
     Adds ``status`` (``read``, ``ignored``, ``missing`` or ``error``) and ``message``, and for a
-    readable file its ``format``, ``names``, ``size`` and whether it ``has_rows``.
+    readable file its ``format``, ``names``, ``size`` and whether it ``has_rows``. If lines have a
+    ``stored_at``, their files are read from there.
     """
-    probed = describe_files(_files_to_check(lines), contents, probe_files)
+    probed = describe_files(_files_to_check(lines), contents, partial(probe_files, distinct_names=True))
     return probed.selectExpr(*lines.columns, "format", "names", "size", "has_rows", *_OUTCOME)
 
 
@@ -108,4 +111,5 @@ def describe_outputs(lines: DataFrame) -> DataFrame:
 def _files_to_check(lines: DataFrame) -> DataFrame:
     """The file table of ``lines``. A dictionary gets no path, so it is never opened."""
     wanted = ~F.coalesce(is_dictionary("nome_arquivo"), F.lit(False))
-    return lines.withColumn("path", F.when(wanted, F.expr("nvl(caminho_local, '')")))
+    path = "stored_at" if "stored_at" in lines.columns else "caminho_local"
+    return lines.withColumn("path", F.when(wanted, F.expr(f"nvl({path}, '')")))

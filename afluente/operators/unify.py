@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, NumericType, StringType
 
@@ -55,17 +55,23 @@ def infer_column_types(columns: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def unified_columns(outputs: GroupOutputs, dataset: str | None = None) -> DataFrame:
+def unified_columns(
+    outputs: GroupOutputs, dataset: str | None = None, lone_files: DataFrame | None = None
+) -> DataFrame:
     """Describe the data columns of each dataset's unified table, or of one's, in one scan.
 
-    Each output is typed over all its rows. Across outputs, equal types stay, bigint with double
-    gives double and any other mix gives string. ``position`` follows first appearance, with
-    outputs in order of their slugs. ``n_rows`` counts the whole unified table.
+    Each group is typed over all its rows: those of its output, and of its ``lone_files``, a file table
+    with output and lineage columns. Across groups, equal types stay, bigint with double gives double
+    and any other mix gives string. ``position`` follows first appearance, with groups in order of
+    their slugs. ``n_rows`` counts the rows of the dataset's outputs.
     """
     chosen = F.lit(True) if dataset is None else F.col("dataset") == dataset
-    typed = infer_column_types(scan_columns(outputs.files(chosen), is_data_column), OUTPUT_KEY)
-    united = typed.join(outputs.columns(), OUTPUT_KEY).groupBy("dataset", "column_name").agg(
-        F.expr("min(struct(merge_slug, array_position(names, column_name))) AS first_seen"),
+    scanned = scan_columns(outputs.files(chosen), is_data_column)
+    if lone_files is not None:
+        scanned = scanned.unionByName(scan_columns(lone_files.where(chosen), is_data_column), allowMissingColumns=True)
+    # An append adds columns only at the end, so a column has one position in all parts of an output.
+    united = infer_column_types(scanned, OUTPUT_KEY).groupBy("dataset", "column_name").agg(
+        F.expr("min(struct(merge_slug, position, column_name)) AS first_seen"),
         F.expr("""CASE WHEN min(data_type) = max(data_type) THEN min(data_type)
             WHEN bool_and(data_type IN ('bigint', 'double')) THEN 'double' ELSE 'string' END AS data_type"""),
         F.expr("sum(n_values) AS n_values"),
@@ -73,14 +79,14 @@ def unified_columns(outputs: GroupOutputs, dataset: str | None = None) -> DataFr
     )
     sizes = outputs.parts().groupBy("dataset").agg(F.expr("sum(n_rows) AS n_rows"))
     return (
-        united.join(sizes, "dataset")
+        united.join(sizes, "dataset", "left")
         .withColumn("position", F.row_number().over(Window.partitionBy("dataset").orderBy("first_seen")))
         .selectExpr(
             "dataset",
             "column_name",
             "position",
             "data_type",
-            "n_rows",
+            "nvl(n_rows, 0) AS n_rows",
             "n_values",
             "IF(data_type IN ('bigint', 'double'), total, NULL) AS total",
         )
@@ -93,17 +99,35 @@ def unified_table(
     """All of a dataset's merged rows as one typed table, with lineage last.
 
     ``columns`` is a stored ``unified_columns``; passing it saves the scan that finds the types.
-    ``lone_files`` is a file table, with lineage, of unmerged files whose rows belong in the table too.
+    ``lone_files`` is as for that function; the rows of those unmerged files belong in the table too.
     Text is cast only once all types are widened, so a value that ends up a string keeps its spelling.
     """
     this = F.col("dataset") == dataset
-    types = _collect_types((unified_columns(outputs, dataset) if columns is None else columns).where(this))
+    types = _collect_types((unified_columns(outputs, dataset, lone_files) if columns is None else columns).where(this))
+    merged = _select_typed(outputs.named(list(types), this), types)
     if lone_files is None:
-        return _select_typed(outputs.named(list(types), this), types)
-    for name, own in _collect_types(infer_column_types(scan_columns(lone_files, is_data_column), [])).items():
-        types[name] = _wider(types.get(name, own), own)
-    merged, lone = outputs.named(list(types), this), scan_named(lone_files, [*types, *LINEAGE])
-    return _select_typed(merged, types).union(_select_typed(lone, types))
+        return merged
+    return merged.union(_select_typed(scan_named(lone_files.where(this), [*types, *LINEAGE]), types))
+
+
+def describe_rows(table: DataFrame) -> DataFrame:
+    """The rows of a unified table in a form that all datasets share: lineage, ``fields`` and ``doubles``.
+
+    ``fields`` has the non-null data cells as sorted ``name:type=value``. The value of a double is not
+    spelled out there, but is in ``doubles``, in the same order.
+    """
+    numbered = table.toDF(*(f"_{number}" for number in range(len(table.columns) - len(LINEAGE))), *LINEAGE)
+
+    def entry(value: Column, name: str, data_type: str) -> Column:
+        label, is_double = F.lit(f"{name}:{data_type}="), data_type == "double"
+        field = F.when(value.isNotNull(), label) if is_double else F.concat(label, value.cast("string"))
+        return F.struct(field.alias("field"), (value if is_double else F.lit(None).cast("double")).alias("number"))
+
+    entries = [entry(numbered[at], *column) for at, column in enumerate(table.dtypes[: -len(LINEAGE)])]
+    listed = F.array(entries).cast("array<struct<field:string,number:double>>")
+    present = F.filter(listed, lambda cell: cell.field.isNotNull())
+    described = numbered.select(*LINEAGE, F.sort_array(present).alias("entries"))
+    return described.selectExpr(*LINEAGE, "entries.field AS fields", "array_compact(entries.number) AS doubles")
 
 
 def union_relaxed(tables: Sequence[DataFrame]) -> DataFrame:

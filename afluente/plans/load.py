@@ -15,9 +15,10 @@ from afluente.operators.unpack import MAX_ZIP_DEPTH
 from afluente.plans.ingest import Ingest, as_outcomes
 from afluente.plans.merge import Merge, Mode, NothingRead
 from afluente.sources.tabular import scan_named
-from afluente.stages import concurrently, stage
+from afluente.stages import concurrently, measured_stage
 
 _SOURCE = ("dataset", "grupo_mescla", "arquivo_origem")
+_IS_READ = "status = 'read'"
 
 _log = logging.getLogger(__name__)
 
@@ -42,6 +43,11 @@ class Load:
         )
         return self.ingest.runs.join(counts, "source_id", "left").fillna(0)
 
+    def rows(self) -> DataFrame:
+        """All rows now in the outputs and in this load's lone files, as ``GroupOutputs.rows`` gives them."""
+        merged, lone = concurrently(self.ingest.spark, self.merge.outputs.rows, self.merge.lone_rows)
+        return merged.unionByName(lone.select(merged.columns))
+
     def table(self, columns: Sequence[str]) -> DataFrame:
         """All rows now in the outputs and in this load's lone files: dataset, lineage and text ``columns``."""
         merged, lone = concurrently(
@@ -62,36 +68,46 @@ def ingest_and_merge(
     name: str | None = None,
     max_zip_depth: int = MAX_ZIP_DEPTH,
     mode: Mode = "append",
+    verify_encoding: bool = False,
     fail_if_nothing_read: bool = True,
     **options: object,
 ) -> Load:
     """Load ``sources`` into one CSV output per dataset and merge group below ``output_dir``.
 
     Called again with the same ``name`` and folders, this resumes the load, or changes nothing if
-    it had finished. Runs that read nothing are logged; if all do, it fails. ``options`` are
-    ``Ingest``'s.
+    it had finished. Runs that read nothing are logged; if all do, it fails. ``mode`` and
+    ``verify_encoding`` are ``Merge``'s, and ``options`` are ``Ingest``'s.
     """
     staged = Ingest(sources, staging_dir, name=name, max_zip_depth=max_zip_depth, **options)
-    return merge_ingested(staged, output_dir, mode=mode, fail_if_nothing_read=fail_if_nothing_read)
+    return merge_ingested(
+        staged, output_dir, fail_if_nothing_read=fail_if_nothing_read, mode=mode, verify_encoding=verify_encoding
+    )
+
+
+def load_unified(
+    sources: DataFrame, staging_dir: str | os.PathLike, output_dir: str | os.PathLike, **options: object
+) -> dict[str, DataFrame]:
+    """``ingest_and_merge``, and then each dataset's rows, lone files included, as one typed table."""
+    return ingest_and_merge(sources, staging_dir, output_dir, **options).merge.unified_tables()
 
 
 def merge_ingested(
-    staged: Ingest, output_dir: str | os.PathLike, *, mode: Mode = "append", fail_if_nothing_read: bool = True
+    staged: Ingest, output_dir: str | os.PathLike, *, fail_if_nothing_read: bool = True, **options: object
 ) -> Load:
-    """The second half of ``ingest_and_merge``: finish ``staged`` and merge its files."""
-    merge = Merge(staged.manifest, output_dir, name=staged.name, mode=mode)
+    """The second half of ``ingest_and_merge``: finish ``staged`` and merge its files with ``Merge``'s ``options``."""
+    merge = Merge(staged.manifest, output_dir, name=staged.name, **options)
+    concurrently(staged.spark, staged.run, merge.run)
+
     lines = merge.outcomes.withColumnRenamed("run_id", "source_id")
     merged = as_outcomes(lines, "merge", "arquivo_origem", "IF(status = 'missing', 'error', status)", "message")
     path = f"{staged.folder}/ledger"
-
-    def record() -> Load:
-        load = Load(staged.run(), merge, stage(staged.spark, path, lambda: staged.outcomes.union(merged)))
-        productive = lines.where("status = 'read'").select("source_id").distinct()
-        if n_idle := staged.runs.join(productive, "source_id", "left_anti").count():
-            if fail_if_nothing_read and not merge.totals.n_read:
-                raise NothingRead(f"no source gave a readable file; see {path}")
-            _log.warning("%d run(s) read nothing; see %s", n_idle, path)
-        return load
-
-    load, _ = concurrently(staged.spark, record, merge.run)
-    return load
+    (ledger, counts), n_idle = concurrently(
+        staged.spark,
+        lambda: measured_stage(staged.spark, path, lambda: staged.outcomes.union(merged), read=f"count_if({_IS_READ})"),
+        staged.runs.join(lines.where(_IS_READ).select("source_id").distinct(), "source_id", "left_anti").count,
+    )
+    if n_idle and fail_if_nothing_read and not counts.read:
+        raise NothingRead(f"no source gave a readable file; see {path}")
+    if n_idle:
+        _log.warning("%d run(s) read nothing; see %s", n_idle, path)
+    return Load(staged, merge, ledger)

@@ -6,17 +6,18 @@ import logging
 import math
 import os
 import posixpath
-from collections.abc import Sequence
-from functools import cached_property, reduce
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property, partial, reduce
+from itertools import count
 from typing import Literal
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from afluente import storage
 from afluente.functions.cells import LINEAGE
 from afluente.functions.text import folder_name
-from afluente.operators.joins import join_contents
 from afluente.operators.manifest import number_lines
 from afluente.operators.merge import (
     MANIFEST_KEY,
@@ -28,19 +29,31 @@ from afluente.operators.merge import (
     with_groups,
 )
 from afluente.operators.packing import assign_tasks
-from afluente.operators.unify import unified_table
-from afluente.session import unique_name
+from afluente.operators.unify import unified_columns, unified_table
+from afluente.quality.defects import with_verified_encoding
+from afluente.session import scratch_folder, unique_name
 from afluente.sinks.outputs import GroupOutputs
-from afluente.sinks.parts import write_parts
-from afluente.sources.files import reading_cost, split_files, spread_files, with_content
+from afluente.sinks.parts import pending_part, write_parts
+from afluente.sources.files import reading_cost, split_files, spool_contents, spooled_path, spread_files, with_content
 from afluente.sources.manifests import MANIFEST_COLUMNS, read_manifests, rejected_manifests
 from afluente.sources.tabular import scan_rows
-from afluente.stages import MAX_WAVES, concurrently, materialize, measured_stage, require_same_input, stage
+from afluente.stages import (
+    MAX_WAVES,
+    concurrently,
+    is_saved,
+    materialize,
+    measured_stage,
+    read_table,
+    require_same_input,
+    stage,
+)
 from afluente.tasks import task_bytes
 
 Mode = Literal["append", "overwrite"]
 
 WAVE_BYTES = 4 << 40
+# Takes the place of a merge's ``outcomes`` if a file failed after its check.
+AMENDED_OUTCOMES = "amended_outcomes"
 
 _GIVES_ROWS = "has_rows AND NOT lone"
 _QUICK_MOVE_BYTES = 256 << 20
@@ -57,8 +70,11 @@ class Merge:
 
     Files are first checked by their headers, which settles every output's columns. Then their
     bytes, cut into ranges where they are large, are dealt out to part files, and a single stage
-    reads, aligns and writes them. Data rows are never shuffled, and a group gets tasks in
-    proportion to its bytes.
+    reads, aligns and writes them. Neither bytes nor rows are shuffled, and a group gets tasks in
+    proportion to its bytes. Files held in a table of ``contents`` are first copied to scratch files.
+
+    A file that vanishes, changes or fails after its check is recorded in ``outcomes``. Parts that
+    already have some of its rows are written again without them, and all other files are merged.
 
     ``name`` identifies the merge. Writing goes on in waves of about ``wave_bytes``, each recorded
     when it is complete, and readers see nothing until all are. A merge started again under the
@@ -66,6 +82,7 @@ class Merge:
 
     In ``overwrite`` mode, outputs that get rows lose their earlier ones. A manifest of one line
     has nothing to merge and is served by ``lone_rows``, unless ``merge_lone_files`` is set.
+    ``verify_encoding`` spends a pass on finding Latin-1 files that look like UTF-8 at their start.
     """
 
     def __init__(
@@ -77,6 +94,7 @@ class Merge:
         name: str | None = None,
         mode: Mode = "append",
         merge_lone_files: bool = False,
+        verify_encoding: bool = False,
         wave_bytes: int = WAVE_BYTES,
     ):
         if mode not in ("append", "overwrite"):
@@ -89,27 +107,29 @@ class Merge:
         self._contents = contents
         self._mode = mode
         self._merge_lone_files = merge_lone_files
+        self._dialect = ["encoding"] if verify_encoding else []
         self._wave_bytes = wave_bytes
+        self._stored_at = F.col("caminho_local") if contents is None else None
 
     def run(self) -> Merge:
         """Do whatever is left of this merge."""
-        if self.totals.n_merged and not self.outputs.is_published(self.name):
-            written = reduce(DataFrame.union, map(self.finish_wave, self.waves))
-            # On an object store a move is a copy, so large merges publish from many tasks.
-            written = spread_files(written) if self.totals.n_bytes > _QUICK_MOVE_BYTES else written
-            self.outputs.publish(self.name, written, replace=self._mode == "overwrite")
+        if not self.outputs.is_published(self.name):
+            with self._stored_files():
+                if self.totals.n_merged:
+                    self._publish(self._write_sound_parts())
         if self.totals.n_merged and self._mode == "overwrite":
             self.outputs.set_aside_replaced(self.name)
         return self
 
     @property
     def outcomes(self) -> DataFrame:
-        """The stored table of every line with its group, ``status`` and ``message``."""
-        return self._checked[0]
+        """The stored table of every line with its group, ``status`` and ``message``, as far as is known."""
+        amended = f"{self.folder}/{AMENDED_OUTCOMES}"
+        return read_table(self.spark, amended) if is_saved(amended) else self._checked[0]
 
     @property
     def totals(self) -> Row:
-        """``n_lines`` in all, ``n_read`` with a readable file, ``n_merged`` that give rows, and their ``n_bytes``."""
+        """As checked: ``n_lines``, ``n_read`` with a readable file, ``n_merged`` with rows, and their ``n_bytes``."""
         return self._checked[1]
 
     @property
@@ -122,15 +142,14 @@ class Merge:
         return range(self._planned[1].n_waves)
 
     def write_wave(self, wave: int) -> DataFrame:
-        """The parts of one wave. Computing this table writes them, where no reader sees them yet."""
-        ranges = self.plan.where(f"wave = {wave}")
-        if self._contents is not None:
-            ranges = join_contents(ranges, self._contents.select("path", "content"), "path")
-        return write_parts(ranges.repartitionById(self._planned[1].tasks_per_wave, "task_in_wave"))
+        """Write the parts of one wave, where no reader sees them yet, without recording that."""
+        with self._stored_files():
+            return materialize(self._write(self.plan.where(f"wave = {wave}")))
 
     def finish_wave(self, wave: int) -> DataFrame:
-        """Write a wave unless that is on record, and record it: the wave's lines in ``plan`` are merged."""
-        return stage(self.spark, f"{self.folder}/merged/wave-{wave}", lambda: self.write_wave(wave))
+        """Write a wave unless that is on record, and record its parts."""
+        with self._stored_files():
+            return self._record(f"wave-{wave}", self.plan.where(f"wave = {wave}"))[0]
 
     def groups(self) -> DataFrame:
         """The outputs that this merge gave rows to, with ``groups``, ``n_files`` and ``output_path``."""
@@ -147,35 +166,71 @@ class Merge:
 
     def lone_rows(self) -> DataFrame:
         """The rows, with lineage, of the manifests of one file, read from that file itself."""
-        return scan_rows(self.lone_files(), is_data_column).drop("path", "size", "format")
+        return scan_rows(self.lone_files(), is_data_column).drop("path", "size", "format", *self._dialect)
 
     def unified(self, dataset: str = "") -> DataFrame:
         """A dataset's outputs, rows of earlier merges included, and its lone files as one typed table."""
         this = F.col("dataset") == dataset
         has_lone_files = not self.outcomes.where(this).where("lone AND has_rows").isEmpty()
-        lone_files = self.lone_files().where(this) if has_lone_files else None
-        return unified_table(self.outputs, dataset, lone_files=lone_files)
+        return unified_table(self.outputs, dataset, lone_files=self.lone_files() if has_lone_files else None)
+
+    def unified_tables(self) -> dict[str, DataFrame]:
+        """``unified`` for every dataset that has rows. One scan finds the types of all."""
+        lone_files, lone_lines = self.lone_files(), self.outcomes.where("lone AND has_rows")
+        sources = lone_lines.select("dataset", "lone").union(self.outputs.parts().selectExpr("dataset", "false"))
+        columns, datasets = concurrently(
+            self.spark,
+            lambda: materialize(unified_columns(self.outputs, lone_files=lone_files)),
+            sources.groupBy("dataset").agg(F.bool_or("lone")).collect,
+        )
+        builds = {
+            dataset: partial(unified_table, self.outputs, dataset, columns, lone_files if has_lone_files else None)
+            for dataset, has_lone_files in sorted(datasets)
+        }
+        return dict(zip(builds, concurrently(self.spark, *builds.values()), strict=True))
 
     def lone_files(self) -> DataFrame:
         """The file table, with lineage, of the manifests of one file."""
         files = self.outcomes.where("lone AND has_rows").selectExpr(
-            *MANIFEST_KEY, "merge_slug", "grupo_mescla", "arquivo_origem", "caminho_local AS path", "size"
+            *MANIFEST_KEY, "merge_slug", *LINEAGE, "caminho_local AS path", "size", *self._dialect
         )
         return with_content(files, self._contents)
 
+    @contextmanager
+    def _stored_files(self) -> Iterator[Column]:
+        """Make sure that the listed files are in storage, and give the column that says where each is."""
+        if self._stored_at is not None:
+            yield self._stored_at
+            return
+        with scratch_folder(self.spark, "contents") as scratch:
+            spool_contents(self._contents, self._lines.selectExpr("caminho_local AS path"), scratch)
+            self._stored_at = spooled_path(F.col("caminho_local"), scratch)
+            try:
+                yield self._stored_at
+            finally:
+                self._stored_at = None
+
     @cached_property
     def _checked(self) -> tuple[DataFrame, Row]:
-        def check() -> DataFrame:
-            if self._merge_lone_files:
-                return with_groups(check_lines(self._lines, self._contents)).withColumn("lone", F.lit(False))
-            return line_outcomes(self._lines, self._contents)
-
         path = f"{self.folder}/outcomes"
         require_same_input(self._lines.drop("line_id"), path, self.name)
+        if is_saved(path):
+            return self._store_check(path)
+        with self._stored_files():
+            return self._store_check(path)
+
+    def _check(self) -> DataFrame:
+        lines = self._lines.withColumn("path", self._stored_at)
+        lines = (with_verified_encoding(lines) if self._dialect else lines).withColumnRenamed("path", "stored_at")
+        if self._merge_lone_files:
+            return with_groups(check_lines(lines)).withColumn("lone", F.lit(False)).drop("stored_at")
+        return line_outcomes(lines).drop("stored_at")
+
+    def _store_check(self, path: str) -> tuple[DataFrame, Row]:
         return measured_stage(
             self.spark,
             path,
-            check,
+            self._check,
             n_lines="count(*)",
             n_read="count_if(status = 'read')",
             n_merged=f"count_if({_GIVES_ROWS})",
@@ -187,7 +242,8 @@ class Merge:
     @cached_property
     def _planned(self) -> tuple[DataFrame, Row]:
         measures = {"n_waves": "nvl(max(wave) + 1, 0)", "tasks_per_wave": "nvl(max(task_in_wave), 0) + 1"}
-        return measured_stage(self.spark, f"{self.folder}/plan", self._plan_parts, **measures)
+        with self._stored_files():
+            return measured_stage(self.spark, f"{self.folder}/plan", self._plan_parts, **measures)
 
     def _plan_parts(self) -> DataFrame:
         n_waves = min(math.ceil(self.totals.n_bytes / self._wave_bytes), MAX_WAVES) or 1
@@ -196,17 +252,60 @@ class Merge:
         tasks_per_wave = math.ceil(per_wave / per_task)
 
         lines = self.outcomes.where(_GIVES_ROWS)
-        files = lines.selectExpr("line_id", *OUTPUT_KEY, *LINEAGE, "caminho_local AS path", "format", "size")
-        # A file held in a table reaches its task as one value, so only stored files are split.
-        ranges = split_files(files, per_wave, self.totals.largest if self._contents is None else 0)
+        files = lines.select("line_id", *OUTPUT_KEY, *LINEAGE, "caminho_local", "format", "size", *self._dialect)
+        ranges = split_files(files.withColumn("path", self._stored_at), per_wave, self.totals.largest).drop("path")
         placed = assign_tasks(ranges, per_task).selectExpr(
             "*",
             f"least(task DIV {tasks_per_wave}, {n_waves - 1}) AS wave",
             f"int(task - wave * {tasks_per_wave}) AS task_in_wave",
         )
-        name = F.expr("concat(task, '-', md5(to_json(struct(dataset, merge_slug))), '.csv')")
-        named = placed.withColumn("part", F.concat(F.lit(f"{self.folder}/pending/"), name))
-        return named.join(self._output_columns(lines), OUTPUT_KEY)
+        return placed.withColumn("part", pending_part(self.folder)).join(self._output_columns(lines), OUTPUT_KEY)
+
+    def _write(self, ranges: DataFrame) -> DataFrame:
+        located = ranges.withColumn("path", self._stored_at)
+        return write_parts(located.repartitionById(self._planned[1].tasks_per_wave, "task_in_wave"))
+
+    def _record(self, name: str, ranges: DataFrame) -> tuple[DataFrame, bool]:
+        """The stored parts of ``ranges``, and whether any line failed in them."""
+        path, failing = f"{self.folder}/merged/{name}", "count_if(size(array_compact(lines.failure)) > 0)"
+        parts, measured = measured_stage(self.spark, path, lambda: self._write(ranges), n_failing=failing)
+        return parts, measured.n_failing > 0
+
+    def _write_sound_parts(self) -> DataFrame:
+        """Write all waves, and then those parts again that got rows from a line which failed."""
+        waves = [self._record(f"wave-{wave}", self.plan.where(f"wave = {wave}")) for wave in self.waves]
+        parts = reduce(DataFrame.union, (written for written, _ in waves))
+        if not any(has_failures for _, has_failures in waves):
+            return parts
+        reports = parts
+        for repair in count():
+            failures = reports.selectExpr("inline(lines)").where("failure IS NOT NULL")
+            contributions = parts.selectExpr("part", "inline(lines)").where("n_rows > 0")
+            spoiled = contributions.join(failures, "line_id", "left_semi").select("part")
+            sound_ranges = self.plan.join(spoiled, "part", "left_semi").join(failures, "line_id", "left_anti")
+            rewritten, has_failures = self._record(f"repair-{repair}", sound_ranges)
+            parts, reports = parts.join(spoiled, "part", "left_anti").unionByName(rewritten), reports.union(rewritten)
+            if not has_failures:
+                stage(self.spark, f"{self.folder}/{AMENDED_OUTCOMES}", partial(self._amend_outcomes, failures))
+                return parts.where("n_rows > 0")
+
+    def _amend_outcomes(self, failures: DataFrame) -> DataFrame:
+        messages = failures.groupBy("line_id").agg(F.min("failure").alias("failure"))
+        amendments = {
+            "status": F.expr("IF(failure IS NULL, status, 'error')"),
+            "message": F.expr("nvl(failure, message)"),
+            "has_rows": F.expr("has_rows AND failure IS NULL"),
+        }
+        return self._checked[0].join(messages, "line_id", "left").withColumns(amendments).drop("failure")
+
+    def _publish(self, written: DataFrame) -> None:
+        is_append = self._mode == "append" and not self.outputs.is_empty()
+        # On an object store a move is a copy, so large merges publish from many tasks.
+        parts = written.drop("lines")
+        parts = spread_files(parts) if self.totals.n_bytes > _QUICK_MOVE_BYTES else parts
+        self.outputs.publish(self.name, parts, replace=self._mode == "overwrite")
+        if is_append and (n_drifted := self.outputs.drifted().count()):
+            _log.warning("%d output(s) in %s have several headers; see compact_outputs", n_drifted, self.outputs.folder)
 
     def _output_columns(self, lines: DataFrame) -> DataFrame:
         outputs = describe_outputs(lines).selectExpr(*OUTPUT_KEY, "names AS columns")
@@ -219,10 +318,10 @@ class Merge:
 
 def merge_lines(lines: DataFrame, output_dir: str | os.PathLike, **options: object) -> Merge:
     """Run a ``Merge`` to its end. Manifests that read nothing are logged; if all do, it fails."""
-    merge = Merge(lines, output_dir, **options)
-    if merge.totals.n_lines and not merge.totals.n_read:
-        raise NothingRead(f"no listed file could be read; see {merge.folder}/outcomes")
-    _, n_idle = concurrently(merge.spark, merge.run, merge.manifests().where("n_read = 0").count)
+    merge = Merge(lines, output_dir, **options).run()
+    n_idle, n_manifests = merge.manifests().selectExpr("count_if(n_read = 0)", "count(*)").first()
+    if n_idle and n_idle == n_manifests:
+        raise NothingRead(f"no listed file could be read; see {merge.folder}")
     if n_idle:
         _log.warning("%d manifest(s) read nothing; see %s/outcomes", n_idle, merge.folder)
     return merge
@@ -248,5 +347,23 @@ def merge_manifests(
     files = spark.range(1).select(F.posexplode(F.lit(paths)).alias("run_id", "path"))
     if rejected := rejected_manifests(files).first():
         raise ValueError(f"{rejected.manifest_path}: {rejected.message}")
-    lines = number_lines(read_manifests(files), "run_id", "line_order").withColumn("dataset", F.lit(dataset))
-    return merge_lines(materialize(lines), output_dir or posixpath.dirname(paths[0]), **options)
+    lines = _manifest_lines(files.withColumn("dataset", F.lit(dataset)))
+    return merge_lines(lines, output_dir or posixpath.dirname(paths[0]), **options)
+
+
+def merge_manifest_table(
+    manifests: DataFrame, output_dir: str | os.PathLike, **options: object
+) -> tuple[Merge, DataFrame]:
+    """``merge_manifests`` for any number of manifest files, each with its ``manifest_path`` and ``dataset``.
+
+    A manifest that is missing or lists nothing stops no other. Gives the merge, and the stored table of
+    those rejected manifests with a ``message`` for each.
+    """
+    files = manifests.selectExpr("manifest_path AS path", "dataset")
+    files = materialize(number_lines(files, "dataset", "path").withColumnRenamed("line_id", "run_id"))
+    merge = merge_lines(_manifest_lines(files), output_dir, **options)
+    return merge, stage(merge.spark, f"{merge.folder}/rejected_manifests", lambda: rejected_manifests(files))
+
+
+def _manifest_lines(files: DataFrame) -> DataFrame:
+    return materialize(number_lines(read_manifests(files), "run_id", "line_order"))

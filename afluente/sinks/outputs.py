@@ -8,9 +8,9 @@
 
 Every part is comma-separated UTF-8 with a header: the output's data columns, then the lineage.
 In order of their names, parts hold the rows in the order of the manifests. They move into an
-output's folder only once their whole merge is written, so any CSV tool can be pointed at it. An
-append never rewrites older parts, which therefore lack columns added since; the readers here
-align parts by name. One merge at a time may write to a folder.
+output's folder only once their whole merge is written. An append never rewrites older parts, which
+therefore lack columns added since. The readers here align parts by name; before a tool that reads
+by position is pointed at such an output, run ``compact_outputs``. One merge at a time may write to a folder.
 """
 
 from __future__ import annotations
@@ -52,6 +52,10 @@ class GroupOutputs:
     def is_empty(self) -> bool:
         return not any(self._published())
 
+    def last_merge(self) -> str | None:
+        """The name of the merge that was published last."""
+        return next((name.partition("-")[2] for name in self._published()), None)
+
     def parts(self) -> DataFrame:
         """The current parts, each with its output, data ``names``, ``path``, ``size``, ``n_rows`` and ``version``."""
         return self._read_list(next(self._published(), None))
@@ -60,6 +64,11 @@ class GroupOutputs:
         """Each output's data column ``names`` in order, which are those of its newest parts."""
         return self.parts().groupBy(*OUTPUT_KEY).agg(F.expr("max_by(names, version) AS names"))
 
+    def drifted(self) -> DataFrame:
+        """The outputs whose parts have different headers."""
+        widths = self.parts().groupBy(*OUTPUT_KEY).agg(F.expr("min(size(names)) < max(size(names)) AS differ"))
+        return widths.where("differ").drop("differ")
+
     def files(self, where: Column | str = "true") -> DataFrame:
         """The parts as a file table. A scan of it fails if a part has gone, instead of skipping it."""
         return as_standard_csv(self.parts().where(where).selectExpr(*OUTPUT_KEY, "path", "size", "true AS required"))

@@ -1,43 +1,79 @@
-"""Write merged CSV parts from the byte ranges of staged files."""
+"""Write merged CSV parts from the byte ranges of stored files."""
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from afluente import storage
 from afluente.functions.cells import LINEAGE
-from afluente.sources.blocks import csv_bytes
+from afluente.sources.blocks import Block, csv_bytes
+from afluente.sources.errors import UnreadableFile
 from afluente.sources.files import TableFile
 from afluente.sources.tabular import open_blocks
 from afluente.tasks import map_runs
 
 _PART = ["part", "dataset", "merge_slug", "task", "columns"]
+_WRITTEN = "n_rows long, size long, lines array<struct<line_id:long,n_rows:long,failure:string>>"
+_READ_ATTEMPTS = 3
+
+
+def pending_part(folder: str) -> Column:
+    """Where the part of each row's ``task`` and output waits, below ``folder``, until it is published."""
+    name = F.expr("concat(task, '-', md5(to_json(struct(dataset, merge_slug))), '.csv')")
+    return F.concat(F.lit(f"{folder}/pending/"), name)
 
 
 def write_parts(ranges: DataFrame) -> DataFrame:
     """Copy the rows of each range into its ``part`` file, aligned to that part's ``columns`` by name.
 
-    ``ranges`` is a split file table with lineage columns, partitioned so that a part's ranges are in one
-    task. Rows go from parser to file a block at a time, in ``line_id`` order, without a shuffle.
-    Nothing is written until the result, one row per ``part`` with its ``n_rows`` and ``size``, is computed.
+    ``ranges`` is a split file table, partitioned so that a part's ranges are in one task. Its lineage
+    columns go on every row; if it has none, the files' own are copied. Rows go from parser to file a
+    block at a time, in ``line_id`` order, without a shuffle.
+
+    Nothing is written until the result is computed: one row per ``part`` with its ``n_rows``, ``size``
+    and ``lines``, which tell for each range how many rows it gave and the ``failure`` that ended it, if any.
     """
     ordered = ranges.sortWithinPartitions("part", "line_id", "start")
-    return map_runs(ordered, _PART, _write_part, "n_rows long, size long")
+    return map_runs(ordered, _PART, _write_part, _WRITTEN)
 
 
 def _write_part(part: dict, ranges: Iterable[dict]) -> dict:
-    header, n_rows = [*part["columns"], *LINEAGE], 0
+    header, lines = [*part["columns"], *LINEAGE], []
     with storage.create_file(part["part"]) as stream:
         # Unless it is quoted, a first name that starts with U+FEFF would pass for a byte order mark.
         stream.write(csv_bytes([header], csv.QUOTE_ALL if header[0].startswith("\ufeff") else csv.QUOTE_MINIMAL))
         for row in ranges:
-            with open_blocks(TableFile.of(row)) as (names, blocks):
+            file, line = TableFile.of(row), {"line_id": row["line_id"], "n_rows": 0}
+            lineage = [row[name] for name in LINEAGE if name in row]
+            copied = part["columns"] if lineage else header
+            try:
+                for positions, block in _read_blocks(file, row["size"]):
+                    stream.write(block.to_csv(list(map(positions.get, copied)), lineage))
+                    line["n_rows"] += len(block)
+            except UnreadableFile as error:
+                line["failure"] = file.excuse(error)
+            lines.append(line)
+        return {"n_rows": sum(line["n_rows"] for line in lines), "size": stream.tell(), "lines": lines}
+
+
+def _read_blocks(file: TableFile, checked_size: int) -> Iterator[tuple[dict[str, int], Block]]:
+    """Each block with the positions of its columns. A read that breaks off is taken up where it stopped."""
+    n_given = 0
+    for attempts_left in reversed(range(_READ_ATTEMPTS)):
+        try:
+            with open_blocks(file) as (names, blocks):
                 positions = {name: position for position, name in enumerate(names)}
-                columns, lineage = list(map(positions.get, part["columns"])), [row[name] for name in LINEAGE]
-                for block in blocks:
-                    stream.write(block.to_csv(columns, lineage))
-                    n_rows += len(block)
-        return {"n_rows": n_rows, "size": stream.tell()}
+                for block in islice(blocks, n_given, None):
+                    yield positions, block
+                    n_given += 1
+            break
+        except OSError as error:
+            if not attempts_left:
+                raise UnreadableFile(str(error)) from error
+    if storage.file_size(file.path) != checked_size:
+        raise UnreadableFile(f"the file no longer has the {checked_size} bytes that were checked")

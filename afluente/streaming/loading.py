@@ -13,10 +13,10 @@ from afluente.functions import urls
 from afluente.functions.names import group_key, group_slug, is_dictionary
 from afluente.operators.merge import is_data_column
 from afluente.operators.unpack import MAX_ZIP_DEPTH, unpack_archives
-from afluente.plans.merge import Merge
+from afluente.plans.merge import AMENDED_OUTCOMES, Merge
 from afluente.sinks.outputs import GroupOutputs
 from afluente.sources.tabular import probe_files, scan_rows
-from afluente.stages import concurrently, save_divided, save_table
+from afluente.stages import concurrently, is_saved, save_divided, save_table
 from afluente.streaming.inbox import each_batch
 from afluente.tasks import use_all_cores
 
@@ -50,7 +50,11 @@ class StreamingMerge:
 
     def outcomes(self) -> DataFrame:
         """Every line so far, with whether it was read, ignored, missing or unreadable."""
-        return self.lines.sparkSession.read.parquet(f"{self.outputs.merge_folder('stream_*')}/outcomes")
+        batches = [name for name in storage.list_names(self.outputs.merge_folder("")) if name.startswith("stream_")]
+        tables = []
+        for folder in map(self.outputs.merge_folder, batches):
+            tables += list(filter(is_saved, (f"{folder}/{AMENDED_OUTCOMES}", f"{folder}/outcomes")))[:1]
+        return self.lines.sparkSession.read.parquet(*tables)
 
 
 @dataclass(frozen=True)
