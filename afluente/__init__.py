@@ -2,9 +2,11 @@
 
 from afluente.operators.unify import unified_table, union_relaxed
 from afluente.plans.catalog import download_raw, load_catalog
+from afluente.plans.compact import compact_outputs
+from afluente.plans.extract import OperatorStore, extract_by_operator
 from afluente.plans.ingest import Ingest, ingest, sources_from_urls
-from afluente.plans.load import Load, ingest_and_merge
-from afluente.plans.merge import Merge, NothingRead, merge_lines, merge_manifests
+from afluente.plans.load import Load, ingest_and_merge, load_unified
+from afluente.plans.merge import Merge, NothingRead, merge_lines, merge_manifest_table, merge_manifests
 from afluente.plans.refresh import Refresh
 from afluente.session import build_session
 from afluente.sinks.outputs import GroupOutputs
@@ -20,15 +22,20 @@ __all__ = [
     "Load",
     "Merge",
     "NothingRead",
+    "OperatorStore",
     "Refresh",
     "Snapshot",
     "build_session",
+    "compact_outputs",
     "download_raw",
+    "extract_by_operator",
     "ingest",
     "ingest_and_merge",
     "list_files",
     "load_catalog",
+    "load_unified",
     "merge_lines",
+    "merge_manifest_table",
     "merge_manifests",
     "scan_named",
     "scan_rows",

@@ -1,4 +1,4 @@
-"""Command line: ``python -m afluente {load,merge,download,catalog} ...``."""
+"""Command line: ``python -m afluente {load,merge,compact,download,catalog} ...``."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from afluente.operators.unpack import MAX_ZIP_DEPTH
 from afluente.plans.catalog import download_raw, load_catalog
+from afluente.plans.compact import compact_outputs
 from afluente.plans.ingest import ingest, sources_from_urls
 from afluente.plans.load import ingest_and_merge
 from afluente.plans.merge import NothingRead, merge_manifests
@@ -37,14 +38,19 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = {"remote": _remote(spark, options), "name": options.name, "max_zip_depth": options.max_zip_depth}
     if options.output is None:
         return ingest(sources, options.staging, **settings).manifest_files.drop("size")
-    return ingest_and_merge(sources, options.staging, options.output, mode=options.mode, **settings).merge.groups()
+    return ingest_and_merge(sources, options.staging, options.output, **_merging(options), **settings).merge.groups()
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    settings = {"dataset": options.dataset, "name": options.name, "mode": options.mode}
+    settings = {"dataset": options.dataset, "name": options.name, **_merging(options)}
     return merge_manifests(spark, options.manifests, options.output, **settings).groups()
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    parts = compact_outputs(spark, options.output).parts()
+    return parts.groupBy("dataset", "merge_slug").agg(F.count("*").alias("n_files"), F.sum("n_rows").alias("n_rows"))
+
+
 def _download(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     requests = sources_from_urls(spark, options.urls, options.dataset)
     named = requests.withColumn("save_as", F.lit(options.save_as).cast("string"))
@@ -55,7 +61,11 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = {"remote": _remote(spark, options), "name": options.name, "max_zip_depth": options.max_zip_depth}
     catalog = spark.read.parquet(options.catalog)
-    return load_catalog(catalog, options.staging, options.output, mode=options.mode, **settings).report()
+    return load_catalog(catalog, options.staging, options.output, **_merging(options), **settings).report()
+
+
+def _merging(options: argparse.Namespace) -> dict[str, object]:
+    return {"mode": options.mode, "verify_encoding": options.verify_encoding}
 
 
 def _remote(spark: SparkSession, options: argparse.Namespace) -> Remote:
@@ -65,12 +75,13 @@ def _remote(spark: SparkSession, options: argparse.Namespace) -> Remote:
 def _parser() -> argparse.ArgumentParser:
     dataset, network, staging, merging = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     dataset.add_argument("--dataset", default="", help="subfolder of the output folder to use")
-    network.add_argument("--connections", type=int, default=Live.connections, help="tasks that make requests")
+    network.add_argument("--connections", type=int, default=Live.connections, help="tasks that ask each host")
     network.add_argument("--snapshot", help="folder of recorded server answers to use instead of the network")
     staging.add_argument("--staging", required=True, help="folder for downloads, extracted files and manifests")
     staging.add_argument("--max-zip-depth", type=int, default=MAX_ZIP_DEPTH, help="how deep archives may nest")
     merging.add_argument("--name", help="names the job; run it again under the same name to resume it")
     merging.add_argument("--mode", choices=["append", "overwrite"], default="append", help="for outputs that exist")
+    merging.add_argument("--verify-encoding", action="store_true", help="check each file's encoding on all its bytes")
 
     parser = argparse.ArgumentParser(prog="afluente", description="Turn open-data files into consolidated tables.")
     commands = parser.add_subparsers(required=True)
@@ -85,6 +96,10 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--output", help="folder for the merged outputs; by default the first manifest's")
     merge.set_defaults(command=_merge)
 
+    compact = commands.add_parser("compact", help="give each merged output one header and few files")
+    compact.add_argument("output", help="folder of the merged outputs")
+    compact.set_defaults(command=_compact)
+
     download = commands.add_parser("download", parents=[dataset, network], help="save files as they are")
     download.add_argument("urls", nargs="+", help="HTTP(S) files")
     download.add_argument("--output", required=True, help="folder to save into")

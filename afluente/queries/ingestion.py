@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afluente.functions.cells import fields
 from afluente.functions.names import ARCHIVE, source_kind
 from afluente.operators.reports import contributions, summarize_hosts
+from afluente.operators.unify import describe_rows
 from afluente.plans import load as loads
 from afluente.plans.catalog import download_raw, load_catalog
+from afluente.plans.extract import extract_by_operator
 from afluente.plans.ingest import Ingest
+from afluente.plans.merge import merge_manifest_table
 from afluente.plans.refresh import STORE_KEY, Refresh, last_staged, start_store
 from afluente.queries.tables import Tables
 from afluente.session import work_folder
 from afluente.sources.live import Live
-from afluente.sources.manifests import MANIFEST_COLUMNS
+from afluente.sources.manifests import MANIFEST_COLUMNS, MANIFEST_NAME
 from afluente.sources.remote import Remote
 from afluente.stages import concurrently
 
@@ -80,6 +85,31 @@ def ingest_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("fields", fields()).drop("names", "cells")
 
 
+def ingest_unified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every source into one typed table per dataset, lone files included, and list all their rows."""
+    tables, folder = Tables(spark, data_dir), work_folder(spark, "load")
+    typed = loads.load_unified(tables.data_sources(), f"{folder}/staging", f"{folder}/merged", remote=tables.servers())
+    schema = "dataset string, grupo_mescla string, arquivo_origem string, fields array<string>, doubles array<double>"
+    described = (describe_rows(table).withColumn("dataset", F.lit(dataset)) for dataset, table in typed.items())
+    return reduce(DataFrame.unionByName, described, spark.createDataFrame([], schema).limit(0))
+
+
+def merge_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download now and merge later, from nothing but the manifest files, and read all rows back."""
+    tables = Tables(spark, data_dir)
+    staged = _ingest(tables, tables.data_sources()).run()
+    manifests = staged.runs.selectExpr("dataset", f"concat(run_folder, '/{MANIFEST_NAME}') AS manifest_path")
+    merge, _ = merge_manifest_table(manifests, work_folder(spark, "merged"))
+    return merge.outputs.rows().withColumn("fields", fields()).drop("names", "cells")
+
+
+def operator_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every source, store all rows by operator, and count each operator's rows by output and kind of link."""
+    store = extract_by_operator(_load(Tables(spark, data_dir)).rows(), work_folder(spark, "operators"))
+    counts = F.expr("count(*) AS n_rows"), F.expr("sum(size(array_compact(cells))) AS n_cells")
+    return store.rows().groupBy("operator_id", "dataset", "merge_slug", "link").agg(*counts)
+
+
 def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a full load read, ignored or failed on, by source and stage."""
     return _load(Tables(spark, data_dir)).outcomes.drop("dataset")

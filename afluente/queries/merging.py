@@ -9,11 +9,13 @@ from afluente.functions.cells import LINEAGE, fields
 from afluente.operators.merge import MANIFEST_KEY, OUTPUT_KEY, count_lines, line_outcomes, lone_lines
 from afluente.operators.reports import index_tables, summarize_runs
 from afluente.operators.unify import unified_columns, unified_table
+from afluente.plans import compact
 from afluente.plans.ingest import Ingest
 from afluente.plans.load import merge_ingested
 from afluente.plans.merge import Merge, merge_lines
 from afluente.queries.tables import Tables
 from afluente.session import work_folder
+from afluente.sources.tabular import scan_columns
 from afluente.stages import concurrently, materialize, save_table
 
 
@@ -60,13 +62,27 @@ def csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge twice into the same outputs, counting rows after each merge and distinct rows at the end."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, "merged")
     outputs = _merge(tables, folder=folder).run().outputs
-    second = _merge(tables, folder=folder)
-    before, _ = concurrently(spark, lambda: materialize(outputs.row_counts()), lambda: second.outcomes)
-    copies = second.run().outputs.rows().groupBy(*OUTPUT_KEY, *LINEAGE, fields()).count()
+    first_counts = outputs.row_counts()
+    before, _ = concurrently(spark, lambda: materialize(first_counts), _merge(tables, folder=folder).run)
+    copies = outputs.rows().groupBy(*OUTPUT_KEY, *LINEAGE, fields()).count()
     after = copies.groupBy(*OUTPUT_KEY).agg(F.expr("sum(count) AS rows_second"), F.expr("count(*) AS distinct_second"))
     return before.withColumnRenamed("n_rows", "rows_first").join(after, OUTPUT_KEY)
 
 
+def compact_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all manifests in three appends, compact the outputs, and measure each header column by position."""
+    tables, folder, n_appends = Tables(spark, data_dir), work_folder(spark, "merged"), 3
+    for turn in range(n_appends):
+        _merge(tables, tables["manifest_rows"].where(f"pmod(run_id, {n_appends}) = {turn}"), folder).run()
+    outputs = compact.compact_outputs(spark, folder)
+    n_chars = "aggregate(zip_with(values, counts, (value, n) -> length(value) * n), 0L, (sum, n) -> sum + n)"
+    measured = scan_columns(outputs.files()).where("position IS NOT NULL").groupBy(*OUTPUT_KEY, "position").agg(
+        F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_values) AS n_values"), F.expr(f"sum({n_chars}) AS n_chars")
+    )
+    name = F.element_at(F.concat("names", F.lit(list(LINEAGE))), F.col("position")).alias("column_name")
+    return measured.join(outputs.columns(), OUTPUT_KEY).select(*OUTPUT_KEY, name, "n_rows", "n_values", "n_chars")
+
+
 def merge_overwrite_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the catalog over the merged earlier runs, replacing only the outputs that get new rows."""
     tables = Tables(spark, data_dir)

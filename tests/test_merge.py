@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 import csv
+import re
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PythonException
 
-from afluente import GroupOutputs, Merge, NothingRead, merge_lines, merge_manifests, unified_table, union_relaxed
+from afluente import (
+    GroupOutputs,
+    Merge,
+    NothingRead,
+    compact_outputs,
+    merge_lines,
+    merge_manifests,
+    tasks,
+    unified_table,
+    union_relaxed,
+)
+from afluente.sinks import parts as part_writer
 from afluente.sinks.manifests import write_manifests
+from afluente.sources import delimited
 from afluente.sources.manifests import MANIFEST_COLUMNS
 from tests.compare import assert_same_rows
 
@@ -95,7 +108,7 @@ def test_a_stopped_merge_shows_nothing_and_resumes_without_copies(spark, staged,
     stopped = Merge(lines, out, name="nightly", wave_bytes=1_000)
     first, second, *_ = stopped.waves
     finished = {row.part: Path(row.part).stat().st_ino for row in stopped.finish_wave(first).collect()}
-    stopped.write_wave(second).collect()
+    stopped.write_wave(second)
     assert not (out / "d").exists() and GroupOutputs(spark, out).rows().count() == 0
 
     def die_before_recording(table, path, retry):
@@ -115,6 +128,68 @@ def test_a_stopped_merge_shows_nothing_and_resumes_without_copies(spark, staged,
         merge_lines(lines.where("line_id > 0"), out, name="nightly")
 
 
+def test_files_that_fail_after_their_check_give_no_row_and_stop_no_other(staged, tmp_path, small_tasks):
+    # The unclosed quote is made up for the test; sound rows come before it.
+    files = numbered_files(3, 4_000) | {"9_A.csv": "n\n" + "-1\n" * 9_000 + '"open\n' + "-2\n" * 30_000}
+    lines, out, write_part = staged(files), tmp_path / "out", part_writer._write_part
+    assert Merge(lines, out, name="nightly").totals.n_read == 4
+    (tmp_path / "1_A.csv").unlink()
+
+    def write_with_little_memory(part, ranges):
+        with patch.object(delimited, "_MAX_RECORD_BYTES", 1_000):
+            return write_part(part, ranges)
+
+    def map_runs(table, keys, task, outputs):
+        return tasks.map_runs(table, keys, write_with_little_memory, outputs)
+
+    for _ in range(2):
+        with patch.object(part_writer, "map_runs", map_runs):
+            merge = merge_lines(lines, out, name="nightly")
+        assert numbers(out / "d/mescla_A") == [*range(4_000), *range(8_000, 12_000)]
+        failed = dict(merge.outcomes.where("status != 'read'").select("arquivo_origem", "message").collect())
+        assert failed.keys() == {"1_A.csv", "9_A.csv"}
+        assert "does not exist" in failed["1_A.csv"] and "too long" in failed["9_A.csv"]
+
+
+def test_contents_are_never_shuffled_and_leave_no_copy(spark, staged, tmp_path):
+    lines = staged({"1_A.csv": "", "2_A.csv": ""})
+    files = [(str(tmp_path / f"{n}_A.csv"), f"n\n{n}\n".encode()) for n in (1, 2)]
+    history = spark._jsparkSession.sharedState().statusStore()
+    merge_lines(lines, tmp_path / "out", contents=spark.createDataFrame(files, "path string, content binary"))
+    assert numbers(tmp_path / "out/d/mescla_A") == [1, 2]
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = history.executionsList()
+    latest = range(max(executions.size() - 12, 0), executions.size())
+    plans = "".join(executions.apply(at).physicalPlanDescription() for at in latest)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans)
+    assert "content#" in plans and shuffled and not any("content#" in columns for columns in shuffled)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("afluente/contents_*"))
+
+
+def test_no_cell_is_lost_to_a_twice_given_name_or_a_late_accent(staged, tmp_path):
+    lines = staged({"1_A.csv": "a,a_3,a\n1,2,3\n", "1_B.csv": ""})
+    (tmp_path / "1_B.csv").write_bytes(b"city\n" + b"Rio\n" * 30_000 + "São\n".encode("latin1"))
+    merge_lines(lines, tmp_path / "out", verify_encoding=True)
+    assert [row[:3] for row in parts(tmp_path / "out/d/mescla_A")[0]] == [["a", "a_3", "a_3_3"], ["1", "2", "3"]]
+    assert parts(tmp_path / "out/d/mescla_B")[-1][-1][0] == "São"
+
+
+def test_compaction_lets_any_reader_align_an_output_that_gained_columns(spark, staged, tmp_path, caplog):
+    out = tmp_path / "out"
+    merge_lines(staged({"1_A.csv": 'x\n" 1,"\n', "1_B.csv": "b\n0\n"}), out)
+    merge_lines(staged({"2_A.csv": "y;x\n2;3\n", "3_A.csv": "x\n4\n"}), out)
+    assert "1 output(s)" in caplog.text and "compact_outputs" in caplog.text
+    untouched = list((out / "d/mescla_B").iterdir())
+
+    expected = [(" 1,", None, "1_A.csv", "A"), ("3", "2", "2_A.csv", "A"), ("4", None, "3_A.csv", "A")]
+    for _ in range(2):
+        assert compact_outputs(spark, out).drifted().isEmpty() and len(parts(out / "d/mescla_A")) == 1
+        assert spark.read.csv(str(out / "d/mescla_A"), header=True).collect() == expected
+    assert list((out / "d/mescla_B").iterdir()) == untouched
+    assert merge_lines(staged({"4_A.csv": "y\n5\n", "2_B.csv": "b\n6\n"}), out).outputs.rows().count() == 6
+
+
 def test_a_written_manifest_can_be_merged_into_its_own_folder(spark, staged, tmp_path):
     manifest = tmp_path / "run" / "manifesto_arquivos.csv"
     lines = staged({'b,"é_A.csv': "b\n1\n", "a_A.csv": "a\n2\n"}).selectExpr(
