@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,10 @@ _FEATURES = f"""
         concat('state=', nvl(trim(state), '')),
         concat('quarter=', nvl(concat(year(admitted_on), '-', quarter(admitted_on)), ''))
     ) AS traits FROM __THIS__"""
-# The commonest traits get an effect of their own. This bounds the model, not the data.
-_MAX_TRAITS = 1_000
+# Up to this many traits, normal equations solve the regression in one pass. More are hashed into slots,
+# and the same regression is solved by iteration.
+_MAX_NAMED_TRAITS = 1_000
+_SLOTS_PER_TRAIT, _MAX_SLOTS = 64, 1 << 22
 # Each effect is shrunk as if this many more stays had shown none.
 _PRIOR_STAYS = 12
 
@@ -34,29 +36,31 @@ _PRIOR_STAYS = 12
 def fit_cost_model(training: DataFrame) -> tuple[PipelineModel, PipelineModel]:
     """Learn ``log_cost`` from the case mix. Gives the model and a baseline; both add ``predicted``.
 
-    The baseline is a line in log length of stay. The model adds an effect for each trait, by ridge
-    regression from normal equations, which needs no iterations over the stays. If the traits explain
-    no more than chance would (by Mallows' Cp), the baseline is the model.
+    The baseline is a line in log length of stay. The model adds an effect for each trait, however
+    many there are, by ridge regression. If the traits explain no more than chance would (by Mallows' Cp),
+    the baseline is the model.
     """
     featured = SQLTransformer(statement=_FEATURES)
     traits = featured.transform(training).selectExpr("explode(traits) AS trait").groupBy("trait").count()
-    commonest = traits.orderBy(F.desc("count"), "trait").limit(_MAX_TRAITS)
-    line, trait_counts = concurrently(training.sparkSession, _fit_line(training).first, commonest.collect)
+    summary = traits.selectExpr("count(*)", f"sum(count / (count + {_PRIOR_STAYS}))")
+    line, (n_traits, n_effects) = concurrently(training.sparkSession, _fit_line(training).first, summary.first)
 
     formula = f"{line.intercept!r}D + {line.slope!r}D * {_LOG_DAYS}"
     baseline = PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS predicted FROM __THIS__")])
     if line.n <= _PRIOR_STAYS or line.error <= 1e-12:
         return baseline, baseline
 
-    encoding: list[Transformer] = [
-        featured,
-        CountVectorizerModel.from_vocabulary([trait for trait, _ in trait_counts], "traits", "present"),
-        VectorAssembler(inputCols=["log_days", "present"], outputCol="features"),
-    ]
-    ridge = LinearRegression(labelCol="log_cost", predictionCol="predicted", solver="normal", standardization=False)
-    fitted = ridge.setRegParam(_PRIOR_STAYS / line.n).fit(PipelineModel(encoding).transform(training))
+    ridge = LinearRegression(labelCol="log_cost", predictionCol="predicted", standardization=False)
+    if n_traits <= _MAX_NAMED_TRAITS:
+        names = sorted(row.trait for row in traits.collect())
+        indexer, solver = CountVectorizerModel.from_vocabulary(names, "traits", "present"), "normal"
+    else:
+        n_slots = min(_SLOTS_PER_TRAIT * n_traits, _MAX_SLOTS)
+        indexer, solver = HashingTF(inputCol="traits", outputCol="present", numFeatures=n_slots), "l-bfgs"
+    assembler = VectorAssembler(inputCols=["log_days", "present"], outputCol="features")
+    encoding: list[Transformer] = [featured, indexer, assembler]
+    fitted = ridge.setSolver(solver).setRegParam(_PRIOR_STAYS / line.n).fit(PipelineModel(encoding).transform(training))
 
-    n_effects = sum(n / (n + _PRIOR_STAYS) for _, n in trait_counts)
     expected_error = fitted.summary.meanSquaredError + 2 * line.error * n_effects / line.n
     return (PipelineModel([*encoding, fitted]) if expected_error < line.error else baseline), baseline
 

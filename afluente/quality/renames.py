@@ -29,9 +29,9 @@ _VALUE_SIMILARITY = """n_shared / greatest(least(size(old.sample), size(new.samp
 def match_renamed_columns(files: DataFrame, min_score: float = 0.6) -> DataFrame:
     """Pairs ``old_name``, ``new_name`` that are probably one column, among the files of ``line_files``.
 
-    Two names are candidates if no file has both and they share a word or a shape of value
-    (``99/99/9999``, ``a99``). Either a like name (by edit distance or shared words) or shared values
-    speak for a pair, and unlike shapes speak against it; the ``score`` from 0 to 1 combines the three.
+    Two names are candidates if no file has both and they share a word or a sketched value. Either a
+    like name (by edit distance or shared words) or shared values speak for a pair, and unlike shapes of
+    value (``99/99/9999``, ``a99``) speak against it; the ``score`` from 0 to 1 combines the three.
     A pair is reported if each name is the other's best match. The old name is the one that appeared
     first, and ``first_line_id`` is where the new one did.
     """
@@ -95,7 +95,7 @@ def _column_summaries(files: DataFrame) -> DataFrame:
 
 def _candidates(columns: DataFrame) -> DataFrame:
     clues = columns.selectExpr(
-        *COLUMN_KEY, "first_line_id", "explode(concat(words, CAST(map_keys(shapes) AS ARRAY<STRING>))) AS clue"
+        *COLUMN_KEY, "first_line_id", "explode(concat(words, CAST(sample AS ARRAY<STRING>))) AS clue"
     )
     earlier = clues.withColumnsRenamed({"column_name": "old_name", "first_line_id": "since"})
     met = salted_join(earlier, clues.withColumnRenamed("column_name", "new_name"), [*OUTPUT_KEY, "clue"])

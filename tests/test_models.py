@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -13,7 +15,9 @@ from afluente.indicators.cost_model import fit_cost_model, model_stay_costs
 from afluente.indicators.peer_groups import find_peer_groups
 from afluente.quality.profile import estimate_distinct, sketch_columns
 from afluente.quality.renames import match_renamed_columns
-from tests.compare import assert_same_rows
+from afluente.queries import checking_sql
+from afluente.queries.indicators import stay_cost_model
+from tests.compare import assert_same_rows, run_sql
 
 NOISE = "(pmod(hash(stay_id, 'noise'), 1000) / 500 - 1)"
 
@@ -47,6 +51,25 @@ def test_cost_model_beats_the_baseline_without_seeing_held_out_costs(spark, stay
     assert_same_rows(saved.transform(stays).select("stay_id", "predicted").collect(), scored)
 
 
+def test_cost_model_job_beats_a_line_on_held_out_sample_stays(spark):
+    # The smallest sample has so few stays that chance would decide.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    sql = f"""SELECT stay_id % 5 = 0, ln(amount), ln(1 + greatest(days, 0))
+        FROM ({checking_sql("stay_facts")}) WHERE amount > 0 ORDER BY stay_id"""
+    held_out, cost, log_days = map(np.array, zip(*run_sql(sql, folder)[1], strict=True))
+    predicted = np.array([row.predicted for row in sorted(stay_cost_model(spark, folder).collect())])
+    line = np.polyval(np.polyfit(log_days[~held_out], cost[~held_out], 1), log_days)
+    assert np.linalg.norm((predicted - cost)[held_out]) < np.linalg.norm((line - cost)[held_out])
+
+
+def test_cost_model_learns_from_the_rarest_of_over_a_thousand_traits(stays):
+    copies = stays.selectExpr("* EXCEPT (diagnosis)", "explode(sequence(0, 19)) AS copy")
+    diagnosed = copies.selectExpr("*", "IF(stay_id = 0, 'rarest', string(stay_id % 1200)) AS diagnosis")
+    training = diagnosed.selectExpr("*", "IF(stay_id = 0, 10D, stay_id % 2) AS log_cost")
+    model, _ = fit_cost_model(training)
+    assert model.transform(training.where("stay_id = 0")).first().predicted > 5
+
+
 def test_cost_model_falls_back_on_the_baseline_without_signal_or_data(stays):
     for training in (stays.selectExpr("*", f"{NOISE} AS log_cost"), stays.limit(0).selectExpr("*", "1D AS log_cost")):
         model, baseline = fit_cost_model(training)
