@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from afluente.indicators.stays import UNKNOWN, current_stays
+from afluente.operators.joins import per_key
+from afluente.stages import materialize
 
 
 def network_by_month(links: DataFrame, first_month: date, last_month: date) -> DataFrame:
@@ -88,6 +90,37 @@ def coverage_by_city(stays: DataFrame, links: DataFrame) -> DataFrame:
     ).selectExpr("*", "n_in_city / n_stays AS coverage")
 
 
+def imbalance_by_year(stays: DataFrame, links: DataFrame) -> DataFrame:
+    """Per operator and year with stays, how its providers are spread over cities next to its stays.
+
+    A site is a provider in a city, linked on any day of the year. ``concentration`` is the sum of the
+    cities' squared shares of sites, and ``imbalance`` the share of sites that would have to move to match
+    the stays. Both are null without sites.
+    """
+    place, period = ["operator_id", "state", "city_code"], ["operator_id", "year"]
+    admitted = current_stays(stays).dropna(subset=[*place, "admitted_on"])
+    demand = materialize(admitted.groupBy(*place, F.year("admitted_on").alias("year")).agg(F.count("*").alias("stays")))
+    first_day = "greatest(linked_on, make_date(year, 1, 1))"
+    supply = (
+        links.dropna(subset=[*place, "provider_id"])
+        .join(per_key(demand, period, F.count("*")), "operator_id")
+        .where(f"year({first_day}) = year AND nvl({first_day} < unlinked_on, true)")
+        .groupBy(*place, "year")
+        .agg(F.count_distinct("provider_id").alias("sites"))
+    )
+    cities = demand.join(supply, [*place, "year"], "full").fillna(0, ["stays", "sites"])
+    totals = per_key(cities, period, F.sum("stays").alias("n_stays"), F.sum("sites").alias("n_sites"))
+    return (
+        cities.join(totals, period)
+        .withColumn("site_share", F.try_divide("sites", "n_sites"))
+        .groupBy(*period, "n_stays", "n_sites")
+        .agg(
+            F.expr("sum(site_share * site_share) AS concentration"),
+            F.expr("sum(abs(site_share - stays / n_stays)) / 2 AS imbalance"),
+        )
+    )
+
+
 def _link_steps(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A ``step`` of +1 on the ``day`` each link starts (null sorts first) and of -1 when it ends."""
     lasting = links.where("nvl(linked_on < unlinked_on, true)")

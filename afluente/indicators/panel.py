@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afluente.indicators.network import with_network_size
-from afluente.indicators.stays import with_amount
-from afluente.operators.ordered import latest
+from afluente.indicators.stays import UNKNOWN, with_amount
+from afluente.operators.joins import per_key
+from afluente.operators.ordered import latest, magnitude, with_running_total
+from afluente.stages import materialize
 
 OPERATOR_MONTH = ["operator_id", "ref_month"]
+RATIOS = ["beneficiaries_per_provider", "amount_per_beneficiary", "complaints_per_beneficiary", "resolved_share"]
 
 
 def current_months(operator_months: DataFrame) -> DataFrame:
@@ -59,13 +62,33 @@ def build_panel(operator_months: DataFrame, links: DataFrame, stays: DataFrame,
             "nvl(stays, 0) AS n_stays",
             "CAST(nvl(spent, 0) AS DECIMAL(22, 2)) AS amount",
             "try_divide(beneficiaries, n_providers) AS beneficiaries_per_provider",
-            "try_divide(double(amount), beneficiaries) AS amount_per_beneficiary",
+            # Whole cents divide exactly, so equal ratios give equal values.
+            "try_divide(double(amount * 100), beneficiaries * 100L) AS amount_per_beneficiary",
             "try_divide(complaints, beneficiaries) AS complaints_per_beneficiary",
             "try_divide(resolved, complaints) AS resolved_share",
         )
     )
 
 
+def compare_with_modality(panel: DataFrame, operator_months: DataFrame) -> DataFrame:
+    """Each of the panel's ratios beside the count, exact median and its rank among its peers.
+
+    Peers have the same modality, month and indicator. Equal values share the lowest of their ranks.
+    """
+    peers = ["modality", "ref_month", "indicator"]
+    modalities = current_months(operator_months).select(*OPERATOR_MONTH, "modality").fillna(UNKNOWN)
+    ratios = panel.join(modalities, OPERATOR_MONTH).unpivot([*OPERATOR_MONTH, "modality"], RATIOS, "indicator", "value")
+    values = materialize(ratios.where("value IS NOT NULL"))
+    counts = values.groupBy(*peers, "value").agg(F.count("*").alias("n"))
+    ranked = materialize(with_running_total(counts, peers, ["value"], magnitude("value"), "n"))
+    middle = ranked.where("2 * running >= total AND 2 * (running - n) <= total")
+    placed = ranked.join(per_key(middle, peers, F.avg("value").alias("peer_median")), peers)
+    standing = "total AS n_peers", "peer_median", "int(running - n + 1) AS peer_rank"
+    return values.join(placed, [*peers, "value"]).selectExpr(
+        *OPERATOR_MONTH, "indicator", "modality", "value", *standing
+    )
+
+
 def density_against_spending(panel: DataFrame) -> DataFrame:
     """Per month, the least-squares line and correlation of log spending on log network density.
 
@@ -75,8 +98,7 @@ def density_against_spending(panel: DataFrame) -> DataFrame:
     points = panel.where("beneficiaries > 0 AND n_providers > 0 AND amount > 0").selectExpr(
         "ref_month",
         "ln(n_providers / beneficiaries) AS x",
-        # Whole cents divide exactly, so equal ratios give equal values.
-        "ln(double(amount * 100) / (beneficiaries * 100L)) AS y",
+        "ln(amount_per_beneficiary) AS y",
     )
     moments = points.groupBy("ref_month").agg(
         F.expr("count(*) AS n_operators"),

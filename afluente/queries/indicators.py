@@ -77,6 +77,12 @@ def network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.coverage_by_city(tables["hospital_stays"], tables["plan_providers"])
 
 
+def network_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per operator and year, how concentrated its network is, and how far it lies from its stays."""
+    tables = Tables(spark, data_dir)
+    return network.imbalance_by_year(tables["hospital_stays"], tables["plan_providers"])
+
+
 def beneficiary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's beneficiaries by month, with monthly change, yearly growth and market share."""
     return panel.beneficiary_changes(Tables(spark, data_dir)["operator_months"])
@@ -88,6 +94,12 @@ def operator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(by_month, work_folder(spark, "operator_panel"), partition_by=["ref_month"])
 
 
+def operator_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's monthly indicators beside the median of its modality, with its rank there."""
+    tables = Tables(spark, data_dir)
+    return panel.compare_with_modality(_panel(tables), tables["operator_months"])
+
+
 def network_spend_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how operators' network density goes with their spending per beneficiary."""
     return panel.density_against_spending(_panel(Tables(spark, data_dir)))
