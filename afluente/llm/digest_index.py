@@ -53,7 +53,7 @@ class DigestIndex:
         if existing:
             n_buckets = int(existing[0].removeprefix(_FOLDER_PREFIX))
         self.spark = spark
-        self.n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.n_buckets = n_buckets or _shuffle_partitions(spark)
         location = f"{folder}/{_FOLDER_PREFIX}{self.n_buckets}"
         self.table_name = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         storage.create_folder(location)
@@ -84,16 +84,21 @@ class DigestIndex:
         digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
         row_no = F.monotonically_increasing_id().alias("row_no")
         rows = store(docs.select(*document_key(), F.col("doc_id").cast("long"), digest, row_no), "digests")
-        summary = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        groups = store(summary, "digest_groups")
-
-        self.unseen(groups.select("digest", "keep_id")).write.insertInto(self.table_name)
+        groups = rows.groupBy("digest").agg(
+            F.max(F.struct("doc_id", "row_no", "text_hash")).alias("best"), F.count("*").alias("group_size")
+        )
+        self.unseen(groups.selectExpr("digest", "best.doc_id AS keep_id")).write.insertInto(self.table_name)
 
-        keepers = store(self._merge_join(groups.drop("keep_id"), "inner"), "keepers")
-        resolved = rows.join(keepers, "digest")
-        claims = resolved.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-        winners = claims.groupBy("digest").agg(F.max("row_no").alias("row_no")).selectExpr("row_no", "true AS kept")
-        return Delivery(docs, resolved.join(winners, "row_no", "left").fillna(False, ["kept"]))
+        keepers = self._merge_join(groups, "inner").withColumn("text_hash", F.col("best.text_hash"))
+        # With the second key, this join gets shuffles of its own, in which Spark can split a much-copied text.
+        resolved = rows.join(keepers, ["digest", "text_hash"])
+        return Delivery(docs, resolved.withColumn("kept", F.expr("row_no = best.row_no AND doc_id <=> keep_id")))
 
     def _merge_join(self, digests: DataFrame, how: str) -> DataFrame:
-        return digests.repartition(self.n_buckets, "digest").join(self.entries().hint("merge"), "digest", how)
+        if self.n_buckets != _shuffle_partitions(self.spark):
+            digests = digests.repartition(self.n_buckets, "digest")
+        return digests.join(self.entries().hint("merge"), "digest", how)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
