@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 import unicodedata
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from afluente.session import ship_package
 
@@ -28,6 +29,12 @@ def fold_accents(text: Column | str) -> Column:
     return F.arrow_udf(_fold_column, StringType())(text)
 
 
+def fold_each(texts: Column | str) -> Column:
+    """``fold_accents`` for every text of an array, inside whose functions Spark allows no UDF."""
+    ship_package(SparkSession.active())
+    return F.arrow_udf(_fold_lists, ArrayType(StringType()))(texts)
+
+
 def underscored(text: Column | str) -> Column:
     """The runs of letters and numbers in ``text`` joined by underscores; null if there are none."""
     joined = F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", "_"), F.lit("_"))
@@ -67,6 +74,11 @@ def _fold_column(texts: pa.Array) -> pa.Array:
     return pc.replace_with_mask(texts, accented, folded)
 
 
+def _fold_lists(lists: pa.Array) -> pa.Array:
+    offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+    return pa.ListArray.from_arrays(offsets, _fold_column(lists.flatten()), mask=lists.is_null())
+
+
 def _drop_mark(match: re.Match) -> str:
     return "" if unicodedata.combining(match[0]) else match[0]
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afluente.functions.cells import LINEAGE
-from afluente.functions.text import slug
+from afluente.functions.text import fold_accents, fold_each, underscored
 from afluente.operators.merge import OUTPUT_KEY, is_data_column
 from afluente.sources.tabular import scan_blocks, scan_named
 from afluente.stages import save_divided, save_table
@@ -22,7 +22,11 @@ UNNAMED_COLUMN = "coluna"
 
 def standard_name(name: Column) -> Column:
     """The uniform spelling of a column name: ``Razão Social`` becomes ``razao_social``."""
-    return F.coalesce(F.lower(slug(name)), F.lit(UNNAMED_COLUMN))
+    return _standard_spelling(fold_accents(name))
+
+
+def _standard_spelling(folded: Column) -> Column:
+    return F.coalesce(F.lower(underscored(folded)), F.lit(UNNAMED_COLUMN))
 
 
 def name_map(layouts: DataFrame) -> DataFrame:
@@ -37,13 +41,15 @@ def standardize(files: DataFrame, missing_markers: Sequence[str] = MISSING_MARKE
     Where several cells of a row end up with one name, the one whose old name sorts first is kept.
     The renaming is worked out once per block, in the order that leaves each row's fields sorted.
     """
-    renamed = F.transform(
-        "names",
-        lambda name, index: F.struct(F.concat(standard_name(name), F.lit("=")).alias("label"), name, index.alias("at")),
-    )
+
+    def renamed(name: Column, at: Column) -> Column:
+        label = F.concat(_standard_spelling(F.get("folded", at)), F.lit("="))
+        return F.struct(label.alias("label"), name, at.alias("at"))
+
     sources = """transform(array_distinct(renamed.label),
         label -> named_struct('label', label, 'from', filter(renamed, old -> old.label = label).at)) AS sources"""
-    rows = scan_blocks(files, is_data_column).withColumn("renamed", F.sort_array(renamed)).selectExpr("*", sources)
+    blocks = scan_blocks(files, is_data_column).withColumn("folded", fold_each("names"))
+    rows = blocks.withColumn("renamed", F.sort_array(F.transform("names", renamed))).selectExpr("*", sources)
     rows = rows.selectExpr(*OUTPUT_KEY, "arquivo_origem", "sources", "explode(rows) AS cells")
 
     def cleaned(at: Column) -> Column:
