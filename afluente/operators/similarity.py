@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from afluente.operators.joins import per_key, salted_join
 from afluente.stages import materialize, materialize_counting
 
+_MAX_BROADCAST_LINKS = 100_000
+
 
 def similarity_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Enough links ``a``, ``b`` to connect all sets whose Jaccard similarity reaches ``threshold``.
@@ -62,15 +64,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     of Kiveris et al. (SoCC 2014), which need a polylogarithmic number of passes even on long chains
     and only ever take a minimum over a node's neighbours.
     """
-    edges = materialize(links.selectExpr("greatest(a, b) AS id", "least(a, b) AS component").distinct())
-    changing = True
+    distinct = links.selectExpr("greatest(a, b) AS id", "least(a, b) AS component").distinct()
+    edges, counts = materialize_counting(distinct, links="true")
+    # No step adds a link, so this count bounds every table of minima.
+    are_few, changing = counts["links"] <= _MAX_BROADCAST_LINKS, True
+
+    def minima(rows: DataFrame) -> DataFrame:
+        smallest = per_key(rows, ["id"], F.expr("min(component) AS smallest"))
+        return F.broadcast(smallest) if are_few else smallest
+
     while changing:
-        above = per_key(edges, ["id"], F.expr("min(component) AS smallest")).withColumnRenamed("id", "component")
+        above = minima(edges).withColumnRenamed("id", "component")
         lifted = edges.join(above, "component", "left").selectExpr(
             "id", "nvl(smallest, component) AS component", "smallest IS NOT NULL AS moved"
         )
-        lowest = per_key(lifted, ["id"], F.expr("min(component) AS smallest"))
-        rewired = lifted.join(lowest, "id").selectExpr(
+        rewired = lifted.join(minima(lifted), "id").selectExpr(
             "IF(component = smallest, id, component) AS id",
             "smallest AS component",
             "moved OR component != smallest AS moved",
