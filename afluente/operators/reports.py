@@ -9,7 +9,7 @@ from afluente.functions import urls
 from afluente.functions.names import TABLE_FORMATS, file_format
 from afluente.functions.text import slug
 from afluente.functions.values import parse_amount
-from afluente.operators.merge import MANIFEST_KEY, lone_lines, with_groups
+from afluente.operators.merge import MANIFEST_KEY
 from afluente.sinks.outputs import GroupOutputs
 from afluente.sources.manifests import CONVERTED_WORKBOOK
 
@@ -26,23 +26,18 @@ def summarize_hosts(offered: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
-def summarize_runs(lines: DataFrame, counted: DataFrame, outputs: GroupOutputs) -> DataFrame:
+def summarize_runs(counted: DataFrame, outputs: GroupOutputs) -> DataFrame:
     """Files planned, read, ignored and failed, rows and output of each run and merge group.
 
-    ``counted`` is the ``count_lines`` of ``lines``.
+    ``counted`` is a merge's ``line_counts``.
     """
-    groups = (
-        with_groups(counted)
-        .join(lone_lines(lines), "line_id", "left")
-        .groupBy(*MANIFEST_KEY, "grupo_mescla", "merge_slug")
-        .agg(
-            F.expr("count(*) AS n_planned"),
-            F.expr("count_if(status = 'read') AS n_read"),
-            F.expr("count_if(status = 'ignored') AS n_ignored"),
-            F.expr("count_if(status IN ('missing', 'error')) AS n_failed"),
-            F.expr("nvl(sum(n_rows), 0) AS n_rows"),
-            F.expr("nvl(sum(n_rows), 0) > 0 AND count(lone) = 0 AS merged"),
-        )
+    groups = counted.groupBy(*MANIFEST_KEY, "grupo_mescla", "merge_slug").agg(
+        F.expr("count(*) AS n_planned"),
+        F.expr("count_if(status = 'read') AS n_read"),
+        F.expr("count_if(status = 'ignored') AS n_ignored"),
+        F.expr("count_if(status IN ('missing', 'error')) AS n_failed"),
+        F.expr("nvl(sum(n_rows), 0) AS n_rows"),
+        F.expr("nvl(sum(n_rows), 0) > 0 AND NOT bool_or(lone) AS merged"),
     )
     return groups.withColumn("output_path", F.when(F.col("merged"), outputs.output_path()))
 

@@ -36,7 +36,7 @@ from afluente.sinks.outputs import GroupOutputs
 from afluente.sinks.parts import pending_part, write_parts
 from afluente.sources.files import reading_cost, split_files, spool_contents, spooled_path, spread_files, with_content
 from afluente.sources.manifests import MANIFEST_COLUMNS, read_manifests, rejected_manifests
-from afluente.sources.tabular import scan_rows
+from afluente.sources.tabular import count_rows, scan_rows
 from afluente.stages import (
     MAX_WAVES,
     concurrently,
@@ -164,6 +164,18 @@ class Merge:
             F.expr("count_if(status IN ('missing', 'error')) AS n_failed"),
         )
 
+    def line_counts(self) -> DataFrame:
+        """After ``run``: the ``outcomes`` with each read line's ``n_rows``. Only lone files are read for this."""
+        lone_lines = self.outcomes.where("lone").select(*MANIFEST_KEY, "line_id")
+        counts = [count_rows(self.lone_files()).join(lone_lines, MANIFEST_KEY)]
+        if self.totals.n_merged:
+            records = f"{self.folder}/merged"
+            waves = (f"{records}/{name}" for name in storage.list_names(records) if name.startswith("wave-"))
+            counts += [read_table(self.spark, wave).select(F.inline("lines")) for wave in waves]
+        ranges = reduce(DataFrame.union, (table.select("line_id", "n_rows") for table in counts))
+        counted = self.outcomes.join(ranges.groupBy("line_id").agg(F.sum("n_rows").alias("n_rows")), "line_id", "left")
+        return counted.withColumn("n_rows", F.expr("IF(status = 'read', nvl(n_rows, 0), NULL)"))
+
     def lone_rows(self) -> DataFrame:
         """The rows, with lineage, of the manifests of one file, read from that file itself."""
         return scan_rows(self.lone_files(), is_data_column).drop("path", "size", "format", *self._dialect)

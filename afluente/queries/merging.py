@@ -38,7 +38,7 @@ def single_file_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, with lineage, of the runs that staged exactly one file. No merged output is written."""
     tables = Tables(spark, data_dir)
     lines = tables["manifest_rows"]
-    rows = _merge(tables, lines.join(lone_lines(lines), "line_id", "left_semi")).lone_rows()
+    rows = _merge(tables, materialize(lines.join(lone_lines(lines), "line_id", "left_semi"))).lone_rows()
     return rows.select(*MANIFEST_KEY, "grupo_mescla", "arquivo_origem", fields().alias("fields"))
 
 
@@ -114,10 +114,8 @@ def merge_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every manifest, and summarise each run by group: files, outcomes, rows and where they went."""
-    tables = Tables(spark, data_dir)
-    lines, merge = tables["manifest_rows"], _merge(tables)
-    summary = summarize_runs(lines, count_lines(lines, tables.staged()), merge.outputs)
-    return concurrently(spark, lambda: save_table(summary, f"{merge.folder}/summary"), merge.run)[0]
+    merge = _merge(Tables(spark, data_dir)).run()
+    return save_table(summarize_runs(merge.line_counts(), merge.outputs), f"{merge.folder}/summary")
 
 
 def dataset_index(spark: SparkSession, data_dir: str) -> DataFrame:
