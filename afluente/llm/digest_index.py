@@ -69,9 +69,11 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.table_name)
         return self.spark.table(self.table_name)
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """The rows of ``digests``, one per ``digest``, that the index lacks; partitioned like its buckets."""
-        return self._merge_join(digests, "left_anti")
+    def unseen(self, groups: DataFrame) -> DataFrame:
+        """The rows of ``groups``, one per ``digest``, that the index lacks; partitioned like its buckets."""
+        # Spark moves no join past an observation. Otherwise it would anti-join the copies before grouping them.
+        counted = self._bucketed(groups).observe("delivered_digests", F.count("*"))
+        return counted.join(self.entries().hint("merge"), "digest", "left_anti")
 
     def deduplicate(self, docs: DataFrame) -> Delivery:
         """Add the new texts of ``docs`` to the index, and decide which rows stay.
@@ -87,17 +89,16 @@ class DigestIndex:
         groups = rows.groupBy("digest").agg(
             F.max(F.struct("doc_id", "row_no", "text_hash")).alias("best"), F.count("*").alias("group_size")
         )
-        self.unseen(groups.selectExpr("digest", "best.doc_id AS keep_id")).write.insertInto(self.table_name)
+        self.unseen(groups).select("digest", "best.doc_id").write.insertInto(self.table_name)
 
-        keepers = self._merge_join(groups, "inner").withColumn("text_hash", F.col("best.text_hash"))
+        keepers = self._bucketed(groups).join(self.entries().hint("merge"), "digest").select("*", "best.text_hash")
         # With the second key, this join gets shuffles of its own, in which Spark can split a much-copied text.
         resolved = rows.join(keepers, ["digest", "text_hash"])
         return Delivery(docs, resolved.withColumn("kept", F.expr("row_no = best.row_no AND doc_id <=> keep_id")))
 
-    def _merge_join(self, digests: DataFrame, how: str) -> DataFrame:
-        if self.n_buckets != _shuffle_partitions(self.spark):
-            digests = digests.repartition(self.n_buckets, "digest")
-        return digests.join(self.entries().hint("merge"), "digest", how)
+    def _bucketed(self, groups: DataFrame) -> DataFrame:
+        is_aligned = self.n_buckets == _shuffle_partitions(self.spark)
+        return groups if is_aligned else groups.repartition(self.n_buckets, "digest")
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

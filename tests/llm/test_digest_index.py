@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from afluente.llm import queries
 from afluente.llm.digest_index import DigestIndex
@@ -26,7 +27,7 @@ def test_odd_rows_keep_exactly_one_row_of_each_text(spark, tmp_path):
     assert_same_rows([(row.doc_id, brute.sha256(row.text or "")) for row in rows], stayed)
 
 
-def test_a_reopened_index_knows_earlier_deliveries_and_is_never_shuffled(spark, tmp_path):
+def test_a_reopened_index_knows_earlier_deliveries(spark, tmp_path):
     first = DigestIndex(spark, str(tmp_path), n_buckets=2)
     first.deduplicate(frame(spark, [Doc(n, f"text {n}") for n in range(40)]))
     spark.sql(f"DROP TABLE {first.table_name}")
@@ -39,8 +40,15 @@ def test_a_reopened_index_knows_earlier_deliveries_and_is_never_shuffled(spark,
 
     files = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.glob("buckets_2/*.parquet")]
     assert sum(map(len, files)) == 41 and len(files) == 3 and all(digests == sorted(digests) for digests in files)
-    plan = plan_of(index.unseen(spark.range(9).selectExpr("binary(string(id)) AS digest")))
-    assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("n_buckets", [None, 2])
+def test_copies_are_grouped_before_they_meet_the_unshuffled_index(spark, tmp_path, n_buckets):
+    groups = spark.sql("SELECT binary(string(id % 2)) AS digest, count(*) AS group_size FROM range(9) GROUP BY 1")
+    plan = plan_of(DigestIndex(spark, str(tmp_path), n_buckets).unseen(groups))
+    join, _, index_side = plan.partition("partial_count")
+    assert "SortMergeJoin" in join and "LeftAnti" in join
+    assert "Bucketed: true" in index_side and "Exchange" not in index_side
 
 
 def test_empty_table(spark, tmp_path):
