@@ -81,7 +81,7 @@ def line_files(lines: DataFrame, contents: DataFrame | None = None) -> DataFrame
     wanted = lines.where(~is_dictionary("nome_arquivo")).selectExpr(
         "caminho_local AS path", "* EXCEPT (caminho_local, caminho_relativo, origem_tipo)"
     )
-    return with_groups(with_content(wanted, contents)).drop("nome_arquivo", "grupo_mescla_padrao")
+    return with_content(with_groups(wanted).drop("nome_arquivo", "grupo_mescla_padrao"), contents)
 
 
 def describe_outputs(lines: DataFrame) -> DataFrame:

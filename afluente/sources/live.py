@@ -98,7 +98,8 @@ class _Clients(AbstractContextManager):
         self._opener = settings.http_opener()
         self._ftp_server, self._ftp = None, None
         self._resolved: set[str] = set()
-        self._failed_lookups: dict[str, TransferError] = {}
+        self._unknown_hosts: dict[str, TransferError] = {}
+        self._lookups_fail = False
 
     def __exit__(self, *exception: object) -> None:
         self._hang_up()
@@ -106,22 +107,23 @@ class _Clients(AbstractContextManager):
     def answer(self, question: Callable[..., list[dict]], url: str, **rest: str) -> list[dict]:
         """The rows that ``question`` gives, or one with an ``error``.
 
-        A host that is said not to exist, and never has answered, is looked up only once. While a host's
-        lookups keep failing for another reason, each of its URLs is still tried, but without repeats.
+        A host that is said not to exist, and never has answered, is looked up only once. Once lookups have
+        failed through all their attempts, each URL is still tried, but without repeats until one succeeds.
         """
         host = url.partition("//")[2].partition("/")[0]
-        failure = self._failed_lookups.get(host)
-        if failure and _cause(failure).errno == socket.EAI_NONAME and host not in self._resolved:
-            return [{"error": str(failure)}]
+        if host in self._unknown_hosts:
+            return [{"error": str(self._unknown_hosts[host])}]
         try:
-            rows = self._persist(partial(question, self, url, **rest), 1 if failure else self._settings.attempts)
+            rows = self._persist(partial(question, self, url, **rest))
         except TransferError as error:
-            rows = [{"error": str(error)}]
-            if isinstance(_cause(error), socket.gaierror):
-                self._failed_lookups[host] = error
+            rows, cause = [{"error": str(error)}], _cause(error)
+            if isinstance(cause, socket.gaierror):
+                if cause.errno == socket.EAI_NONAME and host not in self._resolved:
+                    self._unknown_hosts[host] = error
+                self._lookups_fail = _may_pass(cause)
                 return rows
         self._resolved.add(host)
-        self._failed_lookups.pop(host, None)
+        self._lookups_fail = False
         return rows
 
     def page(self, url: str) -> list[dict]:
@@ -196,12 +198,13 @@ class _Clients(AbstractContextManager):
             self._ftp.close()
         self._ftp_server, self._ftp = None, None
 
-    def _persist(self, request: Callable[[], list[dict]], attempts: int) -> list[dict]:
-        for repeat in range(attempts - 1):
+    def _persist(self, request: Callable[[], list[dict]]) -> list[dict]:
+        for repeat in range(self._settings.attempts - 1):
             try:
                 return request()
             except TransferError as error:
-                if not _may_pass(_cause(error)):
+                cause = _cause(error)
+                if not _may_pass(cause) or self._lookups_fail and isinstance(cause, socket.gaierror):
                     raise
             time.sleep(self._settings.pause * 2**repeat)
         return request()
