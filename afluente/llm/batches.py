@@ -66,6 +66,19 @@ def map_batches(
     return table.mapInArrow(run, schema)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Move the borders of batches sorted by the number ``key``, so that no run of equal keys is cut."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if last_run := keys.searchsorted(keys[-1]):
+            yield pa.concat_batches([*held, batch[:last_run]])
+            held = []
+        held.append(batch[last_run:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + length)`` for each pair."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -7,8 +7,8 @@ therefore divided into *families* that no repeat crosses, and each is indexed wi
    the least block of text that holds it.
 2. Consecutive windows with one home form a passage, and the passages of a home are its family. A family
    that is too large has its identical passages merged and is divided by longer anchors.
-3. Tasks deal their passages into shards, transform each, and merge the transforms (see ``bwt``). Intervals
-   of the merged order with a long common prefix are the repeats; all but the earliest of each go.
+3. Tasks deal their distinct passages into shards, transform each, and merge the transforms (see ``bwt``).
+   Intervals of the merged order with a long common prefix are the repeats; all but the earliest of each go.
 
 Hashes only bring passages together. Whether bytes are equal is always decided on the bytes.
 """
@@ -27,13 +27,17 @@ from pyspark.sql import functions as F
 
 from afluente.llm import bwt
 from afluente.llm.anchors import anchor_runs
-from afluente.llm.batches import map_batches, ranges, run_heads, slices
+from afluente.llm.batches import map_batches, ranges, run_heads, slices, whole_groups
 from afluente.llm.corpus import KEY, document_key, store, store_measured, whole_text
 from afluente.llm.spans import remove_spans
 
 _BLOCK_WINDOWS = 8 << 10
 _ANCHOR_SLICE_BYTES = 96 << 10
-_MERGE_BYTES = 384 << 10
+_MERGE_BYTES = 160 << 10
+_SAMPLE_SHARE = 1 / 128
+_HOT_IN_SAMPLE = 32
+# Any anchor beyond these has less than that fraction of all rows.
+_MAX_HOT_ANCHORS = 1 << 16
 _NO_WINDOW = np.iinfo(np.int64).max
 
 _PASSAGES = "home long, doc_rank long, text_hash long, start int, bytes binary, occurrences int"
@@ -54,9 +58,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, max_family_bytes
     if not 1 <= length <= _BLOCK_WINDOWS:
         raise ValueError(f"length must be from 1 to {_BLOCK_WINDOWS}")
     first_anchor, *longer_anchors = sorted({-(-length * sixths // 6) for sixths in (2, 4, 5, 6)})
-    passages = store(_shared_passages(_blocks(docs, length), length, first_anchor), "passages")
+    passages = store(_shared_passages(docs, length, first_anchor), "passages")
     families, copies = _bounded_families(passages, length, longer_anchors, max_family_bytes)
-    grouped = families.drop("occurrences").repartition("home").sortWithinPartitions("home")
+    grouped = families.repartition("home").sortWithinPartitions("home")
     repeats = map_batches(grouped, partial(_find_repeats, length), _SPANS)
     spans = store(reduce(DataFrame.union, copies, repeats), "repeated_spans")
     return remove_spans(docs, spans, whole_text().cast("binary"), "kept_bytes")
@@ -70,17 +74,26 @@ def _blocks(docs: DataFrame, length: int) -> DataFrame:
     return texts.withColumn("start", starts).withColumns({"block": F.xxhash64(*KEY, "start"), "bytes": piece})
 
 
-def _shared_passages(blocks: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    # Anchors are computed twice, which is cheaper than storing them.
-    anchors = map_batches(
-        blocks.select("block", "bytes"),
-        partial(_list_anchors, length, anchor_length),
-        "anchor long, block long, first int, last int, occurrences int",
-    )
-    counted = anchors.groupBy("anchor").agg(F.min("block").alias("home"), F.sum("occurrences").alias("n"))
-    homes = store(counted.where("n > 1").drop("n"), "anchor_homes")
+def _hot_anchors(docs: DataFrame, length: int, anchor_length: int) -> np.ndarray:
+    """The commonest anchors of a sample. They decide how work is spread, and have no bearing on the result."""
+    sample = _anchors(_blocks(docs.sample(_SAMPLE_SHARE, seed=0), length), length, anchor_length, np.empty(0, np.int64))
+    common = sample.groupBy("anchor").count().where(F.col("count") >= _HOT_IN_SAMPLE).orderBy(F.desc("count"))
+    return np.sort(np.array([row.anchor for row in common.head(_MAX_HOT_ANCHORS)], np.int64))
+
+
+def _anchors(blocks: DataFrame, length: int, anchor_length: int, hot: np.ndarray) -> DataFrame:
+    columns = "anchor long, block long, first int, last int, occurrences int, is_hot boolean"
+    return map_batches(blocks.select("block", "bytes"), partial(_list_anchors, length, anchor_length, hot), columns)
+
+
+def _shared_passages(docs: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    blocks = _blocks(docs, length)
+    anchors = _anchors(blocks, length, anchor_length, _hot_anchors(docs, length, anchor_length))
+    # A hot anchor is its own home, so its rows need not meet.
+    met = anchors.repartition("anchor", F.when(F.col("is_hot"), F.col("block"))).sortWithinPartitions("anchor")
+    housed = map_batches(met, _assign_homes, "block long, home long, first int, last int")
     runs = F.sort_array(F.collect_set(F.struct("home", "first", "last"))).alias("runs")
-    listed = anchors.join(homes, "anchor").groupBy("block").agg(runs)
+    listed = housed.groupBy("block").agg(runs)
     stretches = store(listed.select("block", _joined(F.col("runs"), length).alias("stretches")), "stretches")
 
     found = blocks.join(stretches, "block").select(*KEY, "start", "bytes", F.inline("stretches"))
@@ -110,13 +123,13 @@ def _bounded_families(
     """
     families, copies = [], []
     for anchor_length in [*anchor_lengths, None]:
-        sizes = passages.groupBy("home").agg(F.sum(F.length("bytes")).alias("size"), F.sum("occurrences").alias("n"))
-        sizes, measured = store_measured(sizes.where("n > 1"), "family_sizes", large=f"count_if(size > {max_bytes})")
-        families.append(passages.join(sizes.where(F.col("size") <= max_bytes), "home", "left_semi"))
-        if not measured.large:
+        sizes = passages.groupBy("home").agg(F.sum(F.length("bytes")).alias("size"))
+        large, measured = store_measured(sizes.where(F.col("size") > max_bytes), "large_families", n="count(*)")
+        if not measured.n:
+            families.append(passages)
             break
-        crowded = passages.join(sizes.where(F.col("size") > max_bytes), "home", "left_semi")
-        distinct, later = _merge_copies(crowded)
+        families.append(passages.join(large, "home", "left_anti"))
+        distinct, later = _merge_copies(passages.join(large, "home", "left_semi"))
         copies.append(later)
         if anchor_length is None:
             families.append(distinct)
@@ -135,12 +148,25 @@ def _merge_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct, later.selectExpr(*KEY, "start", "start + length(bytes) AS end")
 
 
-def _list_anchors(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _list_anchors(
+    length: int, anchor_length: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
     for batch in batches:
         for rows in slices(batch["bytes"], _ANCHOR_SLICE_BYTES):
             runs = anchor_runs(batch["bytes"][rows].to_pylist(), length, anchor_length)
             blocks = batch["block"][rows].take(runs.passage)
-            yield [runs.anchor, blocks, runs.first, runs.first + runs.n_windows - 1, runs.occurrences]
+            is_hot = hot.searchsorted(runs.anchor) < hot.searchsorted(runs.anchor, "right")
+            yield [runs.anchor, blocks, runs.first, runs.first + runs.n_windows - 1, runs.occurrences, is_hot]
+
+
+def _assign_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in whole_groups(batches, "anchor"):
+        anchor, block, first, last, occurrences, is_hot = (column.to_numpy(False) for column in batch.columns)
+        heads = np.flatnonzero(run_heads(anchor))
+        sizes = np.diff(heads, append=len(anchor))
+        home = np.where(is_hot, anchor, np.repeat(np.minimum.reduceat(block, heads), sizes))
+        shared = is_hot | np.repeat(np.add.reduceat(occurrences, heads) > 1, sizes)
+        yield [column[shared] for column in (block, home, first, last)]
 
 
 def _divide(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -156,20 +182,31 @@ def _divide(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch])
 
 
 def _find_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    return (_repeated_spans(passages, length) for passages in _whole_families(batches))
-
-
-def _whole_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup passages sorted by home into batches of about ``_MERGE_BYTES`` that cut no family."""
-    held = []
-    for batch in batches:
-        batch = pa.concat_batches([*held, batch])
-        sizes = pc.binary_length(batch["bytes"]).to_numpy()
-        heads = np.flatnonzero(run_heads(batch["home"].to_numpy()))
-        cuts = heads[run_heads((np.cumsum(sizes) - sizes)[heads] // _MERGE_BYTES)].tolist()
-        yield from (batch[start:end] for start, end in pairwise(cuts))
-        held = [batch[start:] for start in cuts[-1:]]
-    yield from held
+    for batch in whole_groups(batches, "home"):
+        distinct, copies = _split_off_copies(batch)
+        yield [*copies.select([*KEY, "start"]).columns, pc.add(copies["start"], pc.binary_length(copies["bytes"]))]
+        yield from (_repeated_spans(passages, length) for passages in _merge_loads(distinct))
+
+
+def _split_off_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The earliest of a family's identical passages, which stands for all in the index, and the later ones."""
+    order = [(name, "ascending") for name in ("home", "bytes", *KEY, "start")]
+    passages = passages.sort_by(order)
+    contents = passages["bytes"].dictionary_encode().indices.to_numpy()
+    is_first = run_heads(passages["home"].to_numpy()) | run_heads(contents)
+    is_elsewhere = np.any([run_heads(passages[name].to_numpy()) for name in (*KEY, "start")], axis=0)
+    return passages.filter(is_first), passages.filter(is_elsewhere & ~is_first)
+
+
+def _merge_loads(passages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Whole families, about ``_MERGE_BYTES`` at a time, without those whose anchor now stands only once."""
+    heads = np.flatnonzero(run_heads(passages["home"].to_numpy()))
+    is_shared = np.add.reduceat(passages["occurrences"].to_numpy(), heads) > 1
+    passages = passages.filter(np.repeat(is_shared, np.diff(heads, append=len(passages))))
+    heads = np.flatnonzero(run_heads(passages["home"].to_numpy()))
+    sizes = pc.binary_length(passages["bytes"]).to_numpy()
+    cuts = heads[run_heads((np.cumsum(sizes) - sizes)[heads] // _MERGE_BYTES)].tolist()
+    return (passages[start:end] for start, end in pairwise([*cuts, len(passages)]))
 
 
 def _repeated_spans(passages: pa.RecordBatch, length: int) -> list:
