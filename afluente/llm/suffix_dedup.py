@@ -33,6 +33,7 @@ from afluente.llm.spans import remove_spans
 
 _BLOCK_WINDOWS = 8 << 10
 _ANCHOR_SLICE_BYTES = 96 << 10
+_DIVIDED_BYTES = 512 << 10
 _MERGE_BYTES = 160 << 10
 _SAMPLE_SHARE = 1 / 128
 _HOT_IN_SAMPLE = 32
@@ -40,7 +41,7 @@ _HOT_IN_SAMPLE = 32
 _MAX_HOT_ANCHORS = 1 << 16
 _NO_WINDOW = np.iinfo(np.int64).max
 
-_PASSAGES = "home long, doc_rank long, text_hash long, start int, bytes binary, occurrences int"
+_PIECES = "home long, doc_rank long, text_hash long, start int, bytes binary, occurrences int, end int"
 _SPANS = "doc_rank long, text_hash long, start int, end int"
 
 
@@ -61,9 +62,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, max_family_bytes
     passages = store(_shared_passages(docs, length, first_anchor), "passages")
     families, copies = _bounded_families(passages, length, longer_anchors, max_family_bytes)
     grouped = families.repartition("home").sortWithinPartitions("home")
-    repeats = map_batches(grouped, partial(_find_repeats, length), _SPANS)
-    spans = store(reduce(DataFrame.union, copies, repeats), "repeated_spans")
-    return remove_spans(docs, spans, whole_text().cast("binary"), "kept_bytes")
+    repeats = store(map_batches(grouped, partial(_find_repeats, length), _SPANS), "repeated_spans")
+    return remove_spans(docs, reduce(DataFrame.union, copies, repeats), whole_text().cast("binary"), "kept_bytes")
 
 
 def _blocks(docs: DataFrame, length: int) -> DataFrame:
@@ -129,22 +129,27 @@ def _bounded_families(
             families.append(passages)
             break
         families.append(passages.join(large, "home", "left_anti"))
-        distinct, later = _merge_copies(passages.join(large, "home", "left_semi"))
+        distinct, later = _merge_copies(passages.join(large, "home"))
         copies.append(later)
         if anchor_length is None:
-            families.append(distinct)
-        else:
-            passages = store(map_batches(distinct, partial(_divide, length, anchor_length), _PASSAGES), "passages")
+            families.append(distinct.drop("size"))
+            break
+        # Near copies have most of their pieces in common, so a family is divided in salted slices.
+        salt = F.pmod(F.xxhash64("bytes"), F.ceil(F.col("size") / max_bytes))
+        sliced = distinct.repartition("home", salt).sortWithinPartitions("home")
+        pieces = store(map_batches(sliced, partial(_divide, length, anchor_length), _PIECES), "pieces")
+        passages = pieces.where("bytes IS NOT NULL").drop("end")
+        copies.append(pieces.where("end IS NOT NULL").select(*KEY, "start", "end"))
     return reduce(DataFrame.unionByName, families), copies
 
 
 def _merge_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The earliest of each set of identical passages, and the spans of the others."""
     place = F.struct(*KEY, "start")
-    firsts = passages.groupBy("home", "bytes").agg(F.min(place).alias("place"), F.max("occurrences").alias("n"))
-    firsts = store(firsts, "distinct_passages")
+    summaries = F.min(place).alias("place"), F.max("occurrences").alias("n"), F.max("size").alias("size")
+    firsts = store(passages.groupBy("home", "bytes").agg(*summaries), "distinct_passages")
     later = passages.join(firsts, ["home", "bytes"]).where(place > F.col("place"))
-    distinct = firsts.selectExpr("home", "place.*", "bytes", "n AS occurrences")
+    distinct = firsts.selectExpr("home", "place.*", "bytes", "n AS occurrences", "size")
     return distinct, later.selectExpr(*KEY, "start", "start + length(bytes) AS end")
 
 
@@ -170,21 +175,28 @@ def _assign_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
 
 def _divide(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Cut passages into one for each run of a longer anchor, which becomes their home."""
+    """Cut passages into one for each run of a longer anchor, which becomes their home.
+
+    A piece that equals an earlier one of its slice comes out as a span: with an ``end`` and no ``bytes``.
+    """
     for batch in batches:
-        for rows in slices(batch["bytes"], _ANCHOR_SLICE_BYTES):
+        for rows in slices(batch["bytes"], _DIVIDED_BYTES):
             texts = batch["bytes"][rows].to_pylist()
             runs = anchor_runs(texts, length, anchor_length)
             cuts = np.column_stack([runs.passage, runs.first, runs.first + runs.n_windows + length - 1]).tolist()
             rank, text_hash, start = batch[rows].select([*KEY, "start"]).take(runs.passage).columns
             pieces = [texts[passage][first:end] for passage, first, end in cuts]
-            yield [runs.anchor, rank, text_hash, start.to_numpy() + runs.first, pieces, runs.occurrences]
+            columns = [runs.anchor, rank, text_hash, start.to_numpy() + runs.first, pieces, runs.occurrences]
+            names = ["home", *KEY, "start", "bytes", "occurrences"]
+            distinct, copies = _split_off_copies(pa.record_batch(columns, names))
+            yield [*distinct.columns, pa.nulls(len(distinct))]
+            yield [*copies.columns[:-2], pa.nulls(len(copies)), copies["occurrences"], _ends(copies)]
 
 
 def _find_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in whole_groups(batches, "home"):
         distinct, copies = _split_off_copies(batch)
-        yield [*copies.select([*KEY, "start"]).columns, pc.add(copies["start"], pc.binary_length(copies["bytes"]))]
+        yield [*copies.select([*KEY, "start"]).columns, _ends(copies)]
         yield from (_repeated_spans(passages, length) for passages in _merge_loads(distinct))
 
 
@@ -198,6 +210,10 @@ def _split_off_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.Reco
     return passages.filter(is_first), passages.filter(is_elsewhere & ~is_first)
 
 
+def _ends(passages: pa.RecordBatch) -> pa.Array:
+    return pc.add(passages["start"], pc.binary_length(passages["bytes"]))
+
+
 def _merge_loads(passages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Whole families, about ``_MERGE_BYTES`` at a time, without those whose anchor now stands only once."""
     heads = np.flatnonzero(run_heads(passages["home"].to_numpy()))
