@@ -26,7 +26,8 @@ from afluente.llm.pretokens import PreTokenizer, token_bytes
 
 # The last byte of a word is a symbol of its own in vocabularies that mark word ends.
 _WORD_END = 256
-_CACHE_BYTES = 96 << 20
+_SLICE_BYTES = 4 << 20
+_CACHE_BYTES = 112 << 20
 _CACHE_ENTRY_BYTES = 130
 
 
@@ -37,7 +38,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     so ids, ties and repeats do not matter. Empty tables and other columns are as the package describes.
     """
     codec = _shared_codec(docs, tokenizer_path)
-    return with_computed(docs, whole_text(), lambda texts: [codec().encode(texts)], "token_ids array<int>")
+    outputs = "token_ids array<int>"
+    return with_computed(docs, whole_text(), lambda texts: [codec().encode(texts)], outputs, _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -58,7 +60,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         ids = codec().encode(texts)
         return [ids, codec().decode(ids)]
 
-    return with_computed(docs, whole_text(), compute, "token_ids array<int>, decoded_text string")
+    return with_computed(docs, whole_text(), compute, "token_ids array<int>, decoded_text string", _SLICE_BYTES)
 
 
 class Codec:
@@ -80,7 +82,7 @@ class Codec:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = ((vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs)
         self._encoder = BacktrackingEncoder(alphabet, merges)
-        self._known = _WordCache(self._encode_word)
+        self._known = _PretokenCache(self._encode_pretoken)
 
         # Without a decoder, tokens are given as the vocabulary writes them, with spaces between.
         self._separator = b"" if spec["decoder"] else b" "
@@ -91,9 +93,14 @@ class Codec:
         self._offset_table = pa.array(map(pieces.get, range(max(pieces) + 2)), pa.binary()).fill_null(b"")
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        packed = [self._encode_text(text) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        """Most texts share the work on their distinct words; the others are encoded one by one."""
+        given = texts.to_pylist()
+        spaced = list(map(self._spaced_words, given))
+        others = [row for row, words in enumerate(spaced) if words is None]
+        sources = np.arange(len(given))
+        sources[others] = len(given) + np.arange(len(others))
+        by_words = self._encode_words(pa.array([words or "" for words in spaced], pa.string()))
+        return pa.concat_arrays([by_words, _id_lists([self._encode_text(given[row]) for row in others])]).take(sources)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         unknown = len(self._offset_table) - 1
@@ -109,6 +116,18 @@ class Codec:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
+    def _spaced_words(self, text: str) -> str | None:
+        goes_by_word = self._pretokenize.drops_spaces and not self._added_pattern.search(text)
+        return self._pretokenize.normalise(text) if goes_by_word else None
+
+    def _encode_words(self, spaced: pa.Array) -> pa.Array:
+        words = pc.split_pattern(spaced, " ")
+        coded, known, split = words.flatten().dictionary_encode(), self._known, self._pretokenize.split
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = [known.get(word) or b"".join(map(known.__getitem__, split(word))) for word in distinct]
+        by_word = _id_lists(packed).take(coded.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+
     def _encode_text(self, text: str) -> bytes:
         packed = []
         for turn, part in enumerate(self._added_pattern.split(text)):
@@ -118,7 +137,7 @@ class Codec:
                 packed += map(self._known.__getitem__, self._pretokenize(part))
         return b"".join(packed)
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_pretoken(self, word: str) -> bytes:
         return array("i", self._encoder.encode(_symbols(word.encode(), bool(self._suffix)))).tobytes()
 
     def _spelling(self, token: str) -> str:
@@ -126,21 +145,26 @@ class Codec:
         return _symbols(token_bytes(stem), stem != token)
 
 
-class _WordCache(dict):
+class _PretokenCache(dict):
     """The packed ids of pre-tokens met before. It starts over when it is full."""
 
-    def __init__(self, encode_word: Callable[[str], bytes]):
-        self._encode_word, self._n_bytes = encode_word, 0
+    def __init__(self, encode_pretoken: Callable[[str], bytes]):
+        self._encode_pretoken, self._n_bytes = encode_pretoken, 0
 
     def __missing__(self, word: str) -> bytes:
         if self._n_bytes > _CACHE_BYTES:
             self.clear()
             self._n_bytes = 0
-        packed = self[word] = self._encode_word(word)
+        packed = self[word] = self._encode_pretoken(word)
         self._n_bytes += _CACHE_ENTRY_BYTES + len(word) + len(packed)
         return packed
 
 
+def _id_lists(packed: list[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+
+
 def _symbols(content: bytes, ends_word: bool) -> str:
     return content[:-1].decode("latin-1") + chr(content[-1] + _WORD_END * ends_word)
 

@@ -11,8 +11,10 @@ from functools import lru_cache, partial
 import regex
 from tokenizers import Tokenizer
 
-# The pattern that a byte-level pre-tokenizer uses unless it is switched off.
+# The pattern that a byte-level pre-tokenizer uses unless it is switched off, and the one of
+# vocabularies that mark word ends, which matches no white space.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LATIN = "".join(map(chr, range(0x300)))
 _BEYOND_LATIN = re.compile(f"[^\\x00-{_LATIN[-1]}]")
 _CHARACTER_CLASS = re.compile(r"\[(?:\\.|[^\]\\])*\]|\\[pP]\{\w+\}|\\[sSwWdD]|(\\.)")
@@ -43,16 +45,28 @@ class PreTokenizer:
         self._normalisers = [_normaliser(step) for step in _steps(spec["normalizer"], "normalizers")]
         self._pattern = _pattern(splitters) if all(self._normalisers) else None
         self._latin_pattern = self._pattern and _for_latin(self._pattern)
+        # If so, the parts of a text between its spaces can be split on their own.
+        self.drops_spaces = self._pattern is not None and self._pattern.pattern == _WORD_PATTERN
         without_model = spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._library = Tokenizer.from_str(json.dumps(without_model))
 
     def __call__(self, text: str) -> list[str]:
+        if (normal := self.normalise(text)) is not None:
+            return self.split(normal)
+        normal = self._library.normalizer.normalize_str(text) if self._normalisers else text
+        return [token_bytes(piece).decode() for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def normalise(self, text: str) -> str | None:
+        """The normal form of ``text``, or ``None`` if it is one for the library."""
         if self._pattern is None or not all(map(_is_settled, _beyond_latin(text))):
-            normal = self._library.normalizer.normalize_str(text) if self._normalisers else text
-            return [token_bytes(piece).decode() for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(normal)]
-        for normalise in self._normalisers:
-            text = normalise(text)
-        return (self._pattern if _beyond_latin(text) else self._latin_pattern).findall(text)
+            return None
+        for step in self._normalisers:
+            text = step(text)
+        return text
+
+    def split(self, normal: str) -> list[str]:
+        """The pre-tokens of what ``normalise`` gave."""
+        return (self._pattern if _beyond_latin(normal) else self._latin_pattern).findall(normal)
 
 
 def _steps(step: dict | None, members: str) -> list[dict]:

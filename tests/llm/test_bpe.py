@@ -18,7 +18,8 @@ from tests.llm import brute
 from tests.llm.samples import frame, odd_corpus, passes_through, read_sample
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = [" ", "  ", "\n", "\x1c", "\x85", "'s", "'LL", "ΟΣ", "İ", "é", "</w>", "<|endoftext|>", "Ɤ", "᷶"]
+AWKWARD = [" ", "  ", "\n", "\x1c", "\x85", "'s", "'LL", "ΟΣ", "İ", "e\u0301", "</w>"]
+AWKWARD += ["<|endoftext|>", "<|ENDOFTEXT|>", "\ua7cb", "\u1df6"]
 
 
 def path_of(name: str) -> str:
@@ -47,10 +48,11 @@ def test_backtracking_equals_applying_any_merges_in_order(choices, text):
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(max_size=8) | st.sampled_from(AWKWARD)).map("".join))
-def test_any_text_encodes_as_in_the_library(name, text):
+@given(st.lists(st.lists(st.text(max_size=8) | st.sampled_from(AWKWARD)).map("".join), min_size=1, max_size=3))
+def test_any_text_encodes_as_in_the_library(name, texts):
     codec, library = both(name)
-    assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
