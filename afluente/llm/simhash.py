@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, islice, repeat
 
 import numpy as np
@@ -122,12 +122,12 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _bounded_buckets(fingerprints: DataFrame, n_parts: int, max_size: int) -> tuple[DataFrame, int]:
-    """Rows of ``bucket`` and ``fingerprint`` in buckets of 2 to ``max_size``, and their number.
+    """Rows of ``bucket`` and ``fingerprint`` in buckets of up to ``max_size``, and their number.
 
     Each division fixes at least one more bit, and a bucket with few varying bits cannot be crowded.
     """
     crowded = fingerprints.select("fingerprint", F.lit(0).alias("bucket"), F.lit(_even_masks(n_parts)).alias("masks"))
-    members, n_members = None, 0
+    fitting = []
     while True:
         parts = crowded.select("fingerprint", "bucket", F.explode("masks").alias("mask"))
         shared_bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
@@ -135,17 +135,12 @@ def _bounded_buckets(fingerprints: DataFrame, n_parts: int, max_size: int) -> tu
         sizes = divided.groupBy("bucket").agg(
             F.count("*").alias("size"), F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
         )
-        sizes, measured = store_measured(
-            sizes.where("size > 1"),
-            "bucket_sizes",
-            n_fitting=f"nvl(sum(IF(size <= {max_size}, size, 0)), 0)",
-            n_crowded=f"count_if(size > {max_size})",
-        )
-        fitting = divided.join(sizes.where(F.col("size") <= max_size), "bucket", "left_semi")
-        members, n_members = fitting if members is None else members.union(fitting), n_members + measured.n_fitting
-        if not measured.n_crowded:
-            return store(members, "bucket_members"), n_members
-        masks = sizes.where(F.col("size") > max_size).select("bucket", _deal_bits("varying", n_parts).alias("masks"))
+        large, found = store_measured(sizes.where(F.col("size") > max_size), "large_buckets", n="count(*)")
+        if not found.n:
+            members, counted = store_measured(reduce(DataFrame.union, fitting, divided), "buckets", n="count(*)")
+            return members, counted.n
+        fitting.append(divided.join(large, "bucket", "left_anti"))
+        masks = large.select("bucket", _deal_bits("varying", n_parts).alias("masks"))
         crowded = store(divided.join(masks, "bucket"), "crowded_buckets")
 
 
