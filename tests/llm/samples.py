@@ -45,7 +45,7 @@ def odd_corpus() -> list[Doc]:
         Doc(-5, prose("long", 30_000)),
         Doc(6, "a" * 20_000),
         Doc(7, "buy now " * 300),
-        Doc(8, "ΟΔΟΣ İstanbul é 👩‍👩‍👧 漢字 x\x1cy\x85z \x00 #*$%&|<> it's <|endoftext|>\r\n" * 3, "ünï"),
+        Doc(8, "ΟΔΟΣ İstanbul e\u0301 👩\u200d👩\u200d👧 漢字 x\x1cy\x85z \x00 #*$%&|<> it's <|endoftext|>\r\n" * 3, "ünï"),
         Doc(9, f"{prose('thin', 15)}\n  SUBSCRIBE to our   newsletter, issue 2025", "news"),
         Doc(10, "\n\n".join([prose("p", 24), prose("q", 24), prose("p", 24), prose("r", 24), prose("q", 24)])),
         Doc(None, prose("no id", 80)),
