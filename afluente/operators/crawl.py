@@ -25,8 +25,11 @@ Walk = Callable[[DataFrame, Collection[str]], DataFrame]
 TREE_KINDS = (HTTP_LISTING, FTP_FOLDER)
 LOOP = "the folder repeats the name and listing of one above it"
 
+# For each folder on the way down: a hash of its name and entries, and the length of its URL.
+_TRAIL = "ARRAY<STRUCT<mark: BIGINT, n_chars: INT>>"
 _PLACE = ["kind", "root", "url"]
 _LEVELS_PER_UNION = 8
+_LOOP_REPEATS = 5
 
 
 def discover_files(sources: DataFrame, walk: Walk, kinds: Collection[str]) -> DataFrame:
@@ -55,15 +58,16 @@ def walk_by_level(roots: DataFrame, get_pages: Request, get_folders: Request) ->
     ``name``, ``entry_type``, ``can_enter`` and ``error``. Each level is checkpointed, so a lost executor
     repeats no more than its own requests of one level.
 
-    There is no limit on depth. Linked folders can make a server's tree endless, so a folder with the same
-    name and entries as one above it is recorded as a ``LOOP``, and its links are not used.
+    There is no limit on depth. Linked folders can make a server's tree endless, but a regular tree may
+    repeat itself too. So the walk stops only where a folder has the name and entries of several above it.
+    The first repeat is then recorded as a ``LOOP``, and the copies of files below it are left out.
     """
     listers = {
         HTTP_LISTING: lambda folders: _page_links(get_pages(folders)),
         FTP_FOLDER: lambda folders: _entry_links(get_folders(folders)),
     }
     of_kind = {kind: f"kind = '{kind}'" for kind in listers}
-    entrances = roots.selectExpr("kind", "root", "root AS url", "CAST(array() AS ARRAY<BIGINT>) AS trail")
+    entrances = roots.selectExpr("kind", "root", "root AS url", f"CAST(array() AS {_TRAIL}) AS trail")
     frontier, waiting = materialize_counting(entrances, **of_kind)
     visited, found = [], [roots.selectExpr("root", "root AS url", "string(NULL) AS error").limit(0)]
     while any(waiting.values()):
@@ -73,12 +77,13 @@ def walk_by_level(roots: DataFrame, get_pages: Request, get_folders: Request) ->
         folders = _with_trails(frontier, links)
         usable = links.join(folders.where("NOT is_loop"), ["root", "folder"])
         settled = usable.where("NOT is_folder OR error IS NOT NULL").selectExpr("root", "nvl(url, folder)", "error")
-        found = _collapsed([*found, settled.union(folders.where("is_loop").select("root", "folder", F.lit(LOOP)))])
+        loops = folders.where("is_loop").select("root", "first_repeat", F.lit(LOOP))
+        found = _collapsed([*found, settled.union(loops)])
         trail = F.expr("max(IF(startswith(url, folder), trail, array())) AS trail")
         linked = usable.where("is_folder").groupBy(_PLACE).agg(trail)
         unvisited = linked.join(reduce(DataFrame.union, visited), _PLACE, "left_anti")
         frontier, waiting = materialize_counting(unvisited, **of_kind)
-    return reduce(DataFrame.union, found).distinct()
+    return _outside_loops(materialize(reduce(DataFrame.union, found).distinct()))
 
 
 def walk_recorded(
@@ -119,13 +124,24 @@ def _collapsed(levels: list[DataFrame]) -> list[DataFrame]:
 
 
 def _with_trails(frontier: DataFrame, links: DataFrame) -> DataFrame:
-    """Each listed ``folder``, its ``trail`` extended by a hash of its name and entries, and if it ``is_loop``."""
+    """Each listed ``folder`` with its extended ``trail``, whether it ``is_loop``, and that loop's ``first_repeat``."""
     inside = links.where("startswith(url, folder) AND url != folder").groupBy("root", "folder")
     listings = inside.agg(F.expr("bit_xor(DISTINCT xxhash64(substr(url, length(folder) + 1))) AS entries"))
     folders = frontier.selectExpr("root", "url AS folder", "trail").join(listings, ["root", "folder"], "left")
     marked = folders.selectExpr("*", "xxhash64(substring_index(folder, '/', -2), entries) AS mark")
-    is_loop = "entries IS NOT NULL AND array_contains(trail, mark) AS is_loop"
-    return marked.selectExpr("root", "folder", is_loop, "array_append(trail, mark) AS trail")
+    return marked.selectExpr("*", "filter(trail, above -> above.mark = mark) AS alike").selectExpr(
+        "root",
+        "folder",
+        f"size(alike) >= {_LOOP_REPEATS} AS is_loop",
+        "left(folder, get(alike, 1).n_chars) AS first_repeat",
+        "array_append(trail, named_struct('mark', mark, 'n_chars', length(folder))) AS trail",
+    )
+
+
+def _outside_loops(found: DataFrame) -> DataFrame:
+    loops = found.where(F.col("error") == LOOP).selectExpr("root AS loop_root", "url AS loop")
+    below = join_on_prefix(found.select("root", "url"), "url", loops, "loop").where("root = loop_root AND url != loop")
+    return found.join(below.select("root", "url"), ["root", "url"], "left_anti")
 
 
 def _recorded_links(roots: DataFrame, pages: DataFrame, entries: DataFrame, kinds: Collection[str]) -> DataFrame:
