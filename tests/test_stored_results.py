@@ -87,7 +87,7 @@ def test_items_without_a_stay_are_set_aside(spark, data_dir, tmp_path):
 def test_scans_and_crawls_record_what_they_could_not_read(spark, data_dir):
     naive = Naive(data_dir)
     unreadable = {path for path in naive.staged if not table(naive.contents.get(path), suffix(base(path)))}
-    recorded = stored_by(formats.tabular_scan, spark, data_dir, "unreadable_files")
+    recorded = stored_by(formats.tabular_scan, spark, data_dir, "scanned_files")
     assert {row.path for row in recorded.collect() if row.error} == unreadable
 
     rejected = stored_by(formats.manifest_scan, spark, data_dir, "rejected_manifests")
@@ -107,12 +107,15 @@ def plan_of(capsys):
     return explain
 
 
-def test_name_functions_need_no_python(spark, data_dir, plan_of):
-    assert not re.search("Python|InArrow|Exchange", plan_of(naming.group_key(spark, data_dir)))
+def test_name_functions_need_no_shuffle_and_python_only_to_fold_accents_in_batches(spark, data_dir, plan_of):
+    plan = plan_of(naming.group_key(spark, data_dir))
+    assert not re.search("BatchEvalPython|InArrow|Exchange", plan)
+    assert re.findall(r"ArrowEvalPython\n.*\nArguments: \[(\w+)", plan) == ["_fold_column"] * 2
 
 
 def test_a_scan_is_one_python_stage_that_shuffles_no_rows(spark, data_dir, plan_of):
-    tree = plan_of(formats.tabular_scan(spark, data_dir)).split("\n\n")[0]
+    assert not re.search("MapInArrow|Exchange hash|- Exchange", plan_of(formats.tabular_scan(spark, data_dir)))
+    tree = plan_of(scan_rows(formats.staged_files(spark, data_dir))).split("\n\n")[0]
     after_parsing, _ = tree.split("MapInArrow")
     assert "Exchange" not in after_parsing
 
