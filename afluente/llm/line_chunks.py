@@ -36,7 +36,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 3, h
         .withColumn("chunk_hash", F.shiftrightunsigned(F.xxhash64("chunk"), 64 - hash_bits))
     )
     shared = store(chunks.groupBy("chunk_hash").count().where("count > 1").drop("count"), "shared_chunks")
-    candidates = store(chunks.join(shared, "chunk_hash", "left_semi"), "candidate_chunks")
+    # The shared hashes grow with the corpus, so they are never broadcast.
+    candidates = store(chunks.join(shared.hint("merge"), "chunk_hash", "left_semi"), "candidate_chunks")
 
     place = F.struct(*KEY, "first_line")
     firsts = per_key(candidates, ["chunk_hash", "chunk"], F.min(place).alias("first_place"))
