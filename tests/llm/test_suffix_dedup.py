@@ -68,7 +68,9 @@ def test_odd_rows_and_repeats_at_the_threshold(spark):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_crowded_families_are_divided_without_losing_a_repeat(spark):
+@pytest.mark.parametrize("sample_share", [0.0, 1.0], ids=["no hot anchors", "hot anchors"])
+def test_crowded_families_are_divided_without_losing_a_repeat(spark, monkeypatch, sample_share):
+    monkeypatch.setattr("afluente.llm.suffix_dedup._SAMPLE_SHARE", sample_share)
     common = prose("common", 12)
     docs = [Doc(n, f"{prose(n, 10)} {common[: 20 + n % 60]} {prose(-n, 10)}") for n in range(1, 150)]
     docs += [Doc(200 + n, prose("copy", 100)) for n in range(60)] + [Doc(300 + n, "ab" * (20 + n)) for n in range(40)]
