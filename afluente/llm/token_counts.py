@@ -8,7 +8,6 @@ holds its token count. A text's count is the sum over its pre-tokens. Nothing is
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -85,7 +84,7 @@ class PrefixTrie:
     """Pre-tokens by shared prefix. Each node has the ``scores`` and token ``counts`` of its best segmentation."""
 
     def __init__(self, model: UnigramModel):
-        self.scores, self.counts = array("q", [0]), array("q", [0])
+        self.scores, self.counts = [0], [0]
         self._model = model
         self._contexts = [""]
         self._children: dict[int, int] = {}
@@ -133,10 +132,12 @@ def _count(model: UnigramModel, texts: pa.Array) -> list[np.ndarray]:
     n_words[is_filled] = words.value_lengths()
     coded = words.flatten().dictionary_encode()
     trie = PrefixTrie(model)
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    terminals = np.fromiter((trie.insert(SPACE + word) for word in distinct), np.int64)
+    # In sorted order, a word walks mostly the nodes that the one before it has just brought into the cache.
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    terminals = np.empty(len(order), np.int64)
+    terminals[order] = [trie.insert(SPACE + word) for word in coded.dictionary.take(order).to_numpy(False)]
 
-    def per_text(by_node: array) -> np.ndarray:
+    def per_text(by_node: list[int]) -> np.ndarray:
         by_word = np.asarray(by_node)[terminals][coded.indices.to_numpy()]
         return np.diff(np.append(0, np.cumsum(by_word))[np.cumsum(n_words)], prepend=0)
 
