@@ -40,7 +40,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans that each document loses because their lines occur earlier.
 
-    Lines count as passages from 100 characters on; shorter ones also recur by chance.
+    One or more such lines in a row count as a passage from 100 characters on; less also recurs by chance.
     """
     cleaned = remove_repeated_units(read_documents(spark, data_dir), unit="line", min_chars=100)
     n_chars = F.length(whole_text()).cast("long")

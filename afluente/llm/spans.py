@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,26 +17,34 @@ _SPANS_DDL = "array<struct<start:int,end:int>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
-def remove_spans(docs: DataFrame, spans: DataFrame, content: Column, rest: str) -> DataFrame:
+def remove_spans(docs: DataFrame, spans: DataFrame, content: Column, rest: str, min_passage: int = 0) -> DataFrame:
     """Add ``removed_spans``, the maximal runs that ``spans`` cover, and ``rest``, what they leave of ``content``.
 
     ``spans`` has the document's ``KEY``, ``start`` and exclusive ``end``; they may repeat and overlap. They
-    count code points if ``content`` is text, and bytes if it is binary.
+    count code points if ``content`` is text, and bytes if it is binary. Runs with only white space between
+    them form a passage, which stays if they cover less than ``min_passage``.
     """
+
+    def cut_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for contents, listed in batches:
+            yield from (_cut(contents[rows], listed[rows], min_passage) for rows in slices(contents))
+
     ship_package(docs.sparkSession)
     listed = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("removed_spans"))
-    cut = F.arrow_udf(_cut, f"runs {_SPANS_DDL}, rest {docs.select(content).dtypes[0][1]}")
+    cut = F.arrow_udf(cut_all, f"runs {_SPANS_DDL}, rest {docs.select(content).dtypes[0][1]}")
     result = spare_name(docs, "_cut")
     done = attach(docs, listed).withColumn(result, cut(content, "removed_spans"))
     return done.withColumns({"removed_spans": F.col(result).runs, rest: F.col(result).rest}).drop(result)
 
 
-def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for contents, spans in batches:
-        for rows in slices(contents):
-            runs = [_merged(listed or []) for listed in spans[rows].to_pylist()]
-            rests = pa.array(map(_outside, contents[rows].to_pylist(), runs), contents.type)
-            yield pa.StructArray.from_arrays([pa.array(runs, _SPANS), rests], ["runs", "rest"])
+def _cut(contents: pa.Array, spans: pa.Array, min_passage: int) -> pa.Array:
+    wholes = contents.to_pylist()
+    runs = [
+        _in_long_passages(whole, _merged(listed or []), min_passage)
+        for whole, listed in zip(wholes, spans.to_pylist(), strict=True)
+    ]
+    rests = pa.array(map(_outside, wholes, runs), contents.type)
+    return pa.StructArray.from_arrays([pa.array(runs, _SPANS), rests], ["runs", "rest"])
 
 
 def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
@@ -48,6 +57,15 @@ def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
     return runs
 
 
+def _in_long_passages(content: str | bytes, runs: list[tuple[int, int]], min_length: int) -> list[tuple[int, int]]:
+    passages = []
+    for start, end in runs:
+        if not (passages and content[passages[-1][-1][1] : start].isspace()):
+            passages.append([])
+        passages[-1].append((start, end))
+    return list(chain(*(passage for passage in passages if sum(end - start for start, end in passage) >= min_length)))
+
+
 def _outside(content: str | bytes, runs: list[tuple[int, int]]) -> str | bytes:
     edges = [0, *(edge for run in runs for edge in run), len(content)]
     return content[:0].join(content[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))

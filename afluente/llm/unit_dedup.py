@@ -25,10 +25,11 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Remove every ``unit`` (``line`` or ``paragraph``) that has an earlier occurrence, in any document.
 
-    Units are equal if ``normalise`` makes them so; those left with fewer than ``min_chars`` characters
-    always stay, as do blank ones. Occurrences rank by the number ``priority`` if given (lowest first,
-    null last), then by id, then by offset. Adds ``removed_spans`` (``start`` and exclusive ``end`` in
-    code points of the original text) and ``clean_text``, which is the original outside them.
+    Units are equal if ``normalise`` makes them so, and blank ones always stay. Occurrences rank by the
+    number ``priority`` if given (lowest first, null last), then by id, then by offset. Short units also
+    recur by chance, so repeats go only where those that follow one another have ``min_chars`` characters
+    together. Adds ``removed_spans`` (``start`` and exclusive ``end`` in code points of the original text)
+    and ``clean_text``, which is the original outside them.
 
     Null and empty texts come back empty. Repeated rows do not remove each other's units. Null ids, ties,
     empty tables and other columns are treated as the package describes.
@@ -39,7 +40,7 @@ def remove_repeated_units(
     texts = docs.select(priority.alias("priority"), *document_key(), whole_text().alias("text"))
     hashed = map_batches(
         texts,
-        partial(_hash_units, _UNIT_ENDS[unit], max(min_chars, 1)),
+        partial(_hash_units, _UNIT_ENDS[unit]),
         "priority double, doc_rank long, text_hash long, start int, end int, digest binary",
     )
     units = store(hashed, "units")
@@ -49,7 +50,7 @@ def remove_repeated_units(
     groups = units.groupBy("digest").agg(F.min(ranked).place.alias("first_place"), F.count("*").alias("n"))
     firsts = store(groups.where("n > 1").drop("n"), "first_units")
     later = units.join(firsts, "digest").where(place != F.col("first_place"))
-    return remove_spans(docs, later, whole_text(), "clean_text")
+    return remove_spans(docs, later, whole_text(), "clean_text", min_chars)
 
 
 def normalise(unit: str) -> str:
@@ -57,15 +58,14 @@ def normalise(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _hash_units(ends: re.Pattern, min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _hash_units(ends: re.Pattern, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in batches:
         for rows in slices(batch["text"]):
             found = []
             for row, text in enumerate(batch["text"][rows].to_pylist(), rows.start):
                 start = 0
                 for end in map(re.Match.end, ends.finditer(text)):
-                    normal = normalise(text[start:end])
-                    if len(normal) >= min_chars:
+                    if normal := normalise(text[start:end]):
                         found.append((row, start, end, xxhash.xxh3_128_digest(normal.encode())))
                     start = end
             if found:

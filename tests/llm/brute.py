@@ -88,13 +88,14 @@ def repeated_bytes(docs: list[Doc], length: int) -> dict[tuple, tuple[list, byte
 def repeated_lines(docs: list[Doc], min_chars: int) -> dict[tuple, tuple[list, str]]:
     seen, results = set(), {}
     for document in sorted(set(map(key, docs))):
-        removed, kept = [], ""
+        marks = ""
         for line in re.findall(r"[^\n]*\n|[^\n]+", document[-1]):
             normal = " ".join(unicodedata.normalize("NFKC", line).casefold().split())
-            goes = len(normal) >= min_chars and normal in seen
+            marks += (" " if not normal else "R" if normal in seen else "|") * len(line)
             seen.add(normal)
-            removed += [goes] * len(line)
-            kept += "" if goes else line
+        passages = (part if part.count("R") >= min_chars else part.lower() for part in marks.split("|"))
+        removed = [mark == "R" for mark in "|".join(passages)]
+        kept = "".join(character for character, goes in zip(document[-1], removed, strict=True) if not goes)
         results[document] = (runs(removed), kept)
     return results
 

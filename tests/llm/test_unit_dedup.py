@@ -6,7 +6,7 @@ from afluente.llm import queries
 from afluente.llm.unit_dedup import remove_repeated_units
 from tests.compare import assert_same_rows
 from tests.llm import brute
-from tests.llm.samples import Doc, frame, odd_corpus, passes_through, read_sample
+from tests.llm.samples import Doc, frame, odd_corpus, passes_through, prose, read_sample
 
 
 def test_odd_rows_lose_the_lines_seen_before(spark):
@@ -27,6 +27,15 @@ def test_paragraphs_go_whole_and_priority_outranks_the_id(spark):
     assert_same_rows(result.select("doc_id", "removed_spans", "clean_text").collect(), expected)
 
 
+def test_short_lines_go_only_as_part_of_a_repeated_passage(spark):
+    wrapped = prose("wrapped", 60, words_per_line=4)
+    spaced = wrapped.replace("\n", "\n\n")
+    by_chance = f"Yes.\n{prose('own', 30)}\n{wrapped.splitlines()[3]}"
+    docs = [Doc(1, f"Yes.\n{wrapped}"), Doc(2, f"Before\n{wrapped}\nAfter"), Doc(3, spaced), Doc(4, by_chance)]
+    cleaned = dict(remove_repeated_units(frame(spark, docs), min_chars=100).select("doc_id", "clean_text").collect())
+    assert cleaned == {1: docs[0].text, 2: "Before\nAfter", 3: "\n" * 14, 4: by_chance}
+
+
 def test_empty_table(spark):
     assert remove_repeated_units(frame(spark, [])).collect() == []
 
