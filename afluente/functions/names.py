@@ -75,4 +75,14 @@ def group_key(name: Column | str, default: Column | str | None = None) -> Column
 
 def group_slug(group: Column | str) -> Column:
     """The name of a group's output. Groups that differ only in spelling share one."""
-    return F.coalesce(underscored(F.upper(fold_accents(group))), F.lit(NO_GROUP))
+    return _folded_slug(fold_accents(group))
+
+
+def group_and_slug(name: Column | str, default: Column | str) -> tuple[Column, Column]:
+    """``group_key`` and its ``group_slug``. A key from the name has no accents left, so one pass folds all."""
+    given, derived = blank_to_null(default), group_key(name)
+    return F.coalesce(given, derived), _folded_slug(F.coalesce(fold_accents(given), derived))
+
+
+def _folded_slug(folded: Column) -> Column:
+    return F.coalesce(underscored(F.upper(folded)), F.lit(NO_GROUP))

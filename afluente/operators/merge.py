@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afluente.functions.cells import LINEAGE
-from afluente.functions.names import group_key, group_slug, is_dictionary
+from afluente.functions.names import group_and_slug, is_dictionary
 from afluente.sources.files import MISSING, describe_files, with_content
 from afluente.sources.tabular import count_rows, probe_files
 
@@ -36,8 +36,8 @@ def is_data_column(name: str) -> bool:
 
 def with_groups(lines: DataFrame) -> DataFrame:
     """Add each line's merge group, ``grupo_mescla``, and the ``merge_slug`` of the group's output."""
-    grouped = lines.withColumn("grupo_mescla", group_key("nome_arquivo", "grupo_mescla_padrao"))
-    return grouped.withColumn("merge_slug", group_slug("grupo_mescla"))
+    group, slug = group_and_slug("nome_arquivo", "grupo_mescla_padrao")
+    return lines.withColumns({"grupo_mescla": group, "merge_slug": slug})
 
 
 def lone_lines(lines: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def check_lines(lines: DataFrame, contents: DataFrame | None = None) -> DataFram
 
 def line_outcomes(lines: DataFrame, contents: DataFrame | None = None) -> DataFrame:
     """``check_lines`` with each line's group, and whether it is the ``lone`` line of its manifest."""
-    return with_groups(check_lines(lines, contents)).join(lone_lines(lines), "line_id", "left").fillna({"lone": False})
+    return check_lines(with_groups(lines), contents).join(lone_lines(lines), "line_id", "left").fillna({"lone": False})
 
 
 def count_lines(lines: DataFrame, contents: DataFrame | None = None) -> DataFrame:

@@ -235,7 +235,7 @@ class Merge:
         lines = self._lines.withColumn("path", self._stored_at)
         lines = (with_verified_encoding(lines) if self._dialect else lines).withColumnRenamed("path", "stored_at")
         if self._merge_lone_files:
-            return with_groups(check_lines(lines)).withColumn("lone", F.lit(False)).drop("stored_at")
+            return check_lines(with_groups(lines)).withColumn("lone", F.lit(False)).drop("stored_at")
         return line_outcomes(lines).drop("stored_at")
 
     def _store_check(self, path: str) -> tuple[DataFrame, Row]:

@@ -110,7 +110,7 @@ def plan_of(capsys):
 def test_name_functions_need_no_shuffle_and_python_only_to_fold_accents_in_batches(spark, data_dir, plan_of):
     plan = plan_of(naming.group_key(spark, data_dir))
     assert not re.search("BatchEvalPython|InArrow|Exchange", plan)
-    assert re.findall(r"ArrowEvalPython\n.*\nArguments: \[(\w+)", plan) == ["_fold_column"] * 2
+    assert re.findall(r"ArrowEvalPython\n.*\nArguments: \[(\w+)", plan) == ["_fold_column"]
 
 
 def test_a_scan_is_one_python_stage_that_shuffles_no_rows(spark, data_dir, plan_of):
