@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from afluente.functions import urls
 from afluente.functions.names import ARCHIVE, FTP_FOLDER, HTTP_LISTING, TABLE_FILE, is_supported
 from afluente.operators.links import extract_links, folder_prefixes, join_on_prefix, link_verdict, relative_path, scope
-from afluente.stages import materialize, materialize_counting
+from afluente.session import scratch_folder
+from afluente.stages import materialize, materialize_counting, save_table
 
 Request = Callable[[DataFrame], DataFrame]
 Walk = Callable[[DataFrame, Collection[str]], DataFrame]
@@ -95,12 +96,14 @@ def walk_recorded(
     once. A folder whose whole line of parents link down to it is certainly reached, which one join
     settles. Only folders that are entered some other way take further passes.
     """
-    links = materialize(_recorded_links(roots, pages, entries, kinds))
-    unreached, any_entered = _folders_in_doubt(links), True
-    while any_entered:
-        nodes, counts = materialize_counting(_nodes(links, unreached), entered="linked AND unreached")
-        unreached = nodes.where("unreached AND NOT linked").selectExpr("root", "url AS folder")
-        any_entered = counts["entered"] > 0
+    with scratch_folder(roots.sparkSession, "links") as scratch:
+        # Unlike a checkpoint, a table tells the planner its size, and is read by column.
+        links = save_table(_recorded_links(roots, pages, entries, kinds), f"{scratch}/links")
+        unreached, any_entered = _folders_in_doubt(links), True
+        while any_entered:
+            nodes, counts = materialize_counting(_nodes(links, unreached), entered="linked AND unreached")
+            unreached = nodes.where("unreached AND NOT linked").selectExpr("root", "url AS folder")
+            any_entered = counts["entered"] > 0
     error = F.expr(f"IF(is_folder AND NOT recorded AND kind = '{HTTP_LISTING}', 'not found', error)")
     reached = nodes.where("linked").withColumn("error", error)
     return reached.where("NOT is_folder OR error IS NOT NULL").select("root", "url", "error")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from afluente import storage
@@ -16,12 +18,21 @@ from afluente.sources.remote import Remote
 from afluente.stages import MAX_WAVES, is_saved, materialize_counting, read_table, save_table
 
 FILES_PER_WAVE = 500_000
+IS_STAGED_ARCHIVE = "error IS NULL AND format = 'zip'"
 
 # File systems hold paths of about 4,096 bytes, the run's folder and the file's name included.
 _MAX_FOLDER_BYTES = 3_700
 _RECOVERED = "recovered_"
 
 
+class Downloads(NamedTuple):
+    """The ``receipts`` of all requests, and how much there is to unpack."""
+
+    receipts: DataFrame
+    n_archives: int
+    archive_bytes: int
+
+
 def with_staging_path(files: DataFrame) -> DataFrame:
     """Give each file a ``path`` below its ``run_folder`` that mirrors its ``rel_path``.
 
@@ -60,13 +71,18 @@ def download_files(
     receipts_folder: str,
     files_per_wave: int = FILES_PER_WAVE,
     retry_failed: bool = True,
-) -> DataFrame:
-    """Store each request's ``url`` at its ``path``; adds ``n_bytes``, ``sha256`` and ``error``.
+) -> Downloads:
+    """Store each request's ``url`` at its ``path``. Its receipt adds ``n_bytes``, ``sha256`` and ``error``.
 
     Receipts are kept in ``receipts_folder``, a wave of requests at a time. Called again on the
     same folder, this takes up the requests that have no receipt yet, and with ``retry_failed`` those
     that failed.
     """
+    totals = Counter()
+    measures = (
+        F.expr(f"count_if({IS_STAGED_ARCHIVE}) AS n_archives"),
+        F.expr(f"nvl(sum(IF({IS_STAGED_ARCHIVE}, n_bytes, 0)), 0) AS archive_bytes"),
+    )
     waves = (f"{receipts_folder}/{name}" for name in storage.list_names(receipts_folder))
     receipts = [read_table(requests.sparkSession, wave) for wave in waves if is_saved(wave)]
     if receipts:
@@ -79,11 +95,15 @@ def download_files(
                 earlier = _without_overcome_failures(receipts)
         receipts, requests = [earlier], requests.join(earlier.select("path"), "path", "left_anti")
         n_requests = requests.count()
+        totals.update(earlier.select(*measures).first().asDict())
     n_waves = min(math.ceil(n_requests / files_per_wave), MAX_WAVES) or int(not receipts)
     for wave in range(n_waves):
         share = requests if n_waves == 1 else requests.where(f"pmod(xxhash64(source_id, url), {n_waves}) = {wave}")
-        receipts.append(save_table(remote.download(share), f"{receipts_folder}/{unique_name()}"))
-    return reduce(DataFrame.unionByName, receipts)
+        observation = Observation()
+        fetched = remote.download(share).observe(observation, *measures)
+        receipts.append(save_table(fetched, f"{receipts_folder}/{unique_name()}"))
+        totals.update(observation.get)
+    return Downloads(reduce(DataFrame.unionByName, receipts), **totals)
 
 
 def count_recoveries(receipts_folder: str) -> int:

@@ -47,6 +47,7 @@ def unpack_archives(
     max_depth: int = MAX_ZIP_DEPTH,
     max_entry_bytes: int | None = None,
     shard_bytes: int | None = None,
+    totals: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Extract the table files of each archive, and of the archives in it, into its ``folder``.
 
@@ -68,24 +69,26 @@ def unpack_archives(
     The entries of an archive longer than ``shard_bytes`` are shared out among tasks. A small
     nested archive is opened on the spot; a large one is staged and shared out in a further pass.
     Each pass is stored in ``records_folder``, and is not repeated by a later call on that folder.
+    Tasks are sized by the archives' number and bytes; a caller that knows those ``totals`` saves counting them.
     """
     pending = archives.selectExpr("*", "name AS chain", "0 AS depth", "CAST(array() AS ARRAY<INT>) AS position")
     passes = []
     while pending is not None:
-        build = partial(_unpack_pass, pending, _Limits(max_depth, max_entry_bytes, shard_bytes))
+        build = partial(_unpack_pass, pending, _Limits(max_depth, max_entry_bytes, shard_bytes), totals)
         path = f"{records_folder}/pass-{len(passes)}"
-        entries, counts = measured_stage(archives.sparkSession, path, build, n_deferred="count_if(deferred)")
+        deferred = {"n_deferred": "count_if(deferred)", "n_bytes": "sum(IF(deferred, size, 0))"}
+        entries, totals = measured_stage(archives.sparkSession, path, build, **deferred)
         passes.append(entries)
-        pending = _nested_archives(entries) if counts.n_deferred else None
+        pending = _nested_archives(entries) if totals.n_deferred else None
     every_pass = reduce(DataFrame.unionByName, passes)
     return every_pass.selectExpr("* EXCEPT (chain, deferred, folder)", "concat_ws('::', chain, entry) AS origin")
 
 
-def _unpack_pass(archives: DataFrame, limits: _Limits) -> DataFrame:
+def _unpack_pass(archives: DataFrame, limits: _Limits, totals: tuple[int, int] | None) -> DataFrame:
     if "content" in archives.columns:
         shards, source, length = archives, ["content"], limits.shard_bytes or _IN_MEMORY_BYTES
     else:
-        n_archives, n_bytes = archives.selectExpr("count(*)", "nvl(sum(size), 0)").first()
+        n_archives, n_bytes = totals or archives.selectExpr("count(*)", "nvl(sum(size), 0)").first()
         # Tasks are sized by what the archives will roughly unpack to.
         length = limits.shard_bytes or task_bytes(archives.sparkSession, _USUAL_RATIO * n_bytes) // _USUAL_RATIO + 1
         n_shards = n_archives + n_bytes // length

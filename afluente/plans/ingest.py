@@ -23,7 +23,14 @@ from afluente.functions.names import (
 from afluente.functions.text import folder_name, slug
 from afluente.operators.convert import convert_workbooks
 from afluente.operators.crawl import discover_files
-from afluente.operators.fetch import FILES_PER_WAVE, count_recoveries, download_files, with_staging_path
+from afluente.operators.fetch import (
+    FILES_PER_WAVE,
+    IS_STAGED_ARCHIVE,
+    Downloads,
+    count_recoveries,
+    download_files,
+    with_staging_path,
+)
 from afluente.operators.manifest import build_manifest
 from afluente.operators.unpack import MAX_ZIP_DEPTH, unpack_archives
 from afluente.session import unique_name
@@ -92,6 +99,10 @@ class Ingest:
         """The sources with their ``kind`` (null if the URL is invalid) and ``run_folder``."""
         return self._runs[0]
 
+    @property
+    def n_runs(self) -> int:
+        return self._runs[1].n_runs
+
     @property
     def offered(self) -> DataFrame:
         """The files that each source offers, and (with an ``error``) the folders that failed."""
@@ -101,22 +112,15 @@ class Ingest:
         """The offered files to download."""
         return self.offered.where(_IS_WANTED).drop("error", "ignored")
 
-    @cached_property
+    @property
     def downloads(self) -> DataFrame:
         """The wanted files with their staged ``path``, ``n_bytes`` and ``sha256``, or an ``error``."""
-        return download_files(
-            with_staging_path(self.wanted()),
-            self._offered[1].n_wanted,
-            self._remote,
-            self._state("downloads"),
-            self._files_per_wave,
-            retry_failed=not is_saved(self._state("manifest")),
-        )
+        return self._downloads.receipts
 
     @cached_property
     def entries(self) -> DataFrame:
         """Every entry of the downloaded archives, in its outermost archive's ``grupo_mescla``."""
-        archives = self.downloads.where("error IS NULL AND format = 'zip'").selectExpr(
+        archives = self.downloads.where(IS_STAGED_ARCHIVE).selectExpr(
             "source_id",
             "dataset",
             "url",
@@ -125,8 +129,13 @@ class Ingest:
             "substring_index(rel_path, '/', -1) AS name",
             "concat(run_folder, '/extraidos/', substring_index(path, '/', -1), '-', left(md5(url), 16)) AS folder",
         )
-        grouped = archives.withColumn("grupo_mescla", group_key("name"))
-        return unpack_archives(grouped, self._state_of_downloads("entries"), self._max_zip_depth, self._max_entry_bytes)
+        return unpack_archives(
+            archives.withColumn("grupo_mescla", group_key("name")),
+            self._state_of_downloads("entries"),
+            self._max_zip_depth,
+            self._max_entry_bytes,
+            totals=(self._downloads.n_archives, self._downloads.archive_bytes),
+        )
 
     @cached_property
     def conversions(self) -> DataFrame:
@@ -180,7 +189,7 @@ class Ingest:
             return self._sources.withColumns({"kind": source_kind("url"), "run_folder": run_folder})
 
         require_same_input(self._sources, self._state("runs"), self.name)
-        return measured_stage(self.spark, self._state("runs"), describe, kinds="collect_set(kind)")
+        return measured_stage(self.spark, self._state("runs"), describe, n_runs="count(*)", kinds="collect_set(kind)")
 
     @cached_property
     def _offered(self) -> tuple[DataFrame, Row]:
@@ -190,6 +199,17 @@ class Ingest:
 
         return measured_stage(self.spark, self._state("offered"), discover, n_wanted=f"count_if({_IS_WANTED})")
 
+    @cached_property
+    def _downloads(self) -> Downloads:
+        return download_files(
+            with_staging_path(self.wanted()),
+            self._offered[1].n_wanted,
+            self._remote,
+            self._state("downloads"),
+            self._files_per_wave,
+            retry_failed=not is_saved(self._state("manifest")),
+        )
+
     def _state(self, table: str) -> str:
         return f"{self.folder}/_state/{table}"
 

@@ -15,10 +15,9 @@ from afluente.operators.unpack import MAX_ZIP_DEPTH
 from afluente.plans.ingest import Ingest, as_outcomes
 from afluente.plans.merge import Merge, Mode, NothingRead
 from afluente.sources.tabular import scan_named
-from afluente.stages import concurrently, measured_stage
+from afluente.stages import concurrently, stage
 
 _SOURCE = ("dataset", "grupo_mescla", "arquivo_origem")
-_IS_READ = "status = 'read'"
 
 _log = logging.getLogger(__name__)
 
@@ -101,12 +100,13 @@ def merge_ingested(
     lines = merge.outcomes.withColumnRenamed("run_id", "source_id")
     merged = as_outcomes(lines, "merge", "arquivo_origem", "IF(status = 'missing', 'error', status)", "message")
     path = f"{staged.folder}/ledger"
-    (ledger, counts), n_idle = concurrently(
+    ledger, (n_reading,) = concurrently(
         staged.spark,
-        lambda: measured_stage(staged.spark, path, lambda: staged.outcomes.union(merged), read=f"count_if({_IS_READ})"),
-        staged.runs.join(lines.where(_IS_READ).select("source_id").distinct(), "source_id", "left_anti").count,
+        lambda: stage(staged.spark, path, lambda: staged.outcomes.union(merged)),
+        lines.where("status = 'read'").select(F.count_distinct("source_id")).first,
     )
-    if n_idle and fail_if_nothing_read and not counts.read:
+    n_idle = staged.n_runs - n_reading
+    if n_idle and fail_if_nothing_read and not n_reading:
         raise NothingRead(f"no source gave a readable file; see {path}")
     if n_idle:
         _log.warning("%d run(s) read nothing; see %s", n_idle, path)

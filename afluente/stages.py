@@ -95,7 +95,9 @@ def measured_stage(
         stored = read_table(spark, path)
         return stored, stored.select(columns).first()
     observation = Observation()
-    return save_table(build().observe(observation, *columns), path, retry=True), Row(**observation.get)
+    stored = save_table(build().observe(observation, *columns), path, retry=True)
+    observed = observation.get
+    return stored, Row(**{name: observed[name] for name in measures})
 
 
 def require_same_input(given: DataFrame, path: str, name: str) -> None:
