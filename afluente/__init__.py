@@ -1,6 +1,6 @@
 """Turn scattered open-data files into consolidated tables, on Spark."""
 
-from afluente.operators.unify import unified_table, union_relaxed
+from afluente.operators.unify import unified_table, unified_tables, union_relaxed
 from afluente.plans.catalog import download_raw, load_catalog
 from afluente.plans.compact import compact_outputs
 from afluente.plans.extract import OperatorStore, extract_by_operator
@@ -41,5 +41,6 @@ __all__ = [
     "scan_rows",
     "sources_from_urls",
     "unified_table",
+    "unified_tables",
     "union_relaxed",
 ]

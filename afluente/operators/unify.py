@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from afluente.functions.cells import LINEAGE
 from afluente.operators.merge import OUTPUT_KEY, is_data_column
 from afluente.sinks.outputs import GroupOutputs
 from afluente.sources.tabular import scan_columns, scan_named
+from afluente.stages import concurrently
 
 # A leading zero marks a code, which would not survive as a number.
 _INTEGER = "-?(?:0|[1-9][0-9]*)"
@@ -103,20 +104,41 @@ def unified_table(
     Text is cast only once all types are widened, so a value that ends up a string keeps its spelling.
     """
     this = F.col("dataset") == dataset
-    types = _collect_types((unified_columns(outputs, dataset, lone_files) if columns is None else columns).where(this))
-    merged = _select_typed(outputs.named(list(types), this), types)
+    described = unified_columns(outputs, dataset, lone_files) if columns is None else columns
+    types = _collect_schemas(described.where(this)).get(dataset, {})
+    merged = _typed_rows(outputs, dataset, types)
     if lone_files is None:
         return merged
     return merged.union(_select_typed(scan_named(lone_files.where(this), [*types, *LINEAGE]), types))
 
 
+def unified_tables(outputs: GroupOutputs) -> dict[str, DataFrame]:
+    """The ``unified_table`` of every dataset that has a data column. One scan finds the types of all."""
+    schemas = _collect_schemas(unified_columns(outputs))
+    builds = (partial(_typed_rows, outputs, dataset, types) for dataset, types in schemas.items())
+    return dict(zip(schemas, concurrently(outputs.spark, *builds), strict=True))
+
+
+def describe_columns(table: DataFrame) -> DataFrame:
+    """One row per data column of a unified table, as in ``unified_columns`` but measured on the typed values."""
+    columns = table.dtypes[: -len(LINEAGE)]
+    measures = ", ".join(
+        f"struct('{kind}' AS data_type, count(*) AS n_rows, count(_{at}) AS n_values, "
+        f"{f'sum(double(_{at}))' if kind in ('bigint', 'double') else 'double(NULL)'} AS total)"
+        for at, (_, kind) in enumerate(columns)
+    )
+    measured = _numbered(table).selectExpr(f"array({measures}) AS measures").select(F.posexplode("measures"))
+    name = F.lit([name for name, _ in columns])[F.col("pos")]
+    return measured.select(name.alias("column_name"), F.expr("pos + 1 AS position"), "col.*")
+
+
 def describe_rows(table: DataFrame) -> DataFrame:
     """The rows of a unified table in a form that all datasets share: lineage, ``fields`` and ``doubles``.
 
     ``fields`` has the non-null data cells as sorted ``name:type=value``. The value of a double is not
     spelled out there, but is in ``doubles``, in the same order.
     """
-    numbered = table.toDF(*(f"_{number}" for number in range(len(table.columns) - len(LINEAGE))), *LINEAGE)
+    numbered = _numbered(table)
 
     def entry(value: Column, name: str, data_type: str) -> Column:
         label, is_double = F.lit(f"{name}:{data_type}="), data_type == "double"
@@ -144,12 +166,24 @@ def union_relaxed(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(widen, tables))
 
 
-def _collect_types(columns: DataFrame) -> dict[str, DataType]:
-    schema = sorted(columns.select("position", "column_name", "data_type").collect())
-    return {name: DataType.fromDDL(data_type) for _, name, data_type in schema}
+def _collect_schemas(columns: DataFrame) -> dict[str, dict[str, str]]:
+    """The types of each dataset's columns, in order."""
+    schemas = {}
+    for column in sorted(columns.select("dataset", "position", "column_name", "data_type").collect()):
+        schemas.setdefault(column.dataset, {})[column.column_name] = column.data_type
+    return schemas
+
+
+def _numbered(table: DataFrame) -> DataFrame:
+    """A unified table with its data columns called ``_0``, ``_1`` and so on, which need no quoting."""
+    return table.toDF(*(f"_{number}" for number in range(len(table.columns) - len(LINEAGE))), *LINEAGE)
+
+
+def _typed_rows(outputs: GroupOutputs, dataset: str, types: dict[str, str]) -> DataFrame:
+    return _select_typed(outputs.named(list(types), F.col("dataset") == dataset), types)
 
 
-def _select_typed(rows: DataFrame, types: dict[str, DataType]) -> DataFrame:
+def _select_typed(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     return rows.select(*(rows["row"][name].cast(data_type).alias(name) for name, data_type in types.items()), *LINEAGE)
 
 

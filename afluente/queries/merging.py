@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afluente.functions.cells import LINEAGE, fields
 from afluente.operators.merge import MANIFEST_KEY, OUTPUT_KEY, count_lines, line_outcomes, lone_lines
 from afluente.operators.reports import index_tables, summarize_runs
-from afluente.operators.unify import unified_columns, unified_table
+from afluente.operators.unify import describe_columns, unified_table, unified_tables
 from afluente.plans import compact
 from afluente.plans.ingest import Ingest
 from afluente.plans.load import merge_ingested
@@ -43,12 +45,11 @@ def single_file_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every manifest, re-read the outputs, and describe each dataset's unified, typed columns.
-
-    The description is stored beside the outputs; ``unified_table`` turns it into the table itself.
-    """
-    outputs = _merge(Tables(spark, data_dir)).run().outputs
-    return save_table(unified_columns(outputs), f"{outputs.folder}/_unified/columns")
+    """Merge every manifest, re-read the outputs as one typed table per dataset, and measure each of its columns."""
+    typed = unified_tables(_merge(Tables(spark, data_dir)).run().outputs)
+    schema = "dataset string, column_name string, position int, data_type string, n_rows long, n_values long"
+    described = (describe_columns(table).withColumn("dataset", F.lit(dataset)) for dataset, table in typed.items())
+    return reduce(DataFrame.unionByName, described, spark.createDataFrame([], f"{schema}, total double").limit(0))
 
 
 def unified_hospital_table(spark: SparkSession, data_dir: str) -> DataFrame:
