@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afluente.sources.files import as_standard_csv, list_files
 from afluente.sources.tabular import scan_named
+from afluente.stages import set_aside
 
 # RFC 4180 quoting. By default Spark escapes quotes with a backslash and trims values.
 _DIALECT = {
@@ -21,8 +22,13 @@ _DIALECT = {
 
 
 def write_csv(table: DataFrame, path: str, append: bool = False) -> None:
-    """Write a folder of comma-separated UTF-8 parts, each with a header and no byte order mark."""
-    table.write.mode("append" if append else "overwrite").options(**_DIALECT).csv(path)
+    """Write a folder of comma-separated UTF-8 parts, each with a header and no byte order mark.
+
+    Unless they ``append``, they take the place of an earlier folder, which is set aside and not deleted.
+    """
+    if not append:
+        set_aside(table.sparkSession, path)
+    table.write.mode("append").options(**_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

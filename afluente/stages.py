@@ -7,6 +7,7 @@ executor, and a stopped job picks up at the first stage that is not stored yet.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -18,7 +19,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from afluente import storage
 from afluente.functions.text import safe_segment
-from afluente.session import shared_folder
+from afluente.session import shared_folder, unique_name
 
 # A long step is stored in waves, so that a restart repeats little. Each wave rereads the step's input.
 MAX_WAVES = 16
@@ -58,10 +59,11 @@ def save_table(table: DataFrame, path: str, partition_by: Sequence[str] = (), *,
     """Write ``table`` as Parquet to a new ``path`` and return the stored copy, with the same columns and types.
 
     An existing path is an error. Only a job that repeats its own write to one of its own tables may
-    pass ``retry``, which replaces what the earlier attempt left.
+    pass ``retry``, which sets aside what the earlier attempt left.
     """
+    if retry:
+        set_aside(table.sparkSession, path)
     writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer = writer.option("partitionOverwriteMode", "static").mode("overwrite" if retry else "errorifexists")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     stored = read_table(table.sparkSession, path, table.schema)
     return stored.select(table.columns) if partition_by else stored
@@ -76,6 +78,16 @@ def save_divided(table: DataFrame, path: str, by: Sequence[str], *, retry: bool
     return save_table(table.withColumns(folders), path, list(folders), retry=retry).drop(*folders)
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free ``path`` by renaming what is there to ``_replaced_<time>_<name>``, which Spark's readers skip."""
+    folder, name = posixpath.split(storage.qualify(path))
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    source, target = (hadoop_path(posixpath.join(folder, own)) for own in (name, f"_replaced_{unique_name()}_{name}"))
+    filesystem = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    if filesystem.exists(source) and not filesystem.rename(source, target):
+        raise OSError(f"cannot rename {path}")
+
+
 def is_saved(path: str) -> bool:
     """Whether a ``save_table`` to ``path`` ran to its end."""
     return storage.is_file(f"{path}/_SUCCESS")

@@ -11,7 +11,8 @@ from afluente import storage
 from afluente.cli import main
 from afluente.operators.merge import with_groups
 from afluente.session import shared_folder, work_folder
-from afluente.stages import materialize, save_table
+from afluente.sinks.export import read_csv, write_csv
+from afluente.stages import materialize, save_table, stage
 from tests.odd_rows import WEB
 
 
@@ -44,6 +45,16 @@ def test_saving_a_table_never_replaces_what_is_there(spark, tmp_path):
     assert (tmp_path / "precious.txt").exists()
 
 
+def test_a_repeated_stage_and_a_new_export_set_older_files_aside(spark, tmp_path):
+    for name in ("stage", "export"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "older.csv").write_text("id\n7\n")
+    write_csv(spark.range(1), str(tmp_path / "export"))
+    assert read_csv(spark, str(tmp_path / "export"), ["id"]).collect() == [("0",)]
+    assert stage(spark, str(tmp_path / "stage"), lambda: spark.range(1)).collect() == [(0,)]
+    assert len(list(tmp_path.glob("_replaced_*/older.csv"))) == 2
+
+
 def test_jobs_write_below_the_folder_that_the_session_names(spark):
     assert work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir") + "/")
     assert work_folder(spark, "job") != work_folder(spark, "job")
