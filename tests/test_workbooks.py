@@ -7,9 +7,10 @@ import io
 import os
 import re
 import zipfile
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
-from struct import pack
+from itertools import zip_longest
+from struct import pack, unpack
 from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
@@ -145,10 +146,14 @@ def test_an_ods_sheet_may_be_wider_than_spreadsheet_programs_allow():
     assert read_sheet(ods_from_xml(f"<table:table-row>{cell}</table:table-row>"), "ods") == (["x"] * 20_000, [])
 
 
-def test_sample_workbooks_give_the_shared_strings_that_their_xml_lists():
+def sample_workbooks(suffix: str) -> list[bytes]:
     staged = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "staged_files.parquet")).to_pylist()
+    return [file["content"] for file in staged if file["caminho_local"].endswith(suffix) and file["content"]]
+
+
+def test_sample_workbooks_give_the_shared_strings_that_their_xml_lists():
     n_compared = 0
-    for content in (file["content"] for file in staged if file["caminho_local"].endswith(".xlsx")):
+    for content in sample_workbooks(".xlsx"):
         if not zipfile.is_zipfile(io.BytesIO(content)) or b"xl/sharedStrings.xml" not in content:
             continue
         package = zipfile.ZipFile(io.BytesIO(content))
@@ -164,3 +169,55 @@ def test_sample_workbooks_give_the_shared_strings_that_their_xml_lists():
             assert all(strings[int(number)] in cells for number in numbers if strings[int(number)])
             n_compared += len(numbers)
     assert n_compared > 100
+
+
+def stored_ods_value(attributes: str, body: str) -> object:
+    stated = dict(re.findall('([a-z:-]+)="(.*?)"', attributes))
+    if stated.get("calcext:value-type") == "error":
+        return None
+    for name, parse in (("value", float), ("date-value", datetime.fromisoformat), ("boolean-value", str)):
+        if f"office:{name}" in stated:
+            return parse(stated[f"office:{name}"])
+    body = re.sub('<text:s(?: text:c="([0-9]+)")?/>', lambda run: " " * int(run[1] or 1), body)
+    body = body.replace("<text:tab/>", "\t").replace("</text:p><text:p>", "\n")
+    return html.unescape(re.sub("<[^>]*>", "", body)) or None
+
+
+def test_sample_ods_sheets_give_every_value_that_their_xml_states():
+    def elements(name: str, xml: str) -> list[tuple[str, str, int]]:
+        found = re.findall(f"(?s)<table:table-{name}([^>]*?)(?:/>|>(.*?)</table:table-{name}>)", xml)
+        return [(head, body, int([*re.findall('-repeated="([0-9]+)"', head), 1][0])) for head, body in found]
+
+    n_compared = 0
+    for content in filter(lambda content: zipfile.is_zipfile(io.BytesIO(content)), sample_workbooks(".ods")):
+        if b"content.xml" not in content:
+            continue
+        sheet, stated = zipfile.ZipFile(io.BytesIO(content)).read("content.xml").decode().split("</table:table>")[0], []
+        for _, xml, n_rows in elements("row", sheet):
+            values = [value for *cell, n in elements("cell", xml) for value in [stored_ods_value(*cell)] * n]
+            stated += [values] * n_rows if set(values) - {None} else []
+        if stated:
+            header, rows = read_sheet(content, "ods")
+            for cells, values in zip([header, *rows], stated, strict=True):
+                for cell, value in zip_longest(cells, values[: len(header)]):
+                    parse = {float: float, datetime: datetime.fromisoformat}.get(type(value), str)
+                    assert (parse(cell) if cell else None) == value
+                    n_compared += 1
+    assert n_compared > 100
+
+
+def test_sample_xls_sheets_give_the_doubles_of_their_records_as_numbers_or_moments():
+    # The records that begin a worksheet, that count days from 1904, and that hold row, column, format and a double.
+    sheet_start, from_1904 = b"\x09\x08\x10\x00\x00\x06\x10\x00", b"\x22\x00\x02\x00\x01\x00"
+    number_record = rb"(?s)\x03\x02\x0e\x00(.{14})"
+    n_compared = 0
+    for content in (content for content in sample_workbooks(".xls") if sheet_start in content):
+        settings, sheet, *_ = content.split(sheet_start)
+        day_zero = datetime(1904, 1, 1) if from_1904 in settings else datetime(1899, 12, 30)
+        header, rows = read_sheet(content, "xls")
+        columns = [filter(None, cells) for cells in zip(header, *rows, strict=True)]
+        for _, at, _, value in (unpack("<HHHd", record) for record in re.findall(number_record, sheet)):
+            moment = str(day_zero + timedelta(seconds=round(value % 100_000 * 86_400))).removesuffix(" 00:00:00")
+            assert any(cell in (repr(value).removesuffix(".0"), moment) for cell in columns[at])
+            n_compared += 1
+    assert n_compared > 100
