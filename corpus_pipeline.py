@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last
-return the columns of ``documents``. Odd rows are treated as the stage's operator documents.
+return the columns of ``documents``. In every stage, texts of any length are read whole, an empty table gives
+an empty result, and further columns pass through, whatever their names, unless a result takes their place.
 """
 
 from __future__ import annotations
@@ -19,27 +20,45 @@ from afluente.session import work_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and depleted documents, and strip the others of their source's boilerplate."""
+    """Drop short, repetitive and depleted documents, and strip the others of their source's boilerplate.
+
+    Null and empty texts go, and rows without a source form one source. Ids play no part in the verdict.
+    Copies and repeated rows count once towards boilerplate and share their fate. ``n_chars`` is measured anew.
+    """
     return kept_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the row with the largest id."""
+    """Of identical texts, keep the row with the largest id.
+
+    A null text equals an empty one, and a null id loses to any other. Of tied or repeated rows, one stays.
+    """
     return DigestIndex(spark, work_folder(spark, "digest_index")).deduplicate(docs).kept_documents()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents linked by close SimHash fingerprints, keep the one with the smallest id."""
+    """Of each group of documents linked by close SimHash fingerprints, keep the one with the smallest id.
+
+    Null and wordless texts form one group, and a null id loses to any other. Tied ids are ranked by a hash
+    of the text, and of repeated rows one stays.
+    """
     return find_near_duplicates(docs, shingle_words=3, max_distance=3).kept_documents()
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document has a row for each use: none, one or two."""
+    """Bring the sources to their target weights. A document has a row for each use: none, one or two.
+
+    Null and wordless texts are never used, and rows without a source form the last source. Rows that repeat
+    id, source and text are one document. Ties in the queue go to the smaller id, with null last.
+    """
     return standard_mix(docs).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, their number, and a digest of what they decode to."""
+    """Replace each text by its token ids, their number, and a digest of what they decode to.
+
+    Null and empty texts give no ids. Each row stands alone, so null, tied and repeated ids stay as they are.
+    """
     coded = bpe.round_trip(docs, tokenizer_file(BPE_FILE))
     measures = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded_text", 256)}
     return coded.withColumns(measures).drop("text", "decoded_text")
