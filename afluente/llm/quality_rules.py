@@ -6,7 +6,9 @@ caller uses them afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,33 +111,48 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (entry.window == F.get(ordered, at - 1).window) | (entry.window == F.get(ordered, at + 1).window)
+    """Windows are first compared on a sketch of one byte per word, and spelled out only if that repeats."""
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def repeated_starts(sketch: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
+        suspects = _with_twins(starts, lambda start: F.substring(sketch, start, _WINDOW_WORDS).cast("string"))
+        return F.sort_array(_with_twins(suspects, lambda start: F.concat_ws(" ", F.slice(words, start, _WINDOW_WORDS))))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        # Most texts repeat no window, which a hash set tells sooner than a sort.
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, bind(bind(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
+    sketch = F.concat_ws("", F.transform(words, lambda word: F.char(F.hash(word).bitwiseAND(0x7F)))).cast("binary")
+    return F.when(F.size(words) > _WINDOW_WORDS, bind(bind(sketch, repeated_starts), covered)).otherwise(0)
+
+
+def _with_twins(items: Column, key_of: Callable[[Column], Column]) -> Column:
+    """Those of the numbers ``items`` whose key another one has too."""
+
+    def beside_equals(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (entry.key == F.get(ordered, at - 1).key) | (entry.key == F.get(ordered, at + 1).key)
+
+        return F.filter(ordered, has_twin).item
+
+    def among(items: Column, keys: Column) -> Column:
+        entries = F.zip_with(keys, items, lambda key, item: F.struct(key.alias("key"), item.alias("item")))
+        # Mostly no key repeats, which a hash set tells sooner than a sort.
+        has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+        return F.when(has_repeats, bind(F.sort_array(entries), beside_equals)).otherwise(F.array())
 
-    starts = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, _WINDOW_WORDS), " "))
-    return F.when(F.size(words) > _WINDOW_WORDS, bind(windows, count)).otherwise(0)
+    return bind(items, lambda bound: bind(F.transform(bound, key_of), partial(among, bound)))
 
 
 def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
     """One narrow row per line with a word. Case, spacing and the values of numbers do not change its hash."""
     keyed = docs.select(*document_key(host), F.xxhash64(host).alias("host_hash"), whole_text().alias("text"))
     lines = keyed.select(*KEY, "host_hash", F.posexplode(split_lines(F.col("text"))).alias("line_no", "line"))
-    spaced = F.trim(F.regexp_replace(F.lower("line"), r"\s{2,}|[\x09-\x0D]", " "))
-    normal = lines.where(F.col("line").rlike(WORD)).withColumn("line", F.regexp_replace(spaced, "[0-9]+", "0"))
+    line = F.col("line")
+    rewritten = F.regexp_replace(F.regexp_replace(line, r"\s+", " "), "[0-9]+", "0")
+    # Most lines have nothing to rewrite, and looking costs far less than replacing.
+    plain = F.when(line.contains("  ") | line.rlike(r"[0-9\x09-\x0D]"), rewritten).otherwise(line)
+    normal = lines.where(line.rlike(WORD)).withColumn("line", F.lower(F.trim(plain)))
     n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
     return normal.select(*KEY, "host_hash", "line_no", F.xxhash64("line").alias("line_hash"), n_words.alias("n_words"))
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from afluente.llm import queries
-from afluente.llm.quality_rules import Limits, apply_quality_rules, kept_documents
+from afluente.llm.quality_rules import Limits, apply_quality_rules, kept_documents, with_statistics
 from tests.compare import assert_same_rows
 from tests.llm import brute
 from tests.llm.plans import runs_python
@@ -35,6 +35,13 @@ def test_a_line_is_boilerplate_only_on_hosts_where_it_passes_both_limits(spark):
     assert {row.source for row in rows if "share this" in row.text} == {"few", "rare"}
 
 
+def test_windows_that_differ_in_one_word_are_no_repeats(spark):
+    # So many variants of a phrase cannot all be told apart by one byte per word.
+    variants = " ".join(f"one two three four five six seven variant{n}" for n in range(300))
+    docs = [Doc(1, variants), Doc(2, f"{variants} and one two three four five six seven variant7")]
+    assert dict(with_statistics(frame(spark, docs)).select("doc_id", "n_repeat_words").collect()) == {1: 0, 2: 16}
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(frame(spark, [])).collect() == []
 
