@@ -12,7 +12,7 @@ from functools import cached_property, partial, reduce
 from itertools import count
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from afluente import storage
@@ -34,7 +34,7 @@ from afluente.quality.defects import with_verified_encoding
 from afluente.session import scratch_folder, unique_name
 from afluente.sinks.outputs import GroupOutputs
 from afluente.sinks.parts import pending_part, write_parts
-from afluente.sources.files import reading_cost, split_files, spool_contents, spooled_path, spread_files, with_content
+from afluente.sources.files import reading_cost, split_files, spool_contents, spread_files, with_content
 from afluente.sources.manifests import MANIFEST_COLUMNS, read_manifests, rejected_manifests
 from afluente.sources.tabular import count_rows, scan_rows
 from afluente.stages import (
@@ -109,7 +109,7 @@ class Merge:
         self._merge_lone_files = merge_lone_files
         self._dialect = ["encoding"] if verify_encoding else []
         self._wave_bytes = wave_bytes
-        self._stored_at = F.col("caminho_local") if contents is None else None
+        self._copies: DataFrame | None = None
 
     def run(self) -> Merge:
         """Do whatever is left of this merge."""
@@ -209,18 +209,22 @@ class Merge:
         return with_content(files, self._contents)
 
     @contextmanager
-    def _stored_files(self) -> Iterator[Column]:
-        """Make sure that the listed files are in storage, and give the column that says where each is."""
-        if self._stored_at is not None:
-            yield self._stored_at
+    def _stored_files(self) -> Iterator[None]:
+        """Make sure that the listed files are in storage, where ``_with_path`` finds them."""
+        if self._contents is None or self._copies is not None:
+            yield
             return
         with scratch_folder(self.spark, "contents") as scratch:
-            spool_contents(self._contents, self._lines.selectExpr("caminho_local AS path"), scratch)
-            self._stored_at = spooled_path(F.col("caminho_local"), scratch)
+            self._copies = spool_contents(self._contents, self._lines.selectExpr("caminho_local AS path"), scratch)
             try:
-                yield self._stored_at
+                yield
             finally:
-                self._stored_at = None
+                self._copies = None
+
+    def _with_path(self, lines: DataFrame) -> DataFrame:
+        if self._contents is None:
+            return lines.withColumn("path", F.col("caminho_local"))
+        return lines.join(self._copies.toDF("caminho_local", "path"), "caminho_local", "left").fillna({"path": ""})
 
     @cached_property
     def _checked(self) -> tuple[DataFrame, Row]:
@@ -232,7 +236,7 @@ class Merge:
             return self._store_check(path)
 
     def _check(self) -> DataFrame:
-        lines = self._lines.withColumn("path", self._stored_at)
+        lines = self._with_path(self._lines)
         lines = (with_verified_encoding(lines) if self._dialect else lines).withColumnRenamed("path", "stored_at")
         if self._merge_lone_files:
             return check_lines(with_groups(lines)).withColumn("lone", F.lit(False)).drop("stored_at")
@@ -265,7 +269,7 @@ class Merge:
 
         lines = self.outcomes.where(_GIVES_ROWS)
         files = lines.select("line_id", *OUTPUT_KEY, *LINEAGE, "caminho_local", "format", "size", *self._dialect)
-        ranges = split_files(files.withColumn("path", self._stored_at), per_wave, self.totals.largest).drop("path")
+        ranges = split_files(self._with_path(files), per_wave, self.totals.largest).drop("path")
         placed = assign_tasks(ranges, per_task).selectExpr(
             "*",
             f"least(task DIV {tasks_per_wave}, {n_waves - 1}) AS wave",
@@ -274,7 +278,7 @@ class Merge:
         return placed.withColumn("part", pending_part(self.folder)).join(self._output_columns(lines), OUTPUT_KEY)
 
     def _write(self, ranges: DataFrame) -> DataFrame:
-        located = ranges.withColumn("path", self._stored_at)
+        located = self._with_path(ranges)
         return write_parts(located.repartitionById(self._planned[1].tasks_per_wave, "task_in_wave"))
 
     def _record(self, name: str, ranges: DataFrame) -> tuple[DataFrame, bool]:

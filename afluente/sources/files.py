@@ -24,6 +24,7 @@ import sys
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,7 +35,7 @@ from afluente.functions.names import TABLE_FORMATS, file_format
 from afluente.operators.joins import join_contents
 from afluente.sources import delimited
 from afluente.sources.errors import UnreadableFile
-from afluente.stages import materialize
+from afluente.stages import materialize, save_table
 from afluente.tasks import FILE_COST_BYTES, deal, flat_map, task_bytes, use_all_cores, whole_file_bytes
 
 MISSING = "the file does not exist"
@@ -122,19 +123,17 @@ def describe_files(
     return described.withColumn("error", F.expr(f"IF(format IS NULL, '{MISSING}', error)"))
 
 
-def spool_contents(contents: DataFrame, files: DataFrame, folder: str) -> None:
-    """Store the ``contents`` of the ``files`` at their ``spooled_path``, from the tasks that scan them.
+def spool_contents(contents: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Store the ``contents`` of the ``files`` below ``folder``, from the tasks that scan them.
 
-    Work on those files can then be planned freely, by path, while their bytes pass through no shuffle.
+    Gives each ``path`` with that of its ``copy``, which has the same format. Work on those files can then
+    be planned freely, by path, while their bytes pass through no shuffle.
     """
-    placed = _listed(contents, files).select(spooled_path(F.col("path"), folder).alias("path"), "content")
-    flat_map(placed.dropna(), _spool, ["path", "content"], "size long").write.format("noop").mode("append").save()
-
-
-def spooled_path(path: Column, folder: str) -> Column:
-    """A name below ``folder`` for any ``path``, with the same format."""
-    suffix = F.left(F.regexp_replace(file_format(path), r"\W", "_"), F.lit(20))
-    return F.concat(F.lit(f"{folder}/"), F.sha2(path, 256), F.lit("."), suffix)
+    suffix = F.left(F.regexp_replace(file_format("path"), r"\W", "_"), F.lit(20))
+    present = _listed(contents, files).dropna().withColumn("suffix", suffix)
+    pack = partial(storage.create_pack, folder)
+    copies = flat_map(present, _spool, ["content", "suffix"], "copy string", resource=pack)
+    return save_table(copies.select("path", "copy"), f"{folder}/copies")
 
 
 def read_bytes(files: DataFrame) -> DataFrame:
@@ -239,10 +238,8 @@ def _whole(files: DataFrame) -> DataFrame:
     return with_format(files).selectExpr("*", "0L AS start", f"{sys.maxsize}L AS end", "false AS quoted")
 
 
-def _spool(path: str, content: bytes) -> Iterator[dict]:
-    with storage.create_file(path) as stream:
-        stream.write(content)
-    yield {"size": len(content)}
+def _spool(add_to_pack: Callable[[bytes, str], str], content: bytes, suffix: str) -> Iterator[dict]:
+    yield {"copy": add_to_pack(content, suffix)}
 
 
 def _read_whole(path: str | None) -> Iterator[dict]:

@@ -15,7 +15,7 @@ import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from typing import BinaryIO
@@ -29,6 +29,8 @@ _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]+):(?://([^/]*))?(/.*)?", re.DOTALL)
 # Hadoop's scheme names that Arrow spells differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LOCAL = arrow_fs.LocalFileSystem()
+# A small file inside a pack: the pack's path, then the file's offset, size and suffix.
+_PACKED = re.compile(r"(?P<pack>.*/[0-9a-f]{32}\.pack)/(?P<offset>\d+)\+(?P<size>\d+)\.\w*", re.DOTALL)
 
 
 @cache
@@ -69,6 +71,8 @@ def qualify(path: str | os.PathLike) -> str:
 
 def file_size(path: str) -> int | None:
     """Size in bytes, or ``None`` if there is no regular file at ``path`` or cannot be one."""
+    if packed := _PACKED.fullmatch(path):
+        return int(packed["size"])
     filesystem, inner = _locate(path)
     if "\0" in inner:
         return None
@@ -107,6 +111,10 @@ def holds_at_most(path: str, n_bytes: int) -> bool:
 
 def open_file(path: str) -> BinaryIO:
     """Open a file for buffered, seekable reading."""
+    if packed := _PACKED.fullmatch(path):
+        filesystem, inner = _locate(packed["pack"])
+        with filesystem.open_input_file(inner) as stream:
+            return io.BytesIO(stream.read_at(int(packed["size"]), int(packed["offset"])))
     filesystem, inner = _locate(path)
     return io.BufferedReader(filesystem.open_input_file(inner), 128 << 10)
 
@@ -148,6 +156,28 @@ def create_file(path: str) -> Iterator[BinaryIO]:
     filesystem.move(partial, inner)
 
 
+@contextmanager
+def create_pack(folder: str) -> Iterator[Callable[[bytes, str], str]]:
+    """Store many contents in a new file below ``folder``, since a file each costs more than their bytes.
+
+    Gives a function from a content and a suffix to a path for ``open_file`` and ``file_size``. A large
+    content still gets a file of its own, so that it can be read in ranges.
+    """
+    pack = f"{folder}/{uuid.uuid4().hex}.pack"
+
+    def add(content: bytes, suffix: str) -> str:
+        if len(content) <= BUFFER_BYTES:
+            offset = stream.tell()
+            stream.write(content)
+            return f"{pack}/{offset}+{len(content)}.{suffix}"
+        with create_file(path := f"{folder}/{uuid.uuid4().hex}.{suffix}") as own:
+            own.write(content)
+        return path
+
+    with create_file(pack) as stream:
+        yield add
+
+
 def create_folder(path: str) -> None:
     filesystem, inner = _locate(path)
     filesystem.create_dir(inner)

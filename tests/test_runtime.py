@@ -27,6 +27,15 @@ def test_a_file_appears_whole_or_not_at_all(tmp_path):
     assert [(file.name, file.read_bytes()) for file in (tmp_path / "a b%20").iterdir()] == [("x.csv.gz", b"first")]
 
 
+def test_small_contents_share_one_file_and_read_back_as_their_own(tmp_path):
+    contents = [b"first", b"", b"x" * (storage.BUFFER_BYTES + 1), b"last", b""]
+    with storage.create_pack(str(tmp_path)) as add:
+        paths = [add(content, "csv") for content in contents]
+    assert [storage.open_file(path).read() for path in paths] == contents
+    assert list(map(storage.file_size, paths)) == list(map(len, contents))
+    assert len(list(tmp_path.iterdir())) == 2 and all(path.endswith(".csv") for path in paths)
+
+
 def test_paths_without_a_scheme_are_on_the_default_file_system():
     with patch.object(storage, "_working_folder", return_value="hdfs://nn:8020/user/me"):
         qualified = [storage.qualify(path) for path in ("/data/", "staging", "file:/mnt/x", "s3a://bucket/x/")]
