@@ -1,7 +1,8 @@
 """Remove blocks of lines that the corpus repeats, wherever in a document they stand.
 
 Texts are cut into chunks where a rolling hash over the hashes of the last few lines says so. The cuts
-depend on nearby lines only, so a block is cut alike however far an insertion has shifted it.
+depend on nearby lines only, so a block is cut alike however far an insertion has shifted it. A block
+seldom starts and ends at a cut, so every pair of neighbouring lines with words is compared as well.
 Built from DataFrame functions only.
 """
 
@@ -18,36 +19,35 @@ _MIN_LINES = 2
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 3, hash_bits: int = 64) -> DataFrame:
-    """Keep the first occurrence of every chunk, by id and then line, and remove the later ones.
+    """Remove every block with words on two or more lines that occurs earlier, by id and then line.
 
-    Adds ``removed_chunks`` (``first_line`` from 0, and ``n_lines``) and ``clean_text``. ``window`` and
-    ``divisor`` are those of ``line_chunks``. A hash of ``hash_bits`` only nominates chunks; one is removed
-    if its bytes equal those of an earlier one. Chunks with words on fewer than two lines always stay.
+    Adds ``removed_chunks``, the maximal runs of removed lines (``first_line`` from 0, and ``n_lines``), and
+    ``clean_text``. A hash of ``hash_bits`` only nominates chunks and pairs; one is removed if its bytes equal
+    those of an earlier one, so the first occurrence of any line stays. ``window`` and ``divisor`` are those
+    of ``line_chunks``. Blank lines at the edge of a block go only as part of a repeated chunk.
 
     Null and empty texts come back empty. Repeated rows do not remove each other's chunks. Null ids,
     ties, empty tables and other columns are treated as the package describes.
     """
     if not (1 <= window <= 64 and divisor >= 2 and 1 <= hash_bits <= 64):
         raise ValueError("window and hash_bits must be from 1 to 64, and divisor at least 2")
-    chunks = (
-        docs.select(*document_key(), whole_text().alias("text"))
-        .select(*KEY, F.inline(line_chunks(F.col("text"), window, divisor)))
-        .where(F.col("n_filled") >= _MIN_LINES)
-        .withColumn("chunk_hash", F.shiftrightunsigned(F.xxhash64("chunk"), 64 - hash_bits))
-    )
-    shared = store(chunks.groupBy("chunk_hash").count().where("count > 1").drop("count"), "shared_chunks")
-    # The shared hashes grow with the corpus, so they are never broadcast.
-    candidates = store(chunks.join(shared.hint("merge"), "chunk_hash", "left_semi"), "candidate_chunks")
+    texts = docs.select(*document_key(), whole_text().alias("text"))
+    candidates = store(_spelled_out(texts, _nominated(texts, window, divisor, hash_bits)), "candidate_chunks")
 
     place = F.struct(*KEY, "first_line")
     firsts = per_key(candidates, ["chunk_hash", "chunk"], F.min(place).alias("first_place"))
     later = candidates.join(firsts, ["chunk_hash", "chunk"]).where(place > F.col("first_place"))
-    removed = later.groupBy(*KEY).agg(
-        F.sort_array(F.collect_set(F.struct("first_line", "n_lines"))).alias("removed_chunks")
+    covered = F.explode(F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1))
+    removed = (
+        later.select(*KEY, covered.alias("line_no"))
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
+        .select(*KEY, bind(F.col("numbers"), _runs).alias("removed_chunks"))
     )
 
     none = F.array().cast(removed.schema["removed_chunks"].dataType)
-    found = attach(docs, removed).withColumn("removed_chunks", F.coalesce("removed_chunks", none))
+    found = attach(docs, store(removed, "removed_chunks").hint("merge"))
+    found = found.withColumn("removed_chunks", F.coalesce("removed_chunks", none))
     numbers = F.transform("removed_chunks", lambda cut: F.sequence(cut.first_line, cut.first_line + cut.n_lines - 1))
     return found.withColumn("clean_text", without_lines(whole_text(), F.flatten(numbers)))
 
@@ -87,6 +87,67 @@ def line_chunks(text: Column, window: int, divisor: int) -> Column:
     return bind(split_lines(text), cut)
 
 
+def line_pairs(text: Column) -> Column:
+    """Each line with words joined to the next such line and the blank ones between, shaped like ``line_chunks``."""
+
+    def pair_up(lines: Column) -> Column:
+        def pair(first: Column, last: Column) -> Column:
+            n_lines = last - first + 1
+            return F.struct(
+                first.alias("first_line"),
+                n_lines.alias("n_lines"),
+                F.lit(2).alias("n_filled"),
+                _block(lines, first, n_lines).alias("chunk"),
+            )
+
+        def between(filled: Column) -> Column:
+            return F.transform(F.slice(filled, 2, F.size(filled)), lambda last, at: pair(filled[at], last))
+
+        return bind(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: lines[at].rlike(WORD)), between)
+
+    return bind(split_lines(text), pair_up)
+
+
+def _nominated(texts: DataFrame, window: int, divisor: int, hash_bits: int) -> DataFrame:
+    """The ``places`` in each document of the chunks and pairs whose hash occurs again. No text is shuffled."""
+    text = F.col("text")
+    # A chunk of two lines with words is among the pairs already.
+    chunks = F.filter(line_chunks(text, window, divisor), lambda cut: (cut.n_filled >= _MIN_LINES) & (cut.n_lines > 2))
+    blocks = texts.select(*KEY, F.inline(F.concat(chunks, line_pairs(text))))
+    chunk_hash = F.shiftrightunsigned(F.xxhash64("chunk"), 64 - hash_bits).alias("chunk_hash")
+    hashed = store(blocks.select(*KEY, "first_line", "n_lines", chunk_hash), "hashed_chunks")
+    shared = store(hashed.groupBy("chunk_hash").count().where("count > 1").drop("count"), "shared_chunks")
+    # The shared hashes, and the places found through them, grow with the corpus, so they are never broadcast.
+    nominated = hashed.join(shared.hint("merge"), "chunk_hash", "left_semi")
+    places = F.collect_set(F.struct("first_line", "n_lines", "chunk_hash")).alias("places")
+    return store(nominated.groupBy(*KEY).agg(places), "nominated_chunks")
+
+
+def _spelled_out(texts: DataFrame, nominated: DataFrame) -> DataFrame:
+    """One row per nominated place, with its text as ``chunk``."""
+
+    def spell(lines: Column) -> Column:
+        def with_text(place: Column) -> Column:
+            return place.withField("chunk", _block(lines, place.first_line, place.n_lines))
+
+        return F.transform("places", with_text)
+
+    return texts.join(nominated.hint("merge"), KEY).select(*KEY, F.inline(bind(split_lines(F.col("text")), spell)))
+
+
+def _block(lines: Column, first: Column, n_lines: Column) -> Column:
+    return F.array_join(F.slice(lines, first + 1, n_lines), "\n")
+
+
+def _runs(numbers: Column) -> Column:
+    """The ``first_line`` and ``n_lines`` of each run of consecutive ``numbers``, which are sorted and distinct."""
+    firsts = F.filter(numbers, lambda number, at: ~F.get(numbers, at - 1).eqNullSafe(number - 1))
+    lasts = F.filter(numbers, lambda number, at: ~F.get(numbers, at + 1).eqNullSafe(number + 1))
+    return F.zip_with(
+        firsts, lasts, lambda first, last: F.struct(first.alias("first_line"), (last - first + 1).alias("n_lines"))
+    )
+
+
 def _rolling_hash(hashes: Column, end: Column, window: int) -> Column:
     """The cyclic-polynomial hash of the ``window`` lines before ``end``: each is rotated by its age."""
     rolled = F.get(hashes, end - 1)

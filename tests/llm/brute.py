@@ -6,7 +6,7 @@ import hashlib
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 
 import xxhash
 
@@ -112,12 +112,15 @@ def chunks(text: str) -> list[list[str]]:
 def without_repeated_chunks(docs: list[Doc]) -> dict[tuple, str]:
     seen, results = set(), {}
     for document in sorted(set(map(key, docs))):
-        kept = []
-        for chunk in map(tuple, chunks(document[-1])):
-            if chunk not in seen or len(list(filter(words, chunk))) < 2:
-                kept += chunk
-            seen.add(chunk)
-        results[document] = "\n".join(kept)
+        lines, gone = document[-1].split("\n"), set()
+        cuts = pairwise(accumulate(map(len, chunks(document[-1])), initial=0))
+        pairs = [(first, last + 1) for first, last in pairwise(at for at, line in enumerate(lines) if words(line))]
+        for first, end in sorted({*cuts, *pairs}):
+            block = tuple(lines[first:end])
+            if block in seen and len(list(filter(words, block))) >= 2:
+                gone.update(range(first, end))
+            seen.add(block)
+        results[document] = "\n".join(line for at, line in enumerate(lines) if at not in gone)
     return results
 
 

@@ -31,6 +31,26 @@ def test_an_inserted_line_changes_only_the_chunks_beside_it(spark):
     assert len(set(cut[1]) - set(cut[2])) <= 2
 
 
+def test_blocks_of_two_to_eight_lines_go_whole_between_any_neighbours(spark):
+    docs, expected = [], []
+    for n in range(140):
+        n_lines, n_before = 2 + n % 7, n % 4
+        block = prose(("block", n), 12 * n_lines)
+        first = "\n".join([prose(("above", n), 24), block, prose(("below", n), 24)])
+        before, after = prose(("before", n), 12 * n_before).splitlines(), prose(("after", n), n % 3 * 12).splitlines()
+        docs += [Doc(n, first), Doc(1_000 + n, "\n".join([*before, block, *after]))]
+        expected += [(n, [], first), (1_000 + n, [(n_before, n_lines)], "\n".join(before + after))]
+    result = remove_repeated_chunks(frame(spark, docs))
+    assert_same_rows(result.select("doc_id", "removed_chunks", "clean_text").collect(), expected)
+
+
+def test_blocks_go_across_blank_lines_and_within_a_text_but_lone_lines_stay(spark):
+    texts = ["a\nb\n\n \nc\nd", "e\nb\n\n \nc\nf", "g\nb\nh\nc", "i\nj\nk\ni\nj\nl\ni\nj"]
+    result = remove_repeated_chunks(frame(spark, [Doc(*numbered) for numbered in enumerate(texts)]))
+    expected = [(0, [], texts[0]), (1, [(1, 4)], "e\nf"), (2, [], texts[2]), (3, [(3, 2), (6, 2)], "i\nj\nk\nl")]
+    assert_same_rows(result.select("doc_id", "removed_chunks", "clean_text").collect(), expected)
+
+
 def test_empty_table(spark):
     assert remove_repeated_chunks(frame(spark, [])).collect() == []
 
