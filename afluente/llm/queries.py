@@ -40,9 +40,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans that each document loses because their lines occur earlier.
 
-    One or more such lines in a row count as a passage from 100 characters on; less also recurs by chance.
+    Every later occurrence of a line goes, however short. Lines are compared whole, and blank ones stay.
     """
-    cleaned = remove_repeated_units(read_documents(spark, data_dir), unit="line", min_chars=100)
+    cleaned = remove_repeated_units(read_documents(spark, data_dir), unit="line")
     n_chars = F.length(whole_text()).cast("long")
     return cleaned.select(
         "doc_id",

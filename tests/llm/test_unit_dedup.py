@@ -40,9 +40,16 @@ def test_empty_table(spark):
     assert remove_repeated_units(frame(spark, [])).collect() == []
 
 
+def test_job_removes_short_repeated_lines_and_short_copies(spark, tmp_path):
+    docs = [Doc(1, "One\nShare this page\nTwo"), Doc(2, "Three\nShare this page\nFour"), Doc(3, "Hi"), Doc(4, "Hi")]
+    frame(spark, docs).select(*Doc._fields).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.substring_dedup(spark, str(tmp_path)).select("doc_id", "removed_spans")
+    assert_same_rows(result.collect(), [(1, []), (2, [(6, 22)]), (3, []), (4, [(0, 2)])])
+
+
 def test_job_reports_every_document(spark, corpus_dir):
     docs = read_sample(corpus_dir)
-    found, expected = brute.repeated_lines(docs, 100), []
+    found, expected = brute.repeated_lines(docs, 1), []
     for doc in docs:
         (spans, kept), n_chars = found[brute.key(doc)], len(doc.text or "")
         expected.append((doc.doc_id, n_chars, n_chars - len(kept), len(spans), spans, brute.sha256(kept)))
