@@ -32,6 +32,8 @@ class Limits:
     min_words: int = 20
     max_repeat_percent: int = 30
     max_removed_percent: int = 50
+    # However large the host, ``line_share`` allows a line in no more documents than this.
+    line_ceiling: int = 100
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
@@ -163,5 +165,5 @@ def _boilerplate(lines: DataFrame, limits: Limits) -> DataFrame:
     hosts = per_key(lines, ["host_hash"], documents.alias("host_documents"))
     counted = lines.groupBy("host_hash", "line_hash").agg(documents.alias("documents"))
     frequent = counted.where(F.col("documents") > limits.line_documents).join(hosts, "host_hash")
-    above_share = frequent.where(F.col("documents") > limits.line_share * F.col("host_documents"))
-    return store(above_share.select("host_hash", "line_hash"), "boilerplate")
+    allowed = F.least(limits.line_share * F.col("host_documents"), F.lit(limits.line_ceiling))
+    return store(frequent.where(F.col("documents") > allowed).select("host_hash", "line_hash"), "boilerplate")

@@ -62,7 +62,7 @@ def quality(docs: list[Doc]) -> dict[Doc, tuple[bool, bool, str]]:
             hosted[doc.source].add(doc.text)
     verdicts = {}
     for doc in docs:
-        limit = max(5, 0.01 * len(hosted[doc.source]))
+        limit = max(5, min(100, 0.01 * len(hosted[doc.source])))
         lines = (doc.text or "").split("\n")
         clean = "\n".join(line for line in lines if len(holders[doc.source, normal(line)]) <= limit)
         n_words, *_, n_repeat = statistics(doc.text)

@@ -35,6 +35,14 @@ def test_a_line_is_boilerplate_only_on_hosts_where_it_passes_both_limits(spark):
     assert {row.source for row in rows if "share this" in row.text} == {"few", "rare"}
 
 
+def test_a_line_in_over_a_hundred_documents_goes_however_large_the_host(spark):
+    bodies = [prose(("large host", n), 24) for n in range(10_500)]
+    clean = [body + "\nsee also" * (n < 100) for n, body in enumerate(bodies)]
+    docs = [Doc(n, text + "\nshare this" * (n < 101)) for n, text in enumerate(clean)]
+    kept = kept_documents(frame(spark, docs)).select("doc_id", "text")
+    assert_same_rows(kept.collect(), list(enumerate(clean)))
+
+
 def test_windows_that_differ_in_one_word_are_no_repeats(spark):
     # So many variants of a phrase cannot all be told apart by one byte per word.
     variants = " ".join(f"one two three four five six seven variant{n}" for n in range(300))
