@@ -38,11 +38,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans that each document loses because their lines occur earlier.
+    """The spans that each document loses because they repeat an earlier passage.
 
-    Every later occurrence of a line goes, however short. Lines are compared whole, and blank ones stay.
+    Any 50 consecutive words that occur earlier go, also inside lines. Repeated lines go where they add up to
+    100 characters or to the whole text; a lone short one, such as a heading or a footer, is no copied passage.
     """
-    cleaned = remove_repeated_units(read_documents(spark, data_dir), unit="line")
+    cleaned = remove_repeated_units(read_documents(spark, data_dir), unit="line", min_chars=100, window_words=50)
     n_chars = F.length(whole_text()).cast("long")
     return cleaned.select(
         "doc_id",

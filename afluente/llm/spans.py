@@ -22,7 +22,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame, content: Column, rest: str,
 
     ``spans`` has the document's ``KEY``, ``start`` and exclusive ``end``; they may repeat and overlap. They
     count code points if ``content`` is text, and bytes if it is binary. Runs with only white space between
-    them form a passage, which stays if they cover less than ``min_passage``.
+    them form a passage, which stays if they cover less than ``min_passage`` and it is not the whole content.
     """
 
     def cut_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -58,6 +58,8 @@ def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
 
 
 def _in_long_passages(content: str | bytes, runs: list[tuple[int, int]], min_length: int) -> list[tuple[int, int]]:
+    if not _outside(content, runs).strip():
+        return runs
     passages = []
     for start, end in runs:
         if not (passages and content[passages[-1][-1][1] : start].isspace()):

@@ -1,55 +1,64 @@
-"""Keep one occurrence of each line or paragraph in the corpus."""
+"""Keep one occurrence of each line or paragraph in the corpus, and of long passages that cut across them."""
 
 from __future__ import annotations
 
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afluente.llm.batches import map_batches, slices
+from afluente.llm.anchors import anchor_runs
+from afluente.llm.batches import map_batches, ranges, slices
 from afluente.llm.corpus import KEY, document_key, store, whole_text
 from afluente.llm.spans import remove_spans
 
 # A unit includes the break that ends it. A paragraph ends at a blank line.
 _UNIT_ENDS = {"line": re.compile(r"\n|\Z"), "paragraph": re.compile(r"\n(?:[^\S\n]*\n)+|\Z")}
+# By code point. The last entry stands for all higher ones, of which none is white space.
+_IN_WORD = np.array([not chr(point).isspace() for point in range(0x3002)])
+_WORD_SLICE_BYTES = 512 << 10
+
+_UNITS = "priority double, doc_rank long, text_hash long, start int, end int, digest binary"
+_SPAN = [*KEY, "start", "end"]
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = 1, priority: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_chars: int = 1,
+    priority: Column | None = None,
+    window_words: int | None = None,
 ) -> DataFrame:
     """Remove every ``unit`` (``line`` or ``paragraph``) that has an earlier occurrence, in any document.
 
     Units are equal if ``normalise`` makes them so, and blank ones always stay. Occurrences rank by the
     number ``priority`` if given (lowest first, null last), then by id, then by offset. Short units also
     recur by chance, so repeats go only where those that follow one another have ``min_chars`` characters
-    together. Adds ``removed_spans`` (``start`` and exclusive ``end`` in code points of the original text)
-    and ``clean_text``, which is the original outside them.
+    together, or are the whole text. Adds ``removed_spans`` (``start`` and exclusive ``end`` in code points
+    of the original text) and ``clean_text``, which is the original outside them.
+
+    With ``window_words``, any that many consecutive words are a unit too. A repeated passage of that
+    length then goes wherever in a line it begins and ends, and however it is wrapped.
 
     Null and empty texts come back empty. Repeated rows do not remove each other's units. Null ids, ties,
     empty tables and other columns are treated as the package describes.
     """
     if unit not in _UNIT_ENDS:
         raise ValueError(f"unit must be one of {sorted(_UNIT_ENDS)}")
+    if window_words is not None and window_words < 1:
+        raise ValueError("window_words must be at least 1")
     priority = F.lit(0.0) if priority is None else F.coalesce(priority.cast("double"), F.lit(float("inf")))
     texts = docs.select(priority.alias("priority"), *document_key(), whole_text().alias("text"))
-    hashed = map_batches(
-        texts,
-        partial(_hash_units, _UNIT_ENDS[unit]),
-        "priority double, doc_rank long, text_hash long, start int, end int, digest binary",
-    )
-    units = store(hashed, "units")
-
-    place = F.struct(*KEY, "start")
-    ranked = F.struct("priority", place.alias("place"))
-    groups = units.groupBy("digest").agg(F.min(ranked).place.alias("first_place"), F.count("*").alias("n"))
-    firsts = store(groups.where("n > 1").drop("n"), "first_units")
-    later = units.join(firsts, "digest").where(place != F.col("first_place"))
+    later = _later_units(store(map_batches(texts, partial(_hash_units, _UNIT_ENDS[unit]), _UNITS), "units"))
+    if window_words:
+        later = later.union(_later_windows(texts, window_words))
     return remove_spans(docs, later, whole_text(), "clean_text", min_chars)
 
 
@@ -58,6 +67,40 @@ def normalise(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
+def _first_units(units: DataFrame, *also: str) -> DataFrame:
+    """The first unit of each digest, with its columns ``also`` and the number ``n`` of all that have the digest."""
+    first = F.min(F.struct("priority", *_SPAN, *also)).alias("first")
+    return units.groupBy("digest").agg(first, F.count("*").alias("n")).select("digest", "first.*", "n")
+
+
+def _later_units(units: DataFrame) -> DataFrame:
+    """The spans of all stored ``units`` but the first of each digest."""
+    place = F.struct(*KEY, "start")
+    firsts = store(_first_units(units).where("n > 1").select("digest", place.alias("first_place")), "first_units")
+    return units.join(firsts, "digest").where(place != F.col("first_place")).select(_SPAN)
+
+
+def _later_windows(texts: DataFrame, n_words: int) -> DataFrame:
+    """Spans that cover exactly the windows of ``n_words`` words which have an earlier occurrence.
+
+    A digest per word would outweigh the corpus, so consecutive windows with one anchor are first hashed as
+    one *stretch*, which settles copies. Equal windows have equal anchors; only distinct stretches that
+    share theirs are then compared window by window.
+    """
+    hashed = map_batches(texts, partial(_hash_stretches, n_words), f"{_UNITS}, anchor long, occurrences int")
+    stretches = store(_sharing_anchors(store(hashed, "stretches")), "shared_stretches")
+    distinct = store(_first_units(stretches, "anchor", "occurrences").drop("digest", "n"), "distinct_stretches")
+    listed = _sharing_anchors(distinct).groupBy(*KEY).agg(F.collect_list(F.array("start", "end")).alias("stretches"))
+    windows = map_batches(texts.join(listed.hint("merge"), KEY), partial(_hash_windows, n_words), _UNITS)
+    return _later_units(stretches).union(_later_units(store(windows, "windows")))
+
+
+def _sharing_anchors(stretches: DataFrame) -> DataFrame:
+    """The stored ``stretches`` whose anchor stands at more than one place among them."""
+    counts = stretches.groupBy("anchor").agg(F.sum("occurrences").alias("n"))
+    return stretches.join(store(counts.where("n > 1").drop("n"), "shared_anchors").hint("merge"), "anchor")
+
+
 def _hash_units(ends: re.Pattern, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in batches:
         for rows in slices(batch["text"]):
@@ -71,3 +114,60 @@ def _hash_units(ends: re.Pattern, batches: Iterator[pa.RecordBatch]) -> Iterator
             if found:
                 owners, *columns = map(list, zip(*found, strict=True))
                 yield [*batch.drop_columns("text").take(owners).columns, *columns]
+
+
+class _Words(NamedTuple):
+    """The words of several texts, end to end: their hashes once normalised, and their offsets in their texts."""
+
+    hashes: np.ndarray
+    edges: np.ndarray
+    # For each text, the index of its first word and how many it has.
+    firsts: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str]) -> _Words:
+        hash_word = cache(lambda word: xxhash.xxh3_64_intdigest(normalise(word).encode()))
+        joined = "\n".join(texts)
+        in_word = _IN_WORD.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32), mode="clip")
+        edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
+        offsets = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+        firsts = edges[:, 0].searchsorted(offsets)
+        counts = np.diff(firsts, append=len(edges))
+        hashes = np.fromiter(map(hash_word, joined.split()), np.uint64)
+        return cls(hashes, edges - np.repeat(offsets, counts)[:, None], firsts, counts)
+
+    def units(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Start, end and digest of the words from each of ``firsts`` up to the matching one of ``ends``."""
+        hashes = memoryview(self.hashes)
+        cuts = map(slice, firsts.tolist(), ends.tolist())
+        return self.edges[firsts, 0], self.edges[ends - 1, 1], [xxhash.xxh3_128_digest(hashes[cut]) for cut in cuts]
+
+
+def _hash_stretches(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        for rows in slices(batch["text"], _WORD_SLICE_BYTES):
+            words = _Words.of(batch["text"][rows].to_pylist())
+            long = np.flatnonzero(words.counts >= n_words)
+            if len(long):
+                # Anchors only bring windows together, so one byte per word is enough to choose them.
+                sketches = np.split(words.hashes.astype(np.uint8), words.firsts[1:])
+                runs = anchor_runs([sketches[row].tobytes() for row in long], n_words, (n_words + 2) // 3)
+                owners = long[runs.passage]
+                firsts = words.firsts[owners] + runs.first
+                units = words.units(firsts, firsts + runs.n_windows + n_words - 1)
+                yield [*batch[rows].drop_columns("text").take(owners).columns, *units, runs.anchor, runs.occurrences]
+
+
+def _hash_windows(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        for rows in slices(batch["text"], _WORD_SLICE_BYTES):
+            texts, listed = batch["text"][rows].to_pylist(), batch["stretches"][rows].to_pylist()
+            stretches = [(row, start, end) for row, spans in enumerate(listed) for start, end in spans]
+            words = _Words.of([texts[row][start:end] for row, start, end in stretches])
+            n_windows = words.counts - n_words + 1
+            firsts = ranges(words.firsts, n_windows)
+            starts, ends, digests = words.units(firsts, firsts + n_words)
+            owners, shifts, _ = np.repeat(stretches, n_windows, axis=0).T
+            documents = batch[rows].select(["priority", *KEY]).take(owners)
+            yield [*documents.columns, starts + shifts, ends + shifts, digests]

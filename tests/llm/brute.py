@@ -85,7 +85,7 @@ def repeated_bytes(docs: list[Doc], length: int) -> dict[tuple, tuple[list, byte
     return results
 
 
-def repeated_lines(docs: list[Doc], min_chars: int) -> dict[tuple, tuple[list, str]]:
+def repeated_lines(docs: list[Doc], min_chars: int, window_words: int | None = None) -> dict[tuple, tuple[list, str]]:
     seen, results = set(), {}
     for document in sorted(set(map(key, docs))):
         marks = ""
@@ -93,7 +93,16 @@ def repeated_lines(docs: list[Doc], min_chars: int) -> dict[tuple, tuple[list, s
             normal = " ".join(unicodedata.normalize("NFKC", line).casefold().split())
             marks += (" " if not normal else "R" if normal in seen else "|") * len(line)
             seen.add(normal)
-        passages = (part if part.count("R") >= min_chars else part.lower() for part in marks.split("|"))
+        marks = [" " if mark == "|" and c.isspace() else mark for mark, c in zip(marks, document[-1], strict=True)]
+        found = list(re.finditer(r"\S+", document[-1]))
+        normals = tuple(" ".join(unicodedata.normalize("NFKC", word[0]).casefold().split()) for word in found)
+        for at in range(len(found) - window_words + 1 if window_words else 0):
+            if normals[at : at + window_words] in seen:
+                start, end = found[at].start(), found[at + window_words - 1].end()
+                marks[start:end] = "R" * (end - start)
+            seen.add(normals[at : at + window_words])
+        parts = "".join(marks).split("|")
+        passages = (part if part.count("R") >= min_chars or len(parts) == 1 else part.lower() for part in parts)
         removed = [mark == "R" for mark in "|".join(passages)]
         kept = "".join(character for character, goes in zip(document[-1], removed, strict=True) if not goes)
         results[document] = (runs(removed), kept)

@@ -44,12 +44,35 @@ def test_job_removes_short_repeated_lines_and_short_copies(spark, tmp_path):
     docs = [Doc(1, "One\nShare this page\nTwo"), Doc(2, "Three\nShare this page\nFour"), Doc(3, "Hi"), Doc(4, "Hi")]
     frame(spark, docs).select(*Doc._fields).write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.substring_dedup(spark, str(tmp_path)).select("doc_id", "removed_spans")
-    assert_same_rows(result.collect(), [(1, []), (2, [(6, 22)]), (3, []), (4, [(0, 2)])])
+    assert_same_rows(result.collect(), [(1, []), (2, []), (3, []), (4, [(0, 2)])])
+
+
+def test_job_removes_passages_inside_lines_and_spares_texts_that_only_share_a_footer(spark, tmp_path):
+    passage, footer = prose("quoted", 51, words_per_line=51), "\nShare this page"
+    docs = [
+        Doc(1, f"First {passage} ends{footer}"),
+        Doc(2, f"Then {passage} follows{footer}"),
+        Doc(3, f"Also {prose('quoted', 51, words_per_line=7).upper()} wrapped{footer}"),
+        Doc(4, f"Only {prose('quoted', 49, words_per_line=49)} differs{footer}"),
+        Doc(5, prose("own", 80) + footer),
+    ]
+    frame(spark, docs).select(*Doc._fields).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.substring_dedup(spark, str(tmp_path)).select("doc_id", "removed_spans")
+    spans = [(5, 5 + len(passage))]
+    assert_same_rows(result.collect(), [(1, []), (2, spans), (3, spans), (4, []), (5, [])])
+
+
+def test_odd_rows_lose_the_windows_seen_before(spark):
+    docs = odd_corpus()
+    result = remove_repeated_units(frame(spark, docs, "stretches", "anchor"), window_words=3)
+    rows, expected = result.collect(), brute.repeated_lines(docs, 1, 3)
+    assert len(rows) == len(docs) and passes_through(result, rows)
+    assert all((row.removed_spans, row.clean_text) == expected[brute.key(row)] for row in rows)
 
 
 def test_job_reports_every_document(spark, corpus_dir):
     docs = read_sample(corpus_dir)
-    found, expected = brute.repeated_lines(docs, 1), []
+    found, expected = brute.repeated_lines(docs, 100, 50), []
     for doc in docs:
         (spans, kept), n_chars = found[brute.key(doc)], len(doc.text or "")
         expected.append((doc.doc_id, n_chars, n_chars - len(kept), len(spans), spans, brute.sha256(kept)))
