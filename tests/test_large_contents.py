@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
 import pyarrow as pa
 
-from afluente.sources.files import map_files
+from afluente import storage
+from afluente.sources.files import map_files, spool_contents
 from afluente.sources.tabular import scan_rows
 
 MB = 1 << 20
@@ -42,3 +44,22 @@ def test_records_survive_the_cuts_and_batches_stay_small(spark):
     assert [row.cells for row in scan_rows(held(spark, {"large.csv": content})).collect()] == records
     many = spark.range(200, numPartitions=1).selectExpr("binary(repeat(string(id % 10), 100000)) AS content")
     assert max(row.n_bytes for row in many.mapInArrow(measure, "n_bytes long").collect()) < 4 * MB
+
+
+def test_scratch_copies_are_whole_and_made_in_little_memory(spark, tmp_path):
+    contents = {"large.csv": bytes(range(251)) * (12 * MB // 251), "small.csv": b"a\n1\n", "empty.csv": b""}
+    table = held(spark, contents | {"lost.csv": None})
+    copies = dict(spool_contents(table, table.select("path"), str(tmp_path)).collect())
+    assert copies.keys() == contents.keys()
+    for path, copy in copies.items():
+        with storage.open_file(copy) as stream:
+            assert stream.read() == contents[path]
+
+    tracemalloc.start()
+    try:
+        with storage.create_pack(str(tmp_path)) as add:
+            again = add(tmp_path / copies["large.csv"], "csv")
+        assert tracemalloc.get_traced_memory()[1] < 4 * MB
+    finally:
+        tracemalloc.stop()
+    assert storage.read_file(again) == contents["large.csv"]
