@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,15 @@ from afluente import storage
 from afluente.functions.cells import LINEAGE, cell
 from afluente.operators.merge import OUTPUT_KEY
 from afluente.session import scratch_folder
-from afluente.stages import read_table, save_table
+from afluente.stages import measured_stage, read_table, save_table
+from afluente.tasks import task_bytes
 
 # The columns in which the published files name an operator, a plan and an event.
 OPERATOR_COLUMN, PLAN_COLUMN, EVENT_COLUMN = "id_operadora", "id_plano", "id_evento"
 
 _ROW = [*OUTPUT_KEY, *LINEAGE, "names", "cells"]
+# Roughly what a row takes in a task's memory: its text, and the offsets and padding of its values.
+_ROW_BYTES = f"octet_length(concat_ws('', {', '.join(_ROW)})) + 24L * nvl(array_size(cells), 0) + 128"
 _STORED = """operator_id long, dataset string, merge_slug string, arquivo_origem string, grupo_mescla string,
     names array<string>, cells array<string>, link string"""
 
@@ -53,28 +57,46 @@ def extract_by_operator(rows: DataFrame, folder: str | os.PathLike) -> OperatorS
 
     A row that names no operator goes to the owner of its plan, or else to the one operator that the
     rows of its dataset and event have. Both maps hold each key once, so no row is multiplied.
+
+    Operators are looked up on the ids alone. Whole rows are only shuffled by keys that are unique, into as
+    many tasks as their bytes call for, so neither a large load nor a frequent or absent id swells a task.
     """
-    store = OperatorStore(rows.sparkSession, folder)
+    spark, store = rows.sparkSession, OperatorStore(rows.sparkSession, folder)
     ids = {"named": _number(OPERATOR_COLUMN), "plan_id": _number(PLAN_COLUMN), "event_id": _number(EVENT_COLUMN)}
-    with scratch_folder(rows.sparkSession, "extract") as scratch:
-        # The files are parsed once; each map then reads only the id columns of this copy.
-        parsed = save_table(rows.select(*_ROW).withColumns(ids), f"{scratch}/parsed")
+    numbered = rows.select(*_ROW).withColumns(ids | {"row_id": F.monotonically_increasing_id()})
+    with scratch_folder(spark, "extract") as scratch:
+        # The files are parsed once, which fixes the row ids; each map then reads only the id columns of this copy.
+        parsed, total = measured_stage(spark, f"{scratch}/parsed", lambda: numbered, size=f"nvl(sum({_ROW_BYTES}), 1)")
         owners = save_table(_sole_value(parsed, ["plan_id"], F.col("named"), "owner"), f"{store.folder}/plan_owners")
-        owned = parsed.join(owners, "plan_id", "left")
-        event = ["dataset", "event_id"]
-        by_event = save_table(_sole_value(owned, event, F.coalesce("named", "owner"), "of_event"), f"{scratch}/events")
-        linked = owned.join(by_event, event, "left").selectExpr(
+        # Spark would size tasks by compressed bytes, a fraction of what rows that repeat their header unfold to.
+        n_tasks = math.ceil(total.size / task_bytes(spark, total.size))
+        joined = parsed.repartition(n_tasks, "row_id")
+        for found in _indirect_operators(parsed, owners, scratch):
+            joined = joined.join(found.repartition(n_tasks, "row_id").hint("merge"), "row_id", "left")
+        linked = joined.selectExpr(
             "coalesce(named, owner, of_event) AS operator_id",
             *_ROW,
             """CASE WHEN named IS NOT NULL THEN 'direct' WHEN owner IS NOT NULL THEN 'plan'
                 WHEN of_event IS NOT NULL THEN 'event' ELSE 'none' END AS link""",
+            "row_id",
         )
-        # The hash lets a range end inside the rows of a dominant operator.
-        ordered = linked.orderBy("link", "operator_id", *OUTPUT_KEY, F.hash("cells"))
-        save_table(ordered, f"{store.folder}/rows", partition_by=["link"])
+        # The row id lets a range end inside the rows of a dominant operator.
+        order = ["link", "operator_id", *OUTPUT_KEY, "row_id"]
+        ordered = linked.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+        save_table(ordered.drop("row_id"), f"{store.folder}/rows", partition_by=["link"])
     return store
 
 
+def _indirect_operators(parsed: DataFrame, owners: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """By ``row_id``, for rows that name no operator: their plan's ``owner``, and the operator ``of_event``."""
+    event = ["dataset", "event_id"]
+    unnamed = parsed.where("named IS NULL").select("row_id", "plan_id", *event)
+    owned = save_table(unnamed.join(owners, "plan_id"), f"{scratch}/owned")
+    known = owned.select(*event, "owner").union(parsed.where("named IS NOT NULL").select(*event, "named"))
+    by_event = save_table(_sole_value(known, event, F.col("owner"), "of_event"), f"{scratch}/events")
+    return owned.select("row_id", "owner"), unnamed.join(by_event, event).select("row_id", "of_event")
+
+
 def _number(column: str) -> Column:
     return F.regexp_substr(F.trim(cell(column)), F.lit(r"\A[0-9]{1,18}\z")).cast("long")
 
